@@ -7,18 +7,21 @@ import logging
 import math
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from http.client import HTTPException
 from uuid import uuid4
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.functions.answers import coordinates_of
 from rentfold.operators.geocoding import parsed_answers
 from rentfold.operators.skew import spread_join
 from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, LONG, TIMESTAMP, schema_of
-from rentfold.sources.scratch import staged, staged_with_count, work_folder
-from rentfold.sources.tables import read_if_present, read_table
+from rentfold.sources.lake import Lake
+from rentfold.sources.scratch import staged, staged_with_count
+from rentfold.sources.tables import no_rows, read_if_present, read_table
 from rentfold.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,36 @@ STORED_LOOKUP = schema_of(GEOCODE_LOOKUP, request_id=LONG, answered_at=TIMESTAMP
 FINAL_STATUSES = ("OK", "ZERO_RESULTS")
 
 
+@dataclass(frozen=True)
+class Geocoding:
+    """A service that turns an address into a JSON answer, and how it may be used.
+
+    `connections` tasks call at a time, each at its share of the rate. Answers are stored after
+    about `calls_per_commit` calls, so a stop or a lost executor repeats at most that many.
+    """
+
+    service: Callable[[str], str]
+    calls_per_second: float
+    connections: int = 8
+    calls_per_commit: int = 10_000
+
+    def ask(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One connection's calls. A call that fails gives an answer without a body."""
+        pause = self.connections / self.calls_per_second
+        last_call = time.monotonic()
+        for batch in batches:
+            answers = []
+            for address in batch["address"]:
+                time.sleep(max(0.0, last_call + pause - time.monotonic()))
+                last_call = time.monotonic()
+                try:
+                    body = self.service(address)
+                except (OSError, HTTPException):
+                    body = None
+                answers.append((uuid4().int % 2**62, address, pd.Timestamp.now("UTC"), body))
+            yield pd.DataFrame(answers, columns=GEOCODER_ANSWERS.names)
+
+
 def unasked_addresses(listings: DataFrame, lookup: DataFrame, answers: DataFrame) -> DataFrame:
     """The distinct addresses that are neither in the lookup nor answered for good."""
     settled = parsed_answers(answers).where(F.col("status").isin(*FINAL_STATUSES))
@@ -38,69 +71,52 @@ def unasked_addresses(listings: DataFrame, lookup: DataFrame, answers: DataFrame
 
 
 def call_geocoder(
-    listings: DataFrame,
-    lookup: DataFrame,
-    answers_path: str,
-    geocoder: Callable[[str], str],
-    calls_per_second: float,
-    connections: int = 8,
-    calls_per_commit: int = 10_000,
+    listings: DataFrame, lookup: DataFrame, answers_path: str, geocoding: Geocoding
 ) -> DataFrame:
     """Ask once about each unasked address, append the answers and return all that are stored.
 
-    `connections` tasks call at a time, each at its share of the rate. Answers are stored after
-    about `calls_per_commit` calls, so a stop or a lost executor repeats at most those. A call that
-    fails is stored without a body, and is made again by the next run. Turn off speculative
-    execution for this job, as it would double calls.
+    Failed and throttled calls are made again by the next run. Keep speculative execution off for
+    this job, as it would double calls.
     """
     spark = listings.sparkSession
     stored = read_if_present(spark, answers_path, GEOCODER_ANSWERS)
     pending, waiting = staged_with_count(unasked_addresses(listings, lookup, stored))
-    commits = math.ceil(waiting / calls_per_commit)
+    commits = math.ceil(waiting / geocoding.calls_per_commit)
     pending = pending.withColumn("commit", F.pmod(F.xxhash64("address"), max(commits, 1)))
     if commits > 1:
-        pending = staged(pending.repartitionByRange("commit").sortWithinPartitions("commit"))
+        # In this order, each commit reads only its own part of the files.
+        pending = staged(pending.orderBy("commit"))
 
-    ask = _paced(geocoder, connections / calls_per_second)
     for commit in range(commits):
-        share = pending.where(F.col("commit") == commit).repartition(connections, "address")
-        answers = share.mapInPandas(ask, GEOCODER_ANSWERS)
+        share = pending.where(F.col("commit") == commit)
+        connections = share.repartition(geocoding.connections, "address")
+        answers = connections.mapInPandas(geocoding.ask, GEOCODER_ANSWERS)
         answers.write.mode("append").parquet(answers_path)
     log.info("asked the geocoder about %d addresses", waiting)
     return read_if_present(spark, answers_path, GEOCODER_ANSWERS)
 
 
-def _paced(geocoder: Callable[[str], str], seconds_per_call: float) -> Callable:
-    def answer(address: str) -> tuple:
-        try:
-            body = geocoder(address)
-        except OSError:
-            body = None
-        return uuid4().int % 2**62, address, pd.Timestamp.now("UTC"), body
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_call = time.monotonic()
-        for batch in batches:
-            rows = []
-            for address in batch["address"]:
-                time.sleep(max(0.0, last_call + seconds_per_call - time.monotonic()))
-                last_call = time.monotonic()
-                rows.append(answer(address))
-            yield pd.DataFrame(rows, columns=GEOCODER_ANSWERS.names)
-
-    return ask
-
-
 def newest_answers(answers: DataFrame) -> DataFrame:
     """Per address, its latest `answer` that has status OK and at least one candidate."""
+
+    def place(candidate: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in coordinates_of(candidate).items()))
+
     usable = parsed_answers(answers).where((F.col("status") == "OK") & (F.size("results") > 0))
-    places = F.transform(
-        "results", lambda one: F.struct(*(c.alias(name) for name, c in coordinates_of(one).items()))
-    )
-    answer = F.struct("answered_at", "request_id", places.alias("places"))
+    answer = F.struct("answered_at", "request_id", F.transform("results", place).alias("places"))
     return usable.groupBy("address").agg(F.max(answer).alias("answer"))
 
 
+def open_lookup(candidates: DataFrame, root: str) -> SnapshotTable:
+    """The stored lookup. If it does not exist yet, it starts with the given candidates."""
+    spark = candidates.sparkSession
+    lookup = SnapshotTable(spark, root, STORED_LOOKUP)
+    if lookup.location() is None:
+        empty = no_rows(spark, STORED_LOOKUP)
+        lookup.replace(empty.unionByName(candidates, allowMissingColumns=True))
+    return lookup
+
+
 def merge_answers(answers: DataFrame, lookup: SnapshotTable) -> DataFrame:
     """Replace the candidates of each address that has a newer usable answer, and read them back.
 
@@ -117,24 +133,24 @@ def merge_answers(answers: DataFrame, lookup: SnapshotTable) -> DataFrame:
         .select("address", "answer.*")
     )
 
-    # Its place in the file tells a row from its copies, so that these can be spread as well.
-    numbered = stored if lookup.version() < 0 else stored.withColumn("row", F.col("_metadata.row_index"))
-    untouched = spread_join(numbered, newer.select("address"), ["address"], "left_anti").drop("row")
-    candidates = newer.select("*", F.posexplode("places").alias("result_rank", "place"))
-    lookup.replace(untouched.unionByName(candidates.select("*", "place.*").drop("places", "place")))
+    # Its place in the file tells a row from its copies, so that these are spread as well.
+    numbered = stored.withColumn("row", F.col("_metadata.row_index"))
+    untouched = spread_join(numbered, newer.select("address"), ["address"], "left_anti")
+    ranked = newer.select("*", F.posexplode("places").alias("result_rank", "place"))
+    candidates = ranked.select("*", "place.*").select(*STORED_LOOKUP.names)
+    lookup.replace(untouched.drop("row").unionByName(candidates))
     return lookup.read()
 
 
-def store_lookup(candidates: DataFrame, root: str) -> SnapshotTable:
-    """Open the stored lookup, starting it from the given candidates if it has no version yet."""
-    lookup = SnapshotTable(candidates.sparkSession, root, STORED_LOOKUP)
-    if lookup.version() < 0:
-        origin = {name: F.lit(None).cast(STORED_LOOKUP[name].dataType) for name in ("request_id", "answered_at")}
-        lookup.replace(candidates.withColumns(origin))
-    return lookup
+def refresh_lookup(silver: DataFrame, seed: DataFrame, lake: Lake, geocoding: Geocoding) -> str:
+    """Geocode silver's new addresses into the lake's lookup, and return where that now lies."""
+    lookup = open_lookup(seed, lake.lookup)
+    merge_answers(call_geocoder(silver, lookup.read(), lake.answers, geocoding), lookup)
+    return lookup.location()
 
 
 def geocode_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lookup after the newest usable answer of each address was merged into it."""
-    lookup = store_lookup(read_table(spark, data_dir, "geocode_lookup"), work_folder(spark, "lookup"))
-    return merge_answers(read_table(spark, data_dir, "geocoder_answers"), lookup).drop("answered_at")
+    lookup = open_lookup(read_table(spark, data_dir, "geocode_lookup"), Lake.fresh(spark).lookup)
+    answers = read_table(spark, data_dir, "geocoder_answers")
+    return merge_answers(answers, lookup).drop("answered_at")

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from rentfold.operators.cleaning import to_silver, typed_value
 from rentfold.operators.geocoding import located_listings
 from rentfold.operators.outliers import GOLD_SCREENS, remove_outliers
+from rentfold.plans.geocoding import Geocoding, refresh_lookup
 from rentfold.schemas import BRONZE, GEOCODE_LOOKUP, GOLD, LISTING, SILVER
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged, work_folder
 from rentfold.sources.serving import check_columns, lacks_a_value, publish
 from rentfold.sources.tables import (
     no_rows,
+    read_if_present,
     read_parquet,
     read_table,
     replace_table,
@@ -78,9 +80,23 @@ def publish_exports(
     return publish(exports.where(F.col("export_id") == newest).drop("export_id"), table, storage)
 
 
-def refine(spark: SparkSession, bronze_path: str, lookup_path: str, lake: Lake) -> DataFrame:
-    """Rebuild the lake's silver and gold, publish gold and return the serving table."""
+def refine(
+    spark: SparkSession,
+    bronze_path: str,
+    lookup_path: str,
+    lake: Lake,
+    geocoding: Geocoding | None = None,
+) -> DataFrame:
+    """Rebuild the lake's silver and gold, publish gold and return the serving table.
+
+    With `geocoding`, the lake keeps a lookup of its own. That starts as a copy of the given one,
+    and takes in silver's new addresses before gold is built.
+    """
     rebuild_silver(spark, bronze_path, lake.silver)
+    if geocoding:
+        silver = read_parquet(spark, lake.silver, SILVER)
+        seed = read_if_present(spark, lookup_path, GEOCODE_LOOKUP)
+        lookup_path = refresh_lookup(silver, seed, lake, geocoding)
     rebuild_gold(spark, lake.silver, lookup_path, lake.gold)
     return publish_folder(spark, lake.gold, lake.table, lake.serving)
 

@@ -13,7 +13,7 @@ class Lake:
     """A folder that holds the layers, and the `database.table` that gold is published as."""
 
     root: str
-    table: str
+    table: str = "rentals.listings"
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
@@ -35,3 +35,11 @@ class Lake:
     @property
     def serving(self) -> str:
         return f"{self.root}/serving"
+
+    @property
+    def answers(self) -> str:
+        return f"{self.root}/geocoder_answers"
+
+    @property
+    def lookup(self) -> str:
+        return f"{self.root}/geocode_lookup"

@@ -39,12 +39,17 @@ class SnapshotTable:
         """The current version, or -1 before the first write."""
         return max(_versions(self._spark, self._root), default=-1)
 
+    def location(self) -> str | None:
+        """The plain Parquet folder of the current version, or None before the first write."""
+        versions = _versions(self._spark, self._root)
+        return versions[max(versions)] if versions else None
+
     def read(self) -> DataFrame:
         """The current rows. They stay readable through the next `replace`."""
-        versions = _versions(self._spark, self._root)
-        if not versions:
+        location = self.location()
+        if location is None:
             return no_rows(self._spark, self._schema)
-        return read_parquet(self._spark, versions[max(versions)], self._schema)
+        return read_parquet(self._spark, location, self._schema)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         versions = _versions(self._spark, self._root)
