@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentfold.schemas import BRONZE, DATED_BRONZE
 from rentfold.sources import files
-from rentfold.sources.tables import read_if_present
+from rentfold.sources.tables import no_rows, read_if_present
 
 
 def write_snapshots(rows: DataFrame, folder: str) -> None:
@@ -28,10 +28,15 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_named_snapshots(spark: SparkSession, prefix: str) -> DataFrame:
-    """Read files or folders named `<prefix><ISO date>...`, taking each row's date from the name."""
+    """Read files or folders named `<prefix><ISO date>...`, taking each row's date from the name.
+
+    An empty folder is an empty history. Any other prefix without snapshots is taken for a typo.
+    """
+    folder, _, name = prefix.rpartition("/")
     if not files.matching(spark, f"{prefix}[0-9]*"):
-        raise FileNotFoundError(f"no snapshots are named {prefix}<date>")
-    name = prefix.rsplit("/", 1)[-1]
+        if not files.exists(spark, folder) or files.matching(spark, f"{folder}/[!._]*"):
+            raise FileNotFoundError(f"no snapshots are named {prefix}<date>")
+        return no_rows(spark, DATED_BRONZE).select("scrape_date", *BRONZE.names)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     day = F.regexp_extract(path, rf"^.*/\Q{name}\E(\d{{4}}-\d\d-\d\d)", 1).try_cast("date")
     snapshots = (
