@@ -8,13 +8,28 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from rentfold.plans.geocoding import Geocoding
+from rentfold.operators.remote_calls import Service
+from rentfold.plans.download import crawl, repair
 from rentfold.plans.ingest import ingest
 from rentfold.plans.nightly import run_night
 from rentfold.plans.refine import refine
+from rentfold.schemas import SEARCHES
 from rentfold.session import build_session
 from rentfold.sources.geocoder import HttpGeocoder
 from rentfold.sources.lake import Lake
+from rentfold.sources.site import HttpSite
+
+PAGES_PER_COMMIT = 500
+
+
+def _download(spark: SparkSession, args: argparse.Namespace) -> None:
+    searches = spark.read.schema(SEARCHES).csv(args.searches, header=True, enforceSchema=False, mode="FAILFAST")
+    site = Service(HttpSite(args.user_agent), args.calls_per_second, args.connections, PAGES_PER_COMMIT)
+    if args.repair:
+        repair(searches, args.pages, site)
+    else:
+        run_id = int(f"{args.date:%Y%m%d}") if args.run_id is None else args.run_id
+        crawl(searches, args.date, run_id, args.pages, site)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -23,12 +38,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(args.lake, args.table)
-    refine(spark, args.bronze or lake.bronze, args.lookup, lake, _geocoding(args))
+    refine(spark, args.bronze or lake.bronze, args.lookup, lake, _geocoder(args))
 
 
 def _night(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(args.lake, args.table)
-    run_night(spark, args.pages, args.lookup, lake, args.first, args.last, args.strict, _geocoding(args))
+    run_night(spark, args.pages, args.lookup, lake, args.first, args.last, args.strict, _geocoder(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -40,10 +55,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _geocoding(args: argparse.Namespace) -> Geocoding | None:
+def _geocoder(args: argparse.Namespace) -> Service | None:
     if not args.geocoder:
         return None
-    return Geocoding(HttpGeocoder(args.geocoder, args.key_variable), args.calls_per_second)
+    return Service(HttpGeocoder(args.geocoder, args.key_variable), args.calls_per_second)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,6 +86,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    fetching = command("download", _download, "fetch the planned pages of the saved searches")
+    fetching.add_argument("--searches", required=True, help="CSV file of search_id and url, with {page} in it")
+    fetching.add_argument("--pages", required=True, help="Parquet folder that the pages are appended to")
+    which = fetching.add_mutually_exclusive_group(required=True)
+    which.add_argument("--date", type=date.fromisoformat, help="the date to crawl")
+    which.add_argument("--repair", action="store_true", help="fetch what the stored dates lack")
+    fetching.add_argument("--run-id", type=int, help="a higher one crawls the date afresh; default YYYYMMDD")
+    fetching.add_argument("--calls-per-second", type=float, default=0.2, help="over all connections")
+    fetching.add_argument("--connections", type=int, default=1)
+    fetching.add_argument("--user-agent", default=HttpSite.user_agent)
     command("ingest", _ingest, "turn stored pages into bronze snapshots", lake, pages)
     refining = command("refine", _refine, "rebuild silver and gold, then publish", lake, gold)
     refining.add_argument("--bronze", help="read these snapshots and not the lake's")

@@ -1 +1 @@
-"""Column expressions: the rules for numbers, addresses, dates, distances and geocoder answers."""
+"""Column expressions: the rules for numbers, addresses, dates, pages, distances and geocoder answers."""

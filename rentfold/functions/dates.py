@@ -3,26 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The crawl rotates through 70 result pages a week: 0-9 on Monday, 60-69 on Sunday.
-PAGES_PER_NIGHT = 10
 MICROS_PER_DAY = 86_400_000_000
 
 
-def first_planned_page(day: Column) -> Column:
-    return F.weekday(day) * PAGES_PER_NIGHT
-
-
-def planned_page_numbers(day: Column) -> Column:
-    """The array of result pages that the crawl fetches on this day."""
-    first = first_planned_page(day)
-    return F.sequence(first, first + (PAGES_PER_NIGHT - 1))
-
-
-def is_planned(day: Column, page_number: Column) -> Column:
-    first = first_planned_page(day)
-    return page_number.between(first, first + (PAGES_PER_NIGHT - 1))
-
-
 def week_start(day: Column) -> Column:
     """The Monday of the day's week."""
     return F.date_sub(day, F.weekday(day))

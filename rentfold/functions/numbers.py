@@ -11,7 +11,8 @@ AMOUNT_PATTERN = r"[0-9][0-9.]*+"
 
 def digits_number(text: Column) -> Column:
     """All ASCII digits run together: `R$ 2.500/mês` is 2500, but `R$ 1.234,56` is 123456."""
-    return F.when(text != "", F.regexp_replace(text, r"\D++", "").try_cast("int"))
+    # A cast that fails raises and catches an error inside Spark, so texts without digits skip it.
+    return F.nullif(F.regexp_replace(text, r"\D++", ""), F.lit("")).try_cast("int")
 
 
 def count_number(text: Column) -> Column:

@@ -9,6 +9,8 @@ there are only so many, so their state is small whatever the size of a group.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +81,13 @@ def fit(training: DataFrame, design: Design, with_range: bool = True) -> AreaMod
     variables = dict(zip(names, map(F.expr, design.features))) | {"y": F.log(F.expr(design.target))}
     rows = training.withColumns(variables | _areas(design))
 
-    cuts = rows.selectExpr(*(f"percentile(round({v}, 2), array(0.002, 0.05, 0.95, 0.998))" for v in variables))
+    cuts = rows.select(*(F.percentile(_rounded(F.col(v), 2), [0.002, 0.05, 0.95, 0.998]) for v in variables))
     cuts = dict(zip(variables, cuts.first()))
     if cuts["y"] is None:
         return None
 
     def within(columns, low: int, high: int) -> Column:
-        return F.expr(" AND ".join(f"round({v}, 2) BETWEEN {cuts[v][low]}D AND {cuts[v][high]}D" for v in columns))
+        return reduce(and_, (_rounded(F.col(v), 2).between(cuts[v][low], cuts[v][high]) for v in columns))
 
     rough = moments(rows.where(within(variables, 1, 2)), list(variables))
     centered = [F.col(name) - float(mean) for name, mean in zip(variables, rough.means)]
@@ -93,10 +95,10 @@ def fit(training: DataFrame, design: Design, with_range: bool = True) -> AreaMod
     slopes = moments(rows.where(plausible & within(names, 0, 3)), list(variables), ["area_0"]).slopes().tolist()
 
     lowest, highest = ([cuts[name][at] for name in names] for at in (0, 3))
-    residual = F.round(F.col("y") - _trend(design, slopes, lowest, highest), 3)
+    residual = _rounded(F.col("y") - _trend(design, slopes, lowest, highest), 3)
     sites = staged(
         rows.groupBy("address", *_areas(design)).agg(
-            F.round(F.median(residual), 3).alias("typical"),
+            _rounded(F.median(residual), 3).alias("typical"),
             F.min_by(residual, F.xxhash64(*training.columns)).alias("drawn"),
         )
     )
@@ -105,6 +107,11 @@ def fit(training: DataFrame, design: Design, with_range: bool = True) -> AreaMod
     return AreaModel(design, slopes, lowest, highest, overall, offsets, staged(_effects(sites, design)))
 
 
+def _rounded(value: Column, places: int) -> Column:
+    """Several times faster than `F.round`, which takes each double through a decimal."""
+    return F.rint(value * 10**places) / 10**places
+
+
 def _trend(design: Design, slopes: list[float], lowest: list[float], highest: list[float]) -> Column:
     """The linear part, with each feature held to the range that it was learned on."""
     limits = zip(design.features, lowest, highest)
@@ -132,6 +139,6 @@ def _range_offsets(sites: DataFrame, design: Design, overall: float) -> tuple[fl
     """The 10th and 90th percentile of the error on a fifth of the addresses, predicted from the rest."""
     trial = F.pmod(F.xxhash64("address"), 5) == 0
     tried = _with_effect(sites.where(trial), design, _effects(sites.where(~trial), design))
-    error = F.round(F.col("drawn") - F.coalesce("effect", F.lit(overall)), 3)
+    error = _rounded(F.col("drawn") - F.coalesce("effect", F.lit(overall)), 3)
     tested, offsets = tried.agg(F.count("*"), F.percentile(error, [0.1, 0.9])).first()
     return (min(offsets[0], 0.0), max(offsets[1], 0.0)) if tested >= 20 else DEFAULT_RANGE

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rentfold.operators.components import connected_components
 from rentfold.operators.skew import spread_join
+from rentfold.sources.scratch import staged
 
 
 def cluster_ads(ads: DataFrame, keys: Sequence[str], max_gap_percent: int) -> DataFrame:
     """Add `cluster`, shared by ads that are joined through a chain of links.
 
     Two ads are linked if they agree in `keys`, their sizes differ by at most 1, and the higher
-    price is at most `max_gap_percent` above the lower. `ads` is read several times.
+    price is at most `max_gap_percent` above the lower.
 
     No pairs of ads are formed. Ads of one size in one narrow price band are all linked, and become
     a node. The nodes of two adjacent sizes are put in price order, a few hundred at most, and each
@@ -22,7 +23,7 @@ def cluster_ads(ads: DataFrame, keys: Sequence[str], max_gap_percent: int) -> Da
     """
     price, size = F.col("price"), F.col("floor_size").cast("long")
     band = F.coalesce(F.floor(F.log(price) / (0.98 * math.log1p(max_gap_percent / 100))), F.lit(-1))
-    banded = ads.withColumn("node", F.md5(F.to_json(F.struct(*keys, size, band))))
+    banded = staged(ads.withColumn("node", F.md5(F.to_json(F.struct(*keys, size, band)))))
     nodes = banded.groupBy(*keys, "floor_size", "node").agg(F.min(price).alias("low"), F.max(price).alias("high"))
 
     before = Window.partitionBy(*keys, "sizes").orderBy("low", "node").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentfold.operators.skew import spread_join
+from rentfold.operators.skew import on_all_cores, spread_join
 from rentfold.sources.scratch import staged, staged_with_count
 
 MAX_EDITS = 2
@@ -27,7 +27,7 @@ def near_matches(asked: DataFrame, known: DataFrame, bucket_limit: int = BUCKET_
     inserts, deletes or replaces a code point. A pair may be returned several times.
     """
     start = {"bucket": F.xxhash64("scope"), "rest": F.col("text")}
-    asked = asked.withColumns(start)
+    asked = on_all_cores(asked).withColumns(start)
     known = known.withColumns(start).withColumnsRenamed({"scope": "match_scope", "text": "match"})
     meetings = []
     while True:

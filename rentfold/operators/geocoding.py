@@ -7,7 +7,7 @@ from rentfold.functions.addresses import neighborhood_of
 from rentfold.functions.answers import candidates_of, coordinates_of, parse_answer, status_of
 from rentfold.functions.numbers import finite
 from rentfold.operators.skew import spread_join
-from rentfold.schemas import GOLD, LISTING, POINT
+from rentfold.schemas import LISTING, POINT
 
 
 def first_candidates(lookup: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def with_locations(listings: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def located_listings(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The listings that have both coordinates and a neighborhood, in gold's columns."""
+    """The listings that have both coordinates and a neighborhood, with those three columns added."""
     places = first_candidates(lookup).withColumn("neighborhood", neighborhood_of(F.col("address")))
-    return spread_join(silver, places.dropna(), ["address"]).select(*GOLD.names)
+    return spread_join(silver, places.dropna(), ["address"]).select(*silver.columns, *POINT, "neighborhood")
 
 
 def parsed_answers(answers: DataFrame) -> DataFrame:

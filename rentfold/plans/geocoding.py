@@ -4,23 +4,17 @@ Calls cost money, so they are made per distinct address and never from a listing
 """
 
 import logging
-import math
-import time
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from http.client import HTTPException
-from uuid import uuid4
-
-import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.functions.answers import coordinates_of
 from rentfold.operators.geocoding import parsed_answers
+from rentfold.operators.remote_calls import Service, call_each
 from rentfold.operators.skew import spread_join
-from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, LONG, TIMESTAMP, schema_of
+from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, LONG, TEXT, TIMESTAMP, schema_of
 from rentfold.sources.lake import Lake
-from rentfold.sources.scratch import staged, staged_with_count
+from rentfold.sources.scratch import staged
 from rentfold.sources.tables import no_rows, read_if_present, read_table
 from rentfold.sources.versioned import SnapshotTable
 
@@ -32,36 +26,6 @@ STORED_LOOKUP = schema_of(GEOCODE_LOOKUP, request_id=LONG, answered_at=TIMESTAMP
 FINAL_STATUSES = ("OK", "ZERO_RESULTS")
 
 
-@dataclass(frozen=True)
-class Geocoding:
-    """A service that turns an address into a JSON answer, and how it may be used.
-
-    `connections` tasks call at a time, each at its share of the rate. Answers are stored after
-    about `calls_per_commit` calls, so a stop or a lost executor repeats at most that many.
-    """
-
-    service: Callable[[str], str]
-    calls_per_second: float
-    connections: int = 8
-    calls_per_commit: int = 10_000
-
-    def ask(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One connection's calls. A call that fails gives an answer without a body."""
-        pause = self.connections / self.calls_per_second
-        last_call = time.monotonic()
-        for batch in batches:
-            answers = []
-            for address in batch["address"]:
-                time.sleep(max(0.0, last_call + pause - time.monotonic()))
-                last_call = time.monotonic()
-                try:
-                    body = self.service(address)
-                except (OSError, HTTPException):
-                    body = None
-                answers.append((uuid4().int % 2**62, address, pd.Timestamp.now("UTC"), body))
-            yield pd.DataFrame(answers, columns=GEOCODER_ANSWERS.names)
-
-
 def unasked_addresses(listings: DataFrame, lookup: DataFrame, answers: DataFrame) -> DataFrame:
     """The distinct addresses that are neither in the lookup nor answered for good."""
     settled = parsed_answers(answers).where(F.col("status").isin(*FINAL_STATUSES))
@@ -70,29 +34,21 @@ def unasked_addresses(listings: DataFrame, lookup: DataFrame, answers: DataFrame
     return wanted.join(known, "address", "left_anti")
 
 
-def call_geocoder(
-    listings: DataFrame, lookup: DataFrame, answers_path: str, geocoding: Geocoding
-) -> DataFrame:
+def call_geocoder(listings: DataFrame, lookup: DataFrame, answers_path: str, geocoder: Service) -> DataFrame:
     """Ask once about each unasked address, append the answers and return all that are stored.
 
-    Failed and throttled calls are made again by the next run. Keep speculative execution off for
-    this job, as it would double calls.
+    The service turns an address into the JSON body of its answer. A failed call is stored without
+    a body, and like a throttled one is made again by the next run.
     """
+
+    def store(replies: DataFrame) -> None:
+        answers = replies.select("call_id", "address", "called_at", "reply").toDF(*GEOCODER_ANSWERS.names)
+        answers.write.mode("append").parquet(answers_path)
+
     spark = listings.sparkSession
     stored = read_if_present(spark, answers_path, GEOCODER_ANSWERS)
-    pending, waiting = staged_with_count(unasked_addresses(listings, lookup, stored))
-    commits = math.ceil(waiting / geocoding.calls_per_commit)
-    pending = pending.withColumn("commit", F.pmod(F.xxhash64("address"), max(commits, 1)))
-    if commits > 1:
-        # In this order, each commit reads only its own part of the files.
-        pending = staged(pending.orderBy("commit"))
-
-    for commit in range(commits):
-        share = pending.where(F.col("commit") == commit)
-        connections = share.repartition(geocoding.connections, "address")
-        answers = connections.mapInPandas(geocoding.ask, GEOCODER_ANSWERS)
-        answers.write.mode("append").parquet(answers_path)
-    log.info("asked the geocoder about %d addresses", waiting)
+    asked = call_each(unasked_addresses(listings, lookup, stored), "address", geocoder, TEXT, store)
+    log.info("asked the geocoder about %d addresses", asked)
     return read_if_present(spark, answers_path, GEOCODER_ANSWERS)
 
 
@@ -142,10 +98,10 @@ def merge_answers(answers: DataFrame, lookup: SnapshotTable) -> DataFrame:
     return lookup.read()
 
 
-def refresh_lookup(silver: DataFrame, seed: DataFrame, lake: Lake, geocoding: Geocoding) -> str:
+def refresh_lookup(silver: DataFrame, seed: DataFrame, lake: Lake, geocoder: Service) -> str:
     """Geocode silver's new addresses into the lake's lookup, and return where that now lies."""
     lookup = open_lookup(seed, lake.lookup)
-    merge_answers(call_geocoder(silver, lookup.read(), lake.answers, geocoding), lookup)
+    merge_answers(call_geocoder(silver, lookup.read(), lake.answers, geocoder), lookup)
     return lookup.location()
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentfold.functions.dates import is_planned, planned_page_numbers
+from rentfold.functions.pages import is_planned, page_url, planned_page_numbers
 from rentfold.operators.cards import LISTING_CARDS, bronze_fields, card_rows, with_cards
 from rentfold.schemas import LISTING, STORED_PAGES
 from rentfold.sources.bronze import read_snapshots, write_snapshots
@@ -36,8 +36,7 @@ def plan_pages(runs: DataFrame, url: str = SEARCH_URL) -> DataFrame:
     """The ten pages to fetch on each `scrape_date`; `{page}` in the URL takes their numbers."""
     page = F.explode(planned_page_numbers(F.col("scrape_date")))
     pages = runs.select("scrape_date").distinct().withColumn("page_number", page)
-    number = F.col("page_number").cast("string")
-    return pages.withColumn("url", F.replace(F.lit(url), F.lit("{page}"), number))
+    return pages.withColumn("url", page_url(F.lit(url), F.col("page_number")))
 
 
 def in_plan(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentfold.plans.geocoding import Geocoding
+from rentfold.operators.remote_calls import Service
 from rentfold.plans.ingest import ingest
 from rentfold.plans.refine import refine
 from rentfold.reports.dashboard import average_apartments
@@ -21,7 +21,7 @@ def run_night(
     first_date: date = date.min,
     last_date: date = date.max,
     strict: bool = False,
-    geocoding: Geocoding | None = None,
+    geocoder: Service | None = None,
 ) -> DataFrame:
     """Ingest a range of dates, rebuild the lake from all its snapshots and return the new table.
 
@@ -29,7 +29,7 @@ def run_night(
     """
     ingest(spark, pages_path, lake.bronze, first_date, last_date, strict)
     files.make_folder(spark, lake.bronze)
-    return refine(spark, lake.bronze, lookup_path, lake, geocoding)
+    return refine(spark, lake.bronze, lookup_path, lake, geocoder)
 
 
 def nightly_pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

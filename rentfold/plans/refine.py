@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rentfold.operators.cleaning import to_silver, typed_value
 from rentfold.operators.geocoding import located_listings
 from rentfold.operators.outliers import GOLD_SCREENS, remove_outliers
-from rentfold.plans.geocoding import Geocoding, refresh_lookup
+from rentfold.operators.remote_calls import Service
+from rentfold.plans.geocoding import refresh_lookup
 from rentfold.schemas import BRONZE, GEOCODE_LOOKUP, GOLD, LISTING, SILVER
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged, work_folder
@@ -85,18 +86,18 @@ def refine(
     bronze_path: str,
     lookup_path: str,
     lake: Lake,
-    geocoding: Geocoding | None = None,
+    geocoder: Service | None = None,
 ) -> DataFrame:
     """Rebuild the lake's silver and gold, publish gold and return the serving table.
 
-    With `geocoding`, the lake keeps a lookup of its own. That starts as a copy of the given one,
+    With a `geocoder`, the lake keeps a lookup of its own. That starts as a copy of the given one,
     and takes in silver's new addresses before gold is built.
     """
     rebuild_silver(spark, bronze_path, lake.silver)
-    if geocoding:
+    if geocoder:
         silver = read_parquet(spark, lake.silver, SILVER)
         seed = read_if_present(spark, lookup_path, GEOCODE_LOOKUP)
-        lookup_path = refresh_lookup(silver, seed, lake, geocoding)
+        lookup_path = refresh_lookup(silver, seed, lake, geocoder)
     rebuild_gold(spark, lake.silver, lookup_path, lake.gold)
     return publish_folder(spark, lake.gold, lake.table, lake.serving)
 
@@ -104,8 +105,9 @@ def refine(
 def quarantine(bronze: DataFrame, folder: str) -> DataFrame:
     """Replace the folder with the rows that silver drops, each naming its `failed_columns`."""
     failed = F.concat_ws(",", *(F.when(typed_value(name).isNull(), name) for name in LISTING))
-    rows = bronze.withColumn("failed_columns", failed).where(F.col("failed_columns") != "")
-    return replace_table(rows, folder)
+    # The verdict comes out of a generator, so that the filter does not parse each row again.
+    judged = bronze.withColumn("failed_columns", F.explode(F.array(failed)))
+    return replace_table(judged.where(F.col("failed_columns") != ""), folder)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""How well the crawl is doing: gaps in its pages, broken selectors and repeated listings."""
+"""How well the crawl is doing: gaps in its nights and pages, broken selectors and repeated listings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentfold.functions.dates import is_planned, planned_page_numbers
+from rentfold.functions.dates import utc_date
+from rentfold.functions.pages import is_good_fetch, is_planned, planned_page_numbers
 from rentfold.operators.cards import LISTING_CARDS, with_cards
 from rentfold.operators.cleaning import complete_listings
 from rentfold.schemas import LISTING
@@ -22,11 +23,6 @@ MISSES = {
 }
 
 
-def is_good_fetch() -> Column:
-    """Whether a download answered 200 with some HTML. Never null."""
-    return F.coalesce((F.col("http_status") == 200) & (F.col("html") != ""), F.lit(False))
-
-
 def coverage(pages: DataFrame) -> DataFrame:
     """Per search, date and page that was planned or stored: its fetches and what they achieved."""
     page = ["search_id", "scrape_date", "page_number"]
@@ -97,6 +93,35 @@ def overlap(bronze: DataFrame) -> DataFrame:
     return daily.withColumn("silver_rows", F.sum("first_time").over(Window.orderBy("scrape_date")))
 
 
+def freshness(runs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per date from the first run to the last, and any other with rows: its runs and what landed.
+
+    A row is late if it landed after its own date in UTC, and so missed that date's refine run.
+    `state` is `no_run` or `empty` for a date without rows, `late` if it has late ones, else `ok`.
+    """
+    span = runs.agg(F.sequence(F.min("scrape_date"), F.max("scrape_date")).alias("dates"))
+    attempts = runs.groupBy("scrape_date").agg(
+        F.count("*").alias("runs"), F.count_if(F.col("state") != "success").alias("failed_runs")
+    )
+    delay = F.datediff(utc_date(F.col("landed_at")), "scrape_date")
+    landings = bronze.groupBy("scrape_date").agg(
+        F.count("*").alias("n_rows"), F.count_if(delay > 0).alias("late_rows"), F.max(delay).alias("longest_delay_days")
+    )
+    state = (
+        F.when(F.col("late_rows") > 0, "late")
+        .when(F.col("n_rows") > 0, "ok")
+        .when(F.col("runs") > 0, "empty")
+        .otherwise("no_run")
+    )
+    return (
+        span.select(F.explode("dates").alias("scrape_date"))
+        .join(attempts, "scrape_date", "left")
+        .join(landings, "scrape_date", "full")
+        .fillna(0, ["runs", "failed_runs", "n_rows", "late_rows"])
+        .withColumn("state", state)
+    )
+
+
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages against the crawl plan: which to fetch again, and which nobody asked for."""
     return coverage(read_table(spark, data_dir, "stored_pages"))
@@ -110,3 +135,8 @@ def selector_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each night's crawl was already known, to see if the page rotation works."""
     return overlap(read_table(spark, data_dir, "raw_listings"))
+
+
+def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights that bronze lacks or got late, which a nightly schedule never makes up by itself."""
+    return freshness(*(read_table(spark, data_dir, name) for name in ("crawl_runs", "raw_listings")))

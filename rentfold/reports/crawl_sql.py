@@ -29,3 +29,20 @@ WITH {COMPLETE}, gaps AS (
 )
 SELECT *, sum(first_time) OVER (ORDER BY scrape_date)::BIGINT AS silver_rows FROM daily
 """
+
+NIGHTLY_LANDINGS = """
+WITH calendar AS (
+  SELECT unnest(generate_series(min(scrape_date), max(scrape_date), INTERVAL 1 DAY))::DATE AS scrape_date
+  FROM crawl_runs UNION SELECT scrape_date FROM raw_listings
+), delays AS (
+  SELECT scrape_date, make_timestamp(epoch_us(landed_at))::DATE - scrape_date AS delay FROM raw_listings
+), counted AS (
+  SELECT scrape_date,
+         (SELECT count(*) FROM crawl_runs r WHERE r.scrape_date = c.scrape_date) AS runs,
+         (SELECT count(*) FROM crawl_runs r WHERE r.scrape_date = c.scrape_date AND state <> 'success') AS failed_runs,
+         count(delay) AS n_rows, count(*) FILTER (delay > 0) AS late_rows, max(delay)::INTEGER AS longest_delay_days
+  FROM calendar c LEFT JOIN delays USING (scrape_date) GROUP BY c.scrape_date
+)
+SELECT *, CASE WHEN n_rows = 0 THEN if(runs = 0, 'no_run', 'empty') ELSE if(late_rows = 0, 'ok', 'late') END AS state
+FROM counted
+"""

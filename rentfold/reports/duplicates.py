@@ -25,7 +25,7 @@ STREET_TYPES = {"r": "rua", "av": "avenida", "al": "alameda", "tv": "travessa",
 
 def ad_clusters(bronze: DataFrame) -> DataFrame:
     """Each listing with the size of its cluster of near-identical ads, and the cheapest of these."""
-    ads = staged(flat_sightings(bronze).distinct())
+    ads = flat_sightings(bronze).distinct()
     clustered = staged(cluster_ads(ads, ["address", *LAYOUT], AGENT_GAP_PERCENT))
     lead = ("price", "total_price", "floor_size")
     clusters = clustered.groupBy("cluster").agg(
@@ -82,7 +82,7 @@ def resolve_flats(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
     vague = (F.col("layouts") > MOST_LAYOUTS_PER_ADDRESS) | (F.instr("place", ",") <= 1)
     numbers = F.concat_ws(" ", "price", "total_price", "floor_size")
     ads = spread_join(ads, layouts, ["place"]).withColumn("only", F.when(vague, numbers).otherwise(""))
-    clustered = staged(cluster_ads(staged(ads), ["place", "only", *LAYOUT], REPRICING_GAP_PERCENT))
+    clustered = staged(cluster_ads(ads, ["place", "only", *LAYOUT], REPRICING_GAP_PERCENT))
 
     flats = clustered.groupBy("cluster").agg(
         F.md5(F.to_json(F.min(F.struct("first_seen", *LISTING)).dropFields("first_seen"))).alias("flat_id"),

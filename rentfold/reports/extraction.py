@@ -8,6 +8,14 @@ from rentfold.operators.cards import CARD_EXTRAS, LISTING_CARDS, CardLayout, car
 from rentfold.sources.tables import read_table
 
 ARTICLES = CardLayout(card="article", fields={"title": "h1", "first_paragraph": "p", "emphasis": "p b"})
+CARD_PRICES = CardLayout(
+    card=LISTING_CARDS.card,
+    fields={
+        "price": LISTING_CARDS.fields["price"],
+        "total_price": LISTING_CARDS.fields["total_price"],
+        "fees": CARD_EXTRAS.fields["fees"],
+    },
+)
 
 # The labels in a card's fee line, as in `Cond. R$ 1.192 • IPTU R$ 38`.
 BUILDING_FEE = r"Cond\. R\$[ \xa0]"
@@ -32,6 +40,34 @@ def card_extras(pages: DataFrame) -> DataFrame:
     )
 
 
+def price_reconciliation(pages: DataFrame) -> DataFrame:
+    """Per date and verdict on whether a card's total is its rent plus its fees, the cards and their gap.
+
+    The verdict is `unpriced` without a rent or a total, `below_rent` if the total is the lower,
+    `no_fees` if no fee is stated, and else `adds_up` or `differs`. `avg_gap` is the mean of what
+    the total holds beyond the rent and the stated fees. Amounts are read without their cents.
+    """
+    parsed = with_cards(pages.select("fetch_id", "scrape_date", "html"), CARD_PRICES, "fetch_id")
+    amounts = F.struct(
+        first_amount(F.col("price")).cast("long").alias("rent"),
+        first_amount(F.col("total_price")).alias("total"),
+        first_amount(F.col("fees"), after=BUILDING_FEE).alias("fee"),
+        first_amount(F.col("fees"), after=PROPERTY_TAX).alias("tax"),
+    )
+    cards = card_rows(parsed, "scrape_date").select("scrape_date", F.inline(F.array(amounts)))
+    gap = F.expr("total - rent - coalesce(fee, 0) - coalesce(tax, 0)")
+    verdict = (
+        F.when(gap.isNull(), "unpriced")
+        .when(F.col("total") < F.col("rent"), "below_rent")
+        .when(F.coalesce("fee", "tax").isNull(), "no_fees")
+        .when(gap == 0, "adds_up")
+        .otherwise("differs")
+    )
+    return cards.groupBy("scrape_date", verdict.alias("verdict")).agg(
+        F.count("*").alias("cards"), F.avg(gap).alias("avg_gap")
+    )
+
+
 def extract_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card of every stored page. A missing element is null here, and an empty one ""."""
     return page_cards(read_table(spark, data_dir, "stored_pages"), LISTING_CARDS, "fetch_id")
@@ -42,6 +78,11 @@ def extract_card_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_extras(read_table(spark, data_dir, "stored_pages"))
 
 
+def card_price_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cards' totals add up. Selectors that hit the wrong amount miss nothing, but show here."""
+    return price_reconciliation(read_table(spark, data_dir, "stored_pages"))
+
+
 def extract_with_selectors(spark: SparkSession, data_dir: str, layout: CardLayout = ARTICLES) -> DataFrame:
     """The same extractor aimed at another site by its selectors alone: here, at its articles."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "html")

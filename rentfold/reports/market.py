@@ -16,8 +16,9 @@ from rentfold.operators.cleaning import (
     in_neighborhoods,
 )
 from rentfold.operators.ordered import medians, running_totals
+from rentfold.plans.refine import to_gold
 from rentfold.schemas import FLAT, LISTING
-from rentfold.sources.scratch import work_folder
+from rentfold.sources.scratch import staged, work_folder
 from rentfold.sources.tables import read_table, replace_table
 
 # A flat is seen once a week, so it may miss one crawl and still count as listed.
@@ -153,6 +154,27 @@ def distribution_drift(bronze: DataFrame) -> DataFrame:
     )
 
 
+def live_profiles(bronze: DataFrame, lookup: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """Per neighborhood, gold's listings and their mean costs, beside those that are still on offer.
+
+    A listing is live if it was seen within `max_gap_days` of the last scrape date.
+    """
+    seen = complete_listings(bronze, "scrape_date").groupBy(*LISTING).agg(F.max("scrape_date").alias("last_date"))
+    gold = to_gold(staged(seen), lookup)
+    live = F.col("live")
+    return (
+        gold.withColumn("live", F.datediff(latest_date(bronze), "last_date") <= max_gap_days)
+        .groupBy("neighborhood")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(live).alias("live_listings"),
+            (F.count_if(~live) / F.count("*")).alias("stale_share"),
+            F.avg("total_price").alias("avg_total_price"),
+            F.avg(F.when(live, F.col("total_price"))).alias("live_avg_total_price"),
+        )
+    )
+
+
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
 
@@ -185,3 +207,8 @@ def monthly_rent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def rent_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's prices and sizes moved, which shows market shifts and scraper faults."""
     return distribution_drift(_bronze(spark, data_dir))
+
+
+def live_neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each neighborhood costs today. Gold never forgets, so its averages include flats long let."""
+    return live_profiles(_bronze(spark, data_dir), read_table(spark, data_dir, "geocode_lookup"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the market reports."""
 
-from rentfold.plans.refine_sql import COMPLETE, FLAT, NEIGHBORHOOD, SIX, digits
+from rentfold.plans.refine_sql import COMPLETE, FLAT, FRESH_SILVER, GOLD, NEIGHBORHOOD, SIX, digits
 
 WEEK = "date_trunc('week', scrape_date)::DATE"
 LATEST = "(SELECT max(scrape_date) FROM raw_listings)"
@@ -85,3 +85,12 @@ SELECT field, week_start, n::BIGINT AS n_values, m::BIGINT AS n_previous,
        max(abs(a / n - b / m)) AS ks_distance
 FROM shares WHERE n > 0 AND m > 0 GROUP BY ALL
 """
+
+LIVE_PROFILES = f"""
+WITH {FRESH_SILVER}, {GOLD}, recent AS (
+  SELECT DISTINCT {SIX}, true AS live FROM complete WHERE scrape_date >= {LATEST} - 14
+)
+SELECT neighborhood, count(*) AS listings, count(live) AS live_listings, 1 - count(live) / count(*) AS stale_share,
+       avg(total_price) AS avg_total_price, avg(total_price) FILTER (live) AS live_avg_total_price
+FROM gold LEFT JOIN recent USING ({SIX}) GROUP BY 1
+"""

@@ -1,6 +1,6 @@
 """What cleaning does to the scraped text, and what it costs in rows."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentfold.functions.numbers import digits_number, finite, first_amount, has_second_amount
@@ -120,6 +120,36 @@ def contract_report(exports: DataFrame) -> DataFrame:
     return per_export.select("export_id", F.inline("findings"), "export_valid")
 
 
+def export_churn(exports: DataFrame) -> DataFrame:
+    """Per export, its distinct listings and how many it keeps, adds and removes against the one before.
+
+    `churn` is the share of the two exports' listings that only one of them has. The windows hold
+    one row per export, of one listing or of the whole table.
+    """
+    seen = exports.select("export_id", *LISTING).distinct()
+    last_in = F.lag("export_id").over(Window.partitionBy(*LISTING).orderBy("export_id"))
+    origins = seen.select("export_id", last_in.alias("last_in")).groupBy("export_id", "last_in").count()
+    sizes = origins.groupBy("export_id").agg(
+        F.sum("count").alias("listings"), F.max(F.struct("last_in", "count")).alias("nearest")
+    )
+    in_order = Window.orderBy("export_id")
+    compared = sizes.withColumns(
+        {
+            "previous_export_id": F.lag("export_id").over(in_order),
+            "previous": F.lag("listings", default=0).over(in_order),
+        }
+    ).withColumn("kept", F.expr("if(nearest.last_in = previous_export_id, nearest.count, 0)"))
+    return compared.selectExpr(
+        "export_id",
+        "previous_export_id",
+        "listings",
+        "kept",
+        "listings - kept AS added",
+        "previous - kept AS removed",
+        "1 - kept / (listings + previous - kept) AS churn",
+    )
+
+
 def field_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each field's scraped text is missing, unreadable or usable, day by day."""
     return field_quality(read_table(spark, data_dir, "raw_listings"))
@@ -144,3 +174,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gold exports could be published, and in which columns the others fail."""
     return contract_report(spark.read.parquet(table_path(data_dir, "gold_exports")))
+
+
+def gold_export_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the serving table each export would replace, which a check for nulls cannot tell."""
+    return export_churn(read_table(spark, data_dir, "gold_exports"))

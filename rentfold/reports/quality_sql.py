@@ -60,3 +60,19 @@ WITH counted AS (
 )
 SELECT *, sum(n_null) OVER (PARTITION BY export_id) = 0 AS export_valid FROM counted
 """
+
+EXPORT_CHURN = f"""
+WITH seen AS (SELECT DISTINCT export_id, ({SIX}) AS listing FROM gold_exports),
+exports AS (
+  SELECT export_id, lag(export_id) OVER (ORDER BY export_id) AS previous_export_id, count(*) AS listings,
+         lag(count(*), 1, 0) OVER (ORDER BY export_id) AS previous
+  FROM seen GROUP BY export_id
+), compared AS (
+  SELECT *, (SELECT count(*) FROM seen a JOIN seen b ON a.listing IS NOT DISTINCT FROM b.listing
+             WHERE a.export_id = e.export_id AND b.export_id = e.previous_export_id) AS kept
+  FROM exports e
+)
+SELECT export_id, previous_export_id, listings, kept, listings - kept AS added, previous - kept AS removed,
+       (listings + previous - 2 * kept) / (listings + previous - kept) AS churn
+FROM compared
+"""

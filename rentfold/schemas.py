@@ -40,6 +40,7 @@ FLAT = ("address", "floor_size", "number_of_rooms", "number_of_bathrooms")
 NUMBERS = tuple(name for name in LISTING if name != "address")
 POINT = ("latitude", "longitude")
 
+SEARCHES = schema_of(search_id=LONG, url=TEXT)
 CRAWL_RUNS = schema_of(
     run_id=LONG, scrape_date=DATE, started_at=TIMESTAMP, finished_at=TIMESTAMP, state=TEXT
 )

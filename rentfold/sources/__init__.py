@@ -1 +1 @@
-"""Reading and writing: input tables, the lake's layers, the serving table and the geocoder."""
+"""Reading and writing: input tables, the lake's layers, the serving table, the site and the geocoder."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentfold.functions.pages import is_good_fetch
 from rentfold.operators.cards import LISTING_CARDS, bronze_fields, card_rows, with_cards
 from rentfold.operators.skew import drop_copies
 from rentfold.plans.ingest import in_plan
-from rentfold.reports.crawl import is_good_fetch
 from rentfold.schemas import BRONZE, DATE, INT, LONG, schema_of
 from rentfold.streaming.runner import StreamFolder, run_available, stream_table
 

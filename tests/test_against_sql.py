@@ -47,11 +47,13 @@ STATEMENTS = {
     geocoding.geocode_lookup_upsert: geocoding_sql.MERGED_LOOKUP,
     crawl.crawl_coverage: crawl_sql.PAGE_COVERAGE,
     crawl.crawl_overlap: crawl_sql.DAILY_OVERLAP,
+    crawl.bronze_freshness: crawl_sql.NIGHTLY_LANDINGS,
     quality.field_quality_daily: quality_sql.FIELD_QUALITY,
     quality.digit_merge_audit: quality_sql.MERGED_DIGITS,
     quality.listing_sightings: quality_sql.SIGHTINGS,
     quality.layer_row_counts: quality_sql.STAGE_COUNTS,
     quality.serving_contract_report: quality_sql.EXPORT_FINDINGS,
+    quality.gold_export_churn: quality_sql.EXPORT_CHURN,
     screening.column_stats: screening_sql.COLUMN_PROFILE,
     screening.zscore_filter: screening_sql.SCREENED_SERVED_LISTINGS,
     screening.outlier_audit: screening_sql.REMOVED_LISTINGS,
@@ -79,6 +81,7 @@ STATEMENTS = {
     market.weekly_market_flows: market_sql.WEEKLY_FLOWS,
     market.monthly_rent_trend: market_sql.MONTHLY_TREND,
     market.rent_distribution_drift: market_sql.DISTRIBUTION_DRIFT,
+    market.live_neighborhood_profile: market_sql.LIVE_PROFILES,
     summaries.frequent_addresses: summaries_sql.HEAVY_ADDRESSES,
     listings.silver_incremental: refine_sql.SILVER_LISTINGS,
     listings.stream_located_listings: streams_sql.FLAGGED_LISTINGS,

@@ -1,4 +1,5 @@
 import re
+from statistics import fmean
 
 import pytest
 from hypothesis import given, settings
@@ -7,9 +8,10 @@ from hypothesis import strategies as st
 from rentfold.functions.markup import CardFinder
 from rentfold.operators.cards import LISTING_CARDS, CardLayout
 from rentfold.reports import crawl, extraction
+from rentfold.schemas import STORED_PAGES
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.rows import card, stored_rows
+from tests.rows import card, day, frame, page, stored_rows
 
 FINDER = CardFinder(LISTING_CARDS.card, LISTING_CARDS.fields)
 
@@ -117,3 +119,38 @@ def test_selector_health(spark, data_dir):
         broken = not found or max(misses) > len(found) / 2
         expected.append((day, len(pages), per_page.count([]), len(found), *misses, broken))
     assert_same_rows(crawl.selector_health_daily(spark, data_dir), expected)
+
+
+def test_price_reconciliation(spark, data_dir):
+    def amount(text: str | None, after: str = "") -> int | None:
+        match = re.search(rf"{after}([0-9][0-9.]*)", text or "")
+        return brute_force.digits(match and match[1])
+
+    def judged(element: brute_force.Element) -> tuple:
+        rent, total = map(amount, brute_force.card_fields(element)[:2])
+        if None in (rent, total):
+            return "unpriced", None
+        line = element.find("p", "card__fees").text
+        fees = [fee for label in (r"Cond\.", "IPTU") if (fee := amount(line, rf"{label} R\$[ \xa0]")) is not None]
+        gap = total - rent - sum(fees)
+        return "below_rent" if total < rent else "no_fees" if not fees else "differs" if gap else "adds_up", gap
+
+    cards = [(date, *judged(element)) for _, date, html in fetches(data_dir) for element in brute_force.cards(html)]
+    expected = [
+        (date, verdict, len(rows), None if verdict == "unpriced" else fmean(row[2] for row in rows))
+        for (date, verdict), rows in brute_force.grouped(cards, lambda row: row[:2]).items()
+    ]
+    assert_same_rows(extraction.card_price_reconciliation(spark, data_dir), expected)
+
+
+def test_each_verdict_on_a_cards_prices(spark):
+    def with_fees(line: str) -> str:
+        return card().replace("</section>", f'</section><p class="card__fees">{line}</p>')
+
+    swapped = card().replace("Total R$ 3000", "R$ 1.999,90")
+    unpriced = card().replace("2500", "")
+    cards = [with_fees("Cond. R$ 450 • IPTU R$ 50"), with_fees("IPTU R$ 50"), card(), swapped, unpriced]
+    pages = frame(spark, [page(1, "".join(cards))] * 2, STORED_PAGES)
+    verdicts = {"adds_up": 0.0, "differs": 450.0, "no_fees": 500.0, "below_rent": -501.0, "unpriced": None}
+    expected = [(day(0), verdict, 1, gap) for verdict, gap in verdicts.items()]
+    assert_same_rows(extraction.price_reconciliation(pages), expected)

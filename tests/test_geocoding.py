@@ -4,7 +4,8 @@ from uuid import uuid4
 
 import pytest
 
-from rentfold.plans.geocoding import Geocoding, call_geocoder, merge_answers, open_lookup
+from rentfold.operators.remote_calls import Service
+from rentfold.plans.geocoding import call_geocoder, merge_answers, open_lookup
 from rentfold.plans.refine import refine
 from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, RAW_LISTINGS
 from rentfold.sources import geocoder
@@ -38,34 +39,34 @@ def journal(tmp_path) -> Path:
 def ask(spark, tmp_path):
     listings = frame(spark, [(a,) for a in [*ADDRESSES * 3, HOME, "", None]], "address string")
     lookup = frame(spark, [(HOME, 0, None, None)], GEOCODE_LOOKUP)
-    return lambda geocoding: call_geocoder(listings, lookup, str(tmp_path / "answers"), geocoding)
+    return lambda service: call_geocoder(listings, lookup, str(tmp_path / "answers"), service)
 
 
 def test_each_unknown_address_is_asked_once_within_the_rate(ask, journal):
-    geocoding = Geocoding(recording_service(journal), calls_per_second=20, connections=2)
-    ask(geocoding)
-    times = sorted(row[2] for row in rows_of(ask(geocoding)))
+    service = Service(recording_service(journal), calls_per_second=20, connections=2)
+    ask(service)
+    times = sorted(row[2] for row in rows_of(ask(service)))
     assert sorted(journal.read_text().splitlines()) == sorted(ADDRESSES)
     assert all((last - first).total_seconds() > 0.45 for first, last in zip(times, times[12:]))
 
 
 def test_a_failed_call_is_stored_and_made_again_next_time(ask, journal):
-    first = ask(Geocoding(recording_service(journal, TimeoutError, ADDRESSES[5]), 1000))
+    first = ask(Service(recording_service(journal, TimeoutError, ADDRESSES[5]), 1000))
     assert [row[1] for row in rows_of(first) if row[3] is None] == [ADDRESSES[5]]
-    ask(Geocoding(recording_service(journal), 1000))
+    ask(Service(recording_service(journal), 1000))
     assert journal.read_text().splitlines()[len(ADDRESSES) :] == [ADDRESSES[5]]
 
 
 def test_a_stopped_job_resumes_without_asking_again(spark, ask, journal, tmp_path):
     stopping = recording_service(journal, RuntimeError, ADDRESSES[2])
     with pytest.raises(Exception, match="made-up failure"):
-        ask(Geocoding(stopping, 1000, connections=1, calls_per_commit=6))
+        ask(Service(stopping, 1000, connections=1, calls_per_commit=6))
     stored = spark.read.schema(GEOCODER_ANSWERS).parquet(str(tmp_path / "answers"))
     kept = {row[1] for row in rows_of(stored)}
     assert kept
 
     journal.write_text("")
-    answers = ask(Geocoding(recording_service(journal), 1000))
+    answers = ask(Service(recording_service(journal), 1000))
     assert sorted(journal.read_text().splitlines()) == sorted(set(ADDRESSES) - kept)
     assert sorted(row[1] for row in rows_of(answers)) == sorted(ADDRESSES)
 
@@ -84,7 +85,7 @@ def test_refining_can_geocode_new_addresses_on_the_way(spark, tmp_path, journal)
     bronze = write_rows(tmp_path / "bronze.parquet", rows, RAW_LISTINGS)
     lake = Lake(str(tmp_path / "lake"), f"test_{uuid4().hex}.listings")
     for _ in range(2):
-        served = refine(spark, bronze, str(tmp_path / "none"), lake, Geocoding(recording_service(journal), 1000))
+        served = refine(spark, bronze, str(tmp_path / "none"), lake, Service(recording_service(journal), 1000))
         assert served.count() == len(journal.read_text().splitlines()) == len(ADDRESSES)
 
 
