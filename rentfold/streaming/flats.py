@@ -1,9 +1,12 @@
 """Streams that follow each flat through its offers. Flats never expire."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentfold.operators.cleaning import flat_sightings
+from rentfold.operators.skew import spread_join
 from rentfold.schemas import FLAT, INT, SILVER, TIMESTAMP, schema_of
 from rentfold.sources.scratch import staged
 from rentfold.streaming.runner import StreamFolder, run_available, stream_table
@@ -34,24 +37,52 @@ def update_current_flats(bronze: DataFrame, folder: StreamFolder) -> DataFrame:
     return folder.keep_current("flats", current, FLAT)
 
 
+def price_drops(offers: DataFrame, drop_percent: int) -> DataFrame:
+    """The landings whose `price` undercuts all of their flat's earlier ones by at least the percent.
+
+    An offer without `landed_at` is earlier than any other. `offers` is read several times.
+
+    A flat may have any number of landings, so they are not sorted. Prices are cut into a few
+    hundred bands, each too narrow to hold a drop. A drop is then the first landing in any band
+    below the one that held the lowest rent, and only that band has to be searched for the rent.
+    """
+    band_width = -0.98 * math.log1p(-drop_percent / 100)
+    banded = offers.withColumn("band", F.floor(F.log("price") / band_width))
+    firsts = banded.groupBy(*FLAT, "band").agg(F.min(F.struct("landed_at", "price")).alias("first"))
+
+    def before_undercut(landed_at: str) -> Column:
+        undercut_at = F.col("undercut.landed_at")
+        return undercut_at.isNotNull() & (F.col(landed_at).isNull() | (F.col(landed_at) < undercut_at))
+
+    cheaper = Window.partitionBy(*FLAT).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    undercut = firsts.withColumn("undercut", F.min("first").over(cheaper)).where(before_undercut("first.landed_at"))
+    return (
+        spread_join(banded, undercut, [*FLAT, "band"])
+        .where(before_undercut("landed_at"))
+        .groupBy(*FLAT, "undercut")
+        .agg(F.min("price").alias("previous_low"))
+        .select(*FLAT, "undercut.*", "previous_low")
+        .where(F.expr(f"100L * price <= {100 - drop_percent}L * previous_low"))
+    )
+
+
 def append_price_drops(bronze: DataFrame, folder: StreamFolder, drop_percent: int = 5) -> DataFrame:
     """Append to `alerts` each landing that undercuts its flat's lowest rent so far by the percent.
 
     Files must arrive in `landed_at` order. The lowest rents live in the table `lows`, which a
     batch reads as it stood before that batch, so a replay raises the very same alerts.
     """
+    if not 0 < drop_percent < 100:
+        raise ValueError(f"a drop lies between 0 and 100 percent, not at {drop_percent}")
     lows = folder.table("lows", LOWEST_RENTS, FLAT)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        landings = staged(batch.groupBy(*FLAT, "landed_at").agg(F.min("price").alias("price")))
-        known = lows.read(before=batch_id, only=landings.select(*FLAT).distinct())
-        history = landings.unionByName(known.withColumnRenamed("low", "price"), allowMissingColumns=True)
-
-        # A flat has one row per landing, and a remembered low, which has no time, sorts first.
-        earlier = Window.partitionBy(*FLAT).orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        compared = history.withColumn("previous_low", F.min("price").over(earlier))
-        drops = compared.where(F.expr(f"100L * price <= {100 - drop_percent}L * previous_low"))
-        folder.write_batch("alerts", drops, batch_id)
+        # A rent that comes again can neither raise an alert nor lower the low.
+        history = staged(batch.groupBy(*FLAT, "price").agg(F.min("landed_at").alias("landed_at")))
+        if batch_id:
+            known = staged(lows.read(before=batch_id, only=history.select(*FLAT).distinct()))
+            history = history.unionByName(known.withColumnRenamed("low", "price"), allowMissingColumns=True)
+        folder.write_batch("alerts", price_drops(history, drop_percent), batch_id)
         lows.upsert(history.groupBy(*FLAT).agg(F.min("price").alias("low")), batch_id)
 
     offers = flat_sightings(bronze, "landed_at").where(F.col("price") > 0)

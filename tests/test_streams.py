@@ -14,7 +14,7 @@ from rentfold.streaming.runner import StreamFolder, arriving
 from tests import brute_force
 from tests.awkward import AWKWARD_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import scraped, write_rows
+from tests.rows import HOME, frame, moment, scraped, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -103,6 +103,30 @@ def test_a_drop_is_measured_from_the_lowest_rent_alerted_or_not(folder):
     assert_same_rows(alerts.select("price", "previous_low"), [(1760, 1853)])
 
 
+@pytest.mark.parametrize("percent", [1, 5, 25])
+def test_drops_among_thousands_of_landings_of_one_flat(spark, percent):
+    random = Random(11)
+    offers = [
+        (size, moment(step // 2), max(1, int(1e9 * 0.993**step * random.uniform(1, 2))))
+        for size in (50, 60)
+        for step in range(3200)
+    ]
+    remembered = {60: 1_000_000}
+    expected = []
+    for size, rows in brute_force.grouped(offers, lambda row: row[0]).items():
+        low = remembered.get(size)
+        for landed_at, together in brute_force.grouped(rows, lambda row: row[1]).items():
+            price = min(row[2] for row in together)
+            if low and 100 * price <= (100 - percent) * low:
+                expected.append((HOME, size, 2, 1, landed_at, price, low))
+            low = min(low or price, price)
+
+    offers += [(size, None, low) for size, low in remembered.items()]
+    rows = frame(spark, [(HOME, size, 2, 1, at, price, None) for size, at, price in offers], flats.ALERTS)
+    assert expected
+    assert_same_rows(flats.price_drops(rows.drop("previous_low"), percent), expected)
+
+
 def test_answers_and_listings_meet_whichever_comes_first(spark, folder, awkward_dir):
     lookup = read_table(spark, awkward_dir, "geocode_lookup")
     table = run_in_two_sittings(
