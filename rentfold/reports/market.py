@@ -147,9 +147,10 @@ def distribution_drift(bronze: DataFrame) -> DataFrame:
         .select("field", "value", F.inline(roles))
     )
     shares = running_totals(values, ["field", "week_start"], "value", ["now", "earlier"])
+    sizes = F.col("now_total").alias("n_values"), F.col("earlier_total").alias("n_previous")
     return (
         shares.where("now_total > 0 AND earlier_total > 0")
-        .groupBy("field", "week_start", F.col("now_total").alias("n_values"), F.col("earlier_total").alias("n_previous"))
+        .groupBy("field", "week_start", *sizes)
         .agg(F.expr("max(abs(now_through / now_total - earlier_through / earlier_total)) AS ks_distance"))
     )
 
