@@ -1,13 +1,13 @@
 """The command line: `python -m rentfold --help`."""
 
 import argparse
-import importlib
 import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from rentfold.jobs import folder_jobs
 from rentfold.operators.remote_calls import Service
 from rentfold.plans.download import crawl, repair
 from rentfold.plans.ingest import ingest
@@ -47,8 +47,7 @@ def _night(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    module, _, name = args.name.rpartition(".")
-    result = getattr(importlib.import_module(f"rentfold.{module}"), name)(spark, args.data)
+    result = folder_jobs()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -101,7 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     refining.add_argument("--bronze", help="read these snapshots and not the lake's")
     command("night", _night, "ingest, then refine", lake, pages, gold)
     query = command("query", _query, "run a report, model or stream on a data folder")
-    query.add_argument("name", help="such as reports.dashboard.neighborhood_profile")
+    jobs = folder_jobs()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in jobs.items())
+    query.add_argument("name", choices=jobs, metavar="name", help="one of the jobs below")
     query.add_argument("--data", required=True, help="folder with the input tables")
     query.add_argument("--output", help="new folder for the result; else its first rows are shown")
     return parser

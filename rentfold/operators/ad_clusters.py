@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentfold.operators.components import connected_components
+from rentfold.operators.components import scoped_components
 from rentfold.operators.skew import spread_join
 from rentfold.sources.scratch import staged
 
@@ -31,7 +31,7 @@ def cluster_ads(ads: DataFrame, keys: Sequence[str], max_gap_percent: int) -> Da
         nodes.withColumn("sizes", F.explode(F.array(size - 1, size)))
         .withColumn("dearest", F.max(F.struct("high", "node")).over(before))
         .where(F.expr(f"100L * low <= {100 + max_gap_percent}L * dearest.high"))
-        .select(F.col("node").alias("a"), F.col("dearest.node").alias("b"))
+        .select(F.xxhash64(*keys).alias("scope"), F.col("node").alias("a"), F.col("dearest.node").alias("b"))
     )
-    labelled = spread_join(banded, connected_components(links), ["node"], "left")
+    labelled = spread_join(banded, scoped_components(links), ["node"], "left")
     return labelled.select(*ads.columns, F.coalesce("component", "node").alias("cluster"))

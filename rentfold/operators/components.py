@@ -5,7 +5,7 @@ component analysis", 2020): each step merges every node into the neighbor with t
 which takes a logarithmic number of steps even on long chains.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from rentfold.operators.skew import hot_keys, spread_join
 from rentfold.schemas import schema_of
 from rentfold.sources.scratch import staged, staged_with_count
 
-# Once the graph is counted to have no more edges than this, one task finishes it.
+# Once a graph is counted to have no more edges than this, one task finishes it.
 LOCAL_EDGES = 250_000
 
 
@@ -36,14 +36,31 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
             merged = merged.drop(end).withColumnRenamed("leader", end).distinct()
         edges, size = staged_with_count(_simple(merged))
 
-    kind = edges.schema["a"].dataType
-    labels = edges.coalesce(1).mapInPandas(_label_locally, schema_of(node=kind, component=kind))
+    labels = _label_groups(edges.withColumn("group", F.lit(0)))
     for leaders in reversed(merges):
         joined = spread_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = staged(joined.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
+def scoped_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+    """As `connected_components`, where each edge has a `scope` that no path leaves.
+
+    The scopes that are counted to be small are finished side by side after one shuffle, many to a
+    task. Only the others need contraction.
+    """
+    edges, size = staged_with_count(edges.where(F.col("a") != F.col("b")))
+    sizes = edges.groupBy("scope").count()
+    large, any_large = staged_with_count(sizes.where(F.col("count") > local_edges).select("scope"))
+    small = spread_join(edges, large, ["scope"], "left_anti") if any_large else edges
+
+    groups = max(math.ceil(size / local_edges), 4 * edges.sparkSession.sparkContext.defaultParallelism)
+    labels = _label_groups(small.withColumn("group", F.pmod(F.xxhash64("scope"), groups)))
+    if not any_large:
+        return labels
+    return labels.unionByName(connected_components(spread_join(edges, large, ["scope"], "left_semi"), local_edges))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -55,11 +72,14 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("leader"))
 
 
-def _label_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
+def _label_groups(edges: DataFrame) -> DataFrame:
+    """The components of each `group` of edges, which must be of bounded size."""
+    kind = edges.schema["a"].dataType
+    groups = edges.select("group", "a", "b").groupBy("group")
+    return groups.applyInPandas(_label_locally, schema_of(node=kind, component=kind))
+
+
+def _label_locally(edges: pd.DataFrame) -> pd.DataFrame:
     codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
     a, b = np.split(codes, 2)
     root = np.arange(len(nodes))
@@ -67,4 +87,4 @@ def _label_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -12,8 +12,11 @@ from rentfold.sources.tables import replace_table
 def import_page_files(
     spark: SparkSession, folder: str, table_path: str, path_pattern: str = PAGE_PATH
 ) -> DataFrame:
-    """Store a folder of saved HTML files as a table, and list each page's size and checksum."""
-    pages = replace_table(read_page_files(spark, folder, path_pattern), table_path)
+    """Store a folder of saved HTML files as a table, and list each page's size and checksum.
+
+    A task reads only a few dozen files, so the pages are rebalanced into files of a useful size.
+    """
+    pages = replace_table(read_page_files(spark, folder, path_pattern).hint("rebalance"), table_path)
     return pages.select(
         "fetch_id",
         "scrape_date",

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentfold.operators.components import connected_components
+from rentfold.operators.components import connected_components, scoped_components
 from rentfold.operators.edit_distance import near_matches
 from rentfold.operators.ordered import percentiles, running_totals
 from rentfold.operators.proximity import nearest_within, surroundings
@@ -78,6 +78,21 @@ def test_components_of_chains_stars_and_pairs(spark, local_edges):
     assert {frozenset(node for node, _ in rows) for rows in found} == expected
 
 
+@pytest.mark.parametrize("local_edges", [10_000, 40])
+def test_scopes_are_labelled_alike_whether_small_or_large(spark, local_edges):
+    random = Random(12)
+    edges = [(0, n, n + 1) for n in range(90) if n != 50]
+    edges += [(s, 100 * s + random.randrange(8), 100 * s + random.randrange(8)) for s in [*range(1, 30)] * 5]
+    labels = rows_of(scoped_components(frame(spark, edges, "scope int, a long, b long"), local_edges))
+
+    links = {frozenset(edge[1:]) for edge in edges if edge[1] != edge[2]}
+    nodes = set().union(*links)
+    assert sorted(node for node, _ in labels) == sorted(nodes)
+    found = brute_force.grouped(labels, lambda row: row[1]).values()
+    expected = brute_force.components(list(nodes), lambda a, b: frozenset((a, b)) in links)
+    assert {frozenset(node for node, _ in rows) for rows in found} == expected
+
+
 @pytest.mark.parametrize("bucket_limit", [1000, 3])
 def test_near_matches_miss_nothing(spark, bucket_limit):
     random = Random(6)

@@ -145,5 +145,5 @@ def test_command_line(spark, lake, awkward_dir, tmp_path):
     assert_same_rows(spark.table(lake.table), published)
 
     output = str(tmp_path / "report")
-    main(["query", "reports.screening.column_stats", "--data", awkward_dir, "--output", output], spark)
+    main(["query", "column_stats", "--data", awkward_dir, "--output", output], spark)
     assert spark.read.parquet(output).count() == 5
