@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentfold.schemas import GOLD
+from rentfold.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,8 @@ def publish(listings: DataFrame, table: str, storage: str | None = None) -> Data
         raise ValueError(f"expected database.table, not {table!r}")
     check_contract(listings)
 
+    # The catalog would take a relative path to lie under the warehouse folder.
+    storage = storage and files.absolute(spark, storage)
     located = " LOCATION :storage" if storage else ""
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){located}",

@@ -1,3 +1,4 @@
+import os
 from uuid import uuid4
 
 import pytest
@@ -34,6 +35,13 @@ def test_publishing_replaces_and_never_appends(spark, lake, tmp_path):
     assert len(list((tmp_path / "lake" / "serving").iterdir())) == 2
 
 
+def test_the_storage_may_be_a_relative_path_with_odd_characters(spark, lake, tmp_path):
+    storage = os.path.relpath(tmp_path / "my 100% lake")
+    for price in (1, 2, 3):
+        assert_same_rows(publish(frame(spark, [gold_row(price)], GOLD), lake.table, storage), [gold_row(price)])
+    assert len(list((tmp_path / "my 100% lake").iterdir())) == 2
+
+
 def test_the_database_location_is_the_default_storage(spark, lake):
     assert_same_rows(publish(frame(spark, [gold_row(1)], GOLD), lake.table), [gold_row(1)])
 
