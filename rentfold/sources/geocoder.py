@@ -22,5 +22,6 @@ class HttpGeocoder:
         query = {"address": address}
         if self.key_variable:
             query["key"] = os.environ[self.key_variable]
-        with urlopen(f"{self.endpoint}?{urlencode(query)}", timeout=self.timeout_seconds) as answer:
+        separator = "&" if "?" in self.endpoint else "?"
+        with urlopen(f"{self.endpoint}{separator}{urlencode(query)}", timeout=self.timeout_seconds) as answer:
             return answer.read().decode("utf-8", errors="replace")

@@ -96,3 +96,6 @@ def test_the_http_client_encodes_the_address_and_reads_its_key(monkeypatch):
     monkeypatch.setenv("GEOCODER_KEY", "not-a-key")
     assert geocoder.HttpGeocoder("https://geocoder.example/json", "GEOCODER_KEY")("Rua É & B") == "{}"
     assert requested == ["https://geocoder.example/json?address=Rua+%C3%89+%26+B&key=not-a-key"]
+
+    geocoder.HttpGeocoder("https://geocoder.example/json?region=br")("Rua A")
+    assert requested[1:] == ["https://geocoder.example/json?region=br&address=Rua+A"]
