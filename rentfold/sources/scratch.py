@@ -4,27 +4,27 @@ Results that are needed more than once are written there as Parquet. Unlike cach
 outlive any executor, and they give the optimizer true sizes and prunable columns.
 """
 
-import tempfile
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.sources import files
 
 SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without the setting."""
+    """The session's checkpoint folder. A local session that has none works in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rentfold-"))
-    return context.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -37,12 +37,29 @@ def staged(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = work_folder(spark, "staged")
     files.make_temporary_folder(spark, folder)
-    df.write.mode("append").parquet(folder)
+    with _releasing_shuffles(spark):
+        df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """As `staged`, with the row count taken during the write."""
+def staged_with(df: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    """As `staged`, with the value of an aggregate taken during the write."""
     written = Observation()
-    copy = staged(df.observe(written, F.count("*").alias("rows")))
-    return copy, written.get["rows"]
+    copy = staged(df.observe(written, measure.alias("measure")))
+    return copy, written.get["measure"]
+
+
+def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """As `staged`, with the number of rows."""
+    return staged_with(df, F.count("*"))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a staged result's shuffle files again, so they need not wait for a garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
