@@ -1,46 +1,50 @@
 """Connected components of a graph that is given as a table of edges.
 
-Large graphs shrink by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): each step merges every node into the neighbor with the lowest hash,
-which takes a logarithmic number of steps even on long chains.
+A graph shrinks by contraction (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020): each step merges every node into its lowest neighbor. Before a step, every task
+replaces the edges that it holds by stars, which settles most clusters at once. The first steps
+order nodes by value, which suits stars, and later ones by hash, which halves even long chains.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentfold.operators.skew import hot_keys, spread_join
+from rentfold.operators.skew import spread_join
 from rentfold.schemas import schema_of
 from rentfold.sources.scratch import staged, staged_with_count
 
-# Once a graph is counted to have no more edges than this, one task finishes it.
+# A task works on no more edges than this at a time.
 LOCAL_EDGES = 250_000
+STEPS_BY_VALUE = 2
 
 
 def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """`node` and `component` for both ends of the edges `a`, `b`, which are numbers or strings.
 
-    A component is named after one of its nodes. Nodes that only link to themselves are left out.
+    A component is named after its least node. Nodes that only link to themselves are left out.
     """
-    edges, size = staged_with_count(_simple(edges))
-    merges = []
-    while size > local_edges:
-        leaders = staged(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        merged = edges
+    edges, size = staged_with_count(_as_stars(edges, local_edges))
+    labels, merges = edges.toDF("component", "node").select("node", "component"), []
+    while size:
+        merges.append(staged(_leaders(edges, step=len(merges))))
         for end in "ab":
-            merged = spread_join(merged, leaders.toDF(end, "leader"), [end], hot=hot_keys(edges, [end]))
-            merged = merged.drop(end).withColumnRenamed("leader", end).distinct()
-        edges, size = staged_with_count(_simple(merged))
+            edges = edges.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges, size = staged_with_count(_as_stars(edges, local_edges))
 
-    labels = _label_groups(edges.withColumn("group", F.lit(0)))
-    for leaders in reversed(merges):
-        joined = spread_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+    if merges:
+        labels = merges[-1].toDF("node", "component")
+    for leaders in reversed(merges[:-1]):
+        joined = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = staged(joined.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+    if len(merges) <= STEPS_BY_VALUE:
+        return labels
+    least = labels.groupBy("component").agg(F.min("node").alias("least"))
+    return staged(spread_join(labels, least, ["component"]).select("node", F.col("least").alias("component")))
 
 
 def scoped_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
@@ -61,13 +65,33 @@ def scoped_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataF
     return labels.unionByName(connected_components(spread_join(edges, large, ["scope"], "left_semi"), local_edges))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def _as_stars(edges: DataFrame, local_edges: int) -> DataFrame:
+    """The same components, with each batch of distinct edges replaced by links from its least nodes."""
+
+    def stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _batches(frames, local_edges):
+            labels = _label_locally(batch)
+            yield labels[labels["node"] != labels["component"]].set_axis(["b", "a"], axis=1)
+
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    simple = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    return simple.mapInPandas(stars, simple.schema)
+
+
+def _batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    held = None
+    for frame in frames:
+        held = pd.concat([held, frame])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held is not None and len(held):
+        yield held
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    lots = [F.lit(0) if step < STEPS_BY_VALUE else F.xxhash64(F.lit(step), end) for end in "ab"]
+    a, b = (F.struct(lot.alias("lot"), F.col(end).alias("id")) for lot, end in zip(lots, "ab"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("leader"))
 
