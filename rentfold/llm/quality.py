@@ -6,7 +6,7 @@ words give away keyword lists and gibberish. Everything is computed in the scan,
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -183,7 +183,7 @@ def _with_classes(texts: DataFrame) -> DataFrame:
             "n_chars": F.length("text"),
             "n_words": F.size("words"),
             "word_chars": F.length(F.array_join("words", "")),
-            "marks": F.regexp_replace("text", f"[{LETTERS}{BLANKS}]+", ""),
+            "marks": F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), f"[{LETTERS}{BLANKS}]+", ""),
         }
     )
     counts = [F.length(marks) - F.length(F.regexp_replace(marks, f"{pattern}+", "")) for pattern in MARKS.values()]
@@ -197,26 +197,33 @@ def _with_classes(texts: DataFrame) -> DataFrame:
 
 
 def _with_repeats(texts: DataFrame) -> DataFrame:
-    """Sorting a text's windows puts equal ones side by side, whatever its length."""
-    found, windows, lines = F.col("words"), F.col("windows"), F.col("lines")
+    """Sorting a text's windows puts equal ones side by side, whatever its length.
 
-    def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(*(found[start + i] for i in range(WINDOW))).alias("hash"), start.alias("start"))
+    All windows are sorted as plain numbers, a short hash above the window's start. Only the few
+    whose hashes meet are then sorted by their words.
+    """
+    found, hashed, suspects, lines = F.col("words"), F.col("hashed"), F.col("suspects"), F.col("lines")
 
-    def covered(i: Column) -> Column:
-        return F.array(*(windows[i + twin]["start"] + step for twin in (0, 1) for step in range(WINDOW)))
+    def number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*(found[start + i] for i in range(WINDOW))).cast("long"), 32) + start
 
-    twins = F.filter(indices(F.size(windows) - 1), lambda i: windows[i]["hash"] == windows[i + 1]["hash"])
-    return texts.withColumns(
-        {
-            "windows": F.sort_array(F.transform(indices(F.size(found) - WINDOW + 1), window)),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]")),
-        }
-    ).withColumns(
-        {
-            "n_repeat_words": F.size(F.array_distinct(F.flatten(F.transform(twins, covered)))),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        }
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(found, start + 1, WINDOW), " ").alias("words"), start.alias("start"))
+
+    def twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        firsts = F.filter(indices(F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i + 1]))
+        return F.flatten(F.transform(firsts, lambda i: F.slice(ordered, i + 1, 2)))
+
+    met = F.array_distinct(twins(hashed, lambda number: F.shiftright(number, 32)))
+    repeated = twins(suspects, lambda window: window["words"])
+    covered = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + WINDOW - 1))
+    return (
+        texts.withColumn("hashed", F.sort_array(F.transform(indices(F.size(found) - WINDOW + 1), number)))
+        .withColumn("suspects", F.sort_array(F.transform(met, spelled)))
+        .withColumn("n_repeat_words", F.size(F.array_distinct(F.flatten(covered))))
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]")))
+        .withColumn("n_dup_lines", F.size(lines) - F.size(F.array_distinct(lines)))
     )
 
 
@@ -226,16 +233,17 @@ def _terms(text: Column) -> Column:
 
 def _with_common_words(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """`common`: how often each word of `vocabulary` occurs, counted in a string of only those words."""
-    listed = F.concat(F.lit("<"), F.array_join(F.filter("terms", lambda term: term.isin(vocabulary)), "><"), F.lit(">"))
-    size = F.octet_length("listed")
-    counts = [
-        (size - F.octet_length(F.replace("listed", F.lit(f"<{word}>")))) / len(f"<{word}>".encode()) for word in vocabulary
-    ]
-    return (
-        texts.withColumn("terms", _terms(F.col("text")))
-        .withColumns({"n_terms": F.size("terms"), "listed": listed})
-        .withColumn("common", F.array(*counts))
-    )
+    listed = F.concat(F.lit("<"), F.array_join("known", "><"), F.lit(">"))
+
+    def occurrences(word: Column) -> Column:
+        marked = F.concat(F.lit("<"), word, F.lit(">"))
+        removed = F.octet_length("listed") - F.octet_length(F.replace("listed", marked))
+        return F.when(F.array_contains("present", word), removed / F.octet_length(marked)).otherwise(0.0)
+
+    texts = texts.withColumn("terms", _terms(F.col("text")))
+    texts = texts.withColumns({"n_terms": F.size("terms"), "known": F.filter("terms", lambda term: term.isin(vocabulary))})
+    texts = texts.withColumns({"listed": listed, "present": F.array_distinct("known")})
+    return texts.withColumn("common", F.array(*(occurrences(F.lit(word)) for word in vocabulary)))
 
 
 def _word_distance(vocabulary: list[str], shares: Mapping[str, float]) -> Column:

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.llm import licenses, mixing, quality, search
+from rentfold.llm import licenses, line_dedup, mixing, near_dedup, packing, quality, search, substring_dedup, token_counts
+from rentfold.llm.text import or_empty
+from rentfold.llm.tokenizer_files import tokenizer_path
 from rentfold.sources.tables import table_path
 
 SOURCE_WEIGHTS = mixing.repeating(5, 2, 1)
 MIX_VOLUME = 1.5
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
+END_ID = 2
+SEQUENCE_TOKENS = 4096
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -40,6 +46,39 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later copy of 100 bytes goes, and a digest of what it keeps."""
+    return substring_dedup.remove_repeats(read(spark, data_dir), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each tokenized document lies in sequences of 4,096 tokens, with its checksum."""
+    pieces = packing.token_pieces(read(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that stood earlier in the corpus."""
+    return line_dedup.delete_repeated_lines(read(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 80% of the two-word shingles, and whether it is the one kept."""
+    return near_dedup.near_duplicates(read(spark, data_dir), near_dedup.Likeness(shingle_words=2, percent=80))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of each document's title and paragraphs, which add up to those of the whole text."""
+    sections = token_counts.title_and_paragraphs(or_empty())
+    return token_counts.count_by_section(read(spark, data_dir), sections, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return licenses.scan_licenses(read(spark, data_dir)).withColumn("n_matches", F.size("matches")).drop("matches")

@@ -44,6 +44,6 @@ def with_text(row: Column, text: Column, columns: list[str]) -> Column:
     return row.withField("n_chars", F.length(text).cast("long")) if "n_chars" in columns else row
 
 
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` of the rows that have an id, with "" for a null text."""
-    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty().alias("text"))
+def document_key() -> Column:
+    """A document's place in the corpus: by id, and by a hash of the text among rows that share an id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(or_empty()).alias("version"))
