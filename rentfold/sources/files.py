@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +46,14 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, location: str) -> Iterator[None]:
+    """Create a new folder, and remove it when the block ends."""
+    make_temporary_folder(spark, location)
+    try:
+        yield
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)

@@ -34,12 +34,17 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` once and read it back. The copy lasts until the application ends."""
-    spark = df.sparkSession
-    folder = work_folder(spark, "staged")
-    files.make_temporary_folder(spark, folder)
-    with _releasing_shuffles(spark):
-        df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = work_folder(df.sparkSession, "staged")
+    files.make_temporary_folder(df.sparkSession, folder)
+    return _stored(df, folder)
+
+
+@contextmanager
+def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """As `staged`, for a large copy that nothing reads after the block."""
+    folder = work_folder(df.sparkSession, "staged")
+    with files.temporary_folder(df.sparkSession, folder):
+        yield _stored(df, folder)
 
 
 def staged_with(df: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -54,6 +59,12 @@ def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     return staged_with(df, F.count("*"))
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    with _releasing_shuffles(df.sparkSession):
+        df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads a staged result's shuffle files again, so they need not wait for a garbage collection."""
