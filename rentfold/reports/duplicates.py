@@ -7,17 +7,17 @@ from rentfold.functions.addresses import address_key, after_street, street_of
 from rentfold.operators.ad_clusters import cluster_ads
 from rentfold.operators.cleaning import flat_sightings
 from rentfold.operators.edit_distance import near_matches
+from rentfold.operators.flat_ids import IDENTIFIED_ADS, identify
 from rentfold.operators.skew import spread_join
 from rentfold.schemas import LISTING
+from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged
 from rentfold.sources.tables import read_table
+from rentfold.sources.versioned import SnapshotTable
 
 LAYOUT = ("number_of_rooms", "number_of_bathrooms")
-# How far apart the rents of one flat may lie: between agents, and after a cut or a relisting.
+# How far apart the rents of one flat may lie between agents.
 AGENT_GAP_PERCENT = 5
-REPRICING_GAP_PERCENT = 15
-# An address with more distinct layouts than any building has is a catch-all.
-MOST_LAYOUTS_PER_ADDRESS = 200
 
 # Portuguese street types and their abbreviations, as `address_key` spells them.
 STREET_TYPES = {"r": "rua", "av": "avenida", "al": "alameda", "tv": "travessa", "trav": "travessa", "pc": "praca"}
@@ -66,37 +66,28 @@ def resolve_addresses(ads: DataFrame, lookup: DataFrame) -> DataFrame:
     return corrected.select("address", F.coalesce("corrected", "key").alias("place"))
 
 
-def resolve_flats(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each distinct ad with a `flat_id`, its flat's standard address and its flat's history.
+def resolve_flats(bronze: DataFrame, lookup: DataFrame, registry_path: str) -> DataFrame:
+    """Each ad seen so far with a `flat_id`, its flat's standard address and its flat's history.
 
-    Ads are one flat if a chain of them agrees in place and layout, within 1 m² in size and within
-    15% in rent. Where the place says nothing, being a catch-all or lacking a street, an ad is only
-    merged with its own respellings. The id is a digest of the flat's earliest ad, so it survives
-    later ads; when two flats turn out to be one, the older id stays.
+    The registry keeps every ad with its place and id, so `bronze` may be the whole history or only
+    new files, and only new ads are resolved, by `flat_ids.identify`. An id changes only if a new ad
+    joins two flats; `issued_id` is then the one that the ad had first.
     """
-    seen = flat_sightings(bronze, "scrape_date").groupBy(*LISTING)
-    ads = staged(seen.agg(F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen")))
-    ads = staged(spread_join(ads, resolve_addresses(ads, lookup), ["address"]))
-
-    layouts = ads.groupBy("place").agg(F.count_distinct("floor_size", *LAYOUT).alias("layouts"))
-    vague = (F.col("layouts") > MOST_LAYOUTS_PER_ADDRESS) | (F.instr("place", ",") <= 1)
-    numbers = F.concat_ws(" ", "price", "total_price", "floor_size")
-    ads = spread_join(ads, layouts, ["place"]).withColumn("only", F.when(vague, numbers).otherwise(""))
-    clustered = staged(cluster_ads(ads, ["place", "only", *LAYOUT], REPRICING_GAP_PERCENT))
-
-    flats = clustered.groupBy("cluster").agg(
-        F.md5(F.to_json(F.min(F.struct("first_seen", *LISTING)).dropFields("first_seen"))).alias("flat_id"),
-        F.count("*").alias("flat_ads"),
-        F.min("first_seen").alias("flat_first_seen"),
-        F.max("last_seen").alias("flat_last_seen"),
-    )
-    return spread_join(clustered, flats, ["cluster"]).select(
-        *LISTING,
-        "flat_id",
-        F.col("place").alias("flat_address"),
-        "flat_ads",
-        "flat_first_seen",
-        "flat_last_seen",
+    registry = SnapshotTable(bronze.sparkSession, registry_path, IDENTIFIED_ADS)
+    dates = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    seen = flat_sightings(bronze, "scrape_date").withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("scrape_date")))
+    settled = (F.max(name).alias(name) for name in ("place", "flat_id", "issue", "issued_id"))
+    ads = staged(registry.read().unionByName(seen, allowMissingColumns=True).groupBy(*LISTING).agg(*dates, *settled))
+
+    new = ads.where(F.col("flat_id").isNull()).drop("place")
+    placed = staged(spread_join(new, resolve_addresses(new, lookup), ["address"]))
+    registry.replace(identify(ads.where(F.col("flat_id").isNotNull()).unionByName(placed), issue=registry.version() + 1))
+
+    ads = registry.read()
+    flats = ads.groupBy("flat_id").agg(F.count("*").alias("flat_ads"), *dates)
+    flats = flats.withColumnsRenamed({"first_seen": "flat_first_seen", "last_seen": "flat_last_seen"})
+    return spread_join(ads, flats, ["flat_id"]).select(
+        *LISTING, "flat_id", F.col("place").alias("flat_address"), "flat_ads", "flat_first_seen", "flat_last_seen", "issued_id"
     )
 
 
@@ -108,4 +99,4 @@ def duplicate_ad_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting id per flat across misspellings, price changes, agents and relistings."""
     bronze, lookup = (read_table(spark, data_dir, name) for name in ("raw_listings", "geocode_lookup"))
-    return resolve_flats(bronze, lookup)
+    return resolve_flats(bronze, lookup, Lake.fresh(spark).flats)

@@ -43,3 +43,15 @@ class Lake:
     @property
     def lookup(self) -> str:
         return f"{self.root}/geocode_lookup"
+
+    @property
+    def unmatched(self) -> str:
+        return f"{self.root}/unmatched_addresses"
+
+    @property
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
+
+    @property
+    def flats(self) -> str:
+        return f"{self.root}/flats"
