@@ -21,7 +21,7 @@ from rentfold.sources.scratch import staged
 
 # A row further than this from the first fit, about a factor of three, is taken to be an error.
 PLAUSIBLE_LOG_ERROR = 1.1
-# The range's log offsets when there are too few addresses to measure them.
+# The range's log offsets when no address was left to measure them on.
 DEFAULT_RANGE = (-0.25, 0.25)
 
 
@@ -140,5 +140,5 @@ def _range_offsets(sites: DataFrame, design: Design, overall: float) -> tuple[fl
     trial = F.pmod(F.xxhash64("address"), 5) == 0
     tried = _with_effect(sites.where(trial), design, _effects(sites.where(~trial), design))
     error = _rounded(F.col("drawn") - F.coalesce("effect", F.lit(overall)), 3)
-    tested, offsets = tried.agg(F.count("*"), F.percentile(error, [0.1, 0.9])).first()
-    return (min(offsets[0], 0.0), max(offsets[1], 0.0)) if tested >= 20 else DEFAULT_RANGE
+    offsets = tried.agg(F.percentile(error, [0.1, 0.9])).first()[0]
+    return (min(offsets[0], 0.0), max(offsets[1], 0.0)) if offsets else DEFAULT_RANGE

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rentfold.functions.geo import on_globe, position
 from rentfold.models.holdout import is_held_out
-from rentfold.operators.proximity import CUBE, cube_at, pairs_within, search_radii
+from rentfold.operators.proximity import CUBE, cube_at, pairs_within
 from rentfold.operators.skew import spread_join
 from rentfold.schemas import POINT
 from rentfold.sources.scratch import staged
 from rentfold.sources.tables import read_table
 
-FIRST_RADIUS_M = 1000.0
+FIRST_RADIUS_M = 250.0
 WIDENING = 8
 # Named points are merged into landmarks on a grid this many times finer than the search radius.
 LANDMARKS_PER_RADIUS = 12
@@ -26,10 +26,9 @@ def vote_neighborhoods(points: DataFrame, named: DataFrame) -> DataFrame:
     but a lone misspelling does not. The reach widens for points that found none, and landmarks
     get coarser with it, which bounds the landmarks that any point meets.
     """
-    radius = search_radii(named, FIRST_RADIUS_M)[0]
-    answered = []
+    radius, answered = FIRST_RADIUS_M, []
     while True:
-        ballots = pairs_within(points, _landmarks(named, radius / LANDMARKS_PER_RADIUS), radius)
+        ballots = pairs_within(points, staged(_landmarks(named, radius / LANDMARKS_PER_RADIUS)), radius)
         weight = F.sqrt("other.sites") / (F.col("distance_m") + radius / LANDMARKS_PER_RADIUS / 2) ** 3
         tallies = ballots.groupBy(*POINT, "other.neighborhood").agg(F.sum(weight).alias("votes"))
         winner = F.min(F.struct(-F.col("votes"), "neighborhood"))["neighborhood"]

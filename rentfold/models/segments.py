@@ -17,28 +17,24 @@ FEATURES = {
     "rooms": "double(number_of_rooms)",
     "bathrooms": "double(number_of_bathrooms)",
 }
-# Listings this close in every standardized feature are clustered as one weighted point.
-CELL_WIDTH = 0.05
 
 
 def assign_segments(listings: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """The listings that have a cost and a size, each with the `segment` of its nearest center.
 
-    The iterations run on a grid summary whose size hardly grows with the table, so the listings
-    themselves are scanned only three times.
+    The iterations run on the distinct combinations of features, weighted by their listings. Those
+    are whole numbers in a narrow range, so they grow far more slowly than the table.
     """
     rows = listings.where("total_price > 0 AND floor_size > 0").select(*LISTING)
     rows = rows.withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
     scales = measure(rows, list(FEATURES))
     rows = rows.withColumns({s.column: s.z_score() if s.has_spread else F.lit(0.0) for s in scales})
 
-    cells, found = _summary(rows, CELL_WIDTH)
-    if found < 8 * k:
-        cells, found = _summary(rows, CELL_WIDTH**6)
+    kinds, found = staged_with_count(rows.groupBy(*FEATURES).count().sortWithinPartitions(*FEATURES))
     if found < 2:
         return rows.select(*LISTING, F.lit(0).alias("segment"))
-    clustering = KMeans(k=k, seed=seed, weightCol="weight", maxIter=60, tol=0.01)
-    centers = clustering.fit(cells.select(array_to_vector("mean").alias("features"), "weight")).clusterCenters()
+    clustering = KMeans(k=k, seed=seed, weightCol="count", maxIter=60, tol=0.01)
+    centers = clustering.fit(kinds.select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")).clusterCenters()
 
     distances = ", ".join(
         " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(FEATURES, center)) for center in centers
@@ -48,13 +44,6 @@ def assign_segments(listings: DataFrame, k: int = 8, seed: int = 1) -> DataFrame
     return measured.select(*LISTING, nearest.cast("int").alias("segment"))
 
 
-def _summary(rows: DataFrame, width: float) -> tuple[DataFrame, int]:
-    cell = [F.floor(F.col(name) / width).alias(f"{name}_cell") for name in FEATURES]
-    means = F.array(*(F.avg(name) for name in FEATURES))
-    cells = rows.groupBy(*cell).agg(means.alias("mean"), F.count("*").alias("weight"))
-    return staged_with_count(cells.sortWithinPartitions(*(f"{name}_cell" for name in FEATURES)))
-
-
 def listing_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The served listings in eight segments. Each segment's average apartment is stored as a table."""
     segments = assign_segments(read_table(spark, data_dir, "served_listings"))

@@ -178,3 +178,10 @@ def test_held_out_weeks_do_not_reach_the_forecast(spark):
         return {(row[1], row[3]) for row in rows_of(forecast.backtest(frame(spark, rows, RAW_LISTINGS)))}
 
     assert forecasts(2000) == forecasts(9000)
+
+
+def test_a_distant_crowd_changes_no_predicted_neighborhood(spark, sample_dir):
+    rows = served(sample_dir)
+    crowd = [(1, 1, f"Street {n}", 1, 1, 1, 48.0 + n * 1e-7, 11.0, "Elsewhere") for n in range(300)]
+    crowded = neighborhoods.name_sites(frame(spark, rows + crowd, GOLD)).where("neighborhood != 'Elsewhere'")
+    assert_same_rows(crowded, neighborhoods.name_sites(frame(spark, rows, GOLD)))
