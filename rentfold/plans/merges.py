@@ -5,19 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.operators.cleaning import complete_listings, to_silver
+from rentfold.operators.cleaning import complete_listings
 from rentfold.plans.refine import to_gold
-from rentfold.schemas import DATE, GOLD, LISTING, POINT, SILVER, schema_of
+from rentfold.schemas import GOLD, LISTING, POINT
 from rentfold.sources import files
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged, work_folder
 from rentfold.sources.serving import check_contract, publish
-from rentfold.sources.tables import read_if_present, read_parquet, read_table, write_counted
-from rentfold.sources.versioned import SnapshotTable
+from rentfold.sources.silver import read_silver, rewrite_silver
+from rentfold.sources.tables import read_parquet, read_table, write_counted
 
 log = logging.getLogger(__name__)
 
-MERGED_SILVER = schema_of(SILVER, added_on=DATE)
 PLACE = (*POINT, "neighborhood")
 
 
@@ -27,7 +26,7 @@ def merge_into_silver(bronze: DataFrame, silver_path: str) -> int:
     They carry `added_on`, their first scrape date; rows from a rebuild have none. Only new rows
     are written, and whatever an interrupted merge had stored counts as known the next time.
     """
-    known = read_if_present(bronze.sparkSession, silver_path, SILVER)
+    known = read_silver(bronze.sparkSession, silver_path)
     seen = complete_listings(bronze, "scrape_date").groupBy(*LISTING)
     new = seen.agg(F.min("scrape_date").alias("added_on")).join(known, list(LISTING), "left_anti")
     added = write_counted(new, silver_path, "append")
@@ -45,10 +44,19 @@ def current_support(bronze: DataFrame) -> DataFrame:
     return support.withColumn("retracted", F.col("current_days") == 0)
 
 
-def retract_replaced(bronze: DataFrame, silver: SnapshotTable) -> DataFrame:
-    """Delete the listings that only replaced runs saw, and return `current_support`."""
+def retract_replaced(bronze: DataFrame, silver_path: str) -> DataFrame:
+    """Delete from a silver folder the listings that only replaced runs saw, and return `current_support`.
+
+    The folder may come from a rebuild, merges or a stream, none of which may be writing meanwhile.
+    A retracted listing comes back if a later merge sees it again.
+    """
+    silver = read_silver(bronze.sparkSession, silver_path)
+    if not files.exists(bronze.sparkSession, silver_path):
+        raise FileNotFoundError(silver_path)
     support = staged(current_support(bronze))
-    silver.replace(silver.read().join(support.where("retracted"), list(LISTING), "left_anti"))
+    retracted = support.where("retracted")
+    if not silver.join(retracted, list(LISTING), "left_semi").isEmpty():
+        rewrite_silver(silver.join(retracted, list(LISTING), "left_anti"), silver_path)
     return support
 
 
@@ -99,14 +107,14 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Lake.fresh(spark).silver
     read_table(spark, data_dir, "silver_archive").write.parquet(silver)
     merge_into_silver(read_table(spark, data_dir, "raw_listings"), silver)
-    return read_parquet(spark, silver, MERGED_SILVER)
+    return read_silver(spark, silver)
 
 
 def silver_rerun_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a silver table that took in every run, and say which listings lost their support."""
     bronze = read_table(spark, data_dir, "raw_listings")
-    silver = SnapshotTable(spark, Lake.fresh(spark).silver, SILVER)
-    silver.replace(to_silver(bronze))
+    silver = Lake.fresh(spark).silver
+    merge_into_silver(bronze, silver)
     return retract_replaced(bronze, silver)
 
 

@@ -17,8 +17,10 @@ from rentfold.operators.cleaning import complete_listings, in_neighborhoods
 from rentfold.operators.geocoding import located_listings
 from rentfold.operators.outliers import GOLD_SCREENS, measure
 from rentfold.operators.skew import drop_copies
+from rentfold.plans.merges import merge_into_silver
 from rentfold.reports.dashboard import average_apartments
 from rentfold.schemas import GOLD, SILVER, schema_of
+from rentfold.sources.silver import read_silver
 from rentfold.sources.tables import read_table
 from rentfold.streaming.runner import StreamFolder, run_available, stream_table
 
@@ -31,10 +33,15 @@ def new_listings(bronze: DataFrame) -> DataFrame:
     return drop_copies(complete_listings(bronze))
 
 
-def append_silver(bronze: DataFrame, folder: StreamFolder) -> DataFrame:
-    """Append the unseen listings to the output `silver`, and read it back."""
-    run_available(folder.spark, folder.appending("silver", new_listings(bronze)))
-    return folder.read("silver", SILVER)
+def append_silver(bronze: DataFrame, folder: StreamFolder, silver_path: str | None = None) -> DataFrame:
+    """Merge each batch into a silver folder, by default the output `silver`, and read it back.
+
+    The folder is the stream's only memory, so a replayed batch adds nothing, and a listing that was
+    retracted from it can come back.
+    """
+    silver_path = silver_path or folder.path("silver")
+    run_available(folder.spark, folder.each_batch("silver", bronze, lambda batch, _: merge_into_silver(batch, silver_path)))
+    return read_silver(folder.spark, silver_path).select(*SILVER.names)
 
 
 def append_located(bronze: DataFrame, lookup: DataFrame, served: DataFrame, folder: StreamFolder) -> DataFrame:

@@ -6,15 +6,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rentfold.__main__ import main
+from rentfold.operators.cleaning import to_silver
 from rentfold.plans import refine_sql
 from rentfold.plans.merges import apply_changes, merge_into_silver, retract_replaced, sync_serving_table
 from rentfold.plans.refine import publish_exports, rebuild_silver, refine
 from rentfold.reports.dashboard import neighborhood_detail
 from rentfold.schemas import GOLD, GOLD_EXPORTS, RAW_LISTINGS, SILVER
+from rentfold.sources import silver
 from rentfold.sources.lake import Lake
 from rentfold.sources.serving import ContractError, publish
 from rentfold.sources.tables import table_path
 from rentfold.sources.versioned import SnapshotTable, UpsertTable
+from rentfold.streaming.listings import append_silver
+from rentfold.streaming.runner import StreamFolder, arriving
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import HOME, frame, scraped, write_rows
 
@@ -96,12 +100,51 @@ def test_merging_adds_only_what_silver_lacks(spark, lake, tmp_path):
 
 
 def test_retraction_deletes_only_what_replaced_runs_saw(spark, lake):
-    rows = [scraped(100, run=1), scraped(200, run=1), scraped(300, run=2), scraped(200, on=7)]
-    silver = SnapshotTable(spark, lake.silver, SILVER)
-    silver.replace(frame(spark, [gold_row(price)[:6] for price in (100, 200, 300, 999)], SILVER))
+    rows = frame(spark, [scraped(100, run=1), scraped(200, run=1), scraped(300, run=2), scraped(200, on=7)], RAW_LISTINGS)
+    with pytest.raises(FileNotFoundError):
+        retract_replaced(rows, lake.silver)
+    frame(spark, [gold_row(price)[:6] for price in (100, 200, 300, 999)], SILVER).write.parquet(lake.silver)
     for _ in range(2):
-        retract_replaced(frame(spark, rows, RAW_LISTINGS), silver)
-        assert_same_rows(silver.read().select("price"), [(200,), (300,), (999,)])
+        retract_replaced(rows, lake.silver)
+        assert_same_rows(spark.read.parquet(lake.silver).select("price"), [(200,), (300,), (999,)])
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["merged", "streamed"])
+def test_a_retracted_listing_goes_from_the_kept_silver_and_can_come_back(spark, lake, tmp_path, streamed):
+    inbox, arrived = tmp_path / "inbox", []
+
+    def deliver(*rows: tuple) -> None:
+        path = write_rows(inbox / f"{len(arrived)}.parquet", rows, RAW_LISTINGS)
+        arrived.extend(rows)
+        if streamed:
+            append_silver(arriving(spark, str(inbox), RAW_LISTINGS), StreamFolder(spark, str(tmp_path / "job")), lake.silver)
+        else:
+            merge_into_silver(spark.read.parquet(path), lake.silver)
+
+    def assert_equals_a_rebuild() -> None:
+        current = frame(spark, [row for row in arrived if row[0] != 1], RAW_LISTINGS)
+        assert_same_rows(spark.read.parquet(lake.silver).select(*SILVER.names), to_silver(current))
+
+    deliver(scraped(100, run=1), scraped(200, run=1))
+    deliver(scraped(200, run=2), scraped(300, run=2))
+    retract_replaced(frame(spark, arrived, RAW_LISTINGS), lake.silver)
+    assert_equals_a_rebuild()
+    deliver(scraped(100, on=7))
+    assert_equals_a_rebuild()
+
+
+def test_a_correction_that_stopped_halfway_is_finished_by_the_next_job(spark, lake, monkeypatch):
+    rows = frame(spark, [scraped(100, run=1), scraped(200, run=2)], RAW_LISTINGS)
+    merge_into_silver(rows, lake.silver)
+
+    def die(spark, folder: str, damaged: bool) -> None:
+        spark.range(1).select(F.raise_error("disk full").cast("int").alias("price")).write.mode("overwrite").parquet(folder)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(silver, "_finish_rewrite", die)
+        retract_replaced(rows, lake.silver)
+    merge_into_silver(frame(spark, [scraped(300, on=7)], RAW_LISTINGS), lake.silver)
+    assert_same_rows(spark.read.parquet(lake.silver).select("price"), [(200,), (300,)])
 
 
 def test_a_sync_gives_new_gold_and_keeps_its_log_on_a_restart(spark, lake, tmp_path):
