@@ -1,7 +1,7 @@
 """Calling a service outside Spark from many tasks, within one rate limit.
 
 Calls cost money or a site's patience, so none should be made twice. The requests are worked off in
-parts, and the replies of each part are stored before the next one begins.
+small batches, and the replies of each are stored before the next one begins.
 """
 
 import math
@@ -9,80 +9,128 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
+from itertools import islice
 from typing import Any
+from urllib.error import HTTPError
 from uuid import uuid4
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BooleanType, DataType
 
-from rentfold.schemas import LONG, TIMESTAMP, schema_of
+from rentfold.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from rentfold.sources.scratch import staged, staged_with_count
 
-# A reply can be a whole page, so a task hands them on in small batches.
-REPLIES_PER_BATCH = 100
+# Unauthorized, Forbidden, and Too Many Requests.
+REFUSALS = (401, 403, 429)
+# A reply can be a whole page, so a task hands them on a few at a time.
+REPLIES_AT_ONCE = 100
+
+
+class ServiceError(RuntimeError):
+    """The calls could not go on. The replies up to then are stored."""
 
 
 @dataclass(frozen=True)
 class Service:
     """A function that makes one call, and how hard it may be used.
 
-    `connections` tasks call at a time, each at its share of the rate. Replies are stored after
-    about `calls_per_commit` calls, so a stop or a lost executor repeats at most that many. Keep
-    speculative execution off for jobs that call a service, as it would double calls.
+    `connections` tasks call at a time, each at its share of the rate, and each stores its replies
+    after about `calls_per_batch` calls. So a killed job or a lost executor repeats one batch per
+    connection at most, and an error in `call` none. Keep speculative execution off for jobs that
+    call a service, as it would double calls.
+
+    After a refusal a connection waits `backoff_seconds`, and twice as long after each further one.
+    The job fails at `most_refusals` in a row, or if a whole batch was refused.
     """
 
     call: Callable[[str], Any]
     calls_per_second: float
     connections: int = 8
-    calls_per_commit: int = 10_000
+    calls_per_batch: int = 20
+    backoff_seconds: float = 1.0
+    most_refusals: int = 5
 
 
 def call_each(
-    requests: DataFrame, argument: str, service: Service, reply: DataType, store: Callable[[DataFrame], None]
+    requests: DataFrame,
+    argument: str,
+    service: Service,
+    reply: DataType,
+    store: Callable[[DataFrame], None],
+    is_refusal: Callable[[Any], bool] = lambda reply: False,
 ) -> int:
     """Call the service with each request's `argument`, and return the number of calls.
 
-    `store` gets the requests of one part with `call_id`, `called_at` and `reply` added, and must
-    read them exactly once. The reply is null where the connection failed.
+    `store` gets the requests of one batch with `call_id`, `called_at` and `reply` added, and must
+    read them exactly once. The reply is null where the connection failed or the status was an error.
     """
     pending, waiting = staged_with_count(requests)
-    commits = math.ceil(waiting / service.calls_per_commit)
+    commits = math.ceil(waiting / (service.connections * service.calls_per_batch))
     pending = pending.withColumn("_commit", F.pmod(F.xxhash64(*requests.columns), max(commits, 1)))
     if commits > 1:
         # In this order, each commit reads only its own part of the files.
         pending = staged(pending.orderBy("_commit"))
 
-    replies = schema_of(requests.schema, call_id=LONG, called_at=TIMESTAMP, reply=reply)
+    replies = schema_of(requests.schema, call_id=LONG, called_at=TIMESTAMP, reply=reply, _refused=BooleanType(), _error=TEXT)
     for commit in range(commits):
         part = pending.where(F.col("_commit") == commit).drop("_commit")
         connections = part.repartition(service.connections, *requests.columns)
-        store(connections.mapInPandas(_connection(service, argument), replies))
+        outcome = Observation()
+        made = connections.mapInPandas(_connection(service, argument, is_refusal), replies)
+        made = made.observe(outcome, F.max("_error").alias("error"), F.bool_and("_refused").alias("all_refused"))
+        store(made.drop("_refused", "_error"))
+        if outcome.get["error"] or outcome.get["all_refused"]:
+            raise ServiceError(outcome.get["error"] or "the service refused every call")
     return waiting
 
 
-def _connection(service: Service, argument: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """One task's calls. It also waits ahead of its first, so the rate holds from part to part."""
+def _connection(
+    service: Service, argument: str, is_refusal: Callable[[Any], bool]
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """One task's calls. It also waits ahead of its first, so the rate holds from batch to batch.
+
+    An error does not fail the task, which would throw its replies away. It ends the task's calls
+    and travels to the driver with the last of them.
+    """
     pause = service.connections / service.calls_per_second
 
-    def attempt(value: str) -> Any:
+    def attempt(value: str) -> tuple[Any, bool, str | None]:
         try:
-            return service.call(value)
+            reply = service.call(value)
+            return reply, is_refusal(reply), None
+        except HTTPError as error:
+            return None, error.code in REFUSALS, None
         except (OSError, HTTPException):
-            return None
+            return None, False, None
+        except Exception as error:
+            return None, False, f"{type(error).__name__}: {error}"
+
+    def calls(values: Iterator[str]) -> Iterator[tuple]:
+        due, refusals = time.monotonic() + pause, 0
+        for value in values:
+            time.sleep(max(0.0, due - time.monotonic()))
+            due = time.monotonic() + pause
+            reply, refused, error = attempt(value)
+            refusals = refusals + 1 if refused else 0
+            if refused:
+                due = max(due, time.monotonic() + service.backoff_seconds * 2 ** (refusals - 1))
+            if refusals >= service.most_refusals:
+                error = f"the service refused {refusals} calls in a row"
+            yield uuid4().int % 2**62, pd.Timestamp.now("UTC"), reply, refused, error
+            if error:
+                return
 
     def connection(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_call = time.monotonic()
-        for batch in batches:
-            for start in range(0, len(batch), REPLIES_PER_BATCH):
-                requests, replies, times = batch.iloc[start : start + REPLIES_PER_BATCH], [], []
-                for value in requests[argument]:
-                    time.sleep(max(0.0, last_call + pause - time.monotonic()))
-                    last_call = time.monotonic()
-                    replies.append(attempt(value))
-                    times.append(pd.Timestamp.now("UTC"))
-                call_ids = [uuid4().int % 2**62 for _ in replies]
-                yield requests.assign(call_id=call_ids, called_at=times, reply=replies)
+        frames = list(batches)
+        if not frames:
+            return
+        requests = pd.concat(frames, ignore_index=True)
+        made = enumerate(calls(requests[argument]))
+        while done := list(islice(made, REPLIES_AT_ONCE)):
+            rows, outcomes = zip(*done)
+            columns = map(list, zip(*outcomes))
+            yield requests.iloc[list(rows)].assign(**dict(zip(("call_id", "called_at", "reply", "_refused", "_error"), columns)))
 
     return connection

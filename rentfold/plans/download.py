@@ -1,17 +1,18 @@
 """The crawl itself: downloading each saved search's planned pages into the table of stored pages.
 
-A saved search is a `search_id` and a `url` with `{page}` in it. Every attempt is stored as it came,
-failures too, so pages can be parsed again later and a blocked crawl shows in the reports.
+A saved search is a `search_id` and a `url_template` with `{page}` in it, switched on for some
+periods. Every attempt is stored as it came, failures too, so pages can be parsed again later and a
+blocked crawl shows in the reports.
 """
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentfold.functions.pages import is_good_fetch, page_url, planned_page_numbers
-from rentfold.operators.remote_calls import Service, call_each
+from rentfold.operators.remote_calls import REFUSALS, Service, call_each
 from rentfold.schemas import INT, STORED_PAGES, TEXT, schema_of
 from rentfold.sources.tables import read_if_present
 
@@ -21,10 +22,23 @@ RUN_PAGE = ("run_id", "search_id", "scrape_date", "page_number")
 PAGE_REPLY = schema_of(http_status=INT, html=TEXT)
 
 
-def _pages_of(runs: DataFrame) -> DataFrame:
-    """The ten pages, each with its own URL, of every row's search, date and run."""
-    pages = runs.withColumn("page_number", F.explode(planned_page_numbers(F.col("scrape_date"))))
-    return pages.select(*RUN_PAGE, page_url(F.col("url"), F.col("page_number")).alias("url"))
+def _pages_of(searches: DataFrame, run_of: dict[date, int]) -> DataFrame:
+    """The ten pages, each with its own URL, of every search that is on for a date, under that date's run.
+
+    A period without a start or an end is open on that side. Where a search's periods overlap, the
+    one that began last gives the template, and of equals the greatest text.
+    """
+    runs = ", ".join(f"(DATE '{day}' AS scrape_date, {run}L AS run_id)" for day, run in run_of.items())
+    nights = F.expr(f"array({runs})").cast("array<struct<scrape_date: date, run_id: long>>")
+
+    def is_on(night: Column) -> Column:
+        day = night["scrape_date"]
+        return day.between(F.coalesce("active_from", day), F.coalesce("active_to", day))
+
+    on = searches.select("search_id", F.struct("active_from", "url_template").alias("period"), F.inline(F.filter(nights, is_on)))
+    templates = on.groupBy("run_id", "search_id", "scrape_date").agg(F.max("period")["url_template"].alias("template"))
+    pages = templates.withColumn("page_number", F.explode(planned_page_numbers(F.col("scrape_date"))))
+    return pages.select(*RUN_PAGE, page_url(F.col("template"), F.col("page_number")).alias("url"))
 
 
 def _unfetched(planned: DataFrame, stored: DataFrame) -> DataFrame:
@@ -32,16 +46,17 @@ def _unfetched(planned: DataFrame, stored: DataFrame) -> DataFrame:
     return planned.join(fetched, list(RUN_PAGE), "left_anti")
 
 
-def gaps(stored: DataFrame, searches: DataFrame) -> DataFrame:
-    """The planned pages of which their date's last run has no good download.
+def gaps(stored: DataFrame, searches: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The planned pages of which their date's last run has no good download, reached or not.
 
     They are filed under that run. Under a new one, the few repaired pages would replace the whole
-    snapshot of their date.
+    snapshot of their date. With the crawler's `runs`, a date that stored nothing is planned too.
     """
-    crawled = stored.groupBy("search_id", "scrape_date").agg(F.max("run_id").alias("run_id"))
-    one_run_per_date = F.broadcast(crawled.groupBy("scrape_date").agg(F.max("run_id").alias("run_id")))
-    runs = crawled.drop("run_id").join(one_run_per_date, "scrape_date").join(searches, "search_id")
-    return _unfetched(_pages_of(runs), stored)
+
+    def last_runs(table: DataFrame) -> dict[date, int]:
+        return dict(table.groupBy("scrape_date").agg(F.max("run_id")).collect())
+
+    return _unfetched(_pages_of(searches, (last_runs(runs) if runs else {}) | last_runs(stored)), stored)
 
 
 def download(wanted: DataFrame, pages_path: str, site: Service) -> int:
@@ -51,7 +66,7 @@ def download(wanted: DataFrame, pages_path: str, site: Service) -> int:
         named = replies.withColumnsRenamed({"call_id": "fetch_id", "called_at": "fetched_at"})
         named.select("*", "reply.*").select(*STORED_PAGES.names).write.mode("append").parquet(pages_path)
 
-    pages = call_each(wanted, "url", site, PAGE_REPLY, store)
+    pages = call_each(wanted, "url", site, PAGE_REPLY, store, lambda page: page["http_status"] in REFUSALS)
     log.info("asked the site for %d pages", pages)
     return pages
 
@@ -62,12 +77,11 @@ def crawl(searches: DataFrame, day: date, run_id: int, pages_path: str, site: Se
     The same `run_id` again only fetches what is missing or failed. A higher one starts afresh, and
     ingest then replaces the date's snapshot with it.
     """
-    runs = searches.distinct().withColumns({"run_id": F.lit(run_id).cast("long"), "scrape_date": F.lit(day)})
     stored = read_if_present(searches.sparkSession, pages_path, STORED_PAGES).where(F.col("scrape_date") == day)
-    return download(_unfetched(_pages_of(runs), stored), pages_path, site)
+    return download(_unfetched(_pages_of(searches, {day: run_id}), stored), pages_path, site)
 
 
-def repair(searches: DataFrame, pages_path: str, site: Service) -> int:
+def repair(searches: DataFrame, pages_path: str, site: Service, runs: DataFrame | None = None) -> int:
     """Download the `gaps` of all dates, and return how many were asked for."""
     stored = read_if_present(searches.sparkSession, pages_path, STORED_PAGES)
-    return download(gaps(stored, searches.distinct()), pages_path, site)
+    return download(gaps(stored, searches, runs), pages_path, site)

@@ -4,6 +4,7 @@ Calls cost money, so they are made per distinct address and never from a listing
 """
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 STORED_LOOKUP = schema_of(GEOCODE_LOOKUP, request_id=LONG, answered_at=TIMESTAMP)
 # The statuses after which asking again would tell nothing new.
 FINAL_STATUSES = ("OK", "ZERO_RESULTS")
+# The statuses with which a service turns down a bad key or an exhausted quota.
+REFUSED = re.compile(r'"status"\s*:\s*"(REQUEST_DENIED|OVER_QUERY_LIMIT|OVER_DAILY_LIMIT)"')
 
 
 def unasked_addresses(listings: DataFrame, lookup: DataFrame, answers: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def call_geocoder(listings: DataFrame, lookup: DataFrame, answers_path: str, geo
     """Ask once about each unasked address, append the answers and return all that are stored.
 
     The service turns an address into the JSON body of its answer. A failed call is stored without
-    a body, and like a throttled one is made again by the next run.
+    a body, and like a throttled one is made again by the next run. Lasting refusals fail the job.
     """
 
     def store(replies: DataFrame) -> None:
@@ -47,7 +50,8 @@ def call_geocoder(listings: DataFrame, lookup: DataFrame, answers_path: str, geo
 
     spark = listings.sparkSession
     stored = read_if_present(spark, answers_path, GEOCODER_ANSWERS)
-    asked = call_each(unasked_addresses(listings, lookup, stored), "address", geocoder, TEXT, store)
+    wanted = unasked_addresses(listings, lookup, stored)
+    asked = call_each(wanted, "address", geocoder, TEXT, store, lambda body: bool(REFUSED.search(body or "")))
     log.info("asked the geocoder about %d addresses", asked)
     return read_if_present(spark, answers_path, GEOCODER_ANSWERS)
 
@@ -98,11 +102,10 @@ def merge_answers(answers: DataFrame, lookup: SnapshotTable) -> DataFrame:
     return lookup.read()
 
 
-def refresh_lookup(silver: DataFrame, seed: DataFrame, lake: Lake, geocoder: Service) -> str:
-    """Geocode silver's new addresses into the lake's lookup, and return where that now lies."""
+def refresh_lookup(listings: DataFrame, seed: DataFrame, lake: Lake, geocoder: Service) -> None:
+    """Geocode the listings' new addresses into the lake's lookup."""
     lookup = open_lookup(seed, lake.lookup)
-    merge_answers(call_geocoder(silver, lookup.read(), lake.answers, geocoder), lookup)
-    return lookup.location()
+    merge_answers(call_geocoder(listings, lookup.read(), lake.answers, geocoder), lookup)
 
 
 def geocode_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

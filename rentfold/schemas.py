@@ -31,6 +31,7 @@ SILVER = schema_of(
     number_of_bathrooms=INT,
 )
 GOLD = schema_of(SILVER, latitude=DOUBLE, longitude=DOUBLE, neighborhood=TEXT)
+TOLERANT_GOLD = schema_of(GOLD, matched_address=TEXT, match_kind=TEXT)
 BRONZE = schema_of(**dict.fromkeys(SILVER.names, TEXT))
 DATED_BRONZE = schema_of(BRONZE, scrape_date=DATE)
 
@@ -40,7 +41,7 @@ FLAT = ("address", "floor_size", "number_of_rooms", "number_of_bathrooms")
 NUMBERS = tuple(name for name in LISTING if name != "address")
 POINT = ("latitude", "longitude")
 
-SEARCHES = schema_of(search_id=LONG, url=TEXT)
+SAVED_SEARCHES = schema_of(search_id=LONG, url_template=TEXT, active_from=DATE, active_to=DATE)
 CRAWL_RUNS = schema_of(
     run_id=LONG, scrape_date=DATE, started_at=TIMESTAMP, finished_at=TIMESTAMP, state=TEXT
 )
@@ -61,6 +62,7 @@ GOLD_EXPORTS = schema_of(schema_of(export_id=LONG), GOLD)
 WEB_PAGES = schema_of(page_id=LONG, url=TEXT, html=TEXT)
 
 TABLES = {
+    "saved_searches": SAVED_SEARCHES,
     "crawl_runs": CRAWL_RUNS,
     "stored_pages": STORED_PAGES,
     "raw_listings": RAW_LISTINGS,

@@ -201,6 +201,13 @@ AWKWARD_TABLES = {
         (run, day(on), moment(on), None, "failed" if run % 2 else "success")
         for run, on in [(0, 0), (90, 0), (91, 0), (1, 1), (2, 2), (6, 5), (15, 15), (115, 15)]
     ],
+    "saved_searches": [
+        (1, "https://rentals.example/?pagina={page}", day(0), None),
+        (1, "https://rentals.example/?onde=A%20B&pagina={page}#{page}", day(0), day(1)),
+        (2, "https://rentals.example/{novos}/{page}", day(2), day(5)),
+        (2, "https://rentals.example/{novos}/{page}", day(2), day(5)),
+        (3, "https://rentals.example/{page}", day(5), day(1)),
+    ],
     "stored_pages": _pages(),
     "raw_listings": _raw_listings(),
     "geocode_lookup": _lookup(),

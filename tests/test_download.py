@@ -8,15 +8,15 @@ from urllib.error import HTTPError
 import pytest
 
 from rentfold.__main__ import main
-from rentfold.operators.remote_calls import Service
-from rentfold.plans.download import crawl, repair
+from rentfold.operators.remote_calls import Service, ServiceError
+from rentfold.plans.download import crawl, gaps, repair
 from rentfold.plans.ingest import ingest
-from rentfold.schemas import SEARCHES, STORED_PAGES
+from rentfold.schemas import CRAWL_RUNS, SAVED_SEARCHES, STORED_PAGES
 from rentfold.sources import site
 from rentfold.sources.bronze import read_snapshots
 from rentfold.sources.tables import read_parquet
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import card, day, frame, page, write_rows
+from tests.rows import card, day, frame, moment, page, write_rows
 
 TUESDAY_URLS = [f"{search}%20/{number}" for search in (1, 2) for number in range(10, 20)]
 
@@ -33,7 +33,7 @@ def pages_path(tmp_path) -> str:
 
 @pytest.fixture
 def searches(spark):
-    return frame(spark, [(1, "1%20/{page}"), (2, "2%20/{page}"), (2, "2%20/{page}")], SEARCHES)
+    return frame(spark, [(search, f"{search}%20/{{page}}", day(search - 1), None) for search in (1, 2, 2)], SAVED_SEARCHES)
 
 
 def recording_site(journal: Path, timing_out: str = "", refusing: str = "") -> Service:
@@ -47,7 +47,7 @@ def recording_site(journal: Path, timing_out: str = "", refusing: str = "") -> S
             raise TimeoutError(url)
         return {"http_status": 429, "html": "Slow down"} if url == refusing else {"http_status": 200, "html": html}
 
-    return Service(call, calls_per_second=1000, connections=2, calls_per_commit=12)
+    return Service(call, calls_per_second=1000, connections=2, calls_per_batch=6, backoff_seconds=0.01)
 
 
 def test_a_run_fetches_each_page_once_and_later_only_its_failures(spark, searches, journal, pages_path):
@@ -76,10 +76,33 @@ def test_repaired_pages_complete_their_snapshot_and_do_not_replace_it(spark, sea
     assert dict(rows_of(prices)) == {"R$ 100/mês": 7, "R$ 2500/mês": 3}
 
 
+def test_a_search_or_a_night_that_was_never_reached_has_ten_gaps(spark):
+    stored = frame(spark, [page(number, card(), run=5, number=number) for number in range(10)], STORED_PAGES)
+    periods = [
+        (1, "a/{page}", day(0), day(0)),
+        (2, "old/{page}", day(-9), None),
+        (2, "new/{page}/{page}", day(0), day(0)),
+        (3, "ended/{page}", day(-9), day(-1)),
+        (4, "backwards/{page}", day(1), day(0)),
+    ]
+    searches = frame(spark, periods, SAVED_SEARCHES)
+    unreached = [(5, 2, day(0), number, f"new/{number}/{number}") for number in range(10)]
+    assert_same_rows(gaps(stored, searches), unreached)
+    died = frame(spark, [(6, day(1), moment(1), None, "failed")], CRAWL_RUNS)
+    assert_same_rows(gaps(stored, searches, died), unreached + [(6, 2, day(1), n, f"old/{n}") for n in range(10, 20)])
+
+
+def test_a_blocked_crawl_fails_and_keeps_the_evidence(spark, searches, pages_path):
+    blocking = Service(lambda url: {"http_status": 403, "html": "No"}, 1000, connections=1, backoff_seconds=0.01)
+    with pytest.raises(ServiceError, match="5 calls in a row"):
+        crawl(searches, day(1), 7, pages_path, blocking)
+    assert rows_of(read_parquet(spark, pages_path, STORED_PAGES).select("http_status")) == [(403,)] * 5
+
+
 def test_the_command_line_downloads_what_a_url_points_to(spark, pages_path, tmp_path):
     for number in range(9):
         (tmp_path / f"{number}.html").write_text(f"<p>página {number}", encoding="utf-8")
-    (tmp_path / "searches.csv").write_text(f"search_id,url\n3,{tmp_path.as_uri()}/{{page}}.html\n")
+    (tmp_path / "searches.csv").write_text(f"search_id,url_template,active_from,active_to\n3,{tmp_path.as_uri()}/{{page}}.html,,\n")
     target = ["--searches", str(tmp_path / "searches.csv"), "--pages", pages_path, "--calls-per-second", "1000"]
     main(["download", *target, "--date", "2024-01-01"], spark)
     stored = read_parquet(spark, pages_path, STORED_PAGES).select("run_id", "search_id", "page_number", "html")
