@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from rentfold.functions.addresses import WHITE_SPACE
 from rentfold.functions.markup import CardFinder
-from rentfold.operators.skew import drop_copies, on_all_cores
+from rentfold.operators.skew import on_all_cores
 from rentfold.schemas import LISTING, TEXT, schema_of
 
 
@@ -60,9 +60,7 @@ def with_cards(pages: DataFrame, layout: CardLayout, key: str | None = None) ->
     A missing element gives null and an empty one "". Rows with the same `key` are copies of one
     page, of which one is kept. Batch or stream; other columns pass through.
     """
-    if pages.isStreaming:
-        return _parse(drop_copies(pages, [key]) if key else pages, layout)
-    parsed = _parse(on_all_cores(pages), layout)
+    parsed = _parse(pages if pages.isStreaming else on_all_cores(pages), layout)
     return parsed.dropDuplicates([key]) if key else parsed
 
 

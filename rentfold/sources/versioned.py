@@ -74,8 +74,11 @@ class UpsertTable:
         self._snapshot = SnapshotTable(spark, f"{root}/snapshot", schema)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch that has one row per key. Storing the same batch again is harmless."""
-        if batch_id - self._snapshot.version() > self._slots:
+        """Store a batch that has one row per key. Storing the same batch again is harmless.
+
+        `changes` may read the table as it was before: the slot that they go to has been folded by then.
+        """
+        if batch_id - self._snapshot.version() >= self._slots:
             self._snapshot.replace(self.read(before=batch_id), version=batch_id - 1)
         folder = f"{self._changes}/{batch_id % self._slots}"
         _write_version(changes.select(*self._schema.names), folder, batch_id)

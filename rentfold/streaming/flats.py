@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rentfold.operators.cleaning import flat_sightings
 from rentfold.operators.skew import spread_join
 from rentfold.schemas import FLAT, INT, SILVER, TIMESTAMP, schema_of
-from rentfold.sources.scratch import staged
 from rentfold.streaming.runner import StreamFolder, run_available, stream_table
 
 _FLAT = schema_of(**{name: SILVER[name].dataType for name in FLAT})
@@ -78,9 +77,9 @@ def append_price_drops(bronze: DataFrame, folder: StreamFolder, drop_percent: in
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         # A rent that comes again can neither raise an alert nor lower the low.
-        history = staged(batch.groupBy(*FLAT, "price").agg(F.min("landed_at").alias("landed_at")))
+        history = folder.scratch("history", batch.groupBy(*FLAT, "price").agg(F.min("landed_at").alias("landed_at")))
         if batch_id:
-            known = staged(lows.read(before=batch_id, only=history.select(*FLAT).distinct()))
+            known = folder.scratch("known", lows.read(before=batch_id, only=history.select(*FLAT).distinct()))
             history = history.unionByName(known.withColumnRenamed("low", "price"), allowMissingColumns=True)
         folder.write_batch("alerts", price_drops(history, drop_percent), batch_id)
         lows.upsert(history.groupBy(*FLAT).agg(F.min("price").alias("low")), batch_id)

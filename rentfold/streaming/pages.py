@@ -1,5 +1,7 @@
 """Streams over pages as the crawler stores them. A page stored twice counts once, however late."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,22 @@ STREAMED_BRONZE = schema_of(schema_of(fetch_id=LONG, card_index=INT, scrape_date
 REFUSALS = (403, 429)
 
 
-def append_bronze(pages: DataFrame, folder: StreamFolder) -> DataFrame:
-    """Append the cards of all planned pages to the output `bronze`, by date, and read it back."""
+def streamed_cards(pages: DataFrame, files_per_date: int) -> DataFrame:
+    """The cards of each planned page, once, with a date's rows in at most `files_per_date` partitions."""
     planned = in_plan(pages).select("fetch_id", "scrape_date", "html")
-    cards = card_rows(with_cards(planned, LISTING_CARDS, key="fetch_id"), "fetch_id", "scrape_date")
-    rows = cards.select("fetch_id", "card_index", "scrape_date", *bronze_fields())
-    run_available(folder.spark, folder.appending("bronze", rows, "scrape_date"))
+    parsed = with_cards(planned, LISTING_CARDS, key="fetch_id")
+    by_date = parsed.repartition("scrape_date", F.pmod(F.hash("fetch_id"), F.lit(files_per_date)))
+    return card_rows(by_date, "fetch_id", "scrape_date").select("fetch_id", "card_index", "scrape_date", *bronze_fields())
+
+
+def append_bronze(pages: DataFrame, folder: StreamFolder, files_per_date: int | None = None) -> DataFrame:
+    """Append the cards of all planned pages to the output `bronze`, by date, and read it back.
+
+    A batch writes `files_per_date` files for a date at most. By default a busy date is spread over
+    a sixteenth of the session's shuffle partitions.
+    """
+    files_per_date = files_per_date or math.ceil(int(folder.spark.conf.get("spark.sql.shuffle.partitions")) / 16)
+    run_available(folder.spark, folder.appending("bronze", streamed_cards(pages, files_per_date), "scrape_date"))
     return folder.read("bronze", STREAMED_BRONZE)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rentfold import schemas
 from rentfold.sources.scratch import work_folder
-from rentfold.sources.tables import read_if_present, table_path
+from rentfold.sources.tables import read_if_present, replace_table, table_path
 from rentfold.sources.versioned import UpsertTable
 
 # State that is kept for good outgrows the heap, so it goes to RocksDB unless the session chose.
@@ -96,6 +96,10 @@ class StreamFolder:
         """Add a batch's rows to an output in a subfolder of their own, which a replay overwrites."""
         rows.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
 
+    def scratch(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a batch's intermediate result once, in a folder that the next batch overwrites."""
+        return replace_table(rows, f"{self.root}/scratch/{name}")
+
     def keep_current(self, name: str, aggregate: DataFrame, keys: Sequence[str], *also: DataStreamWriter) -> DataFrame:
         """Run a streaming aggregation, upsert its changed groups and return the table."""
         table = self.table(name, aggregate.schema, keys)

@@ -12,33 +12,32 @@ from rentfold.streaming.runner import StreamFolder, run_available, stream_table
 def update_waits(bronze: DataFrame, answers: DataFrame, lookup: DataFrame, folder: StreamFolder) -> DataFrame:
     """Keep the table `waits` at the first landing and first usable answer of each unknown address.
 
-    The two streams are aggregated together instead of being joined. That keeps one state row per
-    address where a join would keep every row, and it does not matter which side comes first.
+    The two streams are aggregated together instead of being joined, so it does not matter which
+    side comes first. A batch is reduced to one row per address before the known ones are dropped,
+    and the table is the only state: a row per unknown address.
     """
     sightings = bronze.where(F.col("address") != "").select("address", "landed_at")
     placed = first_answers(answers).dropna(subset=list(POINT))
     replies = placed.select("address", F.struct("answered_at", "request_id", *POINT).alias("answer"))
-    firsts = (
-        sightings.unionByName(replies, allowMissingColumns=True)
-        .groupBy("address")
-        .agg(F.min("landed_at").alias("first_landed_at"), F.min("answer").alias("answer"))
-    )
-    waited = F.expr("(unix_micros(answer.answered_at) - unix_micros(first_landed_at)) div 1000000")
-    waits = firsts.select(
+    events = sightings.unionByName(replies, allowMissingColumns=True)
+    table = folder.table("waits", events.schema, ["address"])
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("address").agg(F.min("landed_at").alias("landed_at"), F.min("answer").alias("answer"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        unknown = firsts(batch).join(lookup.select("address").distinct(), "address", "left_anti")
+        changed = folder.scratch("waits-batch", unknown)
+        table.upsert(firsts(changed.unionByName(table.read(before=batch_id, only=changed.select("address")))), batch_id)
+
+    run_available(folder.spark, folder.each_batch("waits", events, upsert))
+    waited = F.expr("(unix_micros(answer.answered_at) - unix_micros(landed_at)) div 1000000")
+    return table.read().where(F.col("landed_at").isNotNull()).select(
         "address",
-        "first_landed_at",
+        F.col("landed_at").alias("first_landed_at"),
         *(f"answer.{name}" for name in ("request_id", *POINT)),
         F.when(waited < 0, 0).otherwise(waited).alias("wait_seconds"),
     )
-    table = folder.table("waits", waits.schema, ["address"])
-    known = lookup.select("address").distinct()
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        listed = changed.where(F.col("first_landed_at").isNotNull())
-        table.upsert(listed.join(known, "address", "left_anti"), batch_id)
-
-    run_available(folder.spark, folder.each_batch("waits", waits, upsert, "update"))
-    return table.read()
 
 
 def stream_geocode_wait(spark: SparkSession, data_dir: str) -> DataFrame:

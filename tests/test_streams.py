@@ -1,6 +1,7 @@
 """Streams give the same output whatever the batches, and after a stop or a replayed batch."""
 
 import os
+import re
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,7 @@ from rentfold.plans import refine_sql
 from rentfold.schemas import RAW_LISTINGS, TABLES
 from rentfold.sources.tables import read_table
 from rentfold.streaming import flats, listings, pages, streams_sql, waits
-from rentfold.streaming.runner import StreamFolder, arriving
+from rentfold.streaming.runner import StreamFolder, arriving, stream_table
 from tests import brute_force
 from tests.awkward import AWKWARD_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -156,3 +157,28 @@ def test_a_stream_leaves_the_sessions_settings_alone(spark, awkward_dir):
     before = spark.conf.getAll
     pages.stream_fetch_health(spark, awkward_dir)
     assert spark.conf.getAll == before
+
+
+def test_streamed_bronze_shuffles_no_html_and_writes_a_file_per_date(spark, folder, configure, awkward_dir, capsys):
+    configure("spark.sql.shuffle.partitions", "8")
+    pages.append_bronze(stream_table(spark, awkward_dir, "stored_pages"), folder)
+    assert {len(list(day.glob("*.parquet"))) for day in Path(folder.path("bronze")).glob("scrape_date=*")} == {1}
+    pages.streamed_cards(stream_table(spark, awkward_dir, "stored_pages"), 1).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("html" in columns for columns in shuffled)
+
+
+def test_only_unknown_addresses_are_remembered(spark, folder, tmp_path):
+    write_rows(tmp_path / "rows" / "0.parquet", [scraped(), scraped(address="new")], RAW_LISTINGS)
+    write_rows(tmp_path / "answers" / "0.parquet", [], TABLES["geocoder_answers"])
+    streams = arriving(spark, str(tmp_path / "rows"), RAW_LISTINGS), arriving(spark, str(tmp_path / "answers"), TABLES["geocoder_answers"])
+    waits.update_waits(*streams, frame(spark, [(HOME, 0, 1.0, 1.0)], TABLES["geocode_lookup"]), folder)
+    assert_same_rows(spark.read.parquet(folder.path("waits/changes/0")).select("address"), [("new",)])
+    assert not list(Path(folder.root).glob("checkpoints/*/state"))
+
+
+def test_incremental_silver_needs_neither_python_nor_a_state_store(spark, folder, awkward_dir, monkeypatch):
+    for method in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(spark.range(0)), method, None)
+    assert listings.append_silver(stream_table(spark, awkward_dir, "raw_listings"), folder).count()
+    assert not list(Path(folder.root).glob("checkpoints/*/state"))
