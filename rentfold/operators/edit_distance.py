@@ -4,6 +4,9 @@ A known text is cut into six segments. Two edits spoil at most two of them, so a
 with it on the other four, give or take a shift. Texts therefore meet in buckets named by four
 segments, and only those that meet are compared. Where a bucket is crowded, as with streets that
 differ only in a number, the same cut is applied again to the two segments that it left out.
+
+The buckets exist only as the texts stream by, so their joins are not salted, which would take a
+pass to count them. Adaptive execution splits a bucket that many asked texts fall into.
 """
 
 from functools import reduce
@@ -12,7 +15,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentfold.operators.skew import on_all_cores, spread_join
+from rentfold.operators.skew import on_all_cores
 from rentfold.sources.scratch import staged, staged_with_count
 
 MAX_EDITS = 2
@@ -36,12 +39,12 @@ def near_matches(asked: DataFrame, known: DataFrame, bucket_limit: int = BUCKET_
         crowded, remaining = staged_with_count(
             divisible.where(F.col("count") > bucket_limit).select("bucket")
         )
-        settled = spread_join(known, crowded, ["bucket"], "left_anti") if remaining else known
-        meetings.append(spread_join(asked.drop("rest"), settled.drop("rest"), ["bucket"]))
+        settled = known.join(crowded, "bucket", "left_anti") if remaining else known
+        meetings.append(asked.drop("rest").join(settled.drop("rest"), "bucket"))
         if not remaining:
             break
-        asked = staged(spread_join(asked, crowded, ["bucket"], "left_semi").distinct())
-        known = staged(spread_join(known, crowded, ["bucket"], "left_semi"))
+        asked = staged(asked.join(crowded, "bucket", "left_semi").distinct())
+        known = staged(known.join(crowded, "bucket", "left_semi"))
 
     pairs = reduce(DataFrame.unionByName, meetings).where(F.col("scope") == F.col("match_scope"))
     edits = F.levenshtein("text", "match", MAX_EDITS)

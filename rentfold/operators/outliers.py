@@ -10,9 +10,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rentfold.sources.scratch import staged
+
 log = logging.getLogger(__name__)
 
 # What gold screens, in this order, and how many sample standard deviations it allows.
@@ -21,6 +23,10 @@ THRESHOLD = 3.0
 
 # Keeps a value that lies exactly on the bound, in whatever order the partitions were summed.
 _SLACK = 1 + 1e-12
+# Repeated screens take rows within this share of their reach to be safe, until a bound gets there.
+CORE_SHARE = 0.6
+
+Box = dict[str, tuple[float, float]]
 
 
 @dataclass(frozen=True)
@@ -65,8 +71,19 @@ class Screen:
 
 def measure(df: DataFrame, columns: Sequence[str], threshold: float = THRESHOLD) -> list[Screen]:
     """A screen for each column, all measured over the same rows in one pass."""
-    figures = (f"struct(avg(`{c}`), stddev_samp(`{c}`), min(`{c}`), max(`{c}`))" for c in columns)
-    rows, *found = df.selectExpr("count(*)", *figures).first()
+    return _screens(df.select(_figures(columns)).first()[0], columns, threshold)
+
+
+def _figures(columns: Sequence[str], only: str | None = None) -> Column:
+    def value(name: str) -> str:
+        return f"if({only}, {name}, NULL)" if only else name
+
+    parts = (", ".join(f"{figure}({value(f'`{c}`')})" for figure in ("avg", "stddev_samp", "min", "max")) for c in columns)
+    return F.expr(f"struct(count({value('1')}), {', '.join(f'struct({part})' for part in parts)})")
+
+
+def _screens(figures: Sequence, columns: Sequence[str], threshold: float) -> list[Screen]:
+    rows, *found = figures
     return [
         Screen(column, threshold, rows, mean, 0.0 if stddev and low == high else stddev, low, high)
         for column, (mean, stddev, low, high) in zip(columns, found)
@@ -101,10 +118,11 @@ def fit_until_stable(
 ) -> list[tuple[int, Screen]]:
     """Screen in rounds until one removes nothing. Gives each screen that did, with its round.
 
-    The extremes tell whether a screen removes anything, so only those that do cost a new pass.
-    The rows still present always form a box, which keeps the filter the same size throughout.
+    The extremes tell whether a screen removes anything, and the rows still present always form a
+    box. A pass over all rows sums up those in the core and stores the tails, so later screens read
+    only the tails, until a bound cuts into the core. The columns must not hold nulls.
     """
-    effective, box = [], {}
+    effective, box, core, tails = [], {}, None, None
     current = measure(df, columns, threshold)
     round_no = 0
     while any(screen.finds_outliers for screen in current):
@@ -116,6 +134,34 @@ def fit_until_stable(
             effective.append((round_no, screen))
             low, high = screen.bounds
             box[screen.column] = max(low, screen.lowest), min(high, screen.highest)
-            inside = " AND ".join(f"`{c}` BETWEEN {lo!r}D AND {hi!r}D" for c, (lo, hi) in box.items())
-            current = measure(df.where(inside), columns, threshold)
+            if not core or _cuts(box, core):
+                core, tails = _core_and_tails(df.select(*columns).where(_inside(box)), current)
+            current = list(map(_combined, core, measure(tails.where(_inside(box)), columns, threshold)))
     return effective
+
+
+def _inside(box: Box) -> str:
+    return " AND ".join(f"`{c}` BETWEEN {low!r}D AND {high!r}D" for c, (low, high) in box.items())
+
+
+def _cuts(box: Box, core: list[Screen]) -> bool:
+    return any(s.rows and s.column in box and not box[s.column][0] <= s.lowest <= s.highest <= box[s.column][1] for s in core)
+
+
+def _core_and_tails(df: DataFrame, last: list[Screen]) -> tuple[list[Screen], DataFrame]:
+    reaches = {s: CORE_SHARE * s.threshold * s.stddev for s in last if s.has_spread}
+    in_core = _inside({s.column: (s.mean - reach, s.mean + reach) for s, reach in reaches.items()})
+    seen = Observation()
+    tails = staged(df.observe(seen, _figures(df.columns, only=in_core).alias("core")).where(f"NOT ({in_core})"))
+    return _screens(seen.get["core"], df.columns, last[0].threshold), tails
+
+
+def _combined(a: Screen, b: Screen) -> Screen:
+    """The statistics of two disjoint sets of rows together."""
+    if not a.rows or not b.rows:
+        return a if a.rows else b
+    rows, gap = a.rows + b.rows, b.mean - a.mean
+    squares = sum((s.stddev or 0.0) ** 2 * (s.rows - 1) for s in (a, b)) + gap**2 * a.rows * b.rows / rows
+    low, high = min(a.lowest, b.lowest), max(a.highest, b.highest)
+    stddev = math.sqrt(squares / (rows - 1)) if low != high else 0.0
+    return Screen(a.column, a.threshold, rows, a.mean + gap * b.rows / rows, stddev, low, high)

@@ -67,19 +67,6 @@ def pairs_within(
     )
 
 
-def search_radii(
-    others: DataFrame, radius_m: float, on: Sequence[str] = (), leaf_points: int = LEAF_POINTS
-) -> list[float]:
-    """Radii that rise to `radius_m`, from one at which `pairs_within` meets no crowded cube."""
-    places = others.select(*POINT, *on).distinct().withColumns(position())
-    radii = [radius_m]
-    while radii[0] > MARGIN_M:
-        if _largest_count(places.withColumns(cube_at(2 * radii[0])), [*CUBE, *on]) <= leaf_points:
-            break
-        radii.insert(0, radii[0] / 4)
-    return radii
-
-
 def nearest_within(
     centers: DataFrame,
     others: DataFrame,
@@ -93,25 +80,33 @@ def nearest_within(
 ) -> DataFrame:
     """The `k` nearest eligible others of each center, in the columns of `pairs_within`.
 
-    A center is named by `identity`, and has one row for each value of `on` that suits it. The
-    search starts at a radius where no cube is crowded and widens for the centers that lack
-    neighbors. Few of those fit near any one point, so no step pairs a crowd with a crowd.
+    A center is named by `identity`, and has one row for each value of `on` that suits it. Centers
+    that reach a crowded cube first search a quarter of the radius, among the others around them
+    only, and go on with the rest if that leaves them short. Few of those fit near any one point, so
+    no step pairs a crowd with a crowd, and a crowd costs the centers elsewhere nothing.
     """
+    cube, names = [*CUBE, *on], list(identity)
     by_distance = Window.partitionBy(*identity).orderBy("distance_m", *tie_break)
-    found = []
-    for radius in search_radii(others, radius_m, on, leaf_points):
+
+    def search(centers: DataFrame, others: DataFrame, radius: float) -> DataFrame:
+        reach = chord_m(radius) + MARGIN_M
+        placed = others.withColumns(position()).withColumns(cube_at(2 * reach))
+        sizes = placed.select(*cube, *POINT).distinct().groupBy(*cube).count()
+        crowded, any_crowded = staged_with_count(sizes.where(F.col("count") > leaf_points).select(*cube))
+        found = []
+        if any_crowded and radius > MARGIN_M:
+            beside_crowd = _cubes_within(centers.withColumns(position()), 2 * reach, reach).join(crowded, cube, "left_semi")
+            near = staged(centers.join(beside_crowd, names, "left_semi"))
+            reached = _cubes_within(near.withColumns(position()), 2 * reach, reach).select(*cube).distinct()
+            around = staged(placed.join(reached, cube, "left_semi").select(*others.columns))
+            closer = search(near, around, radius / 4).withColumn("_found", F.max("_rank").over(Window.partitionBy(*identity)))
+            found.append(staged(closer.where(F.col("_found") == k).drop("_found")))
+            centers = centers.join(found[0], names, "left_anti")
         pairs = pairs_within(centers, others, radius, on)
-        ranked = (pairs if eligible is None else pairs.where(eligible)).withColumn(
-            "_rank", F.row_number().over(by_distance)
-        )
-        nearest = ranked.where(F.col("_rank") <= k)
-        if radius < radius_m:
-            enough = F.max("_rank").over(Window.partitionBy(*identity)) == k
-            nearest = staged(nearest.withColumn("_done", enough).where("_done").drop("_done"))
-            done = nearest.where(F.col("_rank") == k)
-            centers = staged(centers.join(done, list(identity), "left_anti"))
-        found.append(nearest.drop("_rank"))
-    return reduce(DataFrame.unionByName, found)
+        ranked = (pairs if eligible is None else pairs.where(eligible)).withColumn("_rank", F.row_number().over(by_distance))
+        return reduce(DataFrame.unionByName, found, ranked.where(F.col("_rank") <= k))
+
+    return search(centers, others, radius_m).drop("_rank")
 
 
 def patch_of(radius_m: float) -> Column:

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MOST_HOT_KEYS = 1000
 FEWEST_HOT_ROWS = 1000
 PIECES_PER_PARTITION = 4
 
@@ -20,14 +19,14 @@ PIECES_PER_PARTITION = 4
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that would overfill a shuffle partition, how many pieces it needs.
 
-    Only the key columns are read, and only their hashes are shuffled. A key beyond the
-    `MOST_HOT_KEYS` commonest holds under a thousandth of the rows and stays in one piece.
+    Only the key columns are read, and only their hashes are shuffled. No more keys can exceed a
+    piece than the table has pieces, so the commonest that many are all that need a look.
     """
     counts = df.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     commonest = counts.where(F.col("count") >= FEWEST_HOT_ROWS).orderBy(F.desc("count"))
-    sizes = dict(commonest.take(MOST_HOT_KEYS + 1))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = sizes.pop(None, 0) / (partitions * PIECES_PER_PARTITION)
+    pieces = PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = dict(commonest.take(pieces + 1))
+    piece = sizes.pop(None, 0) / pieces
     return {key: math.ceil(rows / piece) for key, rows in sizes.items() if rows > piece}
 
 
@@ -42,7 +41,8 @@ def spread_join(
 
     Those rows are salted by their own content, so a retried task sends them the same way, and
     only their partners in `lookup` are repeated. Spark still broadcasts a lookup that it measures
-    as small. Pass `hot` from `hot_keys` where a cheaper table than `rows` has the same keys.
+    as small. Finding the hot keys reads `rows` once more, so that should be a stored table; else
+    pass `hot` from `hot_keys` on a stored table with the same keys.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:

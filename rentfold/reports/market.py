@@ -130,22 +130,24 @@ def monthly_trend(bronze: DataFrame) -> DataFrame:
     return monthly.withColumnRenamed("n_rows", "listings").withColumn("vs_previous_month", F.when(adjacent, ratio))
 
 
-def distribution_drift(bronze: DataFrame) -> DataFrame:
-    """Per field and week, the exact Kolmogorov-Smirnov distance from the week before.
+def weekly_values(bronze: DataFrame) -> DataFrame:
+    """How often each `field` had each `value` in each `week`.
 
     Texts are counted before they are parsed, as the same few spellings come back all the time.
     """
     dated = bronze.select(week_start(F.col("scrape_date")).alias("week"), *DIGIT_FIELDS)
     texts = dated.unpivot("week", list(DIGIT_FIELDS), "field", "text").groupBy("field", "week", "text").count()
+    values = texts.select("field", "week", F.explode(F.array(digits_number(F.col("text")))).alias("value"), "count")
+    return values.where(F.col("value").isNotNull())
+
+
+def distribution_drift(bronze: DataFrame) -> DataFrame:
+    """Per field and week, the exact Kolmogorov-Smirnov distance from the week before."""
     roles = F.expr(
         "array((week AS week_start, count AS now, 0L AS earlier),"
         " (date_add(week, 7) AS week_start, 0L AS now, count AS earlier))"
     )
-    values = (
-        texts.withColumn("value", F.explode(F.array(digits_number(F.col("text")))))
-        .where(F.col("value").isNotNull())
-        .select("field", "value", F.inline(roles))
-    )
+    values = staged(weekly_values(bronze)).select("field", "value", F.inline(roles))
     shares = running_totals(values, ["field", "week_start"], "value", ["now", "earlier"])
     sizes = F.col("now_total").alias("n_values"), F.col("earlier_total").alias("n_previous")
     return (
