@@ -3,17 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The fields that are read, for the parser that allows an object to repeat a key. The last one counts.
+FIELDS = "status: variant, results: array<struct<geometry: struct<location: struct<lat: variant, lng: variant>>>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_answer(body: Column) -> Column:
     """The body as a variant if it is one complete JSON object, else null.
 
     The JSON parser ignores whatever follows the first value. So the body is put in an array
-    ahead of its own digest, which comes out second only if nothing trails the body.
+    ahead of its own digest, which comes out second only if nothing trails the body. A variant
+    cannot repeat a key, so a body that fails is read once more for just the fields that matter.
     """
     digest = F.md5(body)
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
-    complete = F.try_variant_get(pair, "$[1]", "string") == digest
-    return F.when(body.rlike(r"^[ \t\r\n]*\{") & complete, F.try_variant_get(pair, "$[0]", "variant"))
+    listed = F.concat(F.lit("["), body, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    pair = F.try_parse_json(listed)
+    whole = F.when(F.try_variant_get(pair, "$[1].digest", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
+    fields = F.from_json(listed, f"array<struct<{FIELDS}, digest: string>>", STRICT)
+    needed = F.when(F.get(fields, 1)["digest"] == digest, F.to_variant_object(F.get(fields, 0)))
+    return F.when(body.rlike(r"^[ \t\r\n]*\{"), F.coalesce(whole, needed))
 
 
 def status_of(answer: Column) -> Column:

@@ -9,12 +9,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentfold.operators.address_matching import match_addresses
 from rentfold.operators.cleaning import to_silver, typed_value
 from rentfold.operators.geocoding import located_listings
 from rentfold.operators.outliers import GOLD_SCREENS, remove_outliers
 from rentfold.operators.remote_calls import Service
-from rentfold.plans.geocoding import refresh_lookup
-from rentfold.schemas import BRONZE, GEOCODE_LOOKUP, GOLD, LISTING, SILVER
+from rentfold.operators.skew import spread_join
+from rentfold.plans.geocoding import open_lookup, refresh_lookup
+from rentfold.schemas import BRONZE, GEOCODE_LOOKUP, GOLD, LISTING, SILVER, TOLERANT_GOLD
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged, work_folder
 from rentfold.sources.serving import check_columns, lacks_a_value, publish
@@ -38,17 +40,32 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> i
     return rows
 
 
-def to_gold(silver: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The located listings that pass gold's screens. The join runs once, ahead of all four."""
-    return remove_outliers(staged(located_listings(silver, lookup)), GOLD_SCREENS)
+def locate(silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None) -> DataFrame:
+    """The listings that can be placed, by their exact address or, if `tolerant`, by `match_addresses`.
 
-
-def rebuild_gold(spark: SparkSession, silver_path: str, lookup_path: str, gold_path: str) -> int:
-    """Replace gold with the located and screened rows of silver; returns their number."""
-    silver = read_parquet(spark, silver_path, SILVER)
-    lookup = read_parquet(spark, lookup_path, GEOCODE_LOOKUP)
-    rows = write_counted(to_gold(silver, lookup), gold_path, "overwrite")
-    log.info("wrote %d gold rows to %s", rows, gold_path)
+    Tolerant matching adds `matched_address` and `match_kind`, takes the place and neighborhood from
+    the matched address, and replaces `unmatched_path` with the addresses left for the geocoder.
+    """
+    if not tolerant:
+        return located_listings(silver, lookup)
+    matches = staged(match_addresses(silver, lookup))
+    if unmatched_path:
+        replace_table(matches.where(F.col("match_kind").isNull()).select("address"), unmatched_path)
+    matched = matches.dropna().withColumnsRenamed({"address": "spelling", "matched_address": "address"})
+    places = located_listings(matched, lookup).withColumnsRenamed({"address": "matched_address"})
+    located = spread_join(silver, places.withColumnRenamed("spelling", "address"), ["address"])
+    return located.select(*silver.columns, *TOLERANT_GOLD.names[len(LISTING) :])
+
+
+def to_gold(silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None) -> DataFrame:
+    """The rows of `locate` that pass gold's screens. The join runs once, ahead of all four."""
+    return remove_outliers(staged(locate(silver, lookup, tolerant, unmatched_path)), GOLD_SCREENS)
+
+
+def rebuild_gold(silver: DataFrame, lookup: DataFrame, lake: Lake, tolerant: bool = False) -> int:
+    """Replace the lake's gold with the located and screened rows of silver; returns their number."""
+    rows = write_counted(to_gold(silver, lookup, tolerant, lake.unmatched), lake.gold, "overwrite")
+    log.info("wrote %d gold rows to %s", rows, lake.gold)
     return rows
 
 
@@ -56,7 +73,7 @@ def publish_folder(
     spark: SparkSession, gold_path: str, table: str, storage: str | None = None
 ) -> DataFrame:
     """Publish a gold folder. It is read as it is, so that wrong names and types show."""
-    return publish(spark.read.parquet(gold_path), table, storage)
+    return publish(spark.read.parquet(gold_path).drop("matched_address", "match_kind"), table, storage)
 
 
 def publish_exports(
@@ -81,24 +98,34 @@ def publish_exports(
     return publish(exports.where(F.col("export_id") == newest).drop("export_id"), table, storage)
 
 
+def current_lookup(spark: SparkSession, lookup_path: str, own: Lake | None = None) -> DataFrame:
+    """The given lookup, or the one that the lake `own` keeps, which starts as a copy of it."""
+    if own is None:
+        return read_parquet(spark, lookup_path, GEOCODE_LOOKUP)
+    return open_lookup(read_if_present(spark, lookup_path, GEOCODE_LOOKUP), own.lookup).read()
+
+
 def refine(
     spark: SparkSession,
     bronze_path: str,
     lookup_path: str,
     lake: Lake,
     geocoder: Service | None = None,
+    tolerant: bool = False,
 ) -> DataFrame:
     """Rebuild the lake's silver and gold, publish gold and return the serving table.
 
-    With a `geocoder`, the lake keeps a lookup of its own. That starts as a copy of the given one,
-    and takes in silver's new addresses before gold is built.
+    With a `geocoder`, the lake keeps a lookup of its own, which takes in silver's new addresses
+    before gold is built. If `tolerant`, a respelling of a known address is neither dropped nor
+    sent to the geocoder.
     """
     rebuild_silver(spark, bronze_path, lake.silver)
+    silver = read_parquet(spark, lake.silver, SILVER)
     if geocoder:
-        silver = read_parquet(spark, lake.silver, SILVER)
-        seed = read_if_present(spark, lookup_path, GEOCODE_LOOKUP)
-        lookup_path = refresh_lookup(silver, seed, lake, geocoder)
-    rebuild_gold(spark, lake.silver, lookup_path, lake.gold)
+        known = current_lookup(spark, lookup_path, lake)
+        wanted = match_addresses(silver, known).where(F.col("match_kind").isNull()) if tolerant else silver
+        refresh_lookup(wanted, known, lake, geocoder)
+    rebuild_gold(silver, current_lookup(spark, lookup_path, lake if geocoder else None), lake, tolerant)
     return publish_folder(spark, lake.gold, lake.table, lake.serving)
 
 
@@ -120,11 +147,18 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the silver archive: located, with a neighborhood and without outliers."""
     lake = Lake.fresh(spark)
-    silver, lookup = table_path(data_dir, "silver_archive"), table_path(data_dir, "geocode_lookup")
-    rebuild_gold(spark, silver, lookup, lake.gold)
+    rebuild_gold(read_table(spark, data_dir, "silver_archive"), read_table(spark, data_dir, "geocode_lookup"), lake)
     return read_parquet(spark, lake.gold, GOLD)
 
 
+def tolerant_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold in which a respelled or mistyped address takes the place of the known one that it stands for."""
+    lake = Lake.fresh(spark)
+    silver, lookup = (read_table(spark, data_dir, name) for name in ("silver_archive", "geocode_lookup"))
+    rebuild_gold(silver, lookup, lake, tolerant=True)
+    return read_parquet(spark, lake.gold, TOLERANT_GOLD)
+
+
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the gold exports were offered to it, oldest first."""
     lake = Lake.fresh(spark)

@@ -12,8 +12,8 @@ from rentfold.functions.addresses import (
     stripped,
 )
 from rentfold.functions.geo import distance_m, on_globe
+from rentfold.operators.address_matching import fuzzy_matches
 from rentfold.operators.cleaning import flat_sightings
-from rentfold.operators.edit_distance import near_matches
 from rentfold.operators.geocoding import first_answers, first_candidates, with_locations
 from rentfold.operators.ordered import degree_blocks, medians
 from rentfold.operators.skew import spread_join
@@ -71,33 +71,6 @@ def variants(rows: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_matches(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each address that the lookup lacks, with the known one whose street is fewest edits away.
-
-    Everything after the street must be equal, and the street within two edits; else the match is
-    null. Addresses without a street or a comma take no part.
-    """
-
-    def streets(df: DataFrame) -> DataFrame:
-        address = F.col("address")
-        named = df.where(F.instr(address, ",") > 1).select("address").distinct()
-        return named.select(after_street(address).alias("scope"), street_of(address).alias("text"))
-
-    def whole(street: str):
-        return F.concat(street, F.lit(","), "scope")
-
-    known = staged(streets(lookup))
-    unknown = staged(streets(rows).join(known, ["scope", "text"], "left_anti"))
-    option = F.struct("edits", whole("match").alias("matched_address"))
-    options = near_matches(unknown, known).select("scope", "text", option.alias("option"))
-    best = (
-        options.unionByName(unknown, allowMissingColumns=True)
-        .groupBy(whole("text").alias("address"))
-        .agg(F.min("option").alias("best"))
-    )
-    return best.select("address", "best.matched_address", "best.edits")
-
-
 def repaired_neighborhoods(listings: DataFrame) -> DataFrame:
     """Each address split from the right, beside the neighborhood that gold reads from the left."""
     address = F.col("address")

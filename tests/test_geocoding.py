@@ -1,10 +1,13 @@
 import io
+import os
 from pathlib import Path
+from urllib.error import HTTPError
 from uuid import uuid4
 
 import pytest
 
-from rentfold.operators.remote_calls import Service
+from rentfold.operators.geocoding import first_answers
+from rentfold.operators.remote_calls import Service, ServiceError
 from rentfold.plans.geocoding import call_geocoder, merge_answers, open_lookup
 from rentfold.plans.refine import refine
 from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, RAW_LISTINGS
@@ -57,18 +60,72 @@ def test_a_failed_call_is_stored_and_made_again_next_time(ask, journal):
     assert journal.read_text().splitlines()[len(ADDRESSES) :] == [ADDRESSES[5]]
 
 
-def test_a_stopped_job_resumes_without_asking_again(spark, ask, journal, tmp_path):
-    stopping = recording_service(journal, RuntimeError, ADDRESSES[2])
-    with pytest.raises(Exception, match="made-up failure"):
-        ask(Service(stopping, 1000, connections=1, calls_per_commit=6))
-    stored = spark.read.schema(GEOCODER_ANSWERS).parquet(str(tmp_path / "answers"))
-    kept = {row[1] for row in rows_of(stored)}
-    assert kept
-
-    journal.write_text("")
+def test_a_job_that_stops_on_an_error_asks_nothing_else_again(ask, journal):
+    with pytest.raises(ServiceError, match="made-up failure"):
+        ask(Service(recording_service(journal, RuntimeError, ADDRESSES[2]), 1000))
     answers = ask(Service(recording_service(journal), 1000))
-    assert sorted(journal.read_text().splitlines()) == sorted(set(ADDRESSES) - kept)
-    assert sorted(row[1] for row in rows_of(answers)) == sorted(ADDRESSES)
+    assert sorted(journal.read_text().splitlines()) == sorted([*ADDRESSES, ADDRESSES[2]])
+    assert sorted(row[1] for row in rows_of(answers) if row[3]) == sorted(ADDRESSES)
+
+
+def test_a_killed_job_repeats_one_small_batch_per_connection(spark, journal, tmp_path):
+    addresses, body = [(f"Rua {number}, Vila B",) for number in range(400)], answer_body((-19.6, -49.4))
+
+    def service(address: str) -> str:
+        with journal.open("a") as calls:
+            calls.write(f"{address}\n")
+        if len(journal.read_text().splitlines()) >= 353 and not journal.with_suffix(".killed").exists():
+            journal.with_suffix(".killed").touch()
+            os._exit(1)
+        return body
+
+    geocoder = Service(service, 1000, connections=2)
+    ask = lambda: call_geocoder(frame(spark, addresses, "address string"), frame(spark, [], GEOCODE_LOOKUP), str(tmp_path / "answers"), geocoder)
+    with pytest.raises(Exception, match="Python worker"):
+        ask()
+    assert sorted(row[1:2] for row in rows_of(ask())) == sorted(addresses)
+    assert len(journal.read_text().splitlines()) <= 400 + 1.5 * geocoder.connections * geocoder.calls_per_batch
+
+
+@pytest.mark.parametrize("in_the_body", [False, True])
+def test_lasting_refusals_slow_the_job_down_and_then_fail_it(spark, ask, tmp_path, in_the_body):
+    denied = answer_body(status="REQUEST_DENIED")
+
+    def refuse(address: str) -> str:
+        if in_the_body:
+            return denied
+        raise HTTPError(address, 403, "Forbidden", None, None)
+
+    with pytest.raises(ServiceError, match="refused 5 calls in a row"):
+        ask(Service(refuse, 1000, connections=1, backoff_seconds=0.05))
+    times = sorted(row[2] for row in rows_of(spark.read.parquet(str(tmp_path / "answers"))))
+    assert len(times) == 5 and (times[-1] - times[0]).total_seconds() >= 0.75
+
+
+def test_an_answer_may_repeat_a_key(spark):
+    fields = answer_body((-19.5, -49), (1, 2))[1:-1]
+    bodies = [
+        f'{{"x":1,"x":2,{fields}}}',
+        f'{{"x":1,"x":2,{fields}}} trailing',
+        f'{{"x":1,"x":2,{fields}',
+        '{"status":"NO","status":"OK","results":[{"geometry":{"location":{"lat":"1","lng":2,"lng":3}}}]}',
+        '{"x":{"y":1,"y":2},"status":7}',
+    ]
+    found = first_answers(frame(spark, list(enumerate(bodies)), "request_id long, body string"))
+    nothing = (None,) * 4
+    assert_same_rows(found, [(0, "OK", 2, -19.5, -49.0), (1, *nothing), (2, *nothing), (3, "OK", 1, None, 3.0), (4, None, 0, None, None)])
+
+
+def test_a_respelled_address_is_neither_dropped_nor_paid_for(spark, tmp_path, journal):
+    known = [(HOME, 0, -19.7, -49.5)]
+    rows = [scraped(1000 + n, address, 40 + n) for n, address in enumerate([HOME.upper(), "Rua Az, Vila B, Porto C", ADDRESSES[0]])]
+    bronze, lookup = write_rows(tmp_path / "bronze.parquet", rows, RAW_LISTINGS), write_rows(tmp_path / "lookup.parquet", known, GEOCODE_LOOKUP)
+    lake = Lake(str(tmp_path / "lake"), f"test_{uuid4().hex}.listings")
+    assert refine(spark, bronze, lookup, lake, tolerant=True).count() == 0
+    assert rows_of(spark.read.parquet(lake.unmatched)) == [(ADDRESSES[0],)]
+    served = refine(spark, bronze, lookup, lake, Service(recording_service(journal), 1000), tolerant=True)
+    assert_same_rows(served.select("price", "latitude", "neighborhood"), [(1000, -19.7, " Vila B"), (1001, -19.7, " Vila B"), (1002, -19.6, " Vila B")])
+    assert journal.read_text().splitlines() == ADDRESSES[:1]
 
 
 def test_old_and_repeated_answers_never_undo_newer_ones(spark, tmp_path):
