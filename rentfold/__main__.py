@@ -9,41 +9,49 @@ from pyspark.sql import SparkSession
 
 from rentfold.jobs import folder_jobs
 from rentfold.operators.remote_calls import Service
+from rentfold.plans.compaction import ROWS_PER_FILE, compact_bronze
 from rentfold.plans.download import crawl, repair
-from rentfold.plans.ingest import ingest
-from rentfold.plans.nightly import run_night
+from rentfold.plans.ingest import EmptyCrawlError, ingest
+from rentfold.plans.nightly import run_nights
 from rentfold.plans.refine import refine
-from rentfold.schemas import SEARCHES
+from rentfold.schemas import CRAWL_RUNS, SAVED_SEARCHES
 from rentfold.session import build_session
 from rentfold.sources.geocoder import HttpGeocoder
 from rentfold.sources.lake import Lake
 from rentfold.sources.site import HttpSite
-
-PAGES_PER_COMMIT = 500
+from rentfold.sources.tables import read_parquet
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
-    searches = spark.read.schema(SEARCHES).csv(args.searches, header=True, enforceSchema=False, mode="FAILFAST")
-    site = Service(HttpSite(args.user_agent), args.calls_per_second, args.connections, PAGES_PER_COMMIT)
+    if args.searches.endswith(".csv"):
+        searches = spark.read.schema(SAVED_SEARCHES).csv(args.searches, header=True, enforceSchema=False, mode="FAILFAST")
+    else:
+        searches = read_parquet(spark, args.searches, SAVED_SEARCHES)
+    site = Service(HttpSite(args.user_agent), args.calls_per_second, args.connections)
     if args.repair:
-        repair(searches, args.pages, site)
+        repair(searches, args.pages, site, args.runs and read_parquet(spark, args.runs, CRAWL_RUNS))
     else:
         run_id = int(f"{args.date:%Y%m%d}") if args.run_id is None else args.run_id
         crawl(searches, args.date, run_id, args.pages, site)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest(spark, args.pages, Lake(args.lake).bronze, args.first, args.last, args.strict)
+    if not ingest(spark, args.pages, Lake(args.lake).bronze, args.first, args.last).filed and not args.allow_empty:
+        raise EmptyCrawlError(f"no cards from {args.first} to {args.last}")
 
 
 def _refine(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(args.lake, args.table)
-    refine(spark, args.bronze or lake.bronze, args.lookup, lake, _geocoder(args))
+    refine(spark, args.bronze or lake.bronze, args.lookup, lake, _geocoder(args), args.tolerant)
 
 
 def _night(spark: SparkSession, args: argparse.Namespace) -> None:
-    lake = Lake(args.lake, args.table)
-    run_night(spark, args.pages, args.lookup, lake, args.first, args.last, args.strict, _geocoder(args))
+    options = args.runs, _geocoder(args), args.tolerant, args.allow_empty
+    run_nights(spark, args.pages, args.lookup, Lake(args.lake, args.table), args.first, args.last, *options)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact_bronze(spark, args.bronze, args.rows_per_file)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,11 +76,15 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--pages", required=True, help="Parquet table of stored search pages")
     pages.add_argument("--first", type=date.fromisoformat, default=date.min, help="first date")
     pages.add_argument("--last", type=date.fromisoformat, default=date.max, help="last date")
-    pages.add_argument("--strict", action="store_true", help="fail if a date has no cards")
+    pages.add_argument("--allow-empty", action="store_true", help="only warn if the crawl found no cards")
+
+    runs = argparse.ArgumentParser(add_help=False)
+    runs.add_argument("--runs", help="Parquet table of the crawler's runs, for nights that stored no page")
 
     gold = argparse.ArgumentParser(add_help=False)
     gold.add_argument("--lookup", required=True, help="Parquet table of geocoder candidates")
     gold.add_argument("--table", default=Lake.table, help="serving table, as database.table")
+    gold.add_argument("--tolerant", action="store_true", help="match respelled addresses to known ones")
     gold.add_argument("--geocoder", help="URL of a service to ask about unknown addresses")
     gold.add_argument("--key-variable", help="environment variable with the service's key")
     gold.add_argument("--calls-per-second", type=float, default=10.0)
@@ -85,8 +97,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    fetching = command("download", _download, "fetch the planned pages of the saved searches")
-    fetching.add_argument("--searches", required=True, help="CSV file of search_id and url, with {page} in it")
+    fetching = command("download", _download, "fetch the planned pages of the saved searches", runs)
+    fetching.add_argument("--searches", required=True, help="Parquet table or CSV file of saved searches")
     fetching.add_argument("--pages", required=True, help="Parquet folder that the pages are appended to")
     which = fetching.add_mutually_exclusive_group(required=True)
     which.add_argument("--date", type=date.fromisoformat, help="the date to crawl")
@@ -98,7 +110,10 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "turn stored pages into bronze snapshots", lake, pages)
     refining = command("refine", _refine, "rebuild silver and gold, then publish", lake, gold)
     refining.add_argument("--bronze", help="read these snapshots and not the lake's")
-    command("night", _night, "ingest, then refine", lake, pages, gold)
+    command("night", _night, "ingest, then refine, and keep the ledger of nights", lake, pages, runs, gold)
+    compacting = command("compact", _compact, "merge the small files of a bronze folder")
+    compacting.add_argument("--bronze", required=True, help="folder with a subfolder per scrape_date")
+    compacting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     query = command("query", _query, "run a report, model or stream on a data folder")
     jobs = folder_jobs()
     query.formatter_class = argparse.RawDescriptionHelpFormatter

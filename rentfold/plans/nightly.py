@@ -1,38 +1,104 @@
-"""The whole night in order: ingest, then refine and publish."""
+"""The whole night in order: ingest, then refine and publish, with a ledger of what each night left."""
 
+from bisect import bisect_right
+from collections.abc import Iterable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentfold.operators.cleaning import complete_listings
+from rentfold.operators.nightly_screens import survivors_by_night
+from rentfold.operators.outliers import GOLD_SCREENS
 from rentfold.operators.remote_calls import Service
-from rentfold.plans.ingest import ingest
-from rentfold.plans.refine import refine
+from rentfold.plans.ingest import EmptyCrawlError, ingest
+from rentfold.plans.refine import current_lookup, locate, refine
 from rentfold.reports.dashboard import average_apartments
+from rentfold.schemas import CRAWL_RUNS, DATE, DOUBLE, LISTING, LONG, STORED_PAGES, TEXT, schema_of
 from rentfold.sources import files
+from rentfold.sources.bronze import read_snapshots
 from rentfold.sources.lake import Lake
-from rentfold.sources.tables import table_path
+from rentfold.sources.scratch import staged
+from rentfold.sources.tables import read_parquet, table_path
+from rentfold.sources.versioned import SnapshotTable
 
+LEDGER = schema_of(
+    scrape_date=DATE, outcome=TEXT, bronze_rows=LONG, silver_rows=LONG, served_rows=LONG, avg_total_price=DOUBLE, served_as_of=DATE
+)
 
-def run_night(
+
+def run_nights(
     spark: SparkSession,
     pages_path: str,
     lookup_path: str,
     lake: Lake,
     first_date: date = date.min,
     last_date: date = date.max,
-    strict: bool = False,
+    runs_path: str | None = None,
     geocoder: Service | None = None,
+    tolerant: bool = False,
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Ingest a range of dates, rebuild the lake from all its snapshots and return the new table.
+    """Run one night or a range of them, and return the lake's ledger as read back.
+
+    The nights are the dates of the pages and of the crawler's runs. One without cards fails and
+    changes no layer, while the others go on. If no night has any, nothing is published and, unless
+    `allow_empty`, the run ends in `EmptyCrawlError` once the ledger is written.
 
-    Refining starts only when ingest has finished, so it never misses the night's own pages.
+    Only the last night's layers would remain, so only those are built, and refining starts when
+    ingest has finished. The ledger still tells what each night would have served.
     """
-    ingest(spark, pages_path, lake.bronze, first_date, last_date, strict)
-    files.make_folder(spark, lake.bronze)
-    return refine(spark, lake.bronze, lookup_path, lake, geocoder)
+    report = ingest(spark, pages_path, lake.bronze, first_date, last_date)
+    if report.filed:
+        refine(spark, lake.bronze, lookup_path, lake, geocoder, tolerant)
+
+    ledger = SnapshotTable(spark, lake.ledger, LEDGER)
+    nights = {first_date} if first_date == last_date else set()
+    for path, schema in ((pages_path, STORED_PAGES), (runs_path, CRAWL_RUNS)):
+        nights |= {day for day in _dates(read_parquet(spark, path, schema)) if first_date <= day <= last_date} if path else set()
+    lookup = current_lookup(spark, lookup_path, lake if geocoder else None)
+    ledger.replace(night_ledger(read_snapshots(spark, lake.bronze), lookup, nights | _dates(ledger.read()), tolerant))
+    if not report.filed and not allow_empty:
+        raise EmptyCrawlError(f"no cards from {first_date} to {last_date}")
+    return ledger.read()
+
+
+def night_ledger(bronze: DataFrame, lookup: DataFrame, nights: Iterable[date], tolerant: bool = False) -> DataFrame:
+    """What silver and the serving table held after each of `nights` and each date that has a snapshot.
+
+    A night is "published" if it has a snapshot and else "failed". Its screens see no later night.
+    """
+    sizes = dict(bronze.groupBy("scrape_date").count().collect())
+    published, states = sorted(sizes), [(0, 0, None, None)]
+    if published:
+        first_night = (F.array_position(F.lit(published), F.min("scrape_date")) - 1).cast("int")
+        silver = staged(complete_listings(bronze, "scrape_date").groupBy(*LISTING).agg(first_night.alias("first_night")))
+        added = dict(silver.groupBy("first_night").count().collect())
+        located = staged(locate(silver, lookup, tolerant).select("first_night", *GOLD_SCREENS))
+        served = survivors_by_night(located, len(published), GOLD_SCREENS, "total_price")
+        silver_rows = accumulate(added.get(night, 0) for night in range(len(published)))
+        states += [(rows, gold.rows, gold.mean, day) for rows, gold, day in zip(silver_rows, served, published)]
+    rows = [
+        (day, "published" if day in sizes else "failed", sizes.get(day, 0), *states[bisect_right(published, day)])
+        for day in sorted({*nights, *sizes})
+    ]
+    return bronze.sparkSession.createDataFrame(rows, LEDGER).coalesce(1)
+
+
+def _dates(table: DataFrame) -> set[date]:
+    return {day for (day,) in table.select("scrape_date").distinct().collect()}
 
 
 def nightly_pages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From stored pages through every layer to the average apartment of each neighborhood."""
-    pages, lookup = table_path(data_dir, "stored_pages"), table_path(data_dir, "geocode_lookup")
-    return average_apartments(run_night(spark, pages, lookup, Lake.fresh(spark)))
+    lake = Lake.fresh(spark)
+    files.make_folder(spark, lake.bronze)
+    ingest(spark, table_path(data_dir, "stored_pages"), lake.bronze)
+    return average_apartments(refine(spark, lake.bronze, table_path(data_dir, "geocode_lookup"), lake))
+
+
+def nightly_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nights backfilled into a new lake: which ones failed, and what was served after each."""
+    pages, lookup, runs = (table_path(data_dir, name) for name in ("stored_pages", "geocode_lookup", "crawl_runs"))
+    return run_nights(spark, pages, lookup, Lake.fresh(spark), runs_path=runs, allow_empty=True)
