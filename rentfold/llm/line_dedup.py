@@ -7,7 +7,8 @@ All but its earliest member are later copies, and where those overlap they form
 
 A line that occurs only once can be in no repeated run. It ends a suffix as the end of its document
 does, so only repeated lines are sorted. Ranks are given to distinct keys, which keeps a line that
-is everywhere down to one row per task; Spark splits the joins that hand them back.
+is everywhere down to one row per task. What is joined back to the suffixes is stored or sorted
+first, since adaptive execution splits a crowded key only if both sides of a join are shuffled for it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 8, min_chars: int = 50) -> D
     included. Lines are compared exactly. `source` is where the run's beginning first occurs.
     """
     suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars), depth=min_lines)
-    origins = _interval_origins(_with_common_prefixes(suffixes))
+    origins = staged(_interval_origins(_with_common_prefixes(suffixes)))
     earlier = F.filter("origins", lambda origin: origin["source"] < F.struct("doc", "line"))
     copies = suffixes.select("doc", "line", "rank").join(origins, "rank").select("doc", "line", F.array_max(earlier).alias("longest"))
     copies = copies.where(F.col("longest").isNotNull()).select("doc", "line", "longest.*")
@@ -119,7 +120,7 @@ def _interval_origins(ranks: DataFrame) -> DataFrame:
     opens = (F.col("common") < F.col("depth")).cast("long")
     counted = total_before(members, "depth", F.col("part"), ["rank"], opens, "opened")
     members = staged(counted.select("rank", "depth", "earliest", (F.col("opened") + opens).alias("interval")))
-    sources = members.groupBy("depth", "interval").agg(F.min("earliest").alias("source"))
+    sources = staged(members.groupBy("depth", "interval").agg(F.min("earliest").alias("source")))
     return members.join(sources, ["depth", "interval"]).groupBy("rank").agg(F.collect_list(F.struct("depth", "source")).alias("origins"))
 
 
