@@ -5,8 +5,9 @@ outlive any executor, and they give the optimizer true sizes and prunable column
 """
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from rentfold.sources import files
 SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_steps: ContextVar[ExitStack | None] = ContextVar("steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A local session that has none works in its warehouse."""
@@ -34,17 +37,26 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` once and read it back. The copy lasts until the application ends."""
-    folder = work_folder(df.sparkSession, "staged")
-    files.make_temporary_folder(df.sparkSession, folder)
-    return _stored(df, folder)
+    spark = df.sparkSession
+    folder = work_folder(spark, "staged")
+    if (steps := _steps.get()) is None:
+        files.make_temporary_folder(spark, folder)
+    else:
+        steps.enter_context(files.temporary_folder(spark, folder))
+    with _releasing_shuffles(spark):
+        df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
-@contextmanager
-def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
-    """As `staged`, for a large copy that nothing reads after the block."""
-    folder = work_folder(df.sparkSession, "staged")
-    with files.temporary_folder(df.sparkSession, folder):
-        yield _stored(df, folder)
+def staged_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of `build`, staged. The copies that it staged on the way are removed at once."""
+    with ExitStack() as steps:
+        outer = _steps.set(steps)
+        try:
+            result = build()
+        finally:
+            _steps.reset(outer)
+        return staged(result)
 
 
 def staged_with(df: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -59,12 +71,6 @@ def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     return staged_with(df, F.count("*"))
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    with _releasing_shuffles(df.sparkSession):
-        df.write.mode("append").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads a staged result's shuffle files again, so they need not wait for a garbage collection."""

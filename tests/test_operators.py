@@ -1,6 +1,7 @@
 """The building blocks for skewed data, with their limits lowered so that small inputs reach them."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -162,3 +163,14 @@ def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_a_result_staged_alone_outlasts_its_steps(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.staged(spark.range(3)).inputFiles()[0])
+        return scratch.staged_alone(lambda: scratch.staged(spark.range(5)))
+
+    assert scratch.staged_alone(build).count() == 5
+    assert not Path(steps[0].removeprefix("file://")).exists()
