@@ -19,7 +19,11 @@ def prose(seed: int, count: int) -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        return draw.choice(COMMON) if draw.random() < 0.3 else "".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(3, 8)))
+        return (
+            draw.choice(COMMON)
+            if draw.random() < 0.3
+            else "".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(3, 8)))
+        )
 
     found = [word() for _ in range(count)]
     return " ".join(" ".join(found[i : i + 12]).capitalize() + "." for i in range(0, count, 12))
@@ -52,4 +56,6 @@ def sample_texts(sample_dir: str) -> list[tuple[int, str]]:
     return sorted((row["doc_id"], row["text"]) for row in sample(sample_dir))
 
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "x", "\n\n\n", "naïve café İK 日本語 😀 \x00 end", " \x1c\x85 <|endoftext|>", "a" * 5000]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c ", "x", "\n\n\n", "naïve café İK 日本語 😀 \x00 end", " \x1c\x85 <|endoftext|>", "a" * 5000
+]

@@ -18,14 +18,29 @@ def words(text):
 def scan(text, templates=TEMPLATES, stride=64):
     """Every block against every template, without any filter."""
     found = words(text)
-    places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(found)) if found[i : i + phrase.count(" ") + 1] == phrase.split()]
+    places = [
+        (i, label)
+        for phrase, label in PHRASES.items()
+        for i in range(len(found))
+        if found[i : i + phrase.count(" ") + 1] == phrase.split()
+    ]
     blocks = [set(zip(found[i : i + 2 * stride], found[i + 1 : i + 2 * stride])) for i in range(0, len(found), stride)]
     sets = [(label, set(zip(words(t), words(t)[1:]))) for label, texts in templates.items() for t in texts]
-    matches = [(label, len(block & s) / len(s)) for block in blocks for label, s in sets if 5 * len(block & s) >= 4 * len(s)]
+    matches = [
+        (label, len(block & s) / len(s)) for block in blocks for label, s in sets if 5 * len(block & s) >= 4 * len(s)
+    ]
     starts, base = [i for i, _ in places], {label for _, label in places}
     labels = ",".join(sorted(base | {label for label, _ in matches}))
     score = max((share for _, share in matches), default=0.0)
-    return len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), labels, score
+    return (
+        len(found),
+        len(places),
+        min(starts, default=None),
+        max(starts, default=None),
+        ",".join(sorted(base)),
+        labels,
+        score,
+    )
 
 
 def scanned(result):
@@ -48,14 +63,25 @@ def test_the_filters_lose_no_match(spark):
 
 def test_odd_texts_and_edited_notices(spark):
     edited = TEMPLATES["bsd"][0].replace("permitted", "allowed").replace(" ", "\n * ")
-    texts = [*ODD_TEXTS, "MIT-License; mit_license, général public license", "the MIT", f"{prose(1, 100_000)} {edited} {prose(2, 70)}"]
+    texts = [
+        *ODD_TEXTS,
+        "MIT-License; mit_license, général public license",
+        "the MIT",
+        f"{prose(1, 100_000)} {edited} {prose(2, 70)}",
+    ]
     found = scanned(scan_licenses(with_clashes(documents(spark, texts))))
     assert found == dict(enumerate(map(scan, texts)))
     assert found[len(texts) - 1][5] == "bsd" and found[len(texts) - 1][6] < 1
 
 
 def test_rows_are_scanned_apart(spark):
-    rows = [(1, "All rights"), (1, "rights reserved"), (None, "All rights reserved."), (2, "MIT license"), (2, "MIT license")]
+    rows = [
+        (1, "All rights"),
+        (1, "rights reserved"),
+        (None, "All rights reserved."),
+        (2, "MIT license"),
+        (2, "MIT license"),
+    ]
     labels = sorted(row.labels for row in scan_licenses(documents(spark, rows)).collect())
     assert labels == ["", "", "all-rights-reserved", "mit", "mit"]
     assert scan_licenses(documents(spark, [])).count() == 0

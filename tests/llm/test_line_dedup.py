@@ -35,7 +35,9 @@ def test_runs_over_few_distinct_lines_equal_brute_force(spark, configure, min_li
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(min_lines)
     line = lambda: draw.choices(["", "a", "b" * 9, "c" * 30, str(draw.random())], [3, 3, 3, 1, 1])[0]
-    texts = [*ODD_TEXTS, *("\n".join(line() for _ in range(draw.randint(1, 30))) for _ in range(120)), "again\n" * 20_000]
+    texts = [
+        *ODD_TEXTS, *("\n".join(line() for _ in range(draw.randint(1, 30))) for _ in range(120)), "again\n" * 20_000
+    ]
     found = line_dedup.delete_repeated_lines(with_clashes(documents(spark, texts)), min_lines, min_chars)
     assert cleaned(found) == brute_force(enumerate(texts), min_lines, min_chars)
 
@@ -43,7 +45,9 @@ def test_runs_over_few_distinct_lines_equal_brute_force(spark, configure, min_li
 def test_ranks_order_the_suffixes(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ids = random.Random(0).choices([1, 2], k=16) * 2
-    table = spark.createDataFrame([(0, 0, i, x) for i, x in enumerate(ids)], "doc long, stretch long, line long, rank long")
+    table = spark.createDataFrame(
+        [(0, 0, i, x) for i, x in enumerate(ids)], "doc long, stretch long, line long, rank long"
+    )
     order = [row.line for row in line_dedup.suffix_array(table, depth=32).orderBy("rank").collect()]
     assert order == sorted(range(32), key=lambda i: ids[i:])
 
@@ -56,9 +60,13 @@ def test_a_long_run_is_reported_once_with_its_source(spark):
 
 def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     text = prose(0, 30)
-    docs = with_clashes(documents(spark, [(1, text), (1, text), (2, text), (3, f"{text}\nnew"), (None, text), (4, None), (5, "")]))
+    docs = with_clashes(
+        documents(spark, [(1, text), (1, text), (2, text), (3, f"{text}\nnew"), (None, text), (4, None), (5, "")])
+    )
     left = line_dedup.without_repeated_lines(docs)
     assert left.columns == docs.columns
     found = [(row.doc_id, row.text, row.n_chars) for row in left.orderBy("doc_id").collect()]
-    assert found == [(None, text, len(text)), (1, text, len(text)), (1, text, len(text)), (3, "new", 3), (4, None, None), (5, "", 0)]
+    assert found == [
+        (None, text, len(text)), (1, text, len(text)), (1, text, len(text)), (3, "new", 3), (4, None, None), (5, "", 0)
+    ]
     assert line_dedup.without_repeated_lines(documents(spark, [])).count() == 0

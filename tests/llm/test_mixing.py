@@ -14,7 +14,10 @@ def reshared(sizes, weights, total):
     while True:
         free = [name for name in sizes if name not in capped]
         left = total - sum(2 * sizes[name] for name in capped)
-        targets = {name: 2 * sizes[name] for name in capped} | {name: left * weights[name] / sum(weights[n] for n in free) for name in free}
+        targets = (
+            {name: 2 * sizes[name] for name in capped}
+            | {name: left * weights[name] / sum(weights[n] for n in free) for name in free}
+        )
         above = {name for name in free if targets[name] > 2 * sizes[name]}
         if not above:
             return targets
@@ -44,24 +47,32 @@ def test_the_tree_splits_quotas_exactly_and_as_a_shuffle_would():
 
 def test_the_schedule_is_the_same_under_other_settings(spark, configure):
     docs = documents(spark, [(i, prose(i, 5 + i % 40), ["hot", "hot", "b", None][i % 4]) for i in range(300)])
-    plan = lambda table: sorted(mixing.plan_mix(table, mixing.repeating(5, 2, 1), 1.5, block_words=50, shard_blocks=8)[1].collect())
+    plan = lambda table: sorted(
+        mixing.plan_mix(table, mixing.repeating(5, 2, 1), 1.5, block_words=50, shard_blocks=8)[1].collect()
+    )
     schedule = plan(docs)
     configure("spark.sql.shuffle.partitions", "3")
     assert plan(docs.repartition(5)) == schedule
     assert len({(row.doc_id, row.epoch) for row in schedule}) == len(schedule)
     shards = Counter(row.shard for row in schedule)
-    assert len(shards) > 20 and {(row.shard, row.position) for row in schedule} == {(s, i) for s, n in shards.items() for i in range(n)}
+    assert len(shards) > 20 and {(row.shard, row.position) for row in schedule} == {
+        (s, i) for s, n in shards.items() for i in range(n)
+    }
 
 
 def test_mixed_rows_are_the_documents_or_their_beginnings(spark):
     texts = [*ODD_TEXTS, prose(1, 50_000), prose(2, 30)]
-    docs = with_clashes(documents(spark, [*enumerate(texts), (9, texts[9]), (9, "short"), (None, "no id"), (20, "unweighted", "other")]))
+    docs = with_clashes(
+        documents(spark, [*enumerate(texts), (9, texts[9]), (9, "short"), (None, "no id"), (20, "unweighted", "other")])
+    )
     mixed = mixing.mix(docs, {"web": 1}, volume=1.25)
     rows = mixed.collect()
     assert mixed.columns == docs.columns
     assert sum(len(split(row.text)) for row in rows) == round(1.25 * (sum(len(split(text)) for text in texts) + 1))
     assert all(texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in rows)
-    assert all(row.text == texts[row.doc_id] for row in mixing.mix(docs, {"web": 1}, volume=1.25, cut_last=False).collect())
+    assert all(
+        row.text == texts[row.doc_id] for row in mixing.mix(docs, {"web": 1}, volume=1.25, cut_last=False).collect()
+    )
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

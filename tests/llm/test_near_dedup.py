@@ -55,12 +55,16 @@ def test_families_chains_and_near_misses_equal_brute_force(spark, words_each, ti
 def test_the_threshold_itself_links(spark):
     words = [f"w{i}" for i in range(101)]
     texts = [" ".join(words), " ".join(words[:81]), " ".join(words[21:])]
-    assert [row.component_id for row in near_duplicates(documents(spark, texts), Likeness(2)).orderBy("doc_id").collect()] == [0, 0, 2]
+    assert [
+        row.component_id for row in near_duplicates(documents(spark, texts), Likeness(2)).orderBy("doc_id").collect()
+    ] == [0, 0, 2]
 
 
 def test_sketches_merge_and_estimate():
     elements = np.random.default_rng(0).integers(0, 2**64, (200, 1000), np.uint64)
-    first, second = (np.array([set_sketch.sketch(row[part]) for row in elements]) for part in (slice(0, 950), slice(150, 1000)))
+    first, second = (
+        np.array([set_sketch.sketch(row[part]) for row in elements]) for part in (slice(0, 950), slice(150, 1000))
+    )
     assert (set_sketch.merge(first, second) == [set_sketch.sketch(row) for row in elements]).all()
     estimates = set_sketch.estimate_jaccard(first, second, np.full(200, 950), np.full(200, 850))
     assert estimates.mean() == pytest.approx(0.8, abs=0.01)
@@ -69,7 +73,11 @@ def test_sketches_merge_and_estimate():
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 100)
-    docs = with_clashes(documents(spark, [(5, text), (5, text), (5, "less"), (7, text + " more"), (None, text), (8, None), (9, None)]))
+    docs = with_clashes(
+        documents(spark, [(5, text), (5, text), (5, "less"), (7, text + " more"), (None, text), (8, None), (9, None)])
+    )
     left = without_near_duplicates(docs)
-    assert left.columns == docs.columns and [row.doc_id for row in left.orderBy("doc_id").collect()] == [None, 5, 5, 5, 8, 9]
+    assert left.columns == docs.columns and [
+        row.doc_id for row in left.orderBy("doc_id").collect()
+    ] == [None, 5, 5, 5, 8, 9]
     assert near_duplicates(documents(spark, [])).count() == 0

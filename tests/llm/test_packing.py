@@ -45,9 +45,13 @@ def test_odd_texts_come_back_from_their_sequences(spark, name):
     texts = [*ODD_TEXTS, "It's é ́x ΣΑΣ. 3.14\r\nend", prose(1, 30_000)]
     docs = with_clashes(documents(spark, [*enumerate(texts), (3, texts[3]), (None, "no id")]))
     packed = packing.pack(packing.token_pieces(docs, tokenizer_path(name), 2, 48), 48).cache()
-    pieces, rows = packed.collect(), {row.sequence_id: row for row in packing.sequences(packed, 48, pad_id=-1).collect()}
+    pieces, rows = (
+        packed.collect(), {row.sequence_id: row for row in packing.sequences(packed, 48, pad_id=-1).collect()}
+    )
     for sequence, used in filled(pieces, 48).items():
-        assert len(rows[sequence].ids) == (used if used.bit_count() == 1 else 48) and sum(rows[sequence].lengths) == used
+        assert len(rows[sequence].ids) == (
+            used if used.bit_count() == 1 else 48
+        ) and sum(rows[sequence].lengths) == used
     found, encode = defaultdict(list), encoder(name)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         found[piece.doc_id] += rows[piece.sequence_id].ids[piece.offset : piece.offset + piece.length]
@@ -70,6 +74,8 @@ def test_pieces_go_to_the_emptiest_pack():
 
 
 def test_empty_tables_and_oversized_pieces(spark):
-    assert packing.pack(packing.token_pieces(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), 2, 8), 8).count() == 0
+    assert packing.pack(
+        packing.token_pieces(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), 2, 8), 8
+    ).count() == 0
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         packing.pack(spark.createDataFrame([(0, 0, 9)], "doc_id long, start long, length long"), 8)

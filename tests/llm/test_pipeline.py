@@ -15,7 +15,9 @@ def test_every_stage_takes_effect(spark):
         (43, f"{prose(43, 300)}\n{footer}"),
         (44, f"{prose(44, 300)}\n{footer}"),
     ]
-    docs = with_clashes(documents(spark, [*clean, *planted, *((50 + i, text, None) for i, text in enumerate(ODD_TEXTS))]))
+    docs = with_clashes(
+        documents(spark, [*clean, *planted, *((50 + i, text, None) for i, text in enumerate(ODD_TEXTS))])
+    )
     columns, results = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns

@@ -44,7 +44,9 @@ def test_verdicts_agree_with_the_labels(judged, sample_dir):
 
 
 def test_odd_texts_are_counted_exactly(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c\nq\n\n \nq\nq", "#1 <b> $5 a|b", prose(1, 120_000), "la la " * 40_000]
+    texts = [
+        *ODD_TEXTS, "a a a a", "a b c x a b c\nq\n\n \nq\nq", "#1 <b> $5 a|b", prose(1, 120_000), "la la " * 40_000
+    ]
     assert found_counts(quality.judge(with_clashes(documents(spark, texts)))) == dict(enumerate(map(counts, texts)))
 
 
@@ -73,7 +75,9 @@ def test_the_distance_is_jensen_shannon(spark):
 
 
 def test_references_can_be_learned_from_good_text(spark):
-    references = quality.fit_references(documents(spark, [prose(seed, 500) for seed in range(20)] + [None]), common_words=5)
+    references = quality.fit_references(
+        documents(spark, [prose(seed, 500) for seed in range(20)] + [None]), common_words=5
+    )
     assert list(references) == ["en"] and sum(references["en"].classes) == pytest.approx(100)
     assert set(references["en"].common_words) >= {"the", "of", "and", "to"}
     held_out = quality.judge(documents(spark, [prose(99, 500), prose(99, 500).upper()]), references)

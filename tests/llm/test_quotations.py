@@ -23,8 +23,13 @@ def test_quotes_are_found_through_rewrapping_nesting_and_attribution(spark):
         "> Later words.",
         "Later words.",
     ]
-    table = spark.createDataFrame([(1, 10 * i, "user", text) for i, text in enumerate(texts)] + [(2, 0, "user", "> It does.")], MESSAGES)
-    found = [(r.parent, r.linked, r.quote_depth, r.text) for r in link_replies(with_clashes(table)).orderBy("conv_id", "position").collect()]
+    table = spark.createDataFrame(
+        [(1, 10 * i, "user", text) for i, text in enumerate(texts)] + [(2, 0, "user", "> It does.")], MESSAGES
+    )
+    found = [
+        (r.parent, r.linked, r.quote_depth, r.text)
+        for r in link_replies(with_clashes(table)).orderBy("conv_id", "position").collect()
+    ]
     assert found == [
         (None, False, 0, texts[0]),
         (0, True, 1, "It does."),
@@ -41,22 +46,38 @@ def test_quotes_are_found_through_rewrapping_nesting_and_attribution(spark):
 def test_a_random_reply_tree_comes_back_from_its_quotes(spark):
     draw, own = random.Random(0), [f"{prose(i, 9)}\n{prose(-i - 1, 5)}" for i in range(300)]
     parents = [None] + [i - 1 if draw.random() < 0.93 else draw.randrange(i) for i in range(1, 300)]
-    mails = [own[0]] + [f"{own[i]}\n{quoted(own[p] + chr(10) + quoted(own[parents[p] or 0]))}" for i, p in enumerate(parents) if i]
+    mails = (
+        [own[0]]
+        + [f"{own[i]}\n{quoted(own[p] + chr(10) + quoted(own[parents[p] or 0]))}" for i, p in enumerate(parents) if i]
+    )
     table = spark.createDataFrame([(7, 100 * i, "user", mail) for i, mail in enumerate(mails)], MESSAGES)
 
     threads, thread_of = {}, {}
     for i, parent in enumerate(parents):
         thread_of[i] = thread_of[parent] if i and parents.index(parent) == i else i
         threads.setdefault(thread_of[i], []).append(i)
-    expected = [(head, at // 8, parents[ids[at]], [own[i] for i in ids[at : at + 8]]) for head, ids in threads.items() for at in range(0, len(ids), 8)]
+    expected = [
+        (head, at // 8, parents[ids[at]], [own[i] for i in ids[at : at + 8]])
+        for head, ids in threads.items()
+        for at in range(0, len(ids), 8)
+    ]
     rows = reply_threads(table, part_messages=8).orderBy("thread", "part").collect()
     assert [(r.thread, r.part, r.branches_from, [m.text for m in r.messages]) for r in rows] == expected
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(1, None, None, "last"), (1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "system", None), (None, 0, "user", "lost")]
-    rows += [(2, i, "user", text) for i, text in enumerate([*ODD_TEXTS, prose(0, 50_000), ">" * 9000, "line\n" * 20_000])]
+    rows = [
+        (1, None, None, "last"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "b"),
+        (1, 0, "system", None),
+        (None, 0, "user", "lost"),
+    ]
+    rows += [
+        (2, i, "user", text) for i, text in enumerate([*ODD_TEXTS, prose(0, 50_000), ">" * 9000, "line\n" * 20_000])
+    ]
     found = {row.conv_id: row for row in reply_threads(spark.createDataFrame(rows, MESSAGES)).collect()}
-    assert found[1].text == "<|im_start|>system\n<|im_end|>\n<|im_start|>user\nb<|im_end|>\n<|im_start|>unknown\nlast<|im_end|>\n"
+    turns = ["system\n", "user\nb", "unknown\nlast"]
+    assert found[1].text == "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in turns)
     assert (set(found), found[2].n_messages) == ({1, 2}, len(ODD_TEXTS) + 3)
     assert reply_threads(spark.createDataFrame([], MESSAGES)).count() == 0

@@ -12,7 +12,9 @@ from tests.llm.corpus import sample, with_clashes
 def brute_force(queries, vectors, k):
     found = []
     for query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(vectors[query], vector)), i) for i, vector in vectors.items() if i != query)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(vectors[query], vector)), i) for i, vector in vectors.items() if i != query
+        )
         found += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:k], 1)]
     return sorted(found)
 
@@ -22,7 +24,9 @@ def rows(result):
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in sample(sample_dir, "embeddings")}
+    vectors = {
+        row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in sample(sample_dir, "embeddings")
+    }
     assert rows(nearest_embeddings(spark, sample_dir)) == brute_force([i for i in vectors if i % 50 == 0], vectors, 5)
 
 
@@ -46,7 +50,15 @@ def test_a_query_stops_before_the_low_impacts_once_it_has_proof():
 
 
 def test_unusable_vectors_take_no_part(spark):
-    given = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, None), (2, [None, 1.0]), (3, [math.nan, 0.0]), (4, [math.inf, 0.0]), (5, [0.5, 1.0])]
+    given = [
+        (0, [1.0, -0.001]),
+        (0, [1.0, -0.001]),
+        (1, None),
+        (2, [None, 1.0]),
+        (3, [math.nan, 0.0]),
+        (4, [math.inf, 0.0]),
+        (5, [0.5, 1.0]),
+    ]
     table = spark.createDataFrame([*given, (6, [3e38, 0.0]), (None, [1.0, 1.0])], "vec_id long, embedding array<float>")
     vectors = with_clashes(table.select("vec_id", search.quantised(F.col("embedding"), 256).alias("vector")))
     assert rows(search.top_k(vectors, vectors, 5)) == [(0, 1, 5, 256 * 127), (5, 1, 0, 256 * 127)]

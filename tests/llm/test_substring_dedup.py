@@ -36,7 +36,9 @@ def test_two_stage_sorting_equals_plain_sorting(text, depth):
     order = sort_suffixes(data, depth)
     heads = [(text + [0] * depth)[start : start + depth] for start in order]
     assert sorted(order) == list(range(len(text))) and heads == sorted(heads)
-    assert common_prefixes(data, order, depth).tolist()[1:] == [len(os.path.commonprefix(pair)) for pair in zip(heads, heads[1:])]
+    assert common_prefixes(data, order, depth).tolist()[1:] == [
+        len(os.path.commonprefix(pair)) for pair in zip(heads, heads[1:])
+    ]
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
@@ -50,8 +52,15 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
 @pytest.mark.parametrize(("length", "crowded_pieces"), [(100, 10**6), (100, 3), (17, 10**6), (17, 20), (3, 50)])
 def test_overlaps_periods_and_crowds_equal_brute_force(spark, length, crowded_pieces):
     draw = random.Random(length)
-    parts = [prose(seed, draw.randint(2, 30)) for seed in range(12)] + ["é" * 60, "ab" * 70, "\x00" * 101, "abcdefg" * 16]
-    texts = [*ODD_TEXTS, "z" * length, "y" * (length + 1), *("".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(150))]
+    parts = (
+        [prose(seed, draw.randint(2, 30)) for seed in range(12)] + ["é" * 60, "ab" * 70, "\x00" * 101, "abcdefg" * 16]
+    )
+    texts = [
+        *ODD_TEXTS,
+        "z" * length,
+        "y" * (length + 1),
+        *("".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(150)),
+    ]
     texts += ["".join(draw.choices("01", k=3000)), prose(99, 40_000) * 2]
     found = remove_repeats(with_clashes(documents(spark, texts)), length, crowded_pieces)
     assert removed(found) == brute_force(enumerate(texts), length)
@@ -66,6 +75,10 @@ def test_many_pieces_span_several_batches(spark, configure):
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     text = prose(0, 40)
-    rows = remove_repeats(documents(spark, [(-5, text), (-5, text), (2, text), (None, text)])).orderBy("doc_id").collect()
+    rows = (
+        remove_repeats(documents(spark, [(-5, text), (-5, text), (2, text), (None, text)]))
+        .orderBy("doc_id")
+        .collect()
+    )
     assert [(row.doc_id, bytes(row.kept).decode()) for row in rows] == [(None, text), (-5, text), (-5, text), (2, "")]
     assert remove_repeats(documents(spark, [])).count() == 0

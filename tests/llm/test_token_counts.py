@@ -49,10 +49,19 @@ def test_the_sample_equals_a_nested_loop(spark, sample_dir, spans):
 
 @pytest.mark.parametrize("rule", token_counts.RULES)
 def test_tokens_that_cross_fields_follow_the_rule(spark, spans, rule):
-    records = [("inter", "nation", "al 日本語😀é"), ("the", "", "re"), (None, None, None), *((text, "x", text) for text in ODD_TEXTS)]
-    table = spark.createDataFrame([(i, *record) for i, record in enumerate(records)], "doc_id long, x string, y string, z string")
+    records = [
+        ("inter", "nation", "al 日本語😀é"),
+        ("the", "", "re"),
+        (None, None, None),
+        *((text, "x", text) for text in ODD_TEXTS),
+    ]
+    table = spark.createDataFrame(
+        [(i, *record) for i, record in enumerate(records)], "doc_id long, x string, y string, z string"
+    )
     sections = token_counts.fields(["x", "y", "z"], separator="")
-    rows = token_counts.count_by_section(with_clashes(table), sections, tokenizer_path(COUNTING_TOKENIZER), rule).collect()
+    rows = token_counts.count_by_section(
+        with_clashes(table), sections, tokenizer_path(COUNTING_TOKENIZER), rule
+    ).collect()
     assert len(rows) == 3 * len(records)
     for row in rows:
         parts = [part or "" for part in records[row.doc_id]]
@@ -62,8 +71,12 @@ def test_tokens_that_cross_fields_follow_the_rule(spark, spans, rule):
 
 def test_long_repeated_and_missing_rows(spark):
     count = lambda docs, sections: token_counts.count_by_section(docs, sections, tokenizer_path(COUNTING_TOKENIZER))
-    docs = documents(spark, [(0, " " * 2_000_000 + "x"), (1, prose(0, 100_000)), (2, "Hi. You"), (2, "Hi. You"), (None, None)])
+    docs = documents(
+        spark, [(0, " " * 2_000_000 + "x"), (1, prose(0, 100_000)), (2, "Hi. You"), (2, "Hi. You"), (None, None)]
+    )
     found = count(docs, token_counts.title_and_paragraphs(F.col("text")))
     totals = {row[0]: row[1:] for row in found.groupBy("doc_id").agg(F.sum("n_tokens"), F.max("doc_tokens")).collect()}
-    assert (totals[0], totals[2], totals[None]) == ((2_000_000, 2_000_000), (6, 3), (0, 0)) and totals[1][0] == totals[1][1]
+    assert (totals[0], totals[2], totals[None]) == (
+        (2_000_000, 2_000_000), (6, 3), (0, 0)
+    ) and totals[1][0] == totals[1][1]
     assert count(documents(spark, []), token_counts.fields(["text"])).count() == 0
