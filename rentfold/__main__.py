@@ -24,7 +24,9 @@ from rentfold.sources.tables import read_parquet
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.searches.endswith(".csv"):
-        searches = spark.read.schema(SAVED_SEARCHES).csv(args.searches, header=True, enforceSchema=False, mode="FAILFAST")
+        searches = spark.read.schema(SAVED_SEARCHES).csv(
+            args.searches, header=True, enforceSchema=False, mode="FAILFAST"
+        )
     else:
         searches = read_parquet(spark, args.searches, SAVED_SEARCHES)
     site = Service(HttpSite(args.user_agent), args.calls_per_second, args.connections)

@@ -18,7 +18,9 @@ def parse_answer(body: Column) -> Column:
     digest = F.md5(body)
     listed = F.concat(F.lit("["), body, F.lit(',{"digest":"'), digest, F.lit('"}]'))
     pair = F.try_parse_json(listed)
-    whole = F.when(F.try_variant_get(pair, "$[1].digest", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
+    whole = F.when(
+        F.try_variant_get(pair, "$[1].digest", "string") == digest, F.try_variant_get(pair, "$[0]", "variant")
+    )
     fields = F.from_json(listed, f"array<struct<{FIELDS}, digest: string>>", STRICT)
     needed = F.when(F.get(fields, 1)["digest"] == digest, F.to_variant_object(F.get(fields, 0)))
     return F.when(body.rlike(r"^[ \t\r\n]*\{"), F.coalesce(whole, needed))

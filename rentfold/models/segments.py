@@ -34,7 +34,9 @@ def assign_segments(listings: DataFrame, k: int = 8, seed: int = 1) -> DataFrame
     if found < 2:
         return rows.select(*LISTING, F.lit(0).alias("segment"))
     clustering = KMeans(k=k, seed=seed, weightCol="count", maxIter=60, tol=0.01)
-    centers = clustering.fit(kinds.select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")).clusterCenters()
+    centers = clustering.fit(
+        kinds.select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")
+    ).clusterCenters()
 
     distances = ", ".join(
         " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(FEATURES, center)) for center in centers

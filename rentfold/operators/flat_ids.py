@@ -18,9 +18,12 @@ RENT_STEP_PERCENT = 15
 # Agents round a size up or down. A longer row of adjacent sizes is one of different flats.
 SIZE_SPREAD = 2
 OFFER = ["kind", "floor_size", "band"]
+NAME = ["issue", "flat_id"]
 
 # `issued_id` is the first id that an ad had, and `issue` numbers the run that gave out its `flat_id`.
-IDENTIFIED_ADS = schema_of(SILVER, place=TEXT, first_seen=DATE, last_seen=DATE, flat_id=TEXT, issue=LONG, issued_id=TEXT)
+IDENTIFIED_ADS = schema_of(
+    SILVER, place=TEXT, first_seen=DATE, last_seen=DATE, flat_id=TEXT, issue=LONG, issued_id=TEXT
+)
 
 
 def identify(ads: DataFrame, issue: int) -> DataFrame:
@@ -31,22 +34,20 @@ def identify(ads: DataFrame, issue: int) -> DataFrame:
     """
     described = ads.withColumns({"kind": _kind(), "band": _rent_band()})
     touched = described.where(F.col("flat_id").isNull()).select("kind").distinct()
-    given = F.when(F.col("flat_id").isNotNull(), F.struct("issue", "flat_id"))
+    given = F.when(F.col("flat_id").isNotNull(), F.struct(*NAME))
     offers = described.groupBy(*OFFER).agg(
         F.min("price").alias("low"),
         F.max("price").alias("high"),
         F.min(F.struct("first_seen", *LISTING)).alias("earliest"),
         F.collect_set(given).alias("given"),
     )
-    chained = _chains(offers.join(touched, "kind", "left_semi"))
-    flat = Window.partitionBy("kind", "size", "chain")
-    fresh = F.struct(F.lit(issue).cast("long").alias("issue"), F.md5(F.to_json(F.min("earliest").over(flat).dropFields("first_seen"))).alias("flat_id"))
-    named = staged(chained.select(*OFFER, "given", F.coalesce(F.min(F.array_min("given")).over(flat), fresh).alias("name")))
+    named = staged(_named(_chains(offers.join(touched, "kind", "left_semi")), issue))
 
-    renames = named.select(F.explode("given.flat_id").alias("flat_id"), "name").groupBy("flat_id").agg(F.min("name").alias("name"))
-    new = described.where(F.col("flat_id").isNull()).join(named.drop("given"), OFFER).withColumns({"flat_id": F.col("name.flat_id"), "issue": F.col("name.issue")})
-    everyone = described.where(F.col("flat_id").isNotNull()).unionByName(new.drop("name"))
-    renamed = everyone.join(renames, "flat_id", "left").withColumns({name: F.coalesce(f"name.{name}", name) for name in ("flat_id", "issue")})
+    new = described.where(F.col("flat_id").isNull()).drop(*NAME).join(named.select(*OFFER, "name.*"), OFFER)
+    everyone = described.where(F.col("flat_id").isNotNull()).unionByName(new)
+    held = named.select(F.explode("given.flat_id").alias("flat_id"), "name")
+    renames = held.groupBy("flat_id").agg(F.min("name").alias("name"))
+    renamed = everyone.join(renames, "flat_id", "left").withColumns({c: F.coalesce(f"name.{c}", c) for c in NAME})
     return renamed.withColumn("issued_id", F.coalesce("issued_id", "flat_id")).select(*IDENTIFIED_ADS.names)
 
 
@@ -70,8 +71,17 @@ def _chains(offers: DataFrame) -> DataFrame:
     size = F.col("floor_size").cast("long")
     row = Window.partitionBy("kind", "row")
     in_rows = offers.withColumn("row", size - F.dense_rank().over(Window.partitionBy("kind").orderBy("floor_size")))
-    sized = in_rows.withColumn("size", F.when(F.max(size).over(row) - F.min(size).over(row) <= SIZE_SPREAD, F.min(size).over(row)).otherwise(size))
+    smallest, largest = F.min(size).over(row), F.max(size).over(row)
+    sized = in_rows.withColumn("size", F.when(largest - smallest <= SIZE_SPREAD, smallest).otherwise(size))
     by_rent = Window.partitionBy("kind", "size").orderBy("low", "floor_size")
     dearest = F.max("high").over(by_rent.rowsBetween(Window.unboundedPreceding, -1)).cast("long")
     breaks = sized.withColumn("breaks", 100 * F.col("low").cast("long") > (100 + RENT_STEP_PERCENT) * dearest)
     return breaks.withColumn("chain", F.count_if("breaks").over(by_rent))
+
+
+def _named(chained: DataFrame, issue: int) -> DataFrame:
+    """Each offer with its flat's `name`: the oldest id that any of its ads was given, or else a new one."""
+    flat = Window.partitionBy("kind", "size", "chain")
+    digest = F.md5(F.to_json(F.min("earliest").over(flat).dropFields("first_seen")))
+    fresh = F.struct(F.lit(issue).cast("long").alias("issue"), digest.alias("flat_id"))
+    return chained.select(*OFFER, "given", F.coalesce(F.min(F.array_min("given")).over(flat), fresh).alias("name"))

@@ -69,4 +69,6 @@ def _passes(bounds: dict[str, list[tuple[float, float]]], night: Column) -> Colu
     def side(pairs: list[tuple[float, float]], at: int) -> Column:
         return F.expr(f"array({', '.join(f'double({str(pair[at])!r})' for pair in pairs)})")[night]
 
-    return reduce(and_, (F.col(name).between(side(pairs, 0), side(pairs, 1)) for name, pairs in bounds.items()), F.lit(True))
+    return reduce(
+        and_, (F.col(name).between(side(pairs, 0), side(pairs, 1)) for name, pairs in bounds.items()), F.lit(True)
+    )

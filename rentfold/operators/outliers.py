@@ -75,11 +75,10 @@ def measure(df: DataFrame, columns: Sequence[str], threshold: float = THRESHOLD)
 
 
 def _figures(columns: Sequence[str], only: str | None = None) -> Column:
-    def value(name: str) -> str:
-        return f"if({only}, {name}, NULL)" if only else name
-
-    parts = (", ".join(f"{figure}({value(f'`{c}`')})" for figure in ("avg", "stddev_samp", "min", "max")) for c in columns)
-    return F.expr(f"struct(count({value('1')}), {', '.join(f'struct({part})' for part in parts)})")
+    """The number of rows and each column's statistics, over all rows or those that meet the condition `only`."""
+    one, *values = (f"if({only}, {value}, NULL)" if only else value for value in ("1", *(f"`{c}`" for c in columns)))
+    figures = (f"struct(avg({value}), stddev_samp({value}), min({value}), max({value}))" for value in values)
+    return F.expr(f"struct(count({one}), {', '.join(figures)})")
 
 
 def _screens(figures: Sequence, columns: Sequence[str], threshold: float) -> list[Screen]:
@@ -145,7 +144,8 @@ def _inside(box: Box) -> str:
 
 
 def _cuts(box: Box, core: list[Screen]) -> bool:
-    return any(s.rows and s.column in box and not box[s.column][0] <= s.lowest <= s.highest <= box[s.column][1] for s in core)
+    bounded = ((s, *box[s.column]) for s in core if s.rows and s.column in box)
+    return any(s.lowest < low or s.highest > high for s, low, high in bounded)
 
 
 def _core_and_tails(df: DataFrame, last: list[Screen]) -> tuple[list[Screen], DataFrame]:

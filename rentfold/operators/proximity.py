@@ -95,15 +95,21 @@ def nearest_within(
         crowded, any_crowded = staged_with_count(sizes.where(F.col("count") > leaf_points).select(*cube))
         found = []
         if any_crowded and radius > MARGIN_M:
-            beside_crowd = _cubes_within(centers.withColumns(position()), 2 * reach, reach).join(crowded, cube, "left_semi")
+            beside_crowd = _cubes_within(centers.withColumns(position()), 2 * reach, reach).join(
+                crowded, cube, "left_semi"
+            )
             near = staged(centers.join(beside_crowd, names, "left_semi"))
             reached = _cubes_within(near.withColumns(position()), 2 * reach, reach).select(*cube).distinct()
             around = staged(placed.join(reached, cube, "left_semi").select(*others.columns))
-            closer = search(near, around, radius / 4).withColumn("_found", F.max("_rank").over(Window.partitionBy(*identity)))
+            closer = search(near, around, radius / 4).withColumn(
+                "_found", F.max("_rank").over(Window.partitionBy(*identity))
+            )
             found.append(staged(closer.where(F.col("_found") == k).drop("_found")))
             centers = centers.join(found[0], names, "left_anti")
         pairs = pairs_within(centers, others, radius, on)
-        ranked = (pairs if eligible is None else pairs.where(eligible)).withColumn("_rank", F.row_number().over(by_distance))
+        ranked = (pairs if eligible is None else pairs.where(eligible)).withColumn(
+            "_rank", F.row_number().over(by_distance)
+        )
         return reduce(DataFrame.unionByName, found, ranked.where(F.col("_rank") <= k))
 
     return search(centers, others, radius_m).drop("_rank")

@@ -26,6 +26,7 @@ from rentfold.sources.scratch import staged, staged_with_count
 REFUSALS = (401, 403, 429)
 # A reply can be a whole page, so a task hands them on a few at a time.
 REPLIES_AT_ONCE = 100
+OUTCOME = ("call_id", "called_at", "reply", "_refused", "_error")
 
 
 class ServiceError(RuntimeError):
@@ -73,7 +74,7 @@ def call_each(
         # In this order, each commit reads only its own part of the files.
         pending = staged(pending.orderBy("_commit"))
 
-    replies = schema_of(requests.schema, call_id=LONG, called_at=TIMESTAMP, reply=reply, _refused=BooleanType(), _error=TEXT)
+    replies = schema_of(requests.schema, **dict(zip(OUTCOME, (LONG, TIMESTAMP, reply, BooleanType(), TEXT))))
     for commit in range(commits):
         part = pending.where(F.col("_commit") == commit).drop("_commit")
         connections = part.repartition(service.connections, *requests.columns)
@@ -92,7 +93,7 @@ def _connection(
     """One task's calls. It also waits ahead of its first, so the rate holds from batch to batch.
 
     An error does not fail the task, which would throw its replies away. It ends the task's calls
-    and travels to the driver with the last of them.
+    and is reported with the last of them.
     """
     pause = service.connections / service.calls_per_second
 
@@ -130,7 +131,6 @@ def _connection(
         made = enumerate(calls(requests[argument]))
         while done := list(islice(made, REPLIES_AT_ONCE)):
             rows, outcomes = zip(*done)
-            columns = map(list, zip(*outcomes))
-            yield requests.iloc[list(rows)].assign(**dict(zip(("call_id", "called_at", "reply", "_refused", "_error"), columns)))
+            yield requests.iloc[list(rows)].assign(**dict(zip(OUTCOME, map(list, zip(*outcomes)))))
 
     return connection

@@ -90,7 +90,9 @@ def _write(rows: DataFrame, parts: dict[date, int], rows_per_file: int, folder:
     """A row's part follows its place in its old file, so that even copies of one row are spread."""
     count = F.create_map(*(F.lit(value) for pair in parts.items() for value in pair))[F.col("scrape_date")]
     part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), count)
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(n for n in parts.values() if n > 1))
+    tasks = max(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(n for n in parts.values() if n > 1)
+    )
     dealt = rows.withColumn("_part", part).repartition(tasks, "scrape_date", "_part").drop("_part")
     writer = dealt.write.mode("overwrite").options(partitionOverwriteMode=mode, maxRecordsPerFile=rows_per_file)
     writer.partitionBy("scrape_date").parquet(folder)

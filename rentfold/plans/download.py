@@ -35,7 +35,9 @@ def _pages_of(searches: DataFrame, run_of: dict[date, int]) -> DataFrame:
         day = night["scrape_date"]
         return day.between(F.coalesce("active_from", day), F.coalesce("active_to", day))
 
-    on = searches.select("search_id", F.struct("active_from", "url_template").alias("period"), F.inline(F.filter(nights, is_on)))
+    on = searches.select(
+        "search_id", F.struct("active_from", "url_template").alias("period"), F.inline(F.filter(nights, is_on))
+    )
     templates = on.groupBy("run_id", "search_id", "scrape_date").agg(F.max("period")["url_template"].alias("template"))
     pages = templates.withColumn("page_number", F.explode(planned_page_numbers(F.col("scrape_date"))))
     return pages.select(*RUN_PAGE, page_url(F.col("template"), F.col("page_number")).alias("url"))

@@ -24,7 +24,13 @@ from rentfold.sources.tables import read_parquet, table_path
 from rentfold.sources.versioned import SnapshotTable
 
 LEDGER = schema_of(
-    scrape_date=DATE, outcome=TEXT, bronze_rows=LONG, silver_rows=LONG, served_rows=LONG, avg_total_price=DOUBLE, served_as_of=DATE
+    scrape_date=DATE,
+    outcome=TEXT,
+    bronze_rows=LONG,
+    silver_rows=LONG,
+    served_rows=LONG,
+    avg_total_price=DOUBLE,
+    served_as_of=DATE,
 )
 
 
@@ -54,9 +60,10 @@ def run_nights(
         refine(spark, lake.bronze, lookup_path, lake, geocoder, tolerant)
 
     ledger = SnapshotTable(spark, lake.ledger, LEDGER)
-    nights = {first_date} if first_date == last_date else set()
-    for path, schema in ((pages_path, STORED_PAGES), (runs_path, CRAWL_RUNS)):
-        nights |= {day for day in _dates(read_parquet(spark, path, schema)) if first_date <= day <= last_date} if path else set()
+    crawled = _dates(read_parquet(spark, pages_path, STORED_PAGES))
+    if runs_path:
+        crawled |= _dates(read_parquet(spark, runs_path, CRAWL_RUNS))
+    nights = {first_date} if first_date == last_date else {day for day in crawled if first_date <= day <= last_date}
     lookup = current_lookup(spark, lookup_path, lake if geocoder else None)
     ledger.replace(night_ledger(read_snapshots(spark, lake.bronze), lookup, nights | _dates(ledger.read()), tolerant))
     if not report.filed and not allow_empty:
@@ -73,7 +80,9 @@ def night_ledger(bronze: DataFrame, lookup: DataFrame, nights: Iterable[date], t
     published, states = sorted(sizes), [(0, 0, None, None)]
     if published:
         first_night = (F.array_position(F.lit(published), F.min("scrape_date")) - 1).cast("int")
-        silver = staged(complete_listings(bronze, "scrape_date").groupBy(*LISTING).agg(first_night.alias("first_night")))
+        silver = staged(
+            complete_listings(bronze, "scrape_date").groupBy(*LISTING).agg(first_night.alias("first_night"))
+        )
         added = dict(silver.groupBy("first_night").count().collect())
         located = staged(locate(silver, lookup, tolerant).select("first_night", *GOLD_SCREENS))
         served = survivors_by_night(located, len(published), GOLD_SCREENS, "total_price")

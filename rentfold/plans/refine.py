@@ -40,7 +40,9 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> i
     return rows
 
 
-def locate(silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None) -> DataFrame:
+def locate(
+    silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None
+) -> DataFrame:
     """The listings that can be placed, by their exact address or, if `tolerant`, by `match_addresses`.
 
     Tolerant matching adds `matched_address` and `match_kind`, takes the place and neighborhood from
@@ -57,7 +59,9 @@ def locate(silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatch
     return located.select(*silver.columns, *TOLERANT_GOLD.names[len(LISTING) :])
 
 
-def to_gold(silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None) -> DataFrame:
+def to_gold(
+    silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None
+) -> DataFrame:
     """The rows of `locate` that pass gold's screens. The join runs once, ahead of all four."""
     return remove_outliers(staged(locate(silver, lookup, tolerant, unmatched_path)), GOLD_SCREENS)
 

@@ -75,19 +75,29 @@ def resolve_flats(bronze: DataFrame, lookup: DataFrame, registry_path: str) -> D
     """
     registry = SnapshotTable(bronze.sparkSession, registry_path, IDENTIFIED_ADS)
     dates = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    seen = flat_sightings(bronze, "scrape_date").withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("scrape_date")))
+    seen = flat_sightings(bronze, "scrape_date").withColumns(
+        dict.fromkeys(("first_seen", "last_seen"), F.col("scrape_date"))
+    )
     settled = (F.max(name).alias(name) for name in ("place", "flat_id", "issue", "issued_id"))
     ads = staged(registry.read().unionByName(seen, allowMissingColumns=True).groupBy(*LISTING).agg(*dates, *settled))
 
     new = ads.where(F.col("flat_id").isNull()).drop("place")
     placed = staged(spread_join(new, resolve_addresses(new, lookup), ["address"]))
-    registry.replace(identify(ads.where(F.col("flat_id").isNotNull()).unionByName(placed), issue=registry.version() + 1))
+    registry.replace(
+        identify(ads.where(F.col("flat_id").isNotNull()).unionByName(placed), issue=registry.version() + 1)
+    )
 
     ads = registry.read()
     flats = ads.groupBy("flat_id").agg(F.count("*").alias("flat_ads"), *dates)
     flats = flats.withColumnsRenamed({"first_seen": "flat_first_seen", "last_seen": "flat_last_seen"})
     return spread_join(ads, flats, ["flat_id"]).select(
-        *LISTING, "flat_id", F.col("place").alias("flat_address"), "flat_ads", "flat_first_seen", "flat_last_seen", "issued_id"
+        *LISTING,
+        "flat_id",
+        F.col("place").alias("flat_address"),
+        "flat_ads",
+        "flat_first_seen",
+        "flat_last_seen",
+        "issued_id",
     )
 
 

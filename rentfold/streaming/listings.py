@@ -40,7 +40,9 @@ def append_silver(bronze: DataFrame, folder: StreamFolder, silver_path: str | No
     retracted from it can come back.
     """
     silver_path = silver_path or folder.path("silver")
-    run_available(folder.spark, folder.each_batch("silver", bronze, lambda batch, _: merge_into_silver(batch, silver_path)))
+    run_available(
+        folder.spark, folder.each_batch("silver", bronze, lambda batch, _: merge_into_silver(batch, silver_path))
+    )
     return read_silver(folder.spark, silver_path).select(*SILVER.names)
 
 

@@ -22,7 +22,9 @@ def streamed_cards(pages: DataFrame, files_per_date: int) -> DataFrame:
     planned = in_plan(pages).select("fetch_id", "scrape_date", "html")
     parsed = with_cards(planned, LISTING_CARDS, key="fetch_id")
     by_date = parsed.repartition("scrape_date", F.pmod(F.hash("fetch_id"), F.lit(files_per_date)))
-    return card_rows(by_date, "fetch_id", "scrape_date").select("fetch_id", "card_index", "scrape_date", *bronze_fields())
+    return card_rows(by_date, "fetch_id", "scrape_date").select(
+        "fetch_id", "card_index", "scrape_date", *bronze_fields()
+    )
 
 
 def append_bronze(pages: DataFrame, folder: StreamFolder, files_per_date: int | None = None) -> DataFrame:

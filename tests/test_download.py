@@ -33,7 +33,9 @@ def pages_path(tmp_path) -> str:
 
 @pytest.fixture
 def searches(spark):
-    return frame(spark, [(search, f"{search}%20/{{page}}", day(search - 1), None) for search in (1, 2, 2)], SAVED_SEARCHES)
+    return frame(
+        spark, [(search, f"{search}%20/{{page}}", day(search - 1), None) for search in (1, 2, 2)], SAVED_SEARCHES
+    )
 
 
 def recording_site(journal: Path, timing_out: str = "", refusing: str = "") -> Service:
@@ -102,7 +104,9 @@ def test_a_blocked_crawl_fails_and_keeps_the_evidence(spark, searches, pages_pat
 def test_the_command_line_downloads_what_a_url_points_to(spark, pages_path, tmp_path):
     for number in range(9):
         (tmp_path / f"{number}.html").write_text(f"<p>página {number}", encoding="utf-8")
-    (tmp_path / "searches.csv").write_text(f"search_id,url_template,active_from,active_to\n3,{tmp_path.as_uri()}/{{page}}.html,,\n")
+    (tmp_path / "searches.csv").write_text(
+        f"search_id,url_template,active_from,active_to\n3,{tmp_path.as_uri()}/{{page}}.html,,\n"
+    )
     target = ["--searches", str(tmp_path / "searches.csv"), "--pages", pages_path, "--calls-per-second", "1000"]
     main(["download", *target, "--date", "2024-01-01"], spark)
     stored = read_parquet(spark, pages_path, STORED_PAGES).select("run_id", "search_id", "page_number", "html")

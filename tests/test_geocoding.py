@@ -80,7 +80,9 @@ def test_a_killed_job_repeats_one_small_batch_per_connection(spark, journal, tmp
         return body
 
     geocoder = Service(service, 1000, connections=2)
-    ask = lambda: call_geocoder(frame(spark, addresses, "address string"), frame(spark, [], GEOCODE_LOOKUP), str(tmp_path / "answers"), geocoder)
+    ask = lambda: call_geocoder(
+        frame(spark, addresses, "address string"), frame(spark, [], GEOCODE_LOOKUP), str(tmp_path / "answers"), geocoder
+    )
     with pytest.raises(Exception, match="Python worker"):
         ask()
     assert sorted(row[1:2] for row in rows_of(ask())) == sorted(addresses)
@@ -113,18 +115,30 @@ def test_an_answer_may_repeat_a_key(spark):
     ]
     found = first_answers(frame(spark, list(enumerate(bodies)), "request_id long, body string"))
     nothing = (None,) * 4
-    assert_same_rows(found, [(0, "OK", 2, -19.5, -49.0), (1, *nothing), (2, *nothing), (3, "OK", 1, None, 3.0), (4, None, 0, None, None)])
+    assert_same_rows(
+        found,
+        [(0, "OK", 2, -19.5, -49.0), (1, *nothing), (2, *nothing), (3, "OK", 1, None, 3.0), (4, None, 0, None, None)],
+    )
 
 
 def test_a_respelled_address_is_neither_dropped_nor_paid_for(spark, tmp_path, journal):
     known = [(HOME, 0, -19.7, -49.5)]
-    rows = [scraped(1000 + n, address, 40 + n) for n, address in enumerate([HOME.upper(), "Rua Az, Vila B, Porto C", ADDRESSES[0]])]
-    bronze, lookup = write_rows(tmp_path / "bronze.parquet", rows, RAW_LISTINGS), write_rows(tmp_path / "lookup.parquet", known, GEOCODE_LOOKUP)
+    rows = [
+        scraped(1000 + n, address, 40 + n)
+        for n, address in enumerate([HOME.upper(), "Rua Az, Vila B, Porto C", ADDRESSES[0]])
+    ]
+    bronze, lookup = (
+        write_rows(tmp_path / "bronze.parquet", rows, RAW_LISTINGS),
+        write_rows(tmp_path / "lookup.parquet", known, GEOCODE_LOOKUP),
+    )
     lake = Lake(str(tmp_path / "lake"), f"test_{uuid4().hex}.listings")
     assert refine(spark, bronze, lookup, lake, tolerant=True).count() == 0
     assert rows_of(spark.read.parquet(lake.unmatched)) == [(ADDRESSES[0],)]
     served = refine(spark, bronze, lookup, lake, Service(recording_service(journal), 1000), tolerant=True)
-    assert_same_rows(served.select("price", "latitude", "neighborhood"), [(1000, -19.7, " Vila B"), (1001, -19.7, " Vila B"), (1002, -19.6, " Vila B")])
+    assert_same_rows(
+        served.select("price", "latitude", "neighborhood"),
+        [(1000, -19.7, " Vila B"), (1001, -19.7, " Vila B"), (1002, -19.6, " Vila B")],
+    )
     assert journal.read_text().splitlines() == ADDRESSES[:1]
 
 

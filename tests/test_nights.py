@@ -22,9 +22,17 @@ from tests.rows import arrow_table, card, day, page, scraped, stored_rows, write
 
 def test_the_ledger_equals_running_night_after_night(spark, data_dir):
     snapshots = brute_force.grouped(brute_force.bronze(data_dir), lambda row: row[0])
-    nights = {row[1] for row in stored_rows(data_dir, "crawl_runs")} | {row[3] for row in stored_rows(data_dir, "stored_pages")}
+    nights = (
+        {row[1] for row in stored_rows(data_dir, "crawl_runs")}
+        | {row[3] for row in stored_rows(data_dir, "stored_pages")}
+    )
     listings = {brute_force.typed(row[1:]) for rows in snapshots.values() for row in rows}
-    places = {row[:6]: row for row in brute_force.located([row for row in listings if None not in row], stored_rows(data_dir, "geocode_lookup"))}
+    places = {
+        row[:6]: row
+        for row in brute_force.located(
+            [row for row in listings if None not in row], stored_rows(data_dir, "geocode_lookup")
+        )
+    }
     silver, gold, as_of, expected = set(), [], None, []
     for night in sorted(nights):
         rows = snapshots.get(night, [])
@@ -40,14 +48,21 @@ def test_an_empty_night_fails_alone_but_not_a_range(spark, tmp_path):
     cards = card(1000, "Rua A", size=50) + card(2000, "Rua B", size=60)
     stored = [page(1, "<p>Acesso negado"), page(2, cards, on=1), page(3, "", on=2)]
     places = [(f"Rua {name}, Vila B, Porto C", 0, at, at) for name, at in (("A", 1.0), ("B", 2.0))]
-    pages, lookup = write_rows(tmp_path / "pages.parquet", stored, STORED_PAGES), write_rows(tmp_path / "lookup.parquet", places, GEOCODE_LOOKUP)
+    pages, lookup = (
+        write_rows(tmp_path / "pages.parquet", stored, STORED_PAGES),
+        write_rows(tmp_path / "lookup.parquet", places, GEOCODE_LOOKUP),
+    )
     lake = Lake(str(tmp_path / "lake"), f"test_{uuid4().hex}.listings")
     command = ["night", "--pages", pages, "--lookup", lookup, "--lake", lake.root, "--table", lake.table]
     with pytest.raises(EmptyCrawlError, match="2024-01-01"):
         main([*command, "--first", "2024-01-01", "--last", "2024-01-01"], spark)
     assert not spark.catalog.tableExists(lake.table)
 
-    ledger = [(day(0), "failed", 0, 0, 0, None, None), (day(1), "published", 2, 2, 2, 2000.0, day(1)), (day(2), "failed", 0, 2, 2, 2000.0, day(1))]
+    ledger = [
+        (day(0), "failed", 0, 0, 0, None, None),
+        (day(1), "published", 2, 2, 2, 2000.0, day(1)),
+        (day(2), "failed", 0, 2, 2, 2000.0, day(1)),
+    ]
     for first in (day(1), day(0)):
         assert_same_rows(run_nights(spark, pages, lookup, lake, first), ledger)
     assert spark.table(lake.table).count() == 2

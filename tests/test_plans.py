@@ -83,7 +83,10 @@ def test_each_task_keeps_only_its_best_rows_before_a_shuffle(spark, awkward_dir,
         (dashboard.rent_histogram, {"neighborhood", "total_price"}),
         (extraction.extract_cards, {"fetch_id", "html"}),
         (quality.digit_merge_audit, {"price", "total_price", "floor_size"}),
-        (lambda spark, folder: market.weekly_values(read_table(spark, folder, "raw_listings")), {"scrape_date", "price", "total_price", "floor_size"}),
+        (
+            lambda spark, folder: market.weekly_values(read_table(spark, folder, "raw_listings")),
+            {"scrape_date", "price", "total_price", "floor_size"},
+        ),
     ],
 )
 def test_reports_read_only_their_columns(spark, awkward_dir, plan_of, query, columns):

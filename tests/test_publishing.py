@@ -100,7 +100,9 @@ def test_merging_adds_only_what_silver_lacks(spark, lake, tmp_path):
 
 
 def test_retraction_deletes_only_what_replaced_runs_saw(spark, lake):
-    rows = frame(spark, [scraped(100, run=1), scraped(200, run=1), scraped(300, run=2), scraped(200, on=7)], RAW_LISTINGS)
+    rows = frame(
+        spark, [scraped(100, run=1), scraped(200, run=1), scraped(300, run=2), scraped(200, on=7)], RAW_LISTINGS
+    )
     with pytest.raises(FileNotFoundError):
         retract_replaced(rows, lake.silver)
     frame(spark, [gold_row(price)[:6] for price in (100, 200, 300, 999)], SILVER).write.parquet(lake.silver)
@@ -117,7 +119,9 @@ def test_a_retracted_listing_goes_from_the_kept_silver_and_can_come_back(spark,
         path = write_rows(inbox / f"{len(arrived)}.parquet", rows, RAW_LISTINGS)
         arrived.extend(rows)
         if streamed:
-            append_silver(arriving(spark, str(inbox), RAW_LISTINGS), StreamFolder(spark, str(tmp_path / "job")), lake.silver)
+            append_silver(
+                arriving(spark, str(inbox), RAW_LISTINGS), StreamFolder(spark, str(tmp_path / "job")), lake.silver
+            )
         else:
             merge_into_silver(spark.read.parquet(path), lake.silver)
 
@@ -138,7 +142,9 @@ def test_a_correction_that_stopped_halfway_is_finished_by_the_next_job(spark, la
     merge_into_silver(rows, lake.silver)
 
     def die(spark, folder: str, damaged: bool) -> None:
-        spark.range(1).select(F.raise_error("disk full").cast("int").alias("price")).write.mode("overwrite").parquet(folder)
+        spark.range(1).select(
+            F.raise_error("disk full").cast("int").alias("price")
+        ).write.mode("overwrite").parquet(folder)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
         patch.setattr(silver, "_finish_rewrite", die)

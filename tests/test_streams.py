@@ -171,7 +171,10 @@ def test_streamed_bronze_shuffles_no_html_and_writes_a_file_per_date(spark, fold
 def test_only_unknown_addresses_are_remembered(spark, folder, tmp_path):
     write_rows(tmp_path / "rows" / "0.parquet", [scraped(), scraped(address="new")], RAW_LISTINGS)
     write_rows(tmp_path / "answers" / "0.parquet", [], TABLES["geocoder_answers"])
-    streams = arriving(spark, str(tmp_path / "rows"), RAW_LISTINGS), arriving(spark, str(tmp_path / "answers"), TABLES["geocoder_answers"])
+    streams = (
+        arriving(spark, str(tmp_path / "rows"), RAW_LISTINGS),
+        arriving(spark, str(tmp_path / "answers"), TABLES["geocoder_answers"]),
+    )
     waits.update_waits(*streams, frame(spark, [(HOME, 0, 1.0, 1.0)], TABLES["geocode_lookup"]), folder)
     assert_same_rows(spark.read.parquet(folder.path("waits/changes/0")).select("address"), [("new",)])
     assert not list(Path(folder.root).glob("checkpoints/*/state"))

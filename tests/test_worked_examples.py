@@ -7,7 +7,9 @@ from tests.rows import HOME, day, scraped, write_tables
 FLAT = (HOME, 70, 2, 1)
 
 
-def listing(total: int, neighborhood: str = "A", size: int = 50, price: int | None = None, address: str = HOME) -> tuple:
+def listing(
+    total: int, neighborhood: str = "A", size: int = 50, price: int | None = None, address: str = HOME
+) -> tuple:
     return total - 100 if price is None else price, total, address, size, 2, 1, -19.6, -49.4, neighborhood
 
 
@@ -23,12 +25,22 @@ def test_a_returning_price_is_a_new_version_and_a_gap_is_none(spark, tmp_path):
     rows = [scraped(900, on=0), scraped(900, on=60), scraped(950, on=61), scraped(800, on=61), scraped(900, on=62)]
     assert_same_rows(
         market.flat_price_history(spark, write_tables(tmp_path, raw_listings=rows)),
-        [(*FLAT, 1, 900, 1400, day(0), day(61), None), (*FLAT, 2, 800, 1300, day(61), day(62), 900), (*FLAT, 3, 900, 1400, day(62), None, 800)],
+        [
+            (*FLAT, 1, 900, 1400, day(0), day(61), None),
+            (*FLAT, 2, 800, 1300, day(61), day(62), 900),
+            (*FLAT, 3, 900, 1400, day(62), None, 800),
+        ],
     )
 
 
 def test_tied_neighborhoods_share_a_rank_and_leave_a_gap(spark, tmp_path):
-    rows = [listing(1000, "A"), listing(2000, "B", 100), listing(500, "C"), listing(9000, "D", 0), listing(900, "E", price=901)]
+    rows = [
+        listing(1000, "A"),
+        listing(2000, "B", 100),
+        listing(500, "C"),
+        listing(9000, "D", 0),
+        listing(900, "E", price=901),
+    ]
     assert_same_rows(
         dashboard.neighborhood_ranking(spark, write_tables(tmp_path, served_listings=rows)),
         [("A", 1, 20.0, 0.1, 20 / 17.5, 1), ("B", 1, 20.0, 0.05, 20 / 17.5, 1), ("C", 1, 10.0, 0.2, 10 / 17.5, 3)],
