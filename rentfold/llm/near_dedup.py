@@ -7,7 +7,8 @@ and a bucket may hold a third of the corpus, so its pairs are never listed:
 2. In a bucket that still has several components, the members outside the largest are compared with
    all others, tile by tile. So every pair that shares a bucket is either connected or tried.
 
-A link counts only once the two sets themselves have confirmed it.
+A link counts only once the two sets themselves have confirmed it. Aggregates are stored before
+they are joined back, since adaptive execution splits a crowded key only if it shuffles both sides.
 """
 
 import math
@@ -69,18 +70,18 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_rows:
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty().alias("text"))
     sketches = staged(_sketches(texts, likeness.shingle_words))
-    classes = sketches.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    distinct = sketches.join(classes.select("doc_id"), "doc_id", "left_semi")
+    first = F.min(F.struct("doc_id", "size", "registers")).alias("first")
+    classes = staged(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
-    members = staged(_bucket_members(distinct, likeness.band_rows))
-    sets = staged(_sets(texts, sketches.join(members, "doc_id", "left_semi"), likeness.shingle_words))
+    members = staged(_bucket_members(classes, likeness.band_rows))
+    sets = staged(_sets(texts, classes.join(members, "doc_id", "left_semi"), likeness.shingle_words))
     families = connected_components(_links_to_firsts(members, sets, likeness)).toDF("doc_id", "family")
     members = members.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
     unions = connected_components(_links_between(staged(members), sets, likeness, tile_rows)).toDF("family", "union")
 
     return (
         sketches.select("doc_id", "size", "digest")
-        .join(classes.toDF("digest", "class"), "digest", "left")
+        .join(classes.select("digest", F.col("doc_id").alias("class")), "digest", "left")
         .withColumn("class", F.coalesce("class", "doc_id"))
         .join(families.toDF("class", "family"), "class", "left")
         .withColumn("family", F.coalesce("family", "class"))
@@ -92,9 +93,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_rows:
 
 def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of `docs` but for those that `near_duplicates` does not keep. Rows without an id stay."""
-    return docs.join(staged(near_duplicates(docs, likeness).where("NOT kept").select("doc_id")), "doc_id", "left_anti").select(
-        *(docs[f"`{name}`"] for name in docs.columns)
-    )
+    dropped = staged(near_duplicates(docs, likeness).where("NOT kept").select("doc_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
@@ -151,7 +151,7 @@ def _bucket_members(sketches: DataFrame, band_rows: int) -> DataFrame:
     keys = [F.xxhash64(F.lit(band), F.substring("registers", 2 * band * band_rows + 1, 2 * band_rows)) for band in range(REGISTERS // band_rows)]
     bands = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")).where("count > 1")
-    return bands.join(shared.drop("count"), "bucket")
+    return bands.join(staged(shared.drop("count")).hint("merge"), "bucket")
 
 
 def _links_to_firsts(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -215,7 +215,7 @@ def _cells(rows: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
     lot, inside, outer, inner = F.xxhash64("doc_id"), F.col("family") == F.col("largest"), F.col("outer"), F.col("inner")
     own, other = F.col("own"), F.col("other")
     return (
-        rows.join(mixed, "bucket")
+        rows.join(staged(mixed), "bucket")
         .withColumn("own", F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
         .withColumns({"cell": F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), "left": own <= other, "right": own >= other})
