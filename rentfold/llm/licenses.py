@@ -115,7 +115,7 @@ def _blocks(scanned: DataFrame, stride: int) -> DataFrame:
 def _containing(blocks: DataFrame, token_sets: list[tuple[str, set[str]]], vocabulary: list[str], share: float) -> DataFrame:
     """The blocks that contain a template, with its `label` and the `containment`.
 
-    What reaches the driver and is broadcast has a row per token of the templates at most.
+    What is collected and broadcast has a row per token of the templates at most.
     """
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
     order = sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentfold.llm.running import total_before
 from rentfold.llm.text import document_key, indices, or_empty, with_text
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import staged, staged_alone
 
 # `monotonically_increasing_id` keeps the number of the partition above this many bits.
 ROW_BITS = 33
@@ -126,7 +126,8 @@ def _interval_origins(ranks: DataFrame) -> DataFrame:
 
 def _cleaned(docs: DataFrame, row: Column, min_lines: int, min_chars: int) -> DataFrame:
     span = F.struct("first_line", "n_lines", (F.col("first_line") + F.col("n_lines")).alias("end"))
-    deletions = staged(repeated_runs(docs, min_lines, min_chars).groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("runs")))
+    listed = F.sort_array(F.collect_list(span)).alias("runs")
+    deletions = staged_alone(lambda: repeated_runs(docs, min_lines, min_chars).groupBy("doc").agg(listed))
     lines, runs = F.col("lines"), F.col("runs")
     starts, ends = F.array_prepend("runs.end", 0), F.array_append("runs.first_line", F.size(lines))
     kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))

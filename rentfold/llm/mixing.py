@@ -24,7 +24,7 @@ from rentfold.sources.scratch import staged
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
-# The mix's settings hold a row per source on the driver, so a larger number of sources is refused.
+# The mix's settings are collected, a row per source, so a larger number of sources is refused.
 MOST_SOURCES = 200_000
 # NumPy draws from urns of under a billion items; a larger mix gets larger blocks.
 MOST_BLOCKS = 500_000_000
