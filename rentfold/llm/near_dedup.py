@@ -14,6 +14,7 @@ they are joined back, since adaptive execution splits a crowded key only if it s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentfold.llm.batches import binaries, boundaries, by_bytes, by_key, flat_bytes, ranges, split_words
+from rentfold.llm.batches import boundaries, by_bytes, by_key, flat_bytes, ranges, split_words
 from rentfold.llm.set_sketch import REGISTERS, estimate_jaccard, sketch
 from rentfold.llm.text import or_empty
 from rentfold.operators.components import connected_components
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import staged, staged_alone
 
 CHUNK_BYTES = 1 << 21
 TILE_ROWS = 256
+PAIRS_AT_ONCE = 4096
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A pair at the very threshold shares no band less often than this; more similar ones far less still.
 MISS_CHANCE = 1e-5
 # A pair is dropped unseen only if its estimate lies this many standard errors below the threshold.
 STANDARD_ERRORS = 6
 
+SKETCHES = "doc_id long, size long, digest binary, registers binary"
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -74,7 +78,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_rows:
     classes = staged(sketches.where("size > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
     members = staged(_bucket_members(classes, likeness.band_rows))
-    sets = staged(_sets(texts, classes.join(members, "doc_id", "left_semi"), likeness.shingle_words))
+    candidates = classes.select("doc_id", "digest").join(members.select("doc_id").distinct(), "doc_id")
+    sets = staged(_sets(texts, candidates, likeness.shingle_words))
     families = connected_components(_links_to_firsts(members, sets, likeness)).toDF("doc_id", "family")
     members = members.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
     unions = connected_components(_links_between(staged(members), sets, likeness, tile_rows)).toDF("family", "union")
@@ -93,7 +98,7 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_rows:
 
 def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of `docs` but for those that `near_duplicates` does not keep. Rows without an id stay."""
-    dropped = staged(near_duplicates(docs, likeness).where("NOT kept").select("doc_id"))
+    dropped = staged_alone(lambda: near_duplicates(docs, likeness).where("NOT kept").select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -114,36 +119,44 @@ def shingle_sets(texts: pa.Array, words_each: int) -> list[np.ndarray]:
     return [found[np.append(True, found[1:] != found[:-1])[: len(found)]] for found in ordered]
 
 
+def _described(doc_ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "size": pa.array(map(len, sets), pa.int64()),
+            "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "registers": pa.array((sketch(found).tobytes() for found in sets), pa.binary()),
+        }
+    )
+
+
 def _sketches(texts: DataFrame, words_each: int) -> DataFrame:
     """`doc_id`, and the `size`, `digest` and `registers` of its set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in by_bytes(batches, "text", CHUNK_BYTES):
-            sets = shingle_sets(chunk["text"], words_each)
-            registers = binaries(np.concatenate([sketch(found) for found in sets]), np.full(len(sets), REGISTERS))
-            columns = pa.array(map(len, sets), pa.int64()), pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), registers
-            yield pa.record_batch([chunk["doc_id"], *columns], names=["doc_id", "size", "digest", "registers"])
+            yield _described(chunk["doc_id"], shingle_sets(chunk["text"], words_each))
 
-    described = texts.mapInArrow(describe, "doc_id long, size long, digest binary, registers binary")
-    return described.groupBy("doc_id").agg(F.max(F.struct("size", "digest", "registers")).alias("it")).select("doc_id", "it.*")
+    largest = F.max(F.struct("size", "digest", "registers")).alias("largest")
+    return texts.mapInArrow(describe, SKETCHES).groupBy("doc_id").agg(largest).select("doc_id", "largest.*")
 
 
-def _sets(texts: DataFrame, sketches: DataFrame, words_each: int) -> DataFrame:
-    """`doc_id`, `size`, `registers` and the full set of `shingles` for the documents in `sketches`."""
+def _sets(texts: DataFrame, candidates: DataFrame, words_each: int) -> DataFrame:
+    """As `_sketches`, with the full set of `shingles`, once for each `doc_id` and `digest` of `candidates`."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for chunk in by_bytes(batches, "text", CHUNK_BYTES):
-            sets, rows = shingle_sets(chunk["text"], words_each), []
-            for row, (doc_id, digest) in enumerate(zip(chunk["doc_id"].to_pylist(), chunk["digest"].to_pylist())):
-                if doc_id != last and xxhash.xxh3_128_digest(sets[row]) == digest:
-                    rows.append(row)
-                    last = doc_id
-            shingles = pa.array([sets[row].tobytes() for row in rows], pa.binary())
-            yield chunk.select(["doc_id", "size", "registers"]).take(pa.array(rows, pa.int64())).append_column("shingles", shingles)
+            sets = shingle_sets(chunk["text"], words_each)
+            shingles = pa.array((found.tobytes() for found in sets), pa.binary())
+            rows = _described(chunk["doc_id"], sets).append_column("shingles", shingles)
+            rows = rows.filter(pc.equal(rows["digest"], chunk["digest"]))
+            ids = [last, *rows["doc_id"].to_pylist()]
+            yield rows.filter(pa.array((a != b for a, b in pairwise(ids)), pa.bool_()))
+            last = ids[-1]
 
-    wanted = texts.join(sketches, "doc_id").repartition("doc_id").sortWithinPartitions("doc_id")
-    return wanted.mapInArrow(spell, "doc_id long, size long, registers binary, shingles binary")
+    wanted = texts.join(candidates, "doc_id").repartition("doc_id").sortWithinPartitions("doc_id")
+    return wanted.mapInArrow(spell, f"{SKETCHES}, shingles binary").drop("digest")
 
 
 def _bucket_members(sketches: DataFrame, band_rows: int) -> DataFrame:
@@ -228,14 +241,21 @@ def _suspects(cell: pa.Table, likeness: Likeness) -> Iterator[pa.RecordBatch]:
     ids, families, sizes, left, right = (cell[name].to_numpy() for name in ("doc_id", "family", "size", "left", "right"))
     registers, rows, band = _registers(cell["registers"].combine_chunks()), likeness.band_rows, cell["band"][0].as_py()
     meets = left[:, None] & right & (families[:, None] != families) & (~right[:, None] | (ids[:, None] < ids))
-    a, b = np.nonzero(meets & (100 * np.minimum.outer(sizes, sizes) >= likeness.percent * np.maximum.outer(sizes, sizes)))
-    bands = np.ascontiguousarray(registers[:, : band * rows]).reshape(len(ids), band, rows) @ MULTIPLIER ** np.arange(1, rows + 1, dtype=np.uint64)
-    fresh = (bands[a] != bands[b]).all(axis=1)
-    a, b = a[fresh], b[fresh]
+    meets &= 100 * np.minimum.outer(sizes, sizes) >= likeness.percent * np.maximum.outer(sizes, sizes)
+    powers = MULTIPLIER ** np.arange(1, rows + 1, dtype=np.uint64)
+    earlier_bands = registers[:, : band * rows].reshape(len(ids), band, rows) @ powers
+
+    def likely(pairs: np.ndarray) -> np.ndarray:
+        pairs = pairs[(earlier_bands[pairs[:, 0]] != earlier_bands[pairs[:, 1]]).all(axis=1)]
+        a, b = pairs.T
+        if not len(pairs):
+            return pairs
+        return pairs[estimate_jaccard(registers[a], registers[b], sizes[a], sizes[b]) >= likeness.least_estimate]
+
+    pairs = np.argwhere(meets)
+    a, b = np.concatenate([likely(part) for part in np.array_split(pairs, len(pairs) // PAIRS_AT_ONCE + 1)]).T
     if not len(a):
         return
-    likely = estimate_jaccard(registers[a], registers[b], sizes[a], sizes[b]) >= likeness.least_estimate
-    a, b = a[likely], b[likely]
     involved = np.union1d(a, b)
     partners = pa.ListArray.from_arrays(np.append(np.searchsorted(a, involved), len(a)).astype(np.int32), ids[b])
     yield from cell.select(["cell", "doc_id", "family"]).take(involved).append_column("partners", partners).to_batches()
