@@ -22,12 +22,17 @@ _steps: ContextVar[ExitStack | None] = ContextVar("steps", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. A local session that has none works in its warehouse."""
+    """The session's checkpoint folder. A local session without one gets a folder in its warehouse until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
-    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SETTING} to a folder that all executors share")
-    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/rentfold-{context.applicationId}"
+    if not files.exists(spark, folder):
+        files.make_temporary_folder(spark, folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -174,3 +174,9 @@ def test_a_result_staged_alone_outlasts_its_steps(spark):
 
     assert scratch.staged_alone(build).count() == 5
     assert not Path(steps[0].removeprefix("file://")).exists()
+
+
+def test_a_local_session_without_a_checkpoint_folder_works_in_its_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SETTING", "spark.rentfold.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert all("/warehouse/rentfold-" in name for name in scratch.staged(spark.range(3)).inputFiles())
