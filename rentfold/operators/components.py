@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentfold.operators.skew import spread_join
@@ -23,12 +23,14 @@ LOCAL_EDGES = 250_000
 STEPS_BY_VALUE = 2
 
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES, tile: Column | None = None) -> DataFrame:
     """`node` and `component` for both ends of the edges `a`, `b`, which are numbers or strings.
 
     A component is named after its least node. Nodes that only link to themselves are left out.
+    Where most edges stay within a `tile`, an expression of the node `a`, the tiles are first
+    labelled side by side, and only the edges between them take further steps.
     """
-    edges, size = staged_with_count(_as_stars(edges, local_edges))
+    edges, size = staged_with_count(_as_stars(edges, local_edges, tile))
     labels, merges = edges.toDF("component", "node").select("node", "component"), []
     while size:
         merges.append(staged(_leaders(edges, step=len(merges))))
@@ -65,7 +67,7 @@ def scoped_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataF
     return labels.unionByName(connected_components(spread_join(edges, large, ["scope"], "left_semi"), local_edges))
 
 
-def _as_stars(edges: DataFrame, local_edges: int) -> DataFrame:
+def _as_stars(edges: DataFrame, local_edges: int, tile: Column | None = None) -> DataFrame:
     """The same components, with each batch of distinct edges replaced by links from its least nodes."""
 
     def stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,6 +77,8 @@ def _as_stars(edges: DataFrame, local_edges: int) -> DataFrame:
 
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     simple = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    if tile is not None:
+        simple = simple.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), tile)
     return simple.mapInPandas(stars, simple.schema)
 
 

@@ -121,6 +121,11 @@ def patch_of(radius_m: float) -> Column:
     return F.concat_ws(":", *(F.floor(axis / side) for axis in position().values()))
 
 
+def tile_of(patch: Column) -> Column:
+    """Names the cube of 32 patches a side that a patch lies in."""
+    return F.transform(F.split(patch, ":"), lambda index: F.shiftright(index.cast("long"), 5))
+
+
 def _patch_side(radius_m: float) -> float:
     return (chord_m(radius_m) - MARGIN_M) / math.sqrt(3)
 

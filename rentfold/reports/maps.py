@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentfold.functions.geo import on_globe
 from rentfold.operators.components import connected_components
-from rentfold.operators.proximity import nearest_within, pairs_within, patch_of, surroundings
+from rentfold.operators.proximity import nearest_within, pairs_within, patch_of, surroundings, tile_of
 from rentfold.operators.skew import hot_keys, on_all_cores, spread_join
 from rentfold.schemas import LISTING, POINT
 from rentfold.sources.scratch import staged
@@ -133,7 +133,7 @@ def hotspots(listings: DataFrame, radius_m: float = 150.0, min_listings: int = 2
     cores, rest = points.where("core").drop("core"), points.where("NOT core").select(*POINT, "listings")
 
     links = surroundings(cores.drop("listings"), cores, radius_m, ["listings"])
-    labels = connected_components(links.select(F.col("home").alias("a"), F.col("part.patch").alias("b")))
+    labels = connected_components(links.select("home", "part.patch").toDF("a", "b"), tile=tile_of(F.col("a")))
 
     # Points short of `min_listings` are sparse by definition, so few of them probe any one core.
     choice = F.struct("distance_m", "other.latitude", "other.longitude", "other.home")
