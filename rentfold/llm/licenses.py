@@ -45,7 +45,11 @@ def scan_licenses(
     scanned = staged(_read_texts(docs, vocabulary, phrases))
     blocks = staged(_blocks(scanned, stride))
     found = F.struct("label", (F.col("block") * stride).alias("first_word"), "containment")
-    matches = _containing(blocks, token_sets, vocabulary, containment).groupBy("row").agg(F.collect_set(found).alias("matches"))
+    matches = (
+        _containing(blocks, token_sets, vocabulary, containment)
+        .groupBy("row")
+        .agg(F.collect_set(found).alias("matches"))
+    )
 
     matched = F.coalesce(F.sort_array("matches"), F.array())
     return scanned.join(matches, "row", "left").select(
@@ -82,7 +86,9 @@ def _read_texts(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, st
     openers = {text.split()[0] for text in vocabulary} | {_words(phrase)[0] for phrase in phrases}
 
     def hit(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.concat(found[start], F.lit(" "), F.get(found, start + 1)).alias("token"))
+        return F.struct(
+            start.alias("start"), F.concat(found[start], F.lit(" "), F.get(found, start + 1)).alias("token")
+        )
 
     def places(phrase: list[str], label: str) -> Column:
         def stands(start: Column) -> Column:
@@ -112,7 +118,9 @@ def _blocks(scanned: DataFrame, stride: int) -> DataFrame:
     return hits.groupBy("row", "block").agg(F.collect_set("token").alias("tokens"))
 
 
-def _containing(blocks: DataFrame, token_sets: list[tuple[str, set[str]]], vocabulary: list[str], share: float) -> DataFrame:
+def _containing(
+    blocks: DataFrame, token_sets: list[tuple[str, set[str]]], vocabulary: list[str], share: float
+) -> DataFrame:
     """The blocks that contain a template, with its `label` and the `containment`.
 
     What is collected and broadcast has a row per token of the templates at most.
@@ -125,7 +133,9 @@ def _containing(blocks: DataFrame, token_sets: list[tuple[str, set[str]]], vocab
         ranks = sorted(rank_of[token] for token in tokens)
         needed = math.ceil(Fraction(str(share)) * len(ranks))
         prefixes += [(rank, i, label, ranks, needed) for i, rank in enumerate(ranks[: len(ranks) - needed + 1])]
-    index = blocks.sparkSession.createDataFrame(prefixes, "rank long, place int, label string, template array<long>, needed int")
+    index = blocks.sparkSession.createDataFrame(
+        prefixes, "rank long, place int, label string, template array<long>, needed int"
+    )
 
     fewest = min(needed for *_, needed in prefixes)
     ranks, template, needed = F.col("ranks"), F.col("template"), F.col("needed")

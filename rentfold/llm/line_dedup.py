@@ -32,7 +32,11 @@ def repeated_runs(docs: DataFrame, min_lines: int = 8, min_chars: int = 50) -> D
     suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars), depth=min_lines)
     origins = staged(_interval_origins(_with_common_prefixes(suffixes)))
     earlier = F.filter("origins", lambda origin: origin["source"] < F.struct("doc", "line"))
-    copies = suffixes.select("doc", "line", "rank").join(origins, "rank").select("doc", "line", F.array_max(earlier).alias("longest"))
+    copies = (
+        suffixes.select("doc", "line", "rank")
+        .join(origins, "rank")
+        .select("doc", "line", F.array_max(earlier).alias("longest"))
+    )
     copies = copies.where(F.col("longest").isNotNull()).select("doc", "line", "longest.*")
 
     end, in_order = F.col("line") + F.col("depth"), Window.partitionBy("doc").orderBy("line")
@@ -74,29 +78,47 @@ def suffix_array(lines: DataFrame, depth: int) -> DataFrame:
     return staged(lines)
 
 
+def _described(line: Column) -> Column:
+    return F.struct(F.unhex(F.md5(line)).alias("digest"), (F.length(line) + 1).alias("chars"))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+
+
 def _stretch() -> Window:
     return Window.partitionBy("doc", "stretch").orderBy("line")
 
 
 def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
     """A `number` above 0 that rises with `order`, from a range-partitioned sort. A retried task repeats it."""
-    return distinct.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("number", F.monotonically_increasing_id() + 1)
+    ordered = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("number", F.monotonically_increasing_id() + 1)
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each repeated line with its id as `rank`, the ids from it on as `head`, and how few of those make a run."""
-    split = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("doc"), F.split(or_empty(), "\n").alias("lines"))
-    described = F.transform("lines", lambda line: F.struct(F.unhex(F.md5(line)).alias("digest"), (F.length(line) + 1).alias("chars")))
+    split = docs.where(F.col("doc_id").isNotNull()).select(
+        document_key().alias("doc"), F.split(or_empty(), "\n").alias("lines")
+    )
+    described = F.transform("lines", _described)
     lines = staged(split.select("doc", F.posexplode(described).alias("line", "it")).select("doc", "line", "it.*"))
     ids = _numbered(lines.groupBy("digest").count().where("count > 1").select("digest"), "digest")
-    repeated = lines.join(ids, "digest").select("doc", "line", "chars", F.col("number").alias("rank")).repartition("doc").distinct()
+    repeated = (
+        lines.join(ids, "digest")
+        .select("doc", "line", "chars", F.col("number").alias("rank"))
+        .repartition("doc")
+        .distinct()
+    )
 
     ahead, sizes = _stretch().rowsBetween(0, min_lines - 1), F.col("sizes")
-    too_short = F.filter(indices(F.size(sizes)), lambda i: F.aggregate(F.slice(sizes, 1, i + 1), F.lit(0), lambda a, b: a + b) < min_chars)
+    too_short = F.filter(indices(F.size(sizes)), lambda i: _sum(F.slice(sizes, 1, i + 1)) < min_chars)
     return (
         repeated.withColumn("stretch", F.col("line") - F.row_number().over(Window.partitionBy("doc").orderBy("line")))
         .withColumns({"head": F.collect_list("rank").over(ahead), "sizes": F.collect_list("chars").over(ahead)})
-        .select("doc", "stretch", "line", "rank", "head", F.least(F.size(too_short) + 1, F.lit(min_lines)).alias("shortest"))
+        .select(
+            "doc", "stretch", "line", "rank", "head", F.least(F.size(too_short) + 1, F.lit(min_lines)).alias("shortest")
+        )
     )
 
 
@@ -108,7 +130,11 @@ def _with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     lasts = ordered.groupBy("part").agg(F.max_by("head", "rank").alias("head"))
     borrowed = lasts.withColumn("part", F.lead("part").over(Window.orderBy("part"))).where(F.col("part").isNotNull())
     before = F.lag("head").over(Window.partitionBy("part").orderBy(F.asc_nulls_first("rank")))
-    paired = ordered.unionByName(borrowed, allowMissingColumns=True).withColumn("before", before).where(F.col("rank").isNotNull())
+    paired = (
+        ordered.unionByName(borrowed, allowMissingColumns=True)
+        .withColumn("before", before)
+        .where(F.col("rank").isNotNull())
+    )
     equal = F.zip_with("head", F.coalesce("before", F.array()), lambda a, b: F.coalesce(a == b, F.lit(False)))
     return paired.withColumn("common", F.array_position(F.array_append(equal, False), False) - 1)
 
@@ -121,7 +147,11 @@ def _interval_origins(ranks: DataFrame) -> DataFrame:
     counted = total_before(members, "depth", F.col("part"), ["rank"], opens, "opened")
     members = staged(counted.select("rank", "depth", "earliest", (F.col("opened") + opens).alias("interval")))
     sources = staged(members.groupBy("depth", "interval").agg(F.min("earliest").alias("source")))
-    return members.join(sources, ["depth", "interval"]).groupBy("rank").agg(F.collect_list(F.struct("depth", "source")).alias("origins"))
+    return (
+        members.join(sources, ["depth", "interval"])
+        .groupBy("rank")
+        .agg(F.collect_list(F.struct("depth", "source")).alias("origins"))
+    )
 
 
 def _cleaned(docs: DataFrame, row: Column, min_lines: int, min_chars: int) -> DataFrame:
@@ -137,9 +167,11 @@ def _cleaned(docs: DataFrame, row: Column, min_lines: int, min_chars: int) -> Da
         .withColumn("lines", F.split(or_empty(), "\n"))
         .select(
             "row",
-            F.when(runs.isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+            F.when(runs.isNull() | F.col("text").isNull(), F.col("text"))
+            .otherwise(F.array_join(kept, "\n"))
+            .alias("text"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.coalesce(F.aggregate("runs.n_lines", F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_deleted"),
+            F.coalesce(_sum(F.col("runs.n_lines")), F.lit(0)).cast("long").alias("n_deleted"),
             F.coalesce(F.array_size(runs), F.lit(0)).cast("long").alias("n_runs"),
         )
     )

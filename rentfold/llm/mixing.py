@@ -78,7 +78,9 @@ def plan_mix(
     names = sorted(sizes, key=lambda name: (name is None, name))
     weight_of = weights(names) if callable(weights) else weights
     total = volume * sum(sizes.values())
-    targets = source_targets([sizes[name] for name in names], [weight_of.get(name, 0) for name in names], total, max_repeats)
+    targets = source_targets(
+        [sizes[name] for name in names], [weight_of.get(name, 0) for name in names], total, max_repeats
+    )
     sources = spark.createDataFrame(
         [(name, i, sizes[name], target, round(target)) for i, (name, target) in enumerate(zip(names, targets))],
         "name string, stream long, source_size long, target double, quota long",
@@ -89,26 +91,28 @@ def plan_mix(
     quotas = np.array([math.ceil(round(target) / block_words) for target in targets], np.int64)
     block = F.floor(F.col("start") / block_words).alias("block")
     draws = _streams(members, cut_last, seed).select("doc_id", "epoch", "taken", "stream", block)
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "shard", "doc_id", "epoch"), "doc_id", "epoch")
+    shuffled = Window.partitionBy("shard").orderBy(
+        F.xxhash64(F.lit(seed), "shard", "doc_id", "epoch"), "doc_id", "epoch"
+    )
     schedule = draws.join(_deal_blocks(docs, quotas, shard_blocks, seed), ["stream", "block"]).select(
         "doc_id", "epoch", "taken", "shard", (F.row_number().over(shuffled) - 1).alias("position")
     )
     return members.select("doc_id", "source", "size", "source_size", "target"), schedule
 
 
-def mix(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
+def mix(docs: DataFrame, weights: Weights, cut_last: bool = True, **settings) -> DataFrame:
     """The rows of `docs`, once for each draw of `plan_mix`, with a partition holding whole shards in order.
 
     A draw that is cut ends after its last word. Rows that share an id give their longest text.
     """
-    _, schedule = plan_mix(docs, weights, **settings)
+    _, schedule = plan_mix(docs, weights, cut_last=cut_last, **settings)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     text, size = F.col("row.text"), word_count(F.col("row.text"))
     longest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length(text)), text))
     drawn = rows.withColumn("place", longest).where("place = 1").join(schedule, "doc_id")
     spaced = F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*+[^{BLANKS}]++|[{BLANKS}]++"), 0)
     cut = with_text(F.col("row"), F.array_join(F.slice(spaced, 1, F.col("taken").cast("int")), ""), docs.columns)
-    row = F.when(F.col("taken") < size, cut).otherwise(F.col("row")) if settings.get("cut_last", True) else F.col("row")
+    row = F.when(F.col("taken") < size, cut).otherwise(F.col("row")) if cut_last else F.col("row")
     ordered = drawn.select("shard", "position", row.alias("row")).repartition("shard")
     return ordered.sortWithinPartitions("shard", "position").select("row.*")
 

@@ -161,7 +161,8 @@ def _sets(texts: DataFrame, candidates: DataFrame, words_each: int) -> DataFrame
 
 def _bucket_members(sketches: DataFrame, band_rows: int) -> DataFrame:
     """`bucket`, `band`, `doc_id` and the bucket's `first` id, for the buckets of more than one document."""
-    keys = [F.xxhash64(F.lit(band), F.substring("registers", 2 * band * band_rows + 1, 2 * band_rows)) for band in range(REGISTERS // band_rows)]
+    width = 2 * band_rows
+    keys = [F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(REGISTERS // band_rows)]
     bands = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     shared = bands.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("count")).where("count > 1")
     return bands.join(staged(shared.drop("count")).hint("merge"), "bucket")
@@ -172,8 +173,9 @@ def _links_to_firsts(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [_registers(batch[f"registers_{side}"]) for side in "ab"] + [batch[f"size_{side}"].to_numpy() for side in "ab"]
-            yield batch.select(["a", "b"]).append_column("estimate", pa.array(estimate_jaccard(*sides)))
+            registers = _registers(batch["registers_a"]), _registers(batch["registers_b"])
+            estimates = estimate_jaccard(*registers, batch["size_a"].to_numpy(), batch["size_b"].to_numpy())
+            yield batch.select(["a", "b"]).append_column("estimate", pa.array(estimates))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,13 +184,17 @@ def _links_to_firsts(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+            pairs = pairs.join(sets.select("doc_id", *columns).toDF(side, *(f"{c}_{side}" for c in columns)), side)
         return pairs
 
     pairs = members.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     estimated = with_both(pairs, "size", "registers").mapInArrow(estimate, "a long, b long, estimate double")
     doubt = F.greatest(likeness.percent / 100 - F.col("estimate"), F.lit(0.0))
-    chosen = estimated.where(F.col("estimate") >= likeness.least_estimate).groupBy("b").agg(F.min(F.struct(doubt, "a"))["a"].alias("a"))
+    chosen = (
+        estimated.where(F.col("estimate") >= likeness.least_estimate)
+        .groupBy("b")
+        .agg(F.min(F.struct(doubt, "a"))["a"].alias("a"))
+    )
     return with_both(chosen, "shingles").mapInArrow(confirm, "a long, b long")
 
 
@@ -218,27 +224,32 @@ def _cells(rows: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
     family, which do not meet each other.
     """
     families = members.groupBy("bucket", "family").count()
-    buckets = families.groupBy("bucket").agg(F.sum("count").alias("total"), F.max(F.struct("count", "family")).alias("largest"))
+    buckets = families.groupBy("bucket").agg(
+        F.sum("count").alias("total"), F.max(F.struct("count", "family")).alias("largest")
+    )
     mixed = buckets.where("total > largest.count").select(
         "bucket",
         F.col("largest.family").alias("largest"),
         F.ceil((F.col("total") - F.col("largest.count")) / tile_rows).alias("outer"),
         F.ceil(F.col("largest.count") / tile_rows).alias("inner"),
     )
-    lot, inside, outer, inner = F.xxhash64("doc_id"), F.col("family") == F.col("largest"), F.col("outer"), F.col("inner")
-    own, other = F.col("own"), F.col("other")
+    lot, inside = F.xxhash64("doc_id"), F.col("family") == F.col("largest")
+    outer, inner, own, other = map(F.col, ("outer", "inner", "own", "other"))
+    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
         rows.join(staged(mixed), "bucket")
         .withColumn("own", F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
-        .withColumns({"cell": F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)), "left": own <= other, "right": own >= other})
+        .withColumns({"cell": cell, "left": own <= other, "right": own >= other})
         .select("cell", "band", "left", "right", "doc_id", "family", "size", "registers")
     )
 
 
 def _suspects(cell: pa.Table, likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """The cell's documents that may link two families, each pair in the first band that it shares."""
-    ids, families, sizes, left, right = (cell[name].to_numpy() for name in ("doc_id", "family", "size", "left", "right"))
+    ids, families, sizes, left, right = (
+        cell[name].to_numpy() for name in ("doc_id", "family", "size", "left", "right")
+    )
     registers, rows, band = _registers(cell["registers"].combine_chunks()), likeness.band_rows, cell["band"][0].as_py()
     meets = left[:, None] & right & (families[:, None] != families) & (~right[:, None] | (ids[:, None] < ids))
     meets &= 100 * np.minimum.outer(sizes, sizes) >= likeness.percent * np.maximum.outer(sizes, sizes)

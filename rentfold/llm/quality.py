@@ -97,7 +97,9 @@ def judge(docs: DataFrame, references: Mapping[str, Reference] = REFERENCES, lim
     return _judged(docs, F.col("doc_id"), references, limits).withColumnRenamed("row", "doc_id")
 
 
-def keep_good(docs: DataFrame, references: Mapping[str, Reference] = REFERENCES, limits: Limits = Limits()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, references: Mapping[str, Reference] = REFERENCES, limits: Limits = Limits()
+) -> DataFrame:
     """The rows of `docs` that `judge` keeps, with all their columns."""
     return _judged(docs, F.struct("*"), references, limits).where("kept").select("row.*")
 
@@ -110,7 +112,9 @@ def fit_references(trusted: DataFrame, common_words: int = 20) -> dict[str, Refe
     counts = texts.select("lang", F.explode(_terms(F.col("text"))).alias("word")).rollup("lang", "word").count()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.asc_nulls_first("word")))
     found = {}
-    for row in counts.where("lang IS NOT NULL").withColumn("place", place).where(F.col("place") <= common_words + 1).collect():
+    # A language's first row, with a null word, is its total.
+    commonest = counts.where("lang IS NOT NULL").withColumn("place", place).where(F.col("place") <= common_words + 1)
+    for row in commonest.collect():
         found.setdefault(row["lang"], {})[row["word"]] = row["count"]
     return {
         lang: Reference(
@@ -167,7 +171,9 @@ def _judged(docs: DataFrame, row: Column, references: Mapping[str, Reference], l
         .when(F.col("word_distance") > _allowed(limits.word_distance, word_bins, n_words), "common_words")
     )
     verdict = (short | repetitive).alias("base_failed"), reason.isNull().alias("kept"), reason.alias("reason")
-    return distances.select("row", *(F.col(name).cast("long") for name in COUNTS), *verdict, "class_distance", "word_distance")
+    return distances.select(
+        "row", *(F.col(name).cast("long") for name in COUNTS), *verdict, "class_distance", "word_distance"
+    )
 
 
 def _allowed(limit: float, bins: int, items: Column) -> Column:
@@ -241,7 +247,9 @@ def _with_common_words(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
         return F.when(F.array_contains("present", word), removed / F.octet_length(marked)).otherwise(0.0)
 
     texts = texts.withColumn("terms", _terms(F.col("text")))
-    texts = texts.withColumns({"n_terms": F.size("terms"), "known": F.filter("terms", lambda term: term.isin(vocabulary))})
+    texts = texts.withColumns(
+        {"n_terms": F.size("terms"), "known": F.filter("terms", lambda term: term.isin(vocabulary))}
+    )
     texts = texts.withColumns({"listed": listed, "present": F.array_distinct("known")})
     return texts.withColumn("common", F.array(*(occurrences(F.lit(word)) for word in vocabulary)))
 
@@ -250,4 +258,6 @@ def _word_distance(vocabulary: list[str], shares: Mapping[str, float]) -> Column
     """Over the language's common words, with one more bin for all other words."""
     counts = F.transform(F.lit([vocabulary.index(word) for word in shares]), lambda i: F.col("common")[i])
     others = F.col("n_terms") - F.aggregate(counts, F.lit(0.0), lambda so_far, x: so_far + x)
-    return jensen_shannon(F.array_append(counts, others), F.col("n_terms"), [*shares.values(), 100 - sum(shares.values())])
+    return jensen_shannon(
+        F.array_append(counts, others), F.col("n_terms"), [*shares.values(), 100 - sum(shares.values())]
+    )

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.llm import licenses, line_dedup, mixing, near_dedup, packing, quality, search, substring_dedup, token_counts
+from rentfold.llm import (
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    search,
+    substring_dedup,
+    token_counts,
+)
 from rentfold.llm.text import or_empty
 from rentfold.llm.tokenizer_files import tokenizer_path
 from rentfold.sources.tables import table_path
@@ -28,7 +38,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, and into which shards."""
     documents, schedule = mixing.plan_mix(read(spark, data_dir), SOURCE_WEIGHTS, MIX_VOLUME)
-    drawn = schedule.groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
+    drawn = schedule.groupBy("doc_id").agg(
+        F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
     return documents.join(drawn, "doc_id", "left").select(
         "doc_id",
         "size",
@@ -42,7 +54,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
-    vectors = read(spark, data_dir, "embeddings").select("vec_id", search.quantised(F.col("embedding"), 256).alias("vector"))
+    vectors = read(spark, data_dir, "embeddings").select(
+        "vec_id", search.quantised(F.col("embedding"), 256).alias("vector")
+    )
     return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
@@ -59,7 +73,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 4,096 tokens, with its checksum."""
-    pieces = packing.token_pieces(read(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(
+        read(spark, data_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_TOKENS
+    )
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -76,7 +92,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of each document's title and paragraphs, which add up to those of the whole text."""
     sections = token_counts.title_and_paragraphs(or_empty())
-    return token_counts.count_by_section(read(spark, data_dir), sections, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    return token_counts.count_by_section(
+        read(spark, data_dir), sections, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

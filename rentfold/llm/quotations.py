@@ -31,15 +31,23 @@ def link_replies(messages: DataFrame) -> DataFrame:
     repeated rows count once, and rows without a `conv_id` take no part.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = messages.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", or_empty().alias("text")).distinct()
-    numbered = total_before(rows, "conv_id", F.floor(turn / TURNS_PER_PART), [turn, "role", "text"], F.lit(1), "position")
+    rows = (
+        messages.where(F.col("conv_id").isNotNull())
+        .select("conv_id", "turn", "role", or_empty().alias("text"))
+        .distinct()
+    )
+    numbered = total_before(
+        rows, "conv_id", F.floor(turn / TURNS_PER_PART), [turn, "role", "text"], F.lit(1), "position"
+    )
     parsed = staged(_parsed(numbered))
 
     passages = parsed.select(*MESSAGE, F.inline("passages"))
     originals = passages.where("level = 0").groupBy("conv_id", "hash").agg(F.min("position").alias("original"))
     quotes = passages.where("level > 0").join(originals, ["conv_id", "hash"]).where("original < position")
     votes = quotes.groupBy(*MESSAGE, "level", "original").agg(F.sum("chars").alias("chars"))
-    parents = votes.groupBy(*MESSAGE).agg(F.max(F.struct(-F.col("level"), "chars", "original"))["original"].alias("quoted"))
+    parents = votes.groupBy(*MESSAGE).agg(
+        F.max(F.struct(-F.col("level"), "chars", "original"))["original"].alias("quoted")
+    )
 
     previous = F.when(F.col("position") > 0, F.col("position") - 1)
     linked = F.col("quoted").isNotNull().alias("linked")
@@ -85,19 +93,24 @@ def _parsed(messages: DataFrame) -> DataFrame:
         following = F.coalesce(F.nullif(F.trim(F.get(raw, i + 1)), F.lit("")), F.get(raw, i + 2), F.lit(""))
         attribution = line.endswith(":") & line.rlike(ATTRIBUTION) & (level(following) > level(line))
         plain = F.trim(F.regexp_replace(F.lower(line), r"[^a-z\p{L}\p{M}\p{N}]+", " "))
-        return F.struct(level(line).alias("level"), attribution.alias("attribution"), F.when(attribution, "").otherwise(plain).alias("plain"))
+        plain = F.when(attribution, "").otherwise(plain)
+        return F.struct(level(line).alias("level"), attribution.alias("attribution"), plain.alias("plain"))
 
     def opens(i: Column) -> Column:
-        return (i == 0) | (lines[i]["level"] != lines[i - 1]["level"]) | (lines[i]["plain"] == "") | (lines[i - 1]["plain"] == "")
+        line, before = lines[i], lines[i - 1]
+        return (i == 0) | (line["level"] != before["level"]) | (line["plain"] == "") | (before["plain"] == "")
 
     def paragraph(start: Column, i: Column) -> Column:
         return F.slice(lines, start + 1, F.coalesce(F.get(starts, i + 1), F.size(lines)) - start)
 
     def passage(group: Column) -> Column:
         plain = F.array_join(group["plain"], " ")
-        return F.struct(group[0]["level"].alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars"))
+        return F.struct(
+            group[0]["level"].alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars")
+        )
 
-    groups = F.concat(F.transform(lines, lambda line: F.array(line)), F.filter(F.transform(starts, paragraph), lambda g: F.size(g) > 1))
+    paragraphs = F.filter(F.transform(starts, paragraph), lambda group: F.size(group) > 1)
+    groups = F.concat(F.transform(lines, lambda line: F.array(line)), paragraphs)
     own = F.filter(raw, lambda _, i: (lines[i]["level"] == 0) & ~lines[i]["attribution"])
     return (
         messages.withColumn("raw", F.split("text", r"\r?\n"))
@@ -115,11 +128,20 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _threads(linked: DataFrame) -> DataFrame:
-    """Each message's `thread` and `depth` in it, by pointer jumping: a round doubles how far up it looks."""
-    first_replies = linked.where(F.col("parent").isNotNull()).groupBy("conv_id", "parent").agg(F.min("position").alias("position"))
+    """Each message's `thread` and `depth` in it, by pointer jumping: a step doubles how far up it looks."""
+    first_replies = (
+        linked.where(F.col("parent").isNotNull())
+        .groupBy("conv_id", "parent")
+        .agg(F.min("position").alias("position"))
+    )
     start = linked.select(*MESSAGE).join(first_replies, MESSAGE, "left")
     carried = F.col("parent").isNotNull()
-    links = start.select(*MESSAGE, F.coalesce("parent", "position").alias("thread"), carried.cast("long").alias("depth"), carried.alias("open"))
+    links = start.select(
+        *MESSAGE,
+        F.coalesce("parent", "position").alias("thread"),
+        carried.cast("long").alias("depth"),
+        carried.alias("open"),
+    )
     links, climbing = staged_with(links, F.count_if("open"))
     while climbing:
         above = links.toDF("conv_id", "thread", "top", "rise", "still_open")

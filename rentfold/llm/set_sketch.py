@@ -5,6 +5,8 @@ fits 16 bits. The register-wise maximum of two sketches is the sketch of the uni
 registers are equal about as often as an element of the union lies in the intersection.
 """
 
+from functools import reduce
+
 import numpy as np
 
 REGISTERS = 256
@@ -19,7 +21,8 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     if not len(elements):
         return np.zeros(REGISTERS, np.uint16)
     odd = (elements >> np.uint64(32)).astype(np.uint32)[:, None] | 1
-    least = np.min([(odd[i : i + ELEMENTS_AT_ONCE] * MULTIPLIERS).min(axis=0) for i in range(0, len(odd), ELEMENTS_AT_ONCE)], axis=0)
+    parts = (odd[i : i + ELEMENTS_AT_ONCE] for i in range(0, len(odd), ELEMENTS_AT_ONCE))
+    least = reduce(np.minimum, ((part * MULTIPLIERS).min(axis=0) for part in parts))
     exponential = np.log1p(least / -(2.0**32)) / -RATE
     return np.clip(1 - np.log(exponential) / np.log(BASE), 0, 2**16 - 1).astype(np.uint16)
 
@@ -29,7 +32,9 @@ def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum(first, second)
 
 
-def estimate_jaccard(first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray
+) -> np.ndarray:
     """For each row of two matrices of sketches, the likeliest similarity of the two non-empty sets.
 
     The likelihood is that of the numbers of greater, smaller and equal registers, given both sizes.

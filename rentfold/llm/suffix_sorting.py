@@ -66,4 +66,5 @@ def _by_value(starts: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
     found = values[starts]
     counts = np.bincount(found)
     present = np.flatnonzero(counts)
-    return dict(zip(present.tolist(), np.split(starts[np.argsort(found, kind="stable")], np.cumsum(counts[present])[:-1])))
+    buckets = np.split(starts[np.argsort(found, kind="stable")], np.cumsum(counts[present])[:-1])
+    return dict(zip(present.tolist(), buckets))
