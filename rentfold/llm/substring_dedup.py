@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rentfold.llm.batches import binaries, boundaries, by_bytes, flat_bytes, ranges
 from rentfold.llm.suffix_sorting import common_prefixes, sort_suffixes
 from rentfold.llm.text import document_key, or_empty
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import staged, staged_alone
 
 CHUNK_BYTES = 1 << 16
 CUT_BYTES = 1 << 21
@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_pieces: int = CRO
     """
     texts = docs.select(document_key().alias("doc"), or_empty().cast("binary").alias("text")).select("doc.*", "text")
     known = texts.where(F.col("doc_id").isNotNull())
-    wanted = staged(_shared_pieces(known, length, crowded_pieces))
+    wanted = staged_alone(lambda: _shared_pieces(known, length, crowded_pieces))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in by_bytes(batches, "text", CUT_BYTES):
@@ -63,7 +63,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_pieces: int = CRO
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_remove_spans, by_bytes(batches, "text", CUT_BYTES))
 
-    route = F.when(F.col("content").isNull(), F.xxhash64("doc_id", "start")).when(F.col("crowded"), F.xxhash64("content"))
+    route = F.when(F.col("content").isNull(), F.xxhash64("doc_id", "start")).when(
+        F.col("crowded"), F.xxhash64("content")
+    )
     pieces = known.join(wanted, DOC).mapInArrow(cut, PIECES).withColumn("anchor", route.otherwise(F.col("anchor")))
     found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, SPANS)
     spans = staged(found.groupBy(*DOC).agg(F.collect_list(F.struct("start", "size")).alias("spans")))
@@ -79,15 +81,20 @@ def _shared_pieces(texts: DataFrame, length: int, crowded_pieces: int) -> DataFr
             found = [_anchors(chunk, length) for chunk in by_bytes([batch], "text", CHUNK_BYTES)]
             yield pa.concat_batches(found)
 
-    anchors = staged(texts.mapInArrow(find, ANCHORS))
-    shared = anchors.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count")).where("count > 1")
     piece = F.struct("start", "size", "anchor", "periodic", (F.col("count") > crowded_pieces).alias("crowded"))
+    anchors = staged(texts.mapInArrow(find, ANCHORS))
+    counts = anchors.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
+    # Stored, so that both sides of the join are shuffled and adaptive execution can split a crowded anchor.
+    shared = staged(counts.where("count > 1"))
     return anchors.join(shared, "anchor").groupBy(*DOC).agg(F.collect_list(piece).alias("pieces"))
 
 
-def _anchors(chunk: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The pieces of all texts. One is `periodic` if its anchor stands at several places in it."""
-    data, edges = flat_bytes(chunk["text"])
+def _least_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The hash of the short string at each byte, where each string of `length` has its least, and among how many.
+
+    The short strings are the longest power of two within half of `length`. Both the hashes and the
+    minima are built by doubling, and of equal hashes the first counts.
+    """
     hashes, span = data.astype(np.uint64), 1
     while 4 * span <= length:
         hashes = (hashes[:-span] * MULTIPLIER + hashes[span:] + np.uint64(span)) * MULTIPLIER
@@ -98,10 +105,16 @@ def _anchors(chunk: pa.RecordBatch, length: int) -> pa.RecordBatch:
     while reach < choices:
         step = min(reach, choices - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return hashes, (least & low).view(np.int64), choices
+
 
+def _anchors(chunk: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The pieces of all texts, each of `choices` suffixes at most. One is `periodic` if its anchor recurs in it."""
+    data, edges = flat_bytes(chunk["text"])
+    hashes, least_at, choices = _least_hashes(data, length)
     counts = np.maximum(np.diff(edges) - length + 1, 0)
     starts = ranges(edges[:-1], counts)
-    chosen = (least[starts] & low).astype(np.int64)
+    chosen = least_at[starts]
     anchors = hashes[chosen]
     opens = np.ones(len(starts), bool)
     opens[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)
@@ -111,8 +124,15 @@ def _anchors(chunk: pa.RecordBatch, length: int) -> pa.RecordBatch:
     firsts = np.repeat(firsts, parts) + choices * ranges(np.zeros_like(parts), parts)
     sizes = np.diff(firsts, append=len(starts))
     doc = np.searchsorted(edges, starts[firsts], "right") - 1
-    found = starts[firsts] - edges[doc], sizes + length - 1, anchors[firsts].view(np.int64), chosen[firsts] != chosen[firsts + sizes - 1]
-    return pa.record_batch([*chunk.select(DOC).take(doc).columns, *found], names=[*DOC, "start", "size", "anchor", "periodic"])
+    return pa.record_batch(
+        {
+            **{name: chunk[name].take(doc) for name in DOC},
+            "start": starts[firsts] - edges[doc],
+            "size": sizes + length - 1,
+            "anchor": anchors[firsts].view(np.int64),
+            "periodic": chosen[firsts] != chosen[firsts + sizes - 1],
+        }
+    )
 
 
 def _cut_pieces(chunk: pa.RecordBatch, length: int) -> pa.Table:
@@ -131,7 +151,10 @@ def _cut_pieces(chunk: pa.RecordBatch, length: int) -> pa.Table:
     shifts, piece = ranges(np.zeros_like(counts), counts), np.repeat(np.arange(len(crowd)), counts)
     sizes = np.full(len(piece), length)
     single = _replaced(
-        crowd.drop_columns("content").take(piece), start=crowd["start"].to_numpy()[piece] + shifts, size=sizes, periodic=sizes < 0
+        crowd.drop_columns("content").take(piece),
+        start=crowd["start"].to_numpy()[piece] + shifts,
+        size=sizes,
+        periodic=np.zeros(len(piece), bool),
     ).append_column("content", _slices(data, edges[piece] + shifts, sizes))
     copies = _replaced(copies, content=pa.nulls(len(copies), pa.binary()))
     return pa.concat_tables([pieces.filter(pc.invert(pieces["crowded"])), single, copies], promote_options="default")
@@ -174,7 +197,9 @@ def _sorted_copies(pieces: pa.Table, length: int) -> pa.Table:
     piece = np.searchsorted(edges, later, "right") - 1
     firsts = np.flatnonzero((np.diff(later, prepend=-2) > 1) | (np.diff(piece, prepend=-1) > 0))
     starts = pieces["start"].to_numpy()[piece[firsts]] + later[firsts] - edges[piece[firsts]]
-    return _replaced(_spans(pieces).take(piece[firsts]), start=starts, size=np.diff(firsts, append=len(later)) + length - 1)
+    return _replaced(
+        _spans(pieces).take(piece[firsts]), start=starts, size=np.diff(firsts, append=len(later)) + length - 1
+    )
 
 
 def _set_copies_aside(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -208,8 +233,14 @@ def _remove_spans(chunk: pa.RecordBatch) -> pa.RecordBatch:
     kept = np.delete(data, ranges(starts, sizes))
     per_doc = boundaries(np.bincount(doc, minlength=len(chunk)))
     spans = pa.StructArray.from_arrays([starts - edges[doc], sizes], names=["start", "size"])
-    columns = np.diff(edges), pa.ListArray.from_arrays(per_doc.astype(np.int32), spans), binaries(kept, np.diff(edges - boundaries(sizes)[per_doc]))
-    return pa.record_batch([chunk["doc_id"], *columns], names=["doc_id", "n_bytes", "spans", "kept"])
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"],
+            "n_bytes": np.diff(edges),
+            "spans": pa.ListArray.from_arrays(per_doc.astype(np.int32), spans),
+            "kept": binaries(kept, np.diff(edges - boundaries(sizes)[per_doc])),
+        }
+    )
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
