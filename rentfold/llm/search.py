@@ -19,9 +19,11 @@ from rentfold.llm.batches import ranges
 from rentfold.sources.scratch import staged_with_count
 
 IMPACT_LEVELS = 32
-QUERIES_AT_ONCE = 128
+QUERIES_AT_ONCE = 256
 # Reading on is dearer than rescoring once no more than this share of a shard can still be a member.
 RESCORED_SHARE = 1 / 32
+# A proof is tried only once some query's partial scores span this many times its slack.
+HOPEFUL_SPREAD = 8
 # Scores of vectors within this length, and the bounds on them, fit 64 bits with room to spare.
 LONGEST_VECTOR = 2.0**28
 
@@ -45,14 +47,18 @@ def top_k(
     queries, n_queries = staged_with_count(_one_per_id(queries))
     candidates, n_candidates = staged_with_count(_one_per_id(candidates))
     shards, blocks = max(math.ceil(n_candidates / shard_rows), 1), max(math.ceil(n_queries / block_rows), 1)
-    cells = _in_cells(queries, "block", blocks, "shard", shards).cogroup(_in_cells(candidates, "shard", shards, "block", blocks))
+    cells = _in_cells(queries, "block", blocks, "shard", shards).cogroup(
+        _in_cells(candidates, "shard", shards, "block", blocks)
+    )
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
         return _search_cell(asked, indexed, k)
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = cells.applyInArrow(search, "query_id long, vec_id long, score long")
-    return found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    ).where(F.col("rank") <= k)
 
 
 class ImpactIndex:
@@ -74,14 +80,15 @@ class ImpactIndex:
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each query's id with the ids and scores of its best rows."""
-        sums = np.zeros((len(self.ids), len(ids)), np.int64)
+        reach = np.abs(queries).sum(axis=1).max() * self.step * IMPACT_LEVELS
+        sums = np.zeros((len(self.ids), len(ids)), np.int32 if reach < 2**29 else np.int64)
         for level in range(IMPACT_LEVELS - 1, -1, -1):
-            weights = np.ascontiguousarray(queries.T)
+            weights = np.ascontiguousarray(queries.T, sums.dtype)
             for dimension, impact, members in self.segments.get(level, ()):
                 sums[members] += impact * weights[dimension]
             # A component is either unread and below this level, or read and rounded by half a step at most.
             slack = np.abs(queries).sum(axis=1) * max(level * self.step - 1, self.step // 2)
-            if level and (2 * slack > np.ptp(sums, axis=0)).all():
+            if level and (HOPEFUL_SPREAD * slack > np.ptp(sums, axis=0)).all():
                 continue
             possible = self._possible(sums, slack, k)
             proven = possible.sum(axis=0) <= (max(k + 1, RESCORED_SHARE * len(self.ids)) if level else len(self.ids))
@@ -94,7 +101,7 @@ class ImpactIndex:
     def _possible(self, sums: np.ndarray, slack: np.ndarray, k: int) -> np.ndarray:
         """The rows whose upper bound reaches the lower bound of k + 1 rows, one of which may be the query."""
         place = max(len(sums) - k - 1, 0)
-        return sums + slack >= np.partition(sums.T, place)[:, place] - slack
+        return sums >= (np.partition(sums.T, place)[:, place] - 2 * slack).astype(sums.dtype)
 
     def _rescore(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         scores = self.vectors[rows] @ query
