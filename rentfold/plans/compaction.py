@@ -28,7 +28,7 @@ def compact_bronze(spark: SparkSession, folder: str, rows_per_file: int = ROWS_P
     """
     if files.exists(spark, f"{folder}/_spark_metadata"):
         raise ValueError(f"{folder} is read through a stream's log, which would still name the old files")
-    copy = f"{folder.rstrip('/')}_compacted"
+    copy = f"{folder.rstrip('/')}.rentfold-compaction"
     if files.exists(spark, f"{copy}/_checked"):
         _restore(spark, copy, folder)
     if not _has_rows(spark, folder):

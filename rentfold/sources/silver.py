@@ -34,7 +34,7 @@ def _finish_rewrite(spark: SparkSession, folder: str, damaged: bool) -> None:
 
 
 def _copy(folder: str) -> str:
-    return f"{folder.rstrip('/')}_rewrite"
+    return f"{folder.rstrip('/')}.rentfold-rewrite"
 
 
 def _complete_mark(folder: str) -> str:
