@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rentfold.llm.running import total_before
 from rentfold.llm.text import indices, or_empty
-from rentfold.sources.scratch import staged, staged_with
+from rentfold.sources.scratch import staged, staged_alone, staged_with
 
 QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 ATTRIBUTION = r"(?iu)(wrote|writes|said|schrieb.*|a écrit|escribió)\s*:\s*$"
 TURNS_PER_PART = 1024
+TURN = ["conv_id", "turn", "role"]
 MESSAGE = ["conv_id", "position"]
 
 
@@ -31,15 +32,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     repeated rows count once, and rows without a `conv_id` take no part.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = (
-        messages.where(F.col("conv_id").isNotNull())
-        .select("conv_id", "turn", "role", or_empty().alias("text"))
-        .distinct()
-    )
-    numbered = total_before(
-        rows, "conv_id", F.floor(turn / TURNS_PER_PART), [turn, "role", "text"], F.lit(1), "position"
-    )
-    parsed = staged(_parsed(numbered))
+    rows = messages.where(F.col("conv_id").isNotNull()).select(*TURN, or_empty().alias("text"))
+    # Quotes are most of a mail, so they are reduced to hashes before anything is shuffled.
+    distinct = staged(_parsed(rows).dropDuplicates([*TURN, "digest"]))
+    order = [turn, "role", "text", "digest"]
+    parsed = staged(total_before(distinct, "conv_id", F.floor(turn / TURNS_PER_PART), order, F.lit(1), "position"))
 
     passages = parsed.select(*MESSAGE, F.inline("passages"))
     originals = passages.where("level = 0").groupBy("conv_id", "hash").agg(F.min("position").alias("original"))
@@ -65,7 +62,7 @@ def reply_threads(messages: DataFrame, part_messages: int = 256) -> DataFrame:
     `messages` (`turn`, `role`, `text`), their count, how many were `n_linked` by a quote, and all of
     them as one chat `text`, in which a null role is "unknown".
     """
-    linked = staged(link_replies(messages))
+    linked = staged_alone(lambda: link_replies(messages))
     part = F.floor(F.col("depth") / part_messages).alias("part")
     message = F.struct("depth", F.struct("turn", "role", "text").alias("message"))
     threads = linked.join(_threads(linked), MESSAGE).groupBy("conv_id", "thread", part).agg(
@@ -117,9 +114,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
         .withColumn("lines", F.transform(raw, parse))
         .withColumn("starts", F.filter(indices(F.size(lines)), opens))
         .select(
-            *MESSAGE,
-            "turn",
-            "role",
+            *TURN,
+            F.xxhash64("text").alias("digest"),
             F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("text"),
             F.array_max("lines.level").alias("quote_depth"),
             F.filter(F.transform(groups, passage), lambda found: found["chars"] > 0).alias("passages"),
