@@ -8,9 +8,12 @@ lengths with a count each. A piece then finds its place by its rank among the pi
 
 import heapq
 import os
+import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -30,6 +33,9 @@ CHUNK_BYTES = 6_000_000
 REMEMBERED_WORDS = 1_500_000
 WORDS_AT_ONCE = 20_000
 PROBE = "It's  one,\ttwo\n\n3 Él \r\n(four) "
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]{0,3})")
+PLAIN_PROBES = ["a", "The", "s.", "iPad,", "NO!?", "so;:", string.ascii_letters, "zq" * 200]
+IDS = pa.list_(pa.int32())
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 Pattern = tuple[int, ...]
@@ -50,6 +56,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
             state["encoder"] = Encoder(state["file"])
         for chunk in by_bytes(batches, "text", CHUNK_BYTES):
             yield _cut(chunk["doc_id"], *state["encoder"].encode(chunk["text"]), end_id, capacity)
+            # Arrow's allocator would keep the chunk's memory, also while the worker stands idle.
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), or_empty().alias("text")).mapInArrow(cut, PIECES)
 
@@ -74,7 +82,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
     sequence = F.expr("first_sequence + (rank - first_rank) DIV repeats")
     offset = F.expr("first_offset + (rank - first_rank) % repeats * length")
-    return placed.select(F.col("piece").withField("sequence_id", sequence).withField("offset", offset).alias("row")).select("row.*")
+    return placed.select(
+        F.col("piece").withField("sequence_id", sequence).withField("offset", offset).alias("row")
+    ).select("row.*")
 
 
 def sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -112,20 +122,29 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tup
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if it drops the white space between words."""
+    """A tokenizer that encodes each distinct word only once, if it drops the white space between words.
+
+    Normalizing and splitting cost more than the model itself, so ASCII words skip them if all that
+    they do is lower the letters and part them from the punctuation. Both properties are found by trying.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ids([PROBE]).flatten() == self._ids(PROBE.split()).flatten()
-        self.words, self.word_ids = pa.array([], pa.string()), self._ids([])
+        self.model = self.tokenizer.model
+        self.by_word = self._ids([PROBE]) == [[i for ids in self._ids(PROBE.split()) for i in ids]]
+        self.mark_ids = cache(lambda marks: self._ids([marks])[0])
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        plain = [self._plain_ids(PLAIN_WORD.fullmatch(word)) for word in PLAIN_PROBES]
+        self.bare = plain == self._ids(PLAIN_PROBES) and not any(PLAIN_WORD.fullmatch(f"a{token}") for token in added)
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self.by_word:
-            ids = self._ids(texts.to_pylist())
+            ids = pa.array(self._ids(texts.to_pylist()), IDS)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
         words, occurrences, counts = split_words(texts.cast(pa.string()))
         ids = self._word_ids(words).take(occurrences)
@@ -137,15 +156,24 @@ class Encoder:
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        encoded = [self._ids(new.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(new), WORDS_AT_ONCE)]
+        encoded = [
+            self._new_word_ids(new.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(new), WORDS_AT_ONCE)
+        ]
         word_ids = pa.concat_arrays([self.word_ids, *encoded])
         if len(word_ids) <= REMEMBERED_WORDS:
             self.words, self.word_ids = pa.concat_arrays([self.words, new]), word_ids
         return word_ids.take(places)
 
-    def _ids(self, texts: list[str]) -> pa.Array:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    def _new_word_ids(self, words: list[str]) -> pa.Array:
+        plain = [self.bare and PLAIN_WORD.fullmatch(word) for word in words]
+        others = iter(self._ids([word for word, parts in zip(words, plain) if not parts]))
+        return pa.array([self._plain_ids(parts) if parts else next(others) for parts in plain], IDS)
+
+    def _plain_ids(self, parts: re.Match) -> list[int]:
+        return [token.id for token in self.model.tokenize(parts[1].lower())] + self.mark_ids(parts[2])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, end_id: int, capacity: int) -> pa.RecordBatch:
@@ -157,7 +185,9 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, end_id: int, ca
     length = np.minimum(totals[doc] - start, capacity)
     edges = boundaries(length)
     checksums = pa.array([zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.int64())
-    columns = doc_ids.take(doc), start, length, checksums, totals[doc], pa.ListArray.from_arrays(edges.astype(np.int32), ids)
+    columns = (
+        doc_ids.take(doc), start, length, checksums, totals[doc], pa.ListArray.from_arrays(edges.astype(np.int32), ids)
+    )
     return pa.record_batch(list(columns), names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
 
