@@ -212,13 +212,13 @@ def _links_between(members: DataFrame, sets: DataFrame, likeness: Likeness, tile
     def by_cell(rows: DataFrame) -> DataFrame:
         return rows.repartition("cell").sortWithinPartitions("cell")
 
-    cells = _cells(members.join(sets.drop("shingles"), "doc_id"), members, tile_rows)
+    cells = _cells(members, tile_rows).join(sets.drop("shingles"), "doc_id")
     suspects = by_cell(cells).mapInArrow(screen, "cell long, doc_id long, family long, partners array<long>")
     return by_cell(suspects.join(sets.select("doc_id", "shingles"), "doc_id")).mapInArrow(confirm, "a long, b long")
 
 
-def _cells(rows: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
-    """`rows` in the cells of their buckets, on the `left` or `right` side or both.
+def _cells(members: DataFrame, tile_rows: int) -> DataFrame:
+    """`members` in the cells of their buckets, on the `left` or `right` side or both.
 
     The tiles of a bucket's outsiders come first and meet each other and the tiles of its largest
     family, which do not meet each other.
@@ -237,11 +237,11 @@ def _cells(rows: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
     outer, inner, own, other = map(F.col, ("outer", "inner", "own", "other"))
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
-        rows.join(staged(mixed), "bucket")
+        members.join(staged(mixed), "bucket")
         .withColumn("own", F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
         .withColumns({"cell": cell, "left": own <= other, "right": own >= other})
-        .select("cell", "band", "left", "right", "doc_id", "family", "size", "registers")
+        .select("cell", "band", "left", "right", "doc_id", "family")
     )
 
 
