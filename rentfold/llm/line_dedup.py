@@ -15,19 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentfold.llm.running import total_before
-from rentfold.llm.text import document_key, indices, or_empty, with_text
+from rentfold.llm.text import document_key, indices, or_empty, with_text, word_count
 from rentfold.sources.scratch import staged, staged_alone
 
 # `monotonically_increasing_id` keeps the number of the partition above this many bits.
 ROW_BITS = 33
+# A repeated line of this many words is a run by itself. Blank lines, braces and short headings recur by chance.
+WORDS_ALONE = 3
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 8, min_chars: int = 50) -> DataFrame:
     """The maximal runs of lines that are later copies: `doc`, `first_line` from 0, `n_lines`, and a `source`.
 
     A line is a later copy if it lies in a run of lines that also starts earlier, in a document with
-    a smaller id or in its own, and has `min_lines` lines or `min_chars` characters, line breaks
-    included. Lines are compared exactly. `source` is where the run's beginning first occurs.
+    a smaller id or in its own. A line of three or more words is such a run by itself, however short.
+    Blank lines and those of one or two words need a run of `min_lines` lines or `min_chars` characters,
+    line breaks included. Lines are compared exactly. `source` is where the run's beginning first occurs.
     """
     suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars), depth=min_lines)
     origins = staged(_interval_origins(_with_common_prefixes(suffixes)))
@@ -78,8 +81,10 @@ def suffix_array(lines: DataFrame, depth: int) -> DataFrame:
     return staged(lines)
 
 
-def _described(line: Column) -> Column:
-    return F.struct(F.unhex(F.md5(line)).alias("digest"), (F.length(line) + 1).alias("chars"))
+def _described(line: Column, min_chars: int) -> Column:
+    chars = F.length(line) + 1
+    alone = (chars >= min_chars) | (word_count(line) >= WORDS_ALONE)
+    return F.struct(F.unhex(F.md5(line)).alias("digest"), chars.alias("chars"), alone.alias("alone"))
 
 
 def _sum(numbers: Column) -> Column:
@@ -97,34 +102,37 @@ def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each repeated line with its id as `rank`, the ids from it on as `head`, and how few of those make a run."""
+    """Each repeated line with its id as `rank` and the ids from it on as `head`.
+
+    `shortest` is how few of those make a run by their length, and `alone` whether the line is one by itself.
+    """
     split = docs.where(F.col("doc_id").isNotNull()).select(
         document_key().alias("doc"), F.split(or_empty(), "\n").alias("lines")
     )
-    described = F.transform("lines", _described)
+    described = F.transform("lines", lambda line: _described(line, min_chars))
     lines = staged(split.select("doc", F.posexplode(described).alias("line", "it")).select("doc", "line", "it.*"))
     ids = _numbered(lines.groupBy("digest").count().where("count > 1").select("digest"), "digest")
     repeated = (
         lines.join(ids, "digest")
-        .select("doc", "line", "chars", F.col("number").alias("rank"))
+        .select("doc", "line", "chars", "alone", F.col("number").alias("rank"))
         .repartition("doc")
         .distinct()
     )
 
     ahead, sizes = _stretch().rowsBetween(0, min_lines - 1), F.col("sizes")
     too_short = F.filter(indices(F.size(sizes)), lambda i: _sum(F.slice(sizes, 1, i + 1)) < min_chars)
+    shortest = F.least(F.size(too_short) + 1, F.lit(min_lines))
     return (
         repeated.withColumn("stretch", F.col("line") - F.row_number().over(Window.partitionBy("doc").orderBy("line")))
         .withColumns({"head": F.collect_list("rank").over(ahead), "sizes": F.collect_list("chars").over(ahead)})
-        .select(
-            "doc", "stretch", "line", "rank", "head", F.least(F.size(too_short) + 1, F.lit(min_lines)).alias("shortest")
-        )
+        .select("doc", "stretch", "line", "rank", "head", "alone", shortest.alias("shortest"))
     )
 
 
 def _with_common_prefixes(suffixes: DataFrame) -> DataFrame:
     """One row per rank, with its `earliest` suffix and the lines that it has in `common` with the rank before."""
-    distinct = suffixes.groupBy("rank", "head", "shortest").agg(F.min(F.struct("doc", "line")).alias("earliest"))
+    earliest = F.min(F.struct("doc", "line")).alias("earliest")
+    distinct = suffixes.groupBy("rank", "head", "alone", "shortest").agg(earliest)
     ordered = staged(_numbered(distinct, "rank").withColumn("part", F.shiftright("number", ROW_BITS)))
     # Each part's last row is repeated at the front of the next part. There is a part per partition.
     lasts = ordered.groupBy("part").agg(F.max_by("head", "rank").alias("head"))
@@ -141,8 +149,11 @@ def _with_common_prefixes(suffixes: DataFrame) -> DataFrame:
 
 def _interval_origins(ranks: DataFrame) -> DataFrame:
     """For each rank, the `origins`: the earliest member of each LCP interval around it that is deep enough."""
-    depths = F.explode(F.sequence("shortest", F.size("head"))).alias("depth")
-    members = ranks.where(F.col("shortest") <= F.size("head")).select("rank", "part", "earliest", "common", depths)
+    depths = F.filter(
+        F.sequence(F.lit(1), F.size("head")),
+        lambda depth: (depth >= F.col("shortest")) | ((depth == 1) & F.col("alone")),
+    )
+    members = ranks.select("rank", "part", "earliest", "common", F.explode(depths).alias("depth"))
     opens = (F.col("common") < F.col("depth")).cast("long")
     counted = total_before(members, "depth", F.col("part"), ["rank"], opens, "opened")
     members = staged(counted.select("rank", "depth", "earliest", (F.col("opened") + opens).alias("interval")))

@@ -4,7 +4,7 @@ import pytest
 
 from rentfold.llm import line_dedup
 from rentfold.llm.queries import repeated_lines
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, split, with_clashes
 
 
 def brute_force(texts, min_lines=8, min_chars=50):
@@ -14,7 +14,8 @@ def brute_force(texts, min_lines=8, min_chars=50):
         for start in range(len(lines)):
             for end in range(start + 1, min(start + min_lines, len(lines)) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and (len(run) == min_lines or sum(len(line) + 1 for line in run) >= min_chars):
+                long_enough = len(run) == min_lines or sum(len(line) + 1 for line in run) >= min_chars
+                if run in seen and (long_enough or (len(run) == 1 and len(split(run[0])) >= 3)):
                     gone.update(range(start, end))
                 seen.add(run)
         kept = None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone)
@@ -42,6 +43,21 @@ def test_runs_over_few_distinct_lines_equal_brute_force(spark, configure, min_li
     assert cleaned(found) == brute_force(enumerate(texts), min_lines, min_chars)
 
 
+def test_a_short_line_that_many_documents_share_stays_only_in_the_first(spark):
+    # The boilerplate is made up for the test.
+    texts = [f"top {i}\nAll rights reserved.\n\nmiddle {i}\nRead more\nend {i}" for i in range(40)]
+    expected = {i: (text.replace("All rights reserved.\n", ""), 6, 1, 1) for i, text in enumerate(texts)}
+    assert cleaned(line_dedup.delete_repeated_lines(documents(spark, texts))) == expected | {0: (texts[0], 6, 0, 0)}
+
+
+def test_short_lines_of_few_and_of_many_words_equal_brute_force(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(3)
+    lines = ["", "a", " a  b ", "a b c", "a\tb\tc d", "e" * 30, "f g " * 15]
+    texts = ["\n".join(draw.choices([*lines, f"only in {i}"], k=draw.randint(1, 20))) for i in range(120)]
+    assert cleaned(line_dedup.delete_repeated_lines(documents(spark, texts))) == brute_force(enumerate(texts))
+
+
 def test_ranks_order_the_suffixes(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ids = random.Random(0).choices([1, 2], k=16) * 2
