@@ -5,6 +5,9 @@ one shard. It sorts the shard's components into posting segments by quantised ma
 them up from the highest impact down (Anh and Moffat, "Pruned query evaluation using pre-computed
 impacts", 2006). What is still unread bounds every score, so a query stops once that bound proves
 that only a few candidates can be among its best. Those are scored exactly.
+
+A vector too long for 64-bit sums goes past the index. Its scores are bounded in floating point, and
+those that can be among the best are worked out in integers of any size.
 """
 
 import math
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rentfold.llm.batches import ranges
 from rentfold.sources.scratch import staged_with_count
@@ -25,14 +29,17 @@ RESCORED_SHARE = 1 / 32
 # A proof is tried only once some query's partial scores span this many times its slack.
 HOPEFUL_SPREAD = 8
 # Scores of vectors within this length, and the bounds on them, fit 64 bits with room to spare.
-LONGEST_VECTOR = 2.0**28
+LONGEST_INDEXED = 2.0**28
+# From here on every double is a whole number.
+ALL_WHOLE = 2.0**52
+LONG = np.iinfo(np.int64)
 
 
 def quantised(vector: Column, scale: int) -> Column:
-    """floor(`scale` * x) of each component. Null if one is null or not finite, or the vector is too long to score."""
+    """floor(`scale` * x) of each component, as a double, for it may pass a long. Null if one is null or not finite."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda so_far, x: so_far + x * x))
-    return F.when(length <= LONGEST_VECTOR, F.transform(scaled, lambda x: F.floor(x)))
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < ALL_WHOLE, F.floor(x).cast("double")).otherwise(x))
+    return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), floors)
 
 
 def top_k(
@@ -40,9 +47,10 @@ def top_k(
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best candidates, or all if fewer.
 
-    Both tables have `vec_id` and an integer array `vector`, as `quantised` makes it. A query never
+    Both tables have `vec_id` and a `vector` of whole numbers, as `quantised` makes it. A query never
     finds its own id, and ties go to the smaller id. Rows with a null id or vector take no part, a
     shorter vector counts as padded with zeros, and of rows that share an id the greatest vector counts.
+    Vectors may have any length. It is an error if a score that is to be returned does not fit a long.
     """
     queries, n_queries = staged_with_count(_one_per_id(queries))
     candidates, n_candidates = staged_with_count(_one_per_id(candidates))
@@ -54,11 +62,12 @@ def top_k(
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
         return _search_cell(asked, indexed, k)
 
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score long")
-    return found.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    ).where(F.col("rank") <= k)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    found = cells.applyInArrow(search, "query_id long, vec_id long, score long, overflow long")
+    best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    problem = F.format_string("the score of vectors %d and %d does not fit a long", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class ImpactIndex:
@@ -111,7 +120,8 @@ class ImpactIndex:
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     keyed = vectors.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return keyed.agg(F.max(F.col("vector").cast("array<long>")).alias("vector")).where(F.col("vector").isNotNull())
+    kind = "array<double>" if vectors.schema["vector"].dataType.elementType == DoubleType() else "array<long>"
+    return keyed.agg(F.max(F.col("vector").cast(kind)).alias("vector")).where(F.col("vector").isNotNull())
 
 
 def _in_cells(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
@@ -121,23 +131,54 @@ def _in_cells(vectors: DataFrame, own: str, own_count: int, other: str, other_co
 
 
 def _search_cell(asked: pa.Table, indexed: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
+    found = [np.zeros((4, 0), np.int64)]
     if len(asked) and len(indexed):
-        vectors = _matrix(indexed)
-        index = ImpactIndex(indexed["vec_id"].to_numpy(), vectors)
+        ids, vectors = indexed["vec_id"].to_numpy(), _matrix(indexed)
+        short = _indexable(vectors)
+        index = ImpactIndex(ids[short], vectors[short].astype(np.int64))
         for start in range(0, len(asked), QUERIES_AT_ONCE):
             block = asked.slice(start, QUERIES_AT_ONCE)
-            queries = np.zeros((len(block), vectors.shape[1]), np.int64)
             given = _matrix(block)[:, : vectors.shape[1]]
+            query_ids, queries = block["vec_id"].to_numpy(), np.zeros((len(block), vectors.shape[1]), given.dtype)
             queries[:, : given.shape[1]] = given
-            for query_id, ids, scores in index.search(block["vec_id"].to_numpy(), queries, k):
-                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+            plain = _indexable(queries)
+            if plain.any() and short.any():
+                for query_id, best, scores in index.search(query_ids[plain], queries[plain].astype(np.int64), k):
+                    found.append(np.stack([np.full(len(best), query_id), best, scores, np.zeros_like(scores)]))
+            found += _search_wide(query_ids[plain], queries[plain], ids[~short], vectors[~short], k)
+            found += _search_wide(query_ids[~plain], queries[~plain], ids, vectors, k)
+    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score", "overflow"])
+
+
+def _indexable(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors, axis=1) <= LONGEST_INDEXED
+
+
+def _search_wide(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[np.ndarray]:
+    """Each query's best rows, at any length. A score beyond a long is clipped, and its sign is its overflow."""
+    if not len(query_ids) or not len(ids):
+        return
+    whole, floats = np.frompyfunc(int, 1, 1), vectors.astype(float)
+    # Twice the most that rounding the components, their products and their sum can cost.
+    errors = np.abs(floats) * ((vectors.shape[1] + 2) * np.finfo(float).eps)
+    place = max(len(ids) - k - 1, 0)
+    for query_id, query in zip(query_ids, queries):
+        rough, slack = floats @ query, errors @ np.abs(query.astype(float))
+        bounded = np.isfinite(rough + slack)
+        bar = np.partition(np.where(bounded, rough - slack, -np.inf), place)[place]
+        rows = np.flatnonzero((~bounded | (rough + slack >= bar)) & (ids != query_id))
+        scores = whole(vectors[rows]) @ whole(query)
+        best = sorted(range(len(rows)), key=lambda i: (-scores[i], ids[rows[i]]))[:k]
+        clipped = np.clip(scores[best], LONG.min, LONG.max)
+        columns = [np.full(len(best), query_id), ids[rows[best]], clipped, np.sign(scores[best] - clipped)]
+        yield np.array(columns, np.int64)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks()
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(rows), max(sizes.max(), 1)), np.int64)
-    matrix.ravel()[ranges(np.arange(len(rows)) * matrix.shape[1], sizes)] = vectors.flatten().to_numpy()
+    sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(rows), max(sizes.max(), 1)), values.dtype)
+    matrix.ravel()[ranges(np.arange(len(rows)) * matrix.shape[1], sizes)] = values
     return matrix

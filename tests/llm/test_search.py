@@ -23,6 +23,12 @@ def rows(result):
     return sorted(map(tuple, result.collect()))
 
 
+def quantised(spark, embeddings):
+    table = spark.createDataFrame(list(embeddings.items()), "vec_id long, embedding array<float>")
+    vectors = {i: [math.floor(256 * float(np.float32(x))) for x in given] for i, given in embeddings.items()}
+    return table.select("vec_id", search.quantised(F.col("embedding"), 256).alias("vector")), vectors
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     vectors = {
         row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in sample(sample_dir, "embeddings")
@@ -59,7 +65,29 @@ def test_unusable_vectors_take_no_part(spark):
         (4, [math.inf, 0.0]),
         (5, [0.5, 1.0]),
     ]
-    table = spark.createDataFrame([*given, (6, [3e38, 0.0]), (None, [1.0, 1.0])], "vec_id long, embedding array<float>")
+    table = spark.createDataFrame([*given, (None, [1.0, 1.0])], "vec_id long, embedding array<float>")
     vectors = with_clashes(table.select("vec_id", search.quantised(F.col("embedding"), 256).alias("vector")))
     assert rows(search.top_k(vectors, vectors, 5)) == [(0, 1, 5, 256 * 127), (5, 1, 0, 256 * 127)]
     assert rows(search.top_k(vectors, vectors.limit(0), 5)) == rows(search.top_k(vectors.limit(0), vectors, 5)) == []
+
+
+@pytest.mark.parametrize("shard_rows", [2, 8192])
+def test_very_long_vectors_are_queries_and_candidates(spark, shard_rows):
+    embeddings = {i: [*x, 0.0] for i, x in enumerate(np.random.default_rng(1).uniform(-1, 1, (20, 3)).tolist())}
+    embeddings |= {20: [2e6, 0.0, 0.0], 21: [0.5, -3e12], 22: [1.0, 0.5, 0.25, 3e38], 23: [2e6, 0.0, 0.0]}
+    table, vectors = quantised(spark, embeddings)
+    assert rows(search.top_k(table, table, 3, shard_rows=shard_rows)) == brute_force(vectors, vectors, 3)
+
+
+def test_long_vectors_are_told_apart_where_doubles_are_not(spark):
+    vectors = {0: [1, 1], 1: [2**62, 1], 2: [2**62 + 1, 1], 3: [2**62, 3], 4: [-(2**63), 2**63 - 1], 5: [1, 0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    assert rows(search.top_k(table.where("vec_id IN (0, 5)"), table, 2)) == brute_force([0, 5], vectors, 2)
+
+
+def test_a_score_beyond_a_long_is_an_error_only_if_it_is_among_the_best(spark):
+    table, vectors = quantised(spark, {0: [1.0, -0.001], 1: [-1.0, 0.0], 5: [0.5, 1.0], 6: [3e38, 0.0]})
+    assert rows(search.top_k(table.where("vec_id = 1"), table, 2, shard_rows=1)) == brute_force([1], vectors, 2)
+    for query, k in [(0, 1), (1, 3)]:
+        with pytest.raises(Exception, match=f"vectors {query} and 6 does not fit a long"):
+            search.top_k(table.where(F.col("vec_id") == query), table, k).collect()
