@@ -15,9 +15,10 @@ from rentfold.sources.scratch import staged
 
 # How far the rent of one flat may move in one step: between agents, or with a cut or a relisting.
 RENT_STEP_PERCENT = 15
-# Agents round a size up or down. A longer row of adjacent sizes is one of different flats.
+# Agents round a size up or down. A longer row of adjacent sizes is cut into several flats.
 SIZE_SPREAD = 2
 OFFER = ["kind", "floor_size", "band"]
+ROW = ["kind", "span", "rents", "row"]
 NAME = ["issue", "flat_id"]
 
 # `issued_id` is the first id that an ad had, and `issue` numbers the run that gave out its `flat_id`.
@@ -67,21 +68,54 @@ def _rent_band() -> Column:
 
 
 def _chains(offers: DataFrame) -> DataFrame:
-    """Add `size`, shared by the sizes that count as one, and the number of the `chain` of rents in it."""
-    size = F.col("floor_size").cast("long")
-    row = Window.partitionBy("kind", "row")
-    in_rows = offers.withColumn("row", size - F.dense_rank().over(Window.partitionBy("kind").orderBy("floor_size")))
-    smallest, largest = F.min(size).over(row), F.max(size).over(row)
-    sized = in_rows.withColumn("size", F.when(largest - smallest <= SIZE_SPREAD, smallest).otherwise(size))
-    by_rent = Window.partitionBy("kind", "size").orderBy("low", "floor_size")
+    """Add `size`, shared by the sizes of a `ROW` that count as one, and the number of the `chain` of rents in it.
+
+    A row is formed among offers whose `rents` are linked, so an ad at an unrelated rent does not
+    lengthen it. Those links are sought within a `span` of adjacent sizes, so unrelated sizes make none.
+    """
+    linked = _chained(offers.withColumn("span", _adjacent("kind")), "rents", "kind", "span")
+    rows = linked.withColumn("row", _adjacent("kind", "span", "rents"))
+    return _chained(_cut(rows), "chain", *ROW, "size")
+
+
+def _adjacent(*within: str) -> Column:
+    """A number that the sizes of one unbroken row share."""
+    return F.col("floor_size").cast("long") - F.dense_rank().over(Window.partitionBy(*within).orderBy("floor_size"))
+
+
+def _chained(offers: DataFrame, name: str, *within: str) -> DataFrame:
+    """Add a number that rises wherever the next rent is more than a step away."""
+    by_rent = Window.partitionBy(*within).orderBy("low", "floor_size")
     dearest = F.max("high").over(by_rent.rowsBetween(Window.unboundedPreceding, -1)).cast("long")
-    breaks = sized.withColumn("breaks", 100 * F.col("low").cast("long") > (100 + RENT_STEP_PERCENT) * dearest)
-    return breaks.withColumn("chain", F.count_if("breaks").over(by_rent))
+    breaks = offers.withColumn("breaks", 100 * F.col("low").cast("long") > (100 + RENT_STEP_PERCENT) * dearest)
+    return breaks.withColumn(name, F.count_if("breaks").over(by_rent)).drop("breaks")
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Cut each row, from its smallest size up, into groups within `SIZE_SPREAD`. `size` is a group's smallest.
+
+    A size joins a group only if the flats that it already belongs to fit in up to their `reach`.
+    Otherwise every new smallest size would move all cuts, and merge the stored flats one by one.
+    """
+    size, stored = F.col("floor_size").cast("long"), F.array_min("given")
+    largest = F.when(stored.isNull(), size).otherwise(F.max(size).over(Window.partitionBy("kind", stored)))
+    reaching = rows.withColumn("reach", largest).withColumn(
+        "reach", F.max("reach").over(Window.partitionBy(*ROW, "floor_size"))
+    )
+    described = F.struct("floor_size", "band", "reach", "low", "high", "earliest", "given")
+    listed = reaching.groupBy(*ROW).agg(F.sort_array(F.collect_list(described)).alias("offers"))
+
+    def with_next(sizes: Column, offer: Column) -> Column:
+        last = F.try_element_at(sizes, F.lit(-1))
+        return F.array_append(sizes, F.when(offer["reach"] - last <= SIZE_SPREAD, last).otherwise(offer["floor_size"]))
+
+    sizes = F.aggregate("offers", F.array().cast("array<long>"), with_next)
+    return listed.select(*ROW, F.inline(F.zip_with("offers", sizes, lambda offer, of: offer.withField("size", of))))
 
 
 def _named(chained: DataFrame, issue: int) -> DataFrame:
     """Each offer with its flat's `name`: the oldest id that any of its ads was given, or else a new one."""
-    flat = Window.partitionBy("kind", "size", "chain")
+    flat = Window.partitionBy(*ROW, "size", "chain")
     digest = F.md5(F.to_json(F.min("earliest").over(flat).dropFields("first_seen")))
     fresh = F.struct(F.lit(issue).cast("long").alias("issue"), digest.alias("flat_id"))
     return chained.select(*OFFER, "given", F.coalesce(F.min(F.array_min("given")).over(flat), fresh).alias("name"))
