@@ -1,6 +1,6 @@
 """Each operator with its production settings, applied to the whole table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.llm import (
@@ -9,13 +9,17 @@ from rentfold.llm import (
     mixing,
     near_dedup,
     packing,
+    periodic_runs,
     quality,
     search,
     substring_dedup,
     token_counts,
+    url_filters,
+    whitening,
 )
 from rentfold.llm.text import or_empty
 from rentfold.llm.tokenizer_files import tokenizer_path
+from rentfold.sources.scratch import staged
 from rentfold.sources.tables import table_path
 
 SOURCE_WEIGHTS = mixing.repeating(5, 2, 1)
@@ -24,6 +28,14 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 END_ID = 2
 SEQUENCE_TOKENS = 4096
+# The verdict, host and path of each URL rule.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+WHITENED_COMPONENTS = 4
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -100,3 +112,63 @@ def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return licenses.scan_licenses(read(spark, data_dir)).withColumn("n_matches", F.size("matches")).drop("matches")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filters.judge_urls(read(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, in steps of 1/256, on the four leading whitened components of the distinct ones."""
+    embedding = F.col("embedding")
+    steps = F.transform(embedding, lambda entry: F.floor(256 * entry.cast("double")))
+    usable = read(spark, data_dir, "embeddings").where(whitening.is_usable(embedding))
+    vectors = usable.select("vec_id", steps.alias("vector"))
+    distinct = staged(vectors.select("vector").distinct())
+    model = whitening.fit_whitening(distinct).leading(WHITENED_COMPONENTS)
+
+    rows = whitening.whiten(vectors, model).withColumn("deviation", _scaled_deviation(distinct, model.count))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(fitted: DataFrame, count: int) -> Column:
+    """An integer `vector`'s squared distance from the mean, times `count` squared: exact, or null beyond a long."""
+    entries = fitted.select(F.posexplode("vector").alias("dimension", "entry"))
+    sums = sorted(entries.groupBy("dimension").agg(F.sum(F.col("entry").cast("decimal(28, 0)"))).collect())
+    means = ", ".join("struct({}L, {}L)".format(*divmod(int(total), count)) for _, total in sums)
+    mean = F.expr(f"array({means})").cast("array<struct<whole: long, rest: long>>")
+
+    def gap(entry: Column, of_mean: Column) -> Column:
+        above = F.try_subtract(F.coalesce(entry, F.lit(0)), of_mean["whole"])
+        return F.try_subtract(F.try_multiply(above, F.lit(count)), of_mean["rest"])
+
+    gaps = F.zip_with("vector", mean, gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest one, and digests of all and of what is left."""
+    found = periodic_runs.find_runs(docs).withColumn("strongest", periodic_runs.strongest(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself four times or more, in summary."""
+    return run_summaries(read(spark, data_dir))
