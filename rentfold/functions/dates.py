@@ -1,11 +1,26 @@
 """Calendar rules. None of them depends on the session's time zone."""
 
+from collections.abc import Iterable, Mapping
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
 
+def on_dates(days: Iterable[date]) -> Column:
+    """Whether a row's `scrape_date` is one of the days. Readers skip the folders and row groups of all others."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"scrape_date IN ({listed})") if listed else F.lit(False)
+
+
+def by_date(numbers: Mapping[date, int]) -> Column:
+    """The number given for a row's `scrape_date`, or null."""
+    pairs = ", ".join(f"DATE '{day}', {number}L" for day, number in numbers.items())
+    return F.expr(f"map({pairs})").cast("map<date, long>")[F.col("scrape_date")]
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the day's week."""
     return F.date_sub(day, F.weekday(day))

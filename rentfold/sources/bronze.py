@@ -1,10 +1,14 @@
 """The bronze layer: one snapshot of scraped text per date."""
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentfold.schemas import BRONZE, DATED_BRONZE
 from rentfold.sources import files
+from rentfold.sources.swaps import finish_swaps
 from rentfold.sources.tables import no_rows, read_if_present
 
 
@@ -13,6 +17,7 @@ def write_snapshots(rows: DataFrame, folder: str) -> None:
 
     Rebalancing gives a quiet date one file and splits a busy date over many tasks.
     """
+    finish_swaps(rows.sparkSession, folder)
     (
         rows.select(*DATED_BRONZE.names)
         .hint("rebalance", "scrape_date")
@@ -24,9 +29,31 @@ def write_snapshots(rows: DataFrame, folder: str) -> None:
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    finish_swaps(spark, folder)
     return read_if_present(spark, folder, DATED_BRONZE).select("scrape_date", *BRONZE.names)
 
 
+def snapshot_files(bronze: DataFrame) -> dict[date, list[str]]:
+    """The files that a scan of a bronze folder reads for each date, as paths within the folder."""
+    return {
+        date.fromisoformat(match[1]): [f"{subfolder}/{name}" for name in names]
+        for subfolder, names in files.scanned(bronze).items()
+        if (match := re.fullmatch(r"scrape_date=(\d{4}-\d\d-\d\d)", subfolder))
+    }
+
+
+def differing_dates(some: DataFrame, others: DataFrame) -> list[date]:
+    """The dates on which two tables differ in their number of rows or in the sum of those rows' hashes."""
+    names = some.columns
+    row_hash = F.xxhash64(*names, *(F.col(name).isNull() for name in names)).cast("decimal(20, 0)")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("scrape_date", F.lit(sign).alias("rows"), (sign * row_hash).alias("hash"))
+
+    balance = signed(some, 1).union(signed(others, -1)).groupBy("scrape_date").sum("rows", "hash")
+    return sorted(day for day, rows, hashes in balance.collect() if rows or hashes)
+
+
 def read_named_snapshots(spark: SparkSession, prefix: str) -> DataFrame:
     """Read files or folders named `<prefix><ISO date>...`, taking each row's date from the name.
 

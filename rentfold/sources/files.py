@@ -1,9 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -28,6 +29,65 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file that a reader of the folder would see, by its path within the folder."""
+    file_system, root = _resolve(spark, folder)
+
+    def walk(path, prefix: str) -> Iterator[tuple[str, int]]:
+        for status in file_system.listStatus(path):
+            name = (entry := status.getPath()).getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from walk(entry, f"{prefix}{name}/")
+            else:
+                yield prefix + name, status.getLen()
+
+    return dict(walk(root, "")) if file_system.exists(root) else {}
+
+
+def scanned(table: DataFrame) -> dict[str, list[str]]:
+    """The names of the files that a table reads, by the name of the folder that they lie in."""
+    found = {}
+    for location in sorted(table.inputFiles()):
+        _, folder, name = unquote(location).rsplit("/", 2)
+        found.setdefault(folder, []).append(name)
+    return found
+
+
+def move_all(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Move files from one path within the folder to another, in order. Those that have gone already are skipped."""
+    file_system, root = _resolve(spark, folder)
+    path_of, base, made = spark._jvm.org.apache.hadoop.fs.Path, root.toString(), {""}
+    for old, new in moves:
+        source, target = path_of(f"{base}/{old}"), path_of(f"{base}/{new}")
+        if not file_system.exists(source):
+            continue
+        if (parent := new.rpartition("/")[0]) not in made:
+            file_system.mkdirs(target.getParent())
+            made.add(parent)
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"could not move {old} to {new} in {folder}")
+
+
+def write_lines(spark: SparkSession, location: str, lines: Iterable[str]) -> None:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write("\n".join(lines).encode())
+    finally:
+        stream.close()
+
+
+def read_lines(spark: SparkSession, location: str) -> list[str]:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return [line.decode() for line in stream.readAllBytes().splitlines()]
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
@@ -39,21 +99,28 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, True).close()
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed when this application ends."""
+def make_new_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a folder that is not there yet, and return the function that removes it again."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
+    return lambda: file_system.delete(path, True)
+
+
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """As `make_new_folder`, but the folder goes at the latest when this application ends."""
+    remove = make_new_folder(spark, location)
+    file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
+    return remove
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, location: str) -> Iterator[None]:
     """Create a new folder, and remove it when the block ends."""
-    make_temporary_folder(spark, location)
+    remove = make_temporary_folder(spark, location)
     try:
         yield
     finally:
-        file_system, path = _resolve(spark, location)
-        file_system.delete(path, True)
+        remove()

@@ -52,6 +52,10 @@ class Lake:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def lineage(self) -> str:
+        return f"{self.root}/card_lineage"
+
     @property
     def flats(self) -> str:
         return f"{self.root}/flats"

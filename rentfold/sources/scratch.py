@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _steps: ContextVar[ExitStack | None] = ContextVar("steps", default=None)
+_writes: dict[SparkSession, tuple[str, int]] = {}
+_writes_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,6 +56,17 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def passing_copies() -> Iterator[None]:
+    """What is staged within the block is removed when it ends, as suits a job that returns no table."""
+    with ExitStack() as steps:
+        outer = _steps.set(steps)
+        try:
+            yield
+        finally:
+            _steps.reset(outer)
+
+
 def staged_alone(build: Callable[[], DataFrame]) -> DataFrame:
     """The result of `build`, staged. The copies that it staged on the way are removed at once."""
     with ExitStack() as steps:
@@ -78,10 +92,19 @@ def staged_with_count(df: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads a staged result's shuffle files again, so they need not wait for a garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    """Nothing reads a staged result's shuffle files again, so they need not wait for a garbage collection.
+
+    The setting is the session's. Of writes that run side by side, the last to end puts back its own value.
+    """
+    with _writes_lock:
+        before, writes = _writes.get(spark) or (spark.conf.get(SHUFFLE_CLEANUP), 0)
+        _writes[spark] = before, writes + 1
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _writes_lock:
+            if writes := _writes.pop(spark)[1] - 1:
+                _writes[spark] = before, writes
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)

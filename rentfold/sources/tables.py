@@ -30,7 +30,8 @@ def read_if_present(spark: SparkSession, location: str, schema: StructType) -> D
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    """An empty table. The limit lets the optimizer drop the joins and unions that it takes part in."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
 def write_counted(df: DataFrame, location: str, mode: str) -> int:

@@ -5,7 +5,7 @@ Each version goes to one of a few folders that are used in turn, and counts only
 One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +24,10 @@ def _versions(spark: SparkSession, root: str) -> dict[int, str]:
     return {int(version): folder for folder, _, version in marks}
 
 
-def _write_version(df: DataFrame, folder: str, version: int) -> None:
+def _write_version(df: DataFrame, folder: str, version: int, accept: Callable[[str], object] | None = None) -> None:
     df.write.mode("overwrite").parquet(folder)
+    if accept:
+        accept(folder)
     files.touch(df.sparkSession, f"{folder}{_MARK}{version}")
 
 
@@ -51,12 +53,23 @@ class SnapshotTable:
             return no_rows(self._spark, self._schema)
         return read_parquet(self._spark, location, self._schema)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        in_use: str | None = None,
+        accept: Callable[[str], object] | None = None,
+    ) -> None:
+        """Write the next version beside the current one, or beside the table's folder that is still `in_use`.
+
+        `accept` gets the written folder before it counts, and refuses it by raising an error.
+        """
         versions = _versions(self._spark, self._root)
         current = max(versions, default=-1)
-        idle = "b" if versions.get(current, "").endswith("/a") else "a"
+        spared = in_use if in_use and in_use.endswith(("/a", "/b")) else versions.get(current, "")
+        idle = "b" if spared.endswith("/a") else "a"
         number = current + 1 if version is None else version
-        _write_version(rows.select(*self._schema.names), f"{self._root}/{idle}", number)
+        _write_version(rows.select(*self._schema.names), f"{self._root}/{idle}", number, accept)
 
 
 class UpsertTable:
@@ -73,6 +86,10 @@ class UpsertTable:
         self._changes = f"{root}/changes"
         self._snapshot = SnapshotTable(spark, f"{root}/snapshot", schema)
 
+    def last_batch(self) -> int:
+        """The number of the latest batch, or -1 before the first."""
+        return max([self._snapshot.version(), *_versions(self._spark, self._changes)])
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch that has one row per key. Storing the same batch again is harmless.
 
@@ -84,7 +101,10 @@ class UpsertTable:
         _write_version(changes.select(*self._schema.names), folder, batch_id)
 
     def read(self, before: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
-        """The table as the batches ahead of `before` left it, for all keys or those in `only`."""
+        """The table as the batches ahead of `before` left it, whole or where it agrees with a row of `only`.
+
+        The columns of `only` are keys, or others that never change for a key.
+        """
         folded = self._snapshot.version()
         parts = {folded: self._snapshot.read()} if folded >= 0 else {}
         for batch_id, folder in _versions(self._spark, self._changes).items():
@@ -96,7 +116,7 @@ class UpsertTable:
         numbered = (part.withColumn("_batch", F.lit(n)) for n, part in parts.items())
         rows = reduce(DataFrame.unionByName, numbered)
         if only is not None:
-            rows = rows.join(only, self._keys, "left_semi")
+            rows = rows.join(only, only.columns, "left_semi")
         if len(parts) > 1:
             values = [name for name in self._schema.names if name not in self._keys]
             rows = rows.groupBy(*self._keys).agg(*(F.max_by(v, "_batch").alias(v) for v in values))

@@ -15,7 +15,12 @@ def spark(tmp_path_factory):
         "rentfold-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The tests' tables are too small to gain from listing jobs, and nobody looks at the record of past queries.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # No result may depend on the session's time zone, so it is far from UTC here.
