@@ -39,6 +39,11 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return complete_listings(bronze).distinct()
 
 
+def first_sightings(bronze: DataFrame) -> DataFrame:
+    """As `to_silver`, with each listing's earliest scrape date as `added_on`."""
+    return complete_listings(bronze, "scrape_date").groupBy(*LISTING).agg(F.min("scrape_date").alias("added_on"))
+
+
 def flat_sightings(bronze: DataFrame, *keep: str) -> DataFrame:
     """The complete rows that have an address, and so can be followed as a flat."""
     return complete_listings(bronze.where(F.col("address") != ""), *keep)

@@ -5,31 +5,28 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.operators.cleaning import complete_listings
+from rentfold.operators.cleaning import complete_listings, first_sightings
 from rentfold.plans.refine import to_gold
 from rentfold.schemas import GOLD, LISTING, POINT
 from rentfold.sources import files
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged, work_folder
 from rentfold.sources.serving import check_contract, publish
-from rentfold.sources.silver import read_silver, rewrite_silver
-from rentfold.sources.tables import read_parquet, read_table, write_counted
+from rentfold.sources.silver import SilverLayout, SilverTable
+from rentfold.sources.tables import read_parquet, read_table
 
 log = logging.getLogger(__name__)
 
 PLACE = (*POINT, "neighborhood")
 
 
-def merge_into_silver(bronze: DataFrame, silver_path: str) -> int:
+def merge_into_silver(bronze: DataFrame, silver_path: str, layout: SilverLayout = SilverLayout()) -> int:
     """Append the listings that the silver folder lacks, and return their number.
 
-    They carry `added_on`, their first scrape date; rows from a rebuild have none. Only new rows
-    are written, and whatever an interrupted merge had stored counts as known the next time.
+    They carry `added_on`, their first scrape date; rows from a rebuild have none. Only the new rows
+    are shuffled and written, and whatever an interrupted merge had stored counts as known the next time.
     """
-    known = read_silver(bronze.sparkSession, silver_path)
-    seen = complete_listings(bronze, "scrape_date").groupBy(*LISTING)
-    new = seen.agg(F.min("scrape_date").alias("added_on")).join(known, list(LISTING), "left_anti")
-    added = write_counted(new, silver_path, "append")
+    added = SilverTable(bronze.sparkSession, silver_path, layout).add(first_sightings(bronze))
     log.info("added %d listings to %s", added, silver_path)
     return added
 
@@ -48,15 +45,12 @@ def retract_replaced(bronze: DataFrame, silver_path: str) -> DataFrame:
     """Delete from a silver folder the listings that only replaced runs saw, and return `current_support`.
 
     The folder may come from a rebuild, merges or a stream, none of which may be writing meanwhile.
-    A retracted listing comes back if a later merge sees it again.
+    Only the files that hold such a listing are rewritten, and it comes back if a later merge sees it again.
     """
-    silver = read_silver(bronze.sparkSession, silver_path)
     if not files.exists(bronze.sparkSession, silver_path):
         raise FileNotFoundError(silver_path)
     support = staged(current_support(bronze))
-    retracted = support.where("retracted")
-    if not silver.join(retracted, list(LISTING), "left_semi").isEmpty():
-        rewrite_silver(silver.join(retracted, list(LISTING), "left_anti"), silver_path)
+    SilverTable(bronze.sparkSession, silver_path).delete(support.where("retracted"))
     return support
 
 
@@ -104,10 +98,10 @@ def sync_serving_table(gold: DataFrame, table: str, log_path: str, storage: str
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working copy of the silver archive after the scraped rows were merged into it."""
-    silver = Lake.fresh(spark).silver
-    read_table(spark, data_dir, "silver_archive").write.parquet(silver)
-    merge_into_silver(read_table(spark, data_dir, "raw_listings"), silver)
-    return read_silver(spark, silver)
+    silver = SilverTable(spark, Lake.fresh(spark).silver)
+    silver.replace(read_table(spark, data_dir, "silver_archive"))
+    merge_into_silver(read_table(spark, data_dir, "raw_listings"), silver.folder)
+    return silver.read()
 
 
 def silver_rerun_retraction(spark: SparkSession, data_dir: str) -> DataFrame:

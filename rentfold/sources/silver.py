@@ -1,41 +1,207 @@
-"""The silver folder that rebuilds, merges, streams and corrections all share: plain Parquet files.
+"""The silver folder that merges, streams and corrections share, bucketed by a hash of the listing.
 
-A rebuild replaces the folder and a merge appends to it. A correction has to rewrite it from its own
-rows, so it first completes a copy beside it, from which an interrupted rewrite is finished.
+A batch is dealt out to the buckets and meets the stored listings where they lie, so those are never
+shuffled, and buckets that it does not reach are not read. Deleting listings rewrites only the files
+that hold them. The folder stays plain Parquet: anything can read it, a rebuild may replace it, and
+files that others have put there are dealt into buckets by the next merge. One writer at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
-from rentfold.schemas import DATE, SILVER, schema_of
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from rentfold.schemas import DATE, LISTING, SILVER, schema_of
 from rentfold.sources import files
-from rentfold.sources.tables import no_rows, read_if_present, read_parquet
+from rentfold.sources.buckets import Buckets, bucket_of_file, stored_count
+from rentfold.sources.scratch import passing_copies, staged_with
+from rentfold.sources.swaps import finish_swaps, swap_files
+from rentfold.sources.tables import no_rows, read_if_present
+
+log = logging.getLogger(__name__)
 
 MERGED_SILVER = schema_of(SILVER, added_on=DATE)
+# About what a listing takes in a Parquet file.
+LISTING_BYTES = 24
+
+
+@dataclass(frozen=True)
+class SilverLayout:
+    """How the folder is kept as it grows. None of these changes its rows.
+
+    The buckets are doubled whenever they average more than `bucket_bytes`. A bucket with more than
+    `files_per_bucket` has its smaller ones merged. A batch with up to `hashed_rows` for each bucket is
+    held in memory while the stored rows pass by; a larger one is joined by sorting, which can spill.
+    """
+
+    fewest_buckets: int = 8
+    bucket_bytes: int = 256 << 20
+    files_per_bucket: int = 16
+    hashed_rows: int = 250_000
 
 
 def read_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The listings, with `added_on` where a merge brought them. A folder that is absent has none."""
-    if files.exists(spark, _complete_mark(folder)):
-        _finish_rewrite(spark, folder, damaged=not files.exists(spark, f"{folder}/_SUCCESS"))
+    finish_swaps(spark, folder)
     return read_if_present(spark, folder, MERGED_SILVER)
 
 
-def rewrite_silver(rows: DataFrame, folder: str) -> None:
-    """Replace the folder's listings with `rows`, which may be computed from them."""
-    rows.select(*MERGED_SILVER.names).write.mode("overwrite").parquet(_copy(folder))
-    files.touch(rows.sparkSession, _complete_mark(folder))
-    _finish_rewrite(rows.sparkSession, folder, damaged=True)
+@dataclass(frozen=True)
+class _Batch:
+    """Distinct listings that are staged, with their number and the stored buckets that they reach."""
+
+    listings: DataFrame
+    rows: int
+    reached: Collection[int]
+
+
+@dataclass(frozen=True)
+class SilverTable:
+    """The changes that can be made to a silver folder. Each may be made again after a stop."""
+
+    spark: SparkSession
+    folder: str
+    layout: SilverLayout = SilverLayout()
+
+    def read(self) -> DataFrame:
+        return read_silver(self.spark, self.folder)
+
+    def replace(self, listings: DataFrame) -> None:
+        """Replace the whole folder with distinct listings. They are counted first, so they should be stored."""
+        buckets = self._buckets_for(listings.count() * LISTING_BYTES)
+        buckets.write(buckets.dealt(_in_full(listings)), self.folder, overwrite=True)
+        files.touch(self.spark, f"{self.folder}/{buckets.mark}")
+
+    def add(self, listings: DataFrame) -> int:
+        """Append those of some distinct listings that the folder lacks, and return their number."""
+        with passing_copies():
+            before, sizes = self._open()
+            batch = _staged_batch(_in_full(listings), before)
+            buckets = self._make_room(before, sizes, batch.rows)
+            if not batch.rows:
+                return 0
+            new, written = buckets.dealt(batch.listings), Observation()
+            if sizes:
+                stored = buckets.read(self.spark, self.folder, batch.reached if buckets == before else None)
+                new = lacking(new, stored, hashed=batch.rows <= self.layout.hashed_rows * buckets.count)
+            buckets.write(new.observe(written, F.count("*").alias("rows")), self.folder)
+            return written.get["rows"]
+
+    def delete(self, listings: DataFrame) -> int:
+        """Delete some distinct listings, if they are there, and return how many were."""
+        with passing_copies():
+            buckets = self._buckets_of_all_files()
+            batch = _staged_batch(listings.select(*LISTING), buckets)
+            if not batch.rows:
+                return 0
+            stored = self._with_file(buckets, batch.reached)
+            going, staying = (stored.join(batch.listings, list(LISTING), how) for how in ("left_semi", "left_anti"))
+            return self._delete(going, staying, buckets)
+
+    def delete_where(self, condition: Column) -> int:
+        """Delete the rows for which the condition is true, and return their number."""
+        buckets = self._buckets_of_all_files()
+        stored = self._with_file(buckets)
+        return self._delete(stored.where(condition), stored.where(~condition.eqNullSafe(True)), buckets)
+
+    def _open(self) -> tuple[Buckets | None, dict[str, int]]:
+        finish_swaps(self.spark, self.folder)
+        count = stored_count(self.spark, self.folder)
+        return Buckets(MERGED_SILVER, LISTING, count) if count else None, files.sizes(self.spark, self.folder)
+
+    def _buckets_of_all_files(self) -> Buckets | None:
+        buckets, sizes = self._open()
+        return None if None in map(bucket_of_file, sizes) else buckets
+
+    def _buckets_for(self, size: int, at_least: int = 0) -> Buckets:
+        count = at_least or self.layout.fewest_buckets
+        while size > count * self.layout.bucket_bytes:
+            count *= 2
+        return Buckets(MERGED_SILVER, LISTING, count)
+
+    def _make_room(self, before: Buckets | None, sizes: Mapping[str, int], rows: int) -> Buckets:
+        """The buckets that suit the folder with so many more rows, once all its files lie in them."""
+        buckets = self._buckets_for(sum(sizes.values()) + rows * LISTING_BYTES, before.count if before else 0)
+        if buckets != before:
+            self._deal_again(sizes, buckets, old_marks=[before.mark] if before else [], new_marks=[buckets.mark])
+        elif untidy := _untidy(sizes, self.layout.files_per_bucket):
+            self._deal_again(untidy, buckets)
+        return buckets
+
+    def _deal_again(
+        self, names: Collection[str], buckets: Buckets, old_marks: Collection[str] = (), new_marks: Collection[str] = ()
+    ) -> None:
+        def write(location: str) -> None:
+            if names:
+                buckets.write(buckets.dealt(_of_files(self._with_file(None), names)), location)
+                log.info("dealt %d files of %s into %d buckets", len(names), self.folder, buckets.count)
+
+        swap_files(self.spark, self.folder, write, [*names, *old_marks], marks=new_marks)
+
+    def _with_file(self, buckets: Buckets | None, only: Collection[int] | None = None) -> DataFrame:
+        stored = buckets.read(self.spark, self.folder, only) if buckets else self.read()
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        return stored.select(*MERGED_SILVER.names, name.alias("file"))
+
+    def _delete(self, going: DataFrame, staying: DataFrame, buckets: Buckets | None) -> int:
+        by_file = dict(going.groupBy("file").count().collect())
+
+        def write(location: str) -> None:
+            rest = _of_files(staying, by_file)
+            if buckets:
+                buckets.write(buckets.dealt(rest), location)
+            else:
+                rest.write.parquet(location)
+
+        if by_file:
+            swap_files(self.spark, self.folder, write, by_file)
+            log.info("deleted %d listings from %d files of %s", sum(by_file.values()), len(by_file), self.folder)
+        return sum(by_file.values())
+
+
+def lacking(batch: DataFrame, stored: DataFrame, hashed: bool) -> DataFrame:
+    """The listings of the batch that are not stored.
+
+    Spark can hash the left side of an outer join but not of an anti join, and only that spares the
+    stored side its sort.
+    """
+    if not hashed:
+        return batch.join(stored.hint("merge"), list(LISTING), "left_anti")
+    known = stored.select(*LISTING, F.lit(True).alias("known"))
+    return batch.hint("shuffle_hash").join(known, list(LISTING), "left").where("known IS NULL").drop("known")
+
+
+def _in_full(listings: DataFrame) -> DataFrame:
+    return no_rows(listings.sparkSession, MERGED_SILVER).unionByName(listings, allowMissingColumns=True)
+
 
+def _staged_batch(listings: DataFrame, buckets: Buckets | None) -> _Batch:
+    reached = F.collect_set(buckets.of_row() if buckets else F.lit(0))
+    copy, figures = staged_with(listings, F.struct(F.count("*"), reached))
+    return _Batch(copy, *figures)
 
-def _finish_rewrite(spark: SparkSession, folder: str, damaged: bool) -> None:
-    if damaged:
-        read_parquet(spark, _copy(folder), MERGED_SILVER).write.mode("overwrite").parquet(folder)
-    no_rows(spark, MERGED_SILVER).write.mode("overwrite").parquet(_copy(folder))
 
+def _of_files(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """The filter reaches the listing of the folder, so the other files are not opened."""
+    return rows.where(F.col("file").isin(*names)).select(*MERGED_SILVER.names)
 
-def _copy(folder: str) -> str:
-    return f"{folder.rstrip('/')}.rentfold-rewrite"
 
+def _untidy(sizes: Mapping[str, int], files_per_bucket: int) -> list[str]:
+    """The files that lie in no bucket, and the smaller ones of the buckets that have too many.
 
-def _complete_mark(folder: str) -> str:
-    return f"{_copy(folder)}/_complete"
+    A file that outweighs all smaller ones together is left out, so a row is merged again only when its
+    file at least doubles.
+    """
+    by_bucket = defaultdict(list)
+    for name in sorted(sizes, key=sizes.get):
+        by_bucket[bucket_of_file(name)].append(name)
+    untidy = by_bucket.pop(None, [])
+    for names in by_bucket.values():
+        if len(names) > files_per_bucket:
+            while len(names) > 2 and sizes[names[-1]] > sum(map(sizes.get, names[:-1])):
+                names.pop()
+            untidy += names
+    return untidy

@@ -37,7 +37,7 @@ def append_silver(bronze: DataFrame, folder: StreamFolder, silver_path: str | No
     """Merge each batch into a silver folder, by default the output `silver`, and read it back.
 
     The folder is the stream's only memory, so a replayed batch adds nothing, and a listing that was
-    retracted from it can come back.
+    retracted from it can come back. It is bucketed, so a batch shuffles no rows but its own.
     """
     silver_path = silver_path or folder.path("silver")
     run_available(
