@@ -1,8 +1,9 @@
 """Giving ads the id of their flat, and keeping an id once it has been given.
 
-Ads are one flat if they agree in place, rooms, bathrooms and fee, have nearly the same size, and
-their rents form a chain of small steps. The fee, total less rent, is what tells the flats of a
-crowded address apart: it outlasts price cuts and is the same with every agent.
+Only ads of one place and layout, a block, can be one flat. Those that agree in everything are first
+strung together: the same known fee, nearly the same size, and rents that form a chain of small steps.
+Whether such strands belong together in spite of a missing, garbled or different value is then
+weighed by `match_evidence`.
 """
 
 import math
@@ -10,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentfold.operators.components import scoped_components
+from rentfold.operators.match_evidence import likely_links, with_readings
 from rentfold.schemas import DATE, LISTING, LONG, SILVER, TEXT, schema_of
 from rentfold.sources.scratch import staged
 
@@ -17,9 +20,10 @@ from rentfold.sources.scratch import staged
 RENT_STEP_PERCENT = 15
 # Agents round a size up or down. A longer row of adjacent sizes is cut into several flats.
 SIZE_SPREAD = 2
+BLOCK = ["place", "number_of_rooms", "number_of_bathrooms"]
 OFFER = ["kind", "floor_size", "band"]
 ROW = ["kind", "span", "rents", "row"]
-NAME = ["issue", "flat_id"]
+ISSUE_DIGITS = 9
 
 # `issued_id` is the first id that an ad had, and `issue` numbers the run that gave out its `flat_id`.
 IDENTIFIED_ADS = schema_of(
@@ -30,26 +34,40 @@ IDENTIFIED_ADS = schema_of(
 def identify(ads: DataFrame, issue: int) -> DataFrame:
     """The stored table `ads`, in which new ones have a null `flat_id`, with an id for every ad.
 
-    Only ads of a kind that has new ones are looked at again. A new flat's id is a digest of its
-    earliest ad. If a new ad shows two flats to be one, the id that was given out first stays.
+    It must hold whole blocks. A new flat's id is a digest of one of its ads. If a new ad shows two
+    flats to be one, the id that was given out first stays. `renamed` marks the ads whose id is not
+    what it was, and other columns pass through.
     """
-    described = ads.withColumns({"kind": _kind(), "band": _rent_band()})
-    touched = described.where(F.col("flat_id").isNull()).select("kind").distinct()
-    given = F.when(F.col("flat_id").isNotNull(), F.struct(*NAME))
-    offers = described.groupBy(*OFFER).agg(
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
+    described = with_readings(ads).withColumn("block", _digest(*BLOCK))
+    described = described.withColumns({"kind": _kind(), "band": _rent_band()})
+    facts = F.struct(
         F.min(F.struct("first_seen", *LISTING)).alias("earliest"),
-        F.collect_set(given).alias("given"),
+        F.max("last_seen").alias("last_seen"),
+        F.bool_or("no_fee").alias("no_fee"),
+        "block",
+        "fee",
     )
-    named = staged(_named(_chains(offers.join(touched, "kind", "left_semi")), issue))
+    offers = described.groupBy(*OFFER, "block", "fee").agg(
+        F.min("rent").alias("low"),
+        F.max("rent").alias("high"),
+        F.collect_set(_name(F.col("issue"), F.col("flat_id"))).alias("given"),
+        facts.alias("facts"),
+    )
+    offers = staged(_stranded(_chains(offers), issue))
+
+    weighed = likely_links(staged(_strands(offers)))
+    held = offers.select("block", "flat", F.explode("given"))
+    names = scoped_components(weighed.union(held).toDF("scope", "a", "b")).toDF("flat", "name")
+    named = offers.join(names, "flat", "left").select(*OFFER, F.coalesce("name", "flat").alias("name"))
 
-    new = described.where(F.col("flat_id").isNull()).drop(*NAME).join(named.select(*OFFER, "name.*"), OFFER)
-    everyone = described.where(F.col("flat_id").isNotNull()).unionByName(new)
-    held = named.select(F.explode("given.flat_id").alias("flat_id"), "name")
-    renames = held.groupBy("flat_id").agg(F.min("name").alias("name"))
-    renamed = everyone.join(renames, "flat_id", "left").withColumns({c: F.coalesce(f"name.{c}", c) for c in NAME})
-    return renamed.withColumn("issued_id", F.coalesce("issued_id", "flat_id")).select(*IDENTIFIED_ADS.names)
+    flat_id = F.substr("name", F.lit(ISSUE_DIGITS + 1))
+    identified = {
+        "renamed": ~F.col("flat_id").eqNullSafe(flat_id),
+        "flat_id": flat_id,
+        "issue": F.left("name", F.lit(ISSUE_DIGITS)).cast("long"),
+        "issued_id": F.coalesce("issued_id", flat_id),
+    }
+    return described.join(named, OFFER).withColumns(identified).select(*ads.columns, "renamed")
 
 
 def aliases(ads: DataFrame) -> DataFrame:
@@ -57,14 +75,23 @@ def aliases(ads: DataFrame) -> DataFrame:
     return ads.where(F.col("issued_id") != F.col("flat_id")).select("issued_id", "flat_id").distinct()
 
 
+def _digest(*values: Column | str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+
+
+def _name(issue: Column, flat_id: Column) -> Column:
+    """A text that sorts ids by when they were given out."""
+    return F.concat(F.lpad(issue.cast("string"), ISSUE_DIGITS, "0"), flat_id)
+
+
 def _kind() -> Column:
-    fee = F.col("total_price").cast("long") - F.col("price")
-    return F.unhex(F.md5(F.to_json(F.struct("place", "number_of_rooms", "number_of_bathrooms", fee))))
+    """The ads that may be strung together. Without a fee, only those of the very same size and rent."""
+    return _digest("block", "fee", F.when(F.col("fee").isNull(), F.array("floor_size", "rent")))
 
 
 def _rent_band() -> Column:
     """Rents in one band are less than a step apart, and there are under 200 bands."""
-    return F.coalesce(F.floor(F.log("price") / (0.98 * math.log1p(RENT_STEP_PERCENT / 100))), F.lit(-1))
+    return F.coalesce(F.floor(F.log("rent") / (0.98 * math.log1p(RENT_STEP_PERCENT / 100))), F.lit(-1))
 
 
 def _chains(offers: DataFrame) -> DataFrame:
@@ -102,7 +129,7 @@ def _cut(rows: DataFrame) -> DataFrame:
     reaching = rows.withColumn("reach", largest).withColumn(
         "reach", F.max("reach").over(Window.partitionBy(*ROW, "floor_size"))
     )
-    described = F.struct("floor_size", "band", "reach", "low", "high", "earliest", "given")
+    described = F.struct("floor_size", "band", "reach", "low", "high", "given", "facts")
     listed = reaching.groupBy(*ROW).agg(F.sort_array(F.collect_list(described)).alias("offers"))
 
     def with_next(sizes: Column, offer: Column) -> Column:
@@ -113,9 +140,27 @@ def _cut(rows: DataFrame) -> DataFrame:
     return listed.select(*ROW, F.inline(F.zip_with("offers", sizes, lambda offer, of: offer.withField("size", of))))
 
 
-def _named(chained: DataFrame, issue: int) -> DataFrame:
-    """Each offer with its flat's `name`: the oldest id that any of its ads was given, or else a new one."""
-    flat = Window.partitionBy(*ROW, "size", "chain")
-    digest = F.md5(F.to_json(F.min("earliest").over(flat).dropFields("first_seen")))
-    fresh = F.struct(F.lit(issue).cast("long").alias("issue"), digest.alias("flat_id"))
-    return chained.select(*OFFER, "given", F.coalesce(F.min(F.array_min("given")).over(flat), fresh).alias("name"))
+def _stranded(chained: DataFrame, issue: int) -> DataFrame:
+    """Each offer with a new name for its `strand`, and its `flat` so far: the strand's oldest id, or that name."""
+    strand = Window.partitionBy(*ROW, "size", "chain")
+    fresh = _name(F.lit(issue), F.md5(F.to_json(F.min("facts.earliest").over(strand).dropFields("first_seen"))))
+    oldest = F.min(F.array_min("given")).over(strand)
+    return chained.select(
+        *OFFER, "low", "high", "given", "facts.*", fresh.alias("strand"), F.coalesce(oldest, fresh).alias("flat")
+    )
+
+
+def _strands(offers: DataFrame) -> DataFrame:
+    """What `likely_links` compares. A stored strand without a fee has that of its flat."""
+    size = F.col("floor_size").cast("long")
+    strands = offers.repartition("flat").groupBy("flat", "strand", "block", "fee").agg(
+        F.min(size).alias("small"),
+        F.max(size).alias("large"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.min("earliest.first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.bool_or("no_fee").alias("no_fee"),
+    )
+    fee = F.coalesce("fee", F.min("fee").over(Window.partitionBy("flat")))
+    return strands.withColumns({"fee": fee, "stored": F.col("flat") != F.col("strand")})

@@ -7,13 +7,13 @@ from rentfold.functions.addresses import address_key, after_street, street_of
 from rentfold.operators.ad_clusters import cluster_ads
 from rentfold.operators.cleaning import flat_sightings
 from rentfold.operators.edit_distance import near_matches
-from rentfold.operators.flat_ids import IDENTIFIED_ADS, identify
-from rentfold.operators.skew import spread_join
+from rentfold.operators.flat_ids import BLOCK, IDENTIFIED_ADS, identify
+from rentfold.operators.skew import hot_keys, spread_join
 from rentfold.schemas import LISTING
 from rentfold.sources.lake import Lake
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import passing_copies, staged
 from rentfold.sources.tables import read_table
-from rentfold.sources.versioned import SnapshotTable
+from rentfold.sources.versioned import UpsertTable
 
 LAYOUT = ("number_of_rooms", "number_of_bathrooms")
 # How far apart the rents of one flat may lie between agents.
@@ -66,28 +66,47 @@ def resolve_addresses(ads: DataFrame, lookup: DataFrame) -> DataFrame:
     return corrected.select("address", F.coalesce("corrected", "key").alias("place"))
 
 
-def resolve_flats(bronze: DataFrame, lookup: DataFrame, registry_path: str) -> DataFrame:
-    """Each ad seen so far with a `flat_id`, its flat's standard address and its flat's history.
+def open_registry(spark: SparkSession, registry_path: str) -> UpsertTable:
+    """Every ad seen so far, with its place, its dates and its flat's id."""
+    return UpsertTable(spark, registry_path, IDENTIFIED_ADS, LISTING)
+
 
-    The registry keeps every ad with its place and id, so `bronze` may be the whole history or only
-    new files, and only new ads are resolved, by `flat_ids.identify`. An id changes only if a new ad
-    joins two flats; `issued_id` is then the one that the ad had first.
+def register_ads(bronze: DataFrame, lookup: DataFrame, registry: UpsertTable) -> None:
+    """Give the ads of `bronze` that the registry lacks their flats' ids, by `flat_ids.identify`.
+
+    `bronze` may be the whole history or only new files. Only the stored ads that share a place and a
+    layout with a new one are looked at again, and only ads that are new, seen on further dates or
+    renamed are written. An id changes only if a new ad joins two flats.
     """
-    registry = SnapshotTable(bronze.sparkSession, registry_path, IDENTIFIED_ADS)
-    dates = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-    seen = flat_sightings(bronze, "scrape_date").withColumns(
-        dict.fromkeys(("first_seen", "last_seen"), F.col("scrape_date"))
-    )
-    settled = (F.max(name).alias(name) for name in ("place", "flat_id", "issue", "issued_id"))
-    ads = staged(registry.read().unionByName(seen, allowMissingColumns=True).groupBy(*LISTING).agg(*dates, *settled))
+    seen = flat_sightings(bronze, "scrape_date").groupBy(*LISTING)
+    seen = staged(seen.agg(F.min("scrape_date").alias("since"), F.max("scrape_date").alias("until")))
+    dates = {"first_seen": F.least("since", "first_seen"), "last_seen": F.greatest("until", "last_seen")}
+    sighted = seen.join(registry.read(only=seen.select(*LISTING)), list(LISTING), "left")
+    sighted = sighted.where("flat_id IS NULL OR since < first_seen OR until > last_seen")
+    sighted = sighted.withColumns(dates).select(*IDENTIFIED_ADS.names)
 
-    new = ads.where(F.col("flat_id").isNull()).drop("place")
-    placed = staged(spread_join(new, resolve_addresses(new, lookup), ["address"]))
-    registry.replace(
-        identify(ads.where(F.col("flat_id").isNotNull()).unionByName(placed), issue=registry.version() + 1)
-    )
+    new = sighted.where(F.col("flat_id").isNull()).drop("place")
+    placed = spread_join(new, resolve_addresses(new, lookup), ["address"], hot=hot_keys(seen, ["address"]))
+    changed = staged(sighted.where(F.col("flat_id").isNotNull()).unionByName(placed))
+
+    blocks = changed.where(F.col("flat_id").isNull()).select(*BLOCK).distinct()
+    others = registry.read(only=blocks).join(changed, list(LISTING), "left_anti")
+    ads = changed.withColumn("changed", F.lit(True)).unionByName(staged(others), allowMissingColumns=True)
+    issue = registry.last_batch() + 1
+    registry.upsert(identify(ads, issue).where("changed OR renamed"), issue)
+
+
+def resolve_flats(bronze: DataFrame, lookup: DataFrame, registry_path: str) -> DataFrame:
+    """After `register_ads`, each ad seen so far with a `flat_id`, its flat's standard address and history.
+
+    `issued_id` is the id that the ad had first.
+    """
+    registry = open_registry(bronze.sparkSession, registry_path)
+    with passing_copies():
+        register_ads(bronze, lookup, registry)
 
     ads = registry.read()
+    dates = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     flats = ads.groupBy("flat_id").agg(F.count("*").alias("flat_ads"), *dates)
     flats = flats.withColumnsRenamed({"first_seen": "flat_first_seen", "last_seen": "flat_last_seen"})
     return spread_join(ads, flats, ["flat_id"]).select(
