@@ -1,32 +1,28 @@
 """Calling a service outside Spark from many tasks, within one rate limit.
 
-Calls cost money or a site's patience, so none should be made twice. The requests are worked off in
-small batches, and the replies of each are stored before the next one begins.
+Calls cost money or a site's patience, so none should be made twice. They are all made by one Spark
+job, with a task for each connection, and every task stores its own replies as it goes.
 """
 
-import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import islice
 from typing import Any
 from urllib.error import HTTPError
 from uuid import uuid4
 
-import pandas as pd
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from rentfold.schemas import LONG, TEXT, TIMESTAMP, schema_of
-from rentfold.sources.scratch import staged, staged_with_count
+from rentfold.sources.journals import Journal, ReplyTable
+from rentfold.sources.scratch import passing_copies, staged_with_count
 
 # Unauthorized, Forbidden, and Too Many Requests.
 REFUSALS = (401, 403, 429)
-# A reply can be a whole page, so a task hands them on a few at a time.
-REPLIES_AT_ONCE = 100
-OUTCOME = ("call_id", "called_at", "reply", "_refused", "_error")
 
 
 class ServiceError(RuntimeError):
@@ -38,12 +34,12 @@ class Service:
     """A function that makes one call, and how hard it may be used.
 
     `connections` tasks call at a time, each at its share of the rate, and each stores its replies
-    after about `calls_per_batch` calls. So a killed job or a lost executor repeats one batch per
+    after every `calls_per_batch` calls. So a killed job or a lost executor repeats one batch per
     connection at most, and an error in `call` none. Keep speculative execution off for jobs that
     call a service, as it would double calls.
 
     After a refusal a connection waits `backoff_seconds`, and twice as long after each further one.
-    The job fails at `most_refusals` in a row, or if a whole batch was refused.
+    The job fails at `most_refusals` in a row, or if every call was refused.
     """
 
     call: Callable[[str], Any]
@@ -54,83 +50,100 @@ class Service:
     most_refusals: int = 5
 
 
+@dataclass(frozen=True)
+class Call:
+    """One call that was made. `reply` is None where the connection failed or the status was an error."""
+
+    request: dict
+    call_id: int
+    called_at: datetime
+    reply: Any
+    refused: bool
+    error: str | None
+
+
 def call_each(
     requests: DataFrame,
     argument: str,
     service: Service,
-    reply: DataType,
-    store: Callable[[DataFrame], None],
+    table: ReplyTable,
+    to_row: Callable[[Call], dict],
     is_refusal: Callable[[Any], bool] = lambda reply: False,
 ) -> int:
-    """Call the service with each request's `argument`, and return the number of calls.
-
-    `store` gets the requests of one batch with `call_id`, `called_at` and `reply` added, and must
-    read them exactly once. The reply is null where the connection failed or the status was an error.
-    """
-    pending, waiting = staged_with_count(requests)
-    commits = math.ceil(waiting / (service.connections * service.calls_per_batch))
-    pending = pending.withColumn("_commit", F.pmod(F.xxhash64(*requests.columns), max(commits, 1)))
-    if commits > 1:
-        # In this order, each commit reads only its own part of the files.
-        pending = staged(pending.orderBy("_commit"))
-
-    replies = schema_of(requests.schema, **dict(zip(OUTCOME, (LONG, TIMESTAMP, reply, BooleanType(), TEXT))))
-    for commit in range(commits):
-        part = pending.where(F.col("_commit") == commit).drop("_commit")
-        connections = part.repartition(service.connections, *requests.columns)
-        outcome = Observation()
-        made = connections.mapInPandas(_connection(service, argument, is_refusal), replies)
-        made = made.observe(outcome, F.max("_error").alias("error"), F.bool_and("_refused").alias("all_refused"))
-        store(made.drop("_refused", "_error"))
-        if outcome.get["error"] or outcome.get["all_refused"]:
-            raise ServiceError(outcome.get["error"] or "the service refused every call")
+    """Call the service with each request's `argument`, add a row for it to the table, and return their number."""
+    with passing_copies():
+        pending, waiting = staged_with_count(requests)
+        if not waiting:
+            return 0
+        # A retried task gets the same requests in the same order, so a count tells where it goes on.
+        queues = pending.repartition(service.connections, *pending.columns).sortWithinPartitions(*pending.columns)
+        with table.journal() as journal:
+            connection = _connection(service, argument, journal, to_row, is_refusal)
+            outcomes = queues.mapInArrow(connection, "refused long, error string").collect()
+
+    for outcome in outcomes:
+        if outcome.error:
+            raise ServiceError(outcome.error)
+    if sum(outcome.refused for outcome in outcomes) == waiting:
+        raise ServiceError("the service refused every call")
     return waiting
 
 
 def _connection(
-    service: Service, argument: str, is_refusal: Callable[[Any], bool]
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """One task's calls. It also waits ahead of its first, so the rate holds from batch to batch.
-
-    An error does not fail the task, which would throw its replies away. It ends the task's calls
-    and is reported with the last of them.
+    service: Service,
+    argument: str,
+    journal: Journal,
+    to_row: Callable[[Call], dict],
+    is_refusal: Callable[[Any], bool],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One task's work, which gives a single row on how it went.
+
+    An error does not fail the task, as Spark would only try again. It ends the task's calls, and those
+    of the other tasks after their current batch.
     """
-    pause = service.connections / service.calls_per_second
 
-    def attempt(value: str) -> tuple[Any, bool, str | None]:
-        try:
-            reply = service.call(value)
-            return reply, is_refusal(reply), None
-        except HTTPError as error:
-            return None, error.code in REFUSALS, None
-        except (OSError, HTTPException):
-            return None, False, None
-        except Exception as error:
-            return None, False, f"{type(error).__name__}: {error}"
-
-    def calls(values: Iterator[str]) -> Iterator[tuple]:
-        due, refusals = time.monotonic() + pause, 0
-        for value in values:
-            time.sleep(max(0.0, due - time.monotonic()))
-            due = time.monotonic() + pause
-            reply, refused, error = attempt(value)
-            refusals = refusals + 1 if refused else 0
-            if refused:
-                due = max(due, time.monotonic() + service.backoff_seconds * 2 ** (refusals - 1))
-            if refusals >= service.most_refusals:
-                error = f"the service refused {refusals} calls in a row"
-            yield uuid4().int % 2**62, pd.Timestamp.now("UTC"), reply, refused, error
-            if error:
-                return
-
-    def connection(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        requests = pd.concat(frames, ignore_index=True)
-        made = enumerate(calls(requests[argument]))
-        while done := list(islice(made, REPLIES_AT_ONCE)):
-            rows, outcomes = zip(*done)
-            yield requests.iloc[list(rows)].assign(**dict(zip(OUTCOME, map(list, zip(*outcomes)))))
+    def connection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = journal.of_task(TaskContext.get().partitionId())
+        requests = (request for batch in batches for request in batch.to_pylist())
+        calls = _paced_calls(service, islice(requests, own.stored, None), argument, is_refusal)
+        refused, error = 0, None
+        while not own.is_stopped() and (made := list(islice(calls, service.calls_per_batch))):
+            own.append([to_row(call) for call in made])
+            refused += sum(call.refused for call in made)
+            if error := made[-1].error:
+                own.stop_all()
+        yield pa.record_batch({"refused": [refused], "error": pa.array([error], pa.string())})
 
     return connection
+
+
+def _paced_calls(
+    service: Service, requests: Iterator[dict], argument: str, is_refusal: Callable[[Any], bool]
+) -> Iterator[Call]:
+    """The calls of one connection, up to an error. It also waits ahead of its first, so the rate holds across tasks."""
+    pause = service.connections / service.calls_per_second
+    due, refusals = time.monotonic() + pause, 0
+    for request in requests:
+        time.sleep(max(0.0, due - time.monotonic()))
+        due = time.monotonic() + pause
+        reply, refused, error = _attempt(service, request[argument], is_refusal)
+        refusals = refusals + 1 if refused else 0
+        if refused:
+            due = max(due, time.monotonic() + service.backoff_seconds * 2 ** (refusals - 1))
+        if refusals >= service.most_refusals:
+            error = f"the service refused {refusals} calls in a row"
+        yield Call(request, uuid4().int % 2**62, datetime.now(UTC), reply, refused, error)
+        if error:
+            return
+
+
+def _attempt(service: Service, value: str, is_refusal: Callable[[Any], bool]) -> tuple[Any, bool, str | None]:
+    try:
+        reply = service.call(value)
+        return reply, is_refusal(reply), None
+    except HTTPError as error:
+        return None, error.code in REFUSALS, None
+    except (OSError, HTTPException):
+        return None, False, None
+    except Exception as error:
+        return None, False, f"{type(error).__name__}: {error}"

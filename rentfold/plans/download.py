@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentfold.functions.pages import is_good_fetch, page_url, planned_page_numbers
-from rentfold.operators.remote_calls import REFUSALS, Service, call_each
-from rentfold.schemas import INT, STORED_PAGES, TEXT, schema_of
-from rentfold.sources.tables import read_if_present
+from rentfold.operators.remote_calls import REFUSALS, Call, Service, call_each
+from rentfold.schemas import STORED_PAGES
+from rentfold.sources.journals import ReplyTable
 
 log = logging.getLogger(__name__)
 
 RUN_PAGE = ("run_id", "search_id", "scrape_date", "page_number")
-PAGE_REPLY = schema_of(http_status=INT, html=TEXT)
 
 
 def _pages_of(searches: DataFrame, run_of: dict[date, int]) -> DataFrame:
@@ -64,11 +63,11 @@ def gaps(stored: DataFrame, searches: DataFrame, runs: DataFrame | None = None)
 def download(wanted: DataFrame, pages_path: str, site: Service) -> int:
     """Download the `url` of each wanted page once, append the results and return their number."""
 
-    def store(replies: DataFrame) -> None:
-        named = replies.withColumnsRenamed({"call_id": "fetch_id", "called_at": "fetched_at"})
-        named.select("*", "reply.*").select(*STORED_PAGES.names).write.mode("append").parquet(pages_path)
+    def fetch(call: Call) -> dict:
+        return call.request | (call.reply or {}) | {"fetch_id": call.call_id, "fetched_at": call.called_at}
 
-    pages = call_each(wanted, "url", site, PAGE_REPLY, store, lambda page: page["http_status"] in REFUSALS)
+    stored = ReplyTable(wanted.sparkSession, pages_path, STORED_PAGES)
+    pages = call_each(wanted, "url", site, stored, fetch, lambda page: page["http_status"] in REFUSALS)
     log.info("asked the site for %d pages", pages)
     return pages
 
@@ -79,11 +78,11 @@ def crawl(searches: DataFrame, day: date, run_id: int, pages_path: str, site: Se
     The same `run_id` again only fetches what is missing or failed. A higher one starts afresh, and
     ingest then replaces the date's snapshot with it.
     """
-    stored = read_if_present(searches.sparkSession, pages_path, STORED_PAGES).where(F.col("scrape_date") == day)
+    stored = ReplyTable(searches.sparkSession, pages_path, STORED_PAGES).read().where(F.col("scrape_date") == day)
     return download(_unfetched(_pages_of(searches, {day: run_id}), stored), pages_path, site)
 
 
 def repair(searches: DataFrame, pages_path: str, site: Service, runs: DataFrame | None = None) -> int:
     """Download the `gaps` of all dates, and return how many were asked for."""
-    stored = read_if_present(searches.sparkSession, pages_path, STORED_PAGES)
+    stored = ReplyTable(searches.sparkSession, pages_path, STORED_PAGES).read()
     return download(gaps(stored, searches, runs), pages_path, site)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from rentfold.functions.answers import coordinates_of
 from rentfold.operators.geocoding import parsed_answers
-from rentfold.operators.remote_calls import Service, call_each
+from rentfold.operators.remote_calls import Call, Service, call_each
 from rentfold.operators.skew import spread_join
-from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, LONG, TEXT, TIMESTAMP, schema_of
+from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, LONG, TIMESTAMP, schema_of
+from rentfold.sources.journals import ReplyTable
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged
-from rentfold.sources.tables import no_rows, read_if_present, read_table
+from rentfold.sources.tables import no_rows, read_table
 from rentfold.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -44,16 +45,14 @@ def call_geocoder(listings: DataFrame, lookup: DataFrame, answers_path: str, geo
     a body, and like a throttled one is made again by the next run. Lasting refusals fail the job.
     """
 
-    def store(replies: DataFrame) -> None:
-        answers = replies.select("call_id", "address", "called_at", "reply").toDF(*GEOCODER_ANSWERS.names)
-        answers.write.mode("append").parquet(answers_path)
+    def answer(call: Call) -> dict:
+        return call.request | {"request_id": call.call_id, "answered_at": call.called_at, "body": call.reply}
 
-    spark = listings.sparkSession
-    stored = read_if_present(spark, answers_path, GEOCODER_ANSWERS)
-    wanted = unasked_addresses(listings, lookup, stored)
-    asked = call_each(wanted, "address", geocoder, TEXT, store, lambda body: bool(REFUSED.search(body or "")))
+    answers = ReplyTable(listings.sparkSession, answers_path, GEOCODER_ANSWERS)
+    wanted = unasked_addresses(listings, lookup, answers.read())
+    asked = call_each(wanted, "address", geocoder, answers, answer, lambda body: bool(REFUSED.search(body or "")))
     log.info("asked the geocoder about %d addresses", asked)
-    return read_if_present(spark, answers_path, GEOCODER_ANSWERS)
+    return answers.read()
 
 
 def newest_answers(answers: DataFrame) -> DataFrame:

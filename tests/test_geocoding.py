@@ -1,19 +1,24 @@
 import io
 import os
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 
+from rentfold.operators import remote_calls
 from rentfold.operators.geocoding import first_answers
 from rentfold.operators.remote_calls import Service, ServiceError
 from rentfold.plans.geocoding import call_geocoder, merge_answers, open_lookup
 from rentfold.plans.refine import refine
 from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, RAW_LISTINGS
 from rentfold.sources import geocoder
+from rentfold.sources.journals import ReplyTable
 from rentfold.sources.lake import Lake
 from tests.compare import assert_same_rows, rows_of
+from tests.faults import data_files, stop_in_swap
 from tests.rows import HOME, answer_body, frame, moment, scraped, write_rows
 
 ADDRESSES = [f"Rua {number}, Vila B" for number in range(24)]
@@ -89,6 +94,51 @@ def test_a_killed_job_repeats_one_small_batch_per_connection(spark, journal, tmp
     assert len(journal.read_text().splitlines()) <= 400 + 1.5 * geocoder.connections * geocoder.calls_per_batch
 
 
+def test_neither_jobs_nor_files_grow_with_the_calls(spark, tmp_path):
+    body, context, jobs = answer_body((-19.6, -49.4)), spark.sparkContext, []
+    for calls in (10, 3000):
+        listings = spark.range(calls).selectExpr("string(id) AS address")
+        folder, group = tmp_path / f"{calls} calls, 100%", uuid4().hex
+        context.setJobGroup(group, "calls")
+        answers = call_geocoder(listings, frame(spark, [], GEOCODE_LOOKUP), str(folder), Service(lambda _: body, 1e6))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert answers.select("address").distinct().count() == answers.count() == calls
+        assert len(data_files(folder)) == len(list(folder.rglob("*.parquet"))) == 1
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[0] == jobs[1]
+
+
+def test_a_retried_task_goes_on_after_its_last_stored_batch(spark, tmp_path, monkeypatch):
+    asked = []
+
+    def service(address: str) -> str:
+        asked.append(address)
+        if len(asked) == 13:
+            raise SystemExit("made-up loss of the executor")
+        return "{}"
+
+    monkeypatch.setattr(remote_calls.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    table = ReplyTable(spark, str(tmp_path), GEOCODER_ANSWERS)
+    with table.journal() as journal:
+        task = remote_calls._connection(
+            Service(service, 1e6, calls_per_batch=5), "address", journal, lambda call: call.request, lambda _: False
+        )
+        with pytest.raises(SystemExit):
+            list(task([pa.record_batch({"address": ADDRESSES})]))
+        list(task([pa.record_batch({"address": ADDRESSES})]))
+    assert asked == ADDRESSES[:13] + ADDRESSES[10:]
+    assert_same_rows(table.read().select("address"), [(address,) for address in ADDRESSES])
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_stop_while_the_journal_joins_the_table_loses_and_repeats_nothing(ask, journal, moves):
+    service = Service(recording_service(journal), 1000)
+    with stop_in_swap(moves):
+        ask(service)
+    assert sorted(row[1] for row in rows_of(ask(service))) == sorted(ADDRESSES)
+    assert sorted(journal.read_text().splitlines()) == sorted(ADDRESSES)
+
+
 @pytest.mark.parametrize("in_the_body", [False, True])
 def test_lasting_refusals_slow_the_job_down_and_then_fail_it(spark, ask, tmp_path, in_the_body):
     denied = answer_body(status="REQUEST_DENIED")
