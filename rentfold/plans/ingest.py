@@ -3,16 +3,18 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentfold.functions.dates import by_date, on_dates
 from rentfold.functions.pages import is_planned, page_url, planned_page_numbers
-from rentfold.operators.cards import LISTING_CARDS, bronze_fields, card_rows, with_cards
+from rentfold.operators.cards import LISTING_CARDS, CardLayout, bronze_fields, card_rows, with_cards
 from rentfold.schemas import LISTING, STORED_PAGES
 from rentfold.sources.bronze import read_snapshots, write_snapshots
 from rentfold.sources.lake import Lake
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import passing_copies, staged, staged_with
 from rentfold.sources.tables import read_parquet, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,29 @@ def in_plan(pages: DataFrame) -> DataFrame:
     return pages.where(is_planned(F.col("scrape_date"), F.col("page_number")))
 
 
+def current_pages(pages: DataFrame, layout: CardLayout = LISTING_CARDS) -> tuple[DataFrame, IngestReport]:
+    """`scrape_date` and `cards` of each fetch of its date's last run that has any cards, and which runs those are.
+
+    All dates' newest runs are parsed together. An older run is parsed only if the newer ones had no cards.
+    """
+    pages = pages.select("fetch_id", "run_id", "scrape_date", "html")
+    untried = dict(pages.groupBy("scrape_date").agg(F.sort_array(F.collect_set("run_id"))).collect())
+    filed, parts = {}, []
+    while runs := {day: older.pop() for day, older in untried.items() if older and day not in filed}:
+        # The two lists say nothing new, but they reach the Parquet reader.
+        chosen = on_dates(runs) & F.col("run_id").isin(*set(runs.values())) & (F.col("run_id") == by_date(runs))
+        parsed, found = staged_with(_with_any_cards(pages.where(chosen), layout), F.collect_set("scrape_date"))
+        filed |= {day: runs[day] for day in found}
+        parts.append(parsed)
+    report = IngestReport(filed=dict(sorted(filed.items())), refused=sorted(untried.keys() - filed.keys()))
+    return reduce(DataFrame.union, parts or [_with_any_cards(pages.limit(0), layout)]), report
+
+
+def _with_any_cards(pages: DataFrame, layout: CardLayout) -> DataFrame:
+    parsed = with_cards(pages.drop("run_id"), layout, key="fetch_id")
+    return parsed.where(F.size("cards") > 0).select("scrape_date", "cards")
+
+
 def ingest(
     spark: SparkSession,
     pages_path: str,
@@ -59,21 +84,10 @@ def ingest(
     """
     pages = in_plan(read_parquet(spark, pages_path, STORED_PAGES))
     pages = pages.where(f"scrape_date BETWEEN DATE '{first_date}' AND DATE '{last_date}'")
-    pages = pages.select("fetch_id", "run_id", "scrape_date", "html")
-    parsed = staged(with_cards(pages, LISTING_CARDS, key="fetch_id"))
-
-    with_any = F.when(F.size("cards") > 0, F.col("run_id"))
-    last_runs = parsed.groupBy("scrape_date").agg(F.max(with_any).alias("run_id"))
-    by_date = dict(last_runs.collect())
-    report = IngestReport(
-        filed={day: run for day, run in sorted(by_date.items()) if run is not None},
-        refused=sorted(day for day, run in by_date.items() if run is None),
-    )
-
-    if report.filed:
-        current = _of_runs(parsed, last_runs, ["scrape_date", "run_id"])
-        cards = card_rows(current, "scrape_date").select("scrape_date", *bronze_fields())
-        write_snapshots(cards, bronze_path)
+    with passing_copies():
+        current, report = current_pages(pages)
+        if report.filed:
+            write_snapshots(card_rows(current, "scrape_date").select("scrape_date", *bronze_fields()), bronze_path)
     log.info("filed %d dates in %s", len(report.filed), bronze_path)
     if report.refused or not report.filed:
         days = ", ".join(map(str, report.refused)) or f"{first_date} to {last_date}"
@@ -99,7 +113,8 @@ def file_runs(runs: DataFrame, batches: DataFrame, bronze_path: str) -> DataFram
     ledger = staged(sized.fillna({"batch_rows": 0}).withColumn("outcome", outcome))
 
     current = ledger.where(F.col("outcome") == "current").select("run_id", "scrape_date")
-    write_snapshots(_of_runs(batches.select("run_id", *LISTING), current, ["run_id"]), bronze_path)
+    # The calendar bounds the runs, so they are broadcast and no busy date is shuffled whole.
+    write_snapshots(batches.select("run_id", *LISTING).join(F.broadcast(current), "run_id"), bronze_path)
 
     stored = read_snapshots(runs.sparkSession, bronze_path).groupBy("scrape_date").count()
     return ledger.join(stored, "scrape_date", "left").select(
@@ -107,11 +122,6 @@ def file_runs(runs: DataFrame, batches: DataFrame, bronze_path: str) -> DataFram
     )
 
 
-def _of_runs(rows: DataFrame, one_run_per_date: DataFrame, on: list[str]) -> DataFrame:
-    """The calendar bounds the runs, so they are broadcast and no busy date is shuffled whole."""
-    return rows.join(F.broadcast(one_run_per_date), on)
-
-
 def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages to fetch for every date that has a run, rotating through 70 pages a week."""
     return plan_pages(read_table(spark, data_dir, "crawl_runs"))

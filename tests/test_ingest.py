@@ -3,6 +3,7 @@ from statistics import fmean
 
 import pytest
 
+from rentfold.operators.cards import with_cards
 from rentfold.plans.imports import import_bronze_history, import_page_files
 from rentfold.plans.ingest import EmptyCrawlError, file_runs, ingest, pages_to_bronze
 from rentfold.plans.nightly import nightly_pages_to_dashboard
@@ -55,6 +56,21 @@ def test_a_rerun_replaces_only_its_own_date(spark, ingest_pages, bronze):
         assert prices(spark, bronze) == [(day(0), "R$ 100/mês"), (day(1), "R$ 400/mês")]
 
 
+def test_an_older_run_is_parsed_only_if_the_newer_ones_have_no_cards(spark, ingest_pages, bronze, monkeypatch):
+    parsed = []
+
+    def recording(pages, *arguments, **options):
+        parsed.append(sorted(fetch for (fetch,) in rows_of(pages.select("fetch_id"))))
+        return with_cards(pages, *arguments, **options)
+
+    monkeypatch.setattr("rentfold.plans.ingest.with_cards", recording)
+    rerun = [page(1, card(100), run=1), page(2, card(200), run=2)]
+    blocked = [page(3, card(300), on=1, run=0), page(4, card(400), on=1, run=1), page(5, "", on=1, run=2)]
+    assert ingest_pages(rerun + blocked + [page(6, None, on=1, run=3)]).filed == {day(0): 2, day(1): 1}
+    assert parsed == [[2, 6], [5], [4]]
+    assert prices(spark, bronze) == [(day(0), "R$ 200/mês"), (day(1), "R$ 400/mês")]
+
+
 def test_a_date_without_cards_is_refused_and_keeps_its_snapshot(spark, ingest_pages, bronze):
     ingest_pages([page(1, card(100))])
     blocked = [page(2, "<html>Acesso negado</html>", run=5), page(3, card(300), on=1)]
