@@ -35,10 +35,14 @@ def with_locations(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def places(lookup: DataFrame) -> DataFrame:
+    """The addresses that have both coordinates and a neighborhood, with those three."""
+    return first_candidates(lookup).withColumn("neighborhood", neighborhood_of(F.col("address"))).dropna()
+
+
 def located_listings(silver: DataFrame, lookup: DataFrame) -> DataFrame:
     """The listings that have both coordinates and a neighborhood, with those three columns added."""
-    places = first_candidates(lookup).withColumn("neighborhood", neighborhood_of(F.col("address")))
-    return spread_join(silver, places.dropna(), ["address"]).select(*silver.columns, *POINT, "neighborhood")
+    return spread_join(silver, places(lookup), ["address"]).select(*silver.columns, *POINT, "neighborhood")
 
 
 def parsed_answers(answers: DataFrame) -> DataFrame:

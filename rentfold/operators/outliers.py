@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import staged, staged_with
 
 log = logging.getLogger(__name__)
 
@@ -91,9 +91,21 @@ def _screens(figures: Sequence, columns: Sequence[str], threshold: float) -> lis
 
 def fit_screens(df: DataFrame, columns: Sequence[str], threshold: float = THRESHOLD) -> list[Screen]:
     """One screen per column, in order. `df` is scanned for each, so it should be a stored table."""
+    return _fit(df, columns, threshold, measured=[])
+
+
+def stage_and_fit(
+    df: DataFrame, columns: Sequence[str], threshold: float = THRESHOLD
+) -> tuple[DataFrame, list[Screen]]:
+    """A stored copy of `df` with its `fit_screens`. The first is measured while the copy is written."""
+    copy, figures = staged_with(df, _figures(columns[:1]))
+    return copy, _fit(copy, columns, threshold, _screens(figures, columns[:1], threshold))
+
+
+def _fit(df: DataFrame, columns: Sequence[str], threshold: float, measured: list[Screen]) -> list[Screen]:
     screens = []
-    for column in columns:
-        [screen] = measure(df, [column], threshold)
+    for position, column in enumerate(columns):
+        [screen] = measured[position : position + 1] or measure(df, [column], threshold)
         if screen.rows and not screen.has_spread:
             log.warning("%s has no spread, so its screen drops all %d rows", column, screen.rows)
         screens.append(screen)

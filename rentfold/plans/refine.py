@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from rentfold.operators.address_matching import match_addresses
 from rentfold.operators.cleaning import to_silver, typed_value
 from rentfold.operators.geocoding import located_listings
-from rentfold.operators.outliers import GOLD_SCREENS, remove_outliers
+from rentfold.operators.outliers import GOLD_SCREENS, apply_screens, stage_and_fit
 from rentfold.operators.remote_calls import Service
 from rentfold.operators.skew import spread_join
 from rentfold.plans.geocoding import open_lookup, refresh_lookup
 from rentfold.schemas import BRONZE, GEOCODE_LOOKUP, GOLD, LISTING, SILVER, TOLERANT_GOLD
 from rentfold.sources.lake import Lake
-from rentfold.sources.scratch import staged, work_folder
-from rentfold.sources.serving import check_columns, lacks_a_value, publish
+from rentfold.sources.scratch import passing_copies, staged, work_folder
+from rentfold.sources.serving import check_columns, lacks_a_value, publish, publish_in_place, served_folder
+from rentfold.sources.swaps import finish_swaps
 from rentfold.sources.tables import (
     no_rows,
     read_if_present,
@@ -29,12 +30,14 @@ from rentfold.sources.tables import (
     table_path,
     write_counted,
 )
+from rentfold.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 
 def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> int:
     """Replace silver with the distinct complete listings of all snapshots; returns their number."""
+    finish_swaps(spark, bronze_path)
     rows = write_counted(to_silver(read_parquet(spark, bronze_path, BRONZE)), silver_path, "overwrite")
     log.info("wrote %d silver rows to %s", rows, silver_path)
     return rows
@@ -63,21 +66,37 @@ def to_gold(
     silver: DataFrame, lookup: DataFrame, tolerant: bool = False, unmatched_path: str | None = None
 ) -> DataFrame:
     """The rows of `locate` that pass gold's screens. The join runs once, ahead of all four."""
-    return remove_outliers(staged(locate(silver, lookup, tolerant, unmatched_path)), GOLD_SCREENS)
+    return apply_screens(*stage_and_fit(locate(silver, lookup, tolerant, unmatched_path), GOLD_SCREENS))
 
 
-def rebuild_gold(silver: DataFrame, lookup: DataFrame, lake: Lake, tolerant: bool = False) -> int:
-    """Replace the lake's gold with the located and screened rows of silver; returns their number."""
-    rows = write_counted(to_gold(silver, lookup, tolerant, lake.unmatched), lake.gold, "overwrite")
-    log.info("wrote %d gold rows to %s", rows, lake.gold)
+def rebuild_gold(
+    silver: DataFrame, lookup: DataFrame, gold_path: str, tolerant: bool = False, unmatched_path: str | None = None
+) -> int:
+    """Replace a gold folder with the located and screened rows of silver; returns their number."""
+    with passing_copies():
+        rows = write_counted(to_gold(silver, lookup, tolerant, unmatched_path), gold_path, "overwrite")
+    log.info("wrote %d gold rows to %s", rows, gold_path)
     return rows
 
 
-def publish_folder(
-    spark: SparkSession, gold_path: str, table: str, storage: str | None = None
-) -> DataFrame:
-    """Publish a gold folder. It is read as it is, so that wrong names and types show."""
-    return publish(spark.read.parquet(gold_path).drop("matched_address", "match_kind"), table, storage)
+def serve_gold(gold: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the lake's gold, check its files and switch the serving table to them; returns that table.
+
+    The lake's gold alternates between two folders, and the one that is served is never written. So
+    publishing copies nothing, and the old table stays whole if writing or the check fails.
+    """
+    spark = gold.sparkSession
+
+    def serve(folder: str) -> None:
+        publish_in_place(spark, folder, lake.table, lake.serving, hidden=TOLERANT_GOLD.names[len(GOLD) :])
+
+    SnapshotTable(spark, lake.gold, gold.schema).replace(gold, in_use=served_folder(spark, lake.table), accept=serve)
+    return spark.table(lake.table)
+
+
+def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's last published gold, for a session whose catalog does not have the serving table."""
+    return SnapshotTable(spark, lake.gold, GOLD).read()
 
 
 def publish_exports(
@@ -109,6 +128,17 @@ def current_lookup(spark: SparkSession, lookup_path: str, own: Lake | None = Non
     return open_lookup(read_if_present(spark, lookup_path, GEOCODE_LOOKUP), own.lookup).read()
 
 
+def lookup_for(silver: DataFrame, lookup_path: str, lake: Lake, geocoder: Service | None, tolerant: bool) -> DataFrame:
+    """The lookup to locate silver with. A `geocoder` is first asked about the addresses that it lacks."""
+    spark = silver.sparkSession
+    if not geocoder:
+        return current_lookup(spark, lookup_path)
+    known = current_lookup(spark, lookup_path, lake)
+    wanted = match_addresses(silver, known).where(F.col("match_kind").isNull()) if tolerant else silver
+    refresh_lookup(wanted, known, lake, geocoder)
+    return current_lookup(spark, lookup_path, lake)
+
+
 def refine(
     spark: SparkSession,
     bronze_path: str,
@@ -125,12 +155,9 @@ def refine(
     """
     rebuild_silver(spark, bronze_path, lake.silver)
     silver = read_parquet(spark, lake.silver, SILVER)
-    if geocoder:
-        known = current_lookup(spark, lookup_path, lake)
-        wanted = match_addresses(silver, known).where(F.col("match_kind").isNull()) if tolerant else silver
-        refresh_lookup(wanted, known, lake, geocoder)
-    rebuild_gold(silver, current_lookup(spark, lookup_path, lake if geocoder else None), lake, tolerant)
-    return publish_folder(spark, lake.gold, lake.table, lake.serving)
+    with passing_copies():
+        lookup = lookup_for(silver, lookup_path, lake, geocoder, tolerant)
+        return serve_gold(to_gold(silver, lookup, tolerant, lake.unmatched), lake)
 
 
 def quarantine(bronze: DataFrame, folder: str) -> DataFrame:
@@ -150,17 +177,18 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the silver archive: located, with a neighborhood and without outliers."""
-    lake = Lake.fresh(spark)
-    rebuild_gold(read_table(spark, data_dir, "silver_archive"), read_table(spark, data_dir, "geocode_lookup"), lake)
-    return read_parquet(spark, lake.gold, GOLD)
+    folder = work_folder(spark, "gold")
+    silver, lookup = (read_table(spark, data_dir, name) for name in ("silver_archive", "geocode_lookup"))
+    rebuild_gold(silver, lookup, folder)
+    return read_parquet(spark, folder, GOLD)
 
 
 def tolerant_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold in which a respelled or mistyped address takes the place of the known one that it stands for."""
-    lake = Lake.fresh(spark)
+    folder = work_folder(spark, "gold")
     silver, lookup = (read_table(spark, data_dir, name) for name in ("silver_archive", "geocode_lookup"))
-    rebuild_gold(silver, lookup, lake, tolerant=True)
-    return read_parquet(spark, lake.gold, TOLERANT_GOLD)
+    rebuild_gold(silver, lookup, folder, tolerant=True, unmatched_path=work_folder(spark, "unmatched"))
+    return read_parquet(spark, folder, TOLERANT_GOLD)
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The serving table: the catalog table that the dashboard reads."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +45,38 @@ def check_contract(listings: DataFrame) -> None:
 
 
 def publish(listings: DataFrame, table: str, storage: str | None = None) -> DataFrame:
-    """Replace `database.table` with the listings, if they meet the contract, and read it back.
+    """Replace `database.table` with a copy of the listings, if they meet the contract, and read it back.
 
     The table alternates between two folders under `storage`, by default its database's location.
     The idle one is filled first and the catalog is switched last, so readers never see half a
     table, and a failed load leaves the old one in place.
     """
     spark = listings.sparkSession
-    database, _, name = table.rpartition(".")
-    if not database:
-        raise ValueError(f"expected database.table, not {table!r}")
     check_contract(listings)
+    root = f"{_database_storage(spark, table, storage)}/{table.rpartition('.')[2]}"
+    live = served_folder(spark, table)
+    folder = f"{root}-b" if live and live.endswith("-a") else f"{root}-a"
+    listings.select(*GOLD.names).write.mode("overwrite").parquet(folder)
+    return _switch(spark, table, folder)
+
+
+def publish_in_place(
+    spark: SparkSession, folder: str, table: str, storage: str | None = None, hidden: Sequence[str] = ()
+) -> DataFrame:
+    """As `publish`, but a Parquet folder's own files become the table, so they must stay while it is served.
+
+    They are read as they are, so that wrong names and types show. The table leaves out the `hidden` columns.
+    """
+    check_contract(spark.read.parquet(folder).drop(*hidden))
+    _database_storage(spark, table, storage)
+    return _switch(spark, table, files.absolute(spark, folder))
+
 
+def _database_storage(spark: SparkSession, table: str, storage: str | None) -> str:
+    """Create the table's database if it is absent, and return where its tables go."""
+    database = table.rpartition(".")[0]
+    if not database:
+        raise ValueError(f"expected database.table, not {table!r}")
     # The catalog would take a relative path to lie under the warehouse folder.
     storage = storage and files.absolute(spark, storage)
     located = " LOCATION :storage" if storage else ""
@@ -63,15 +84,12 @@ def publish(listings: DataFrame, table: str, storage: str | None = None) -> Data
         f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){located}",
         {"database": database, "storage": storage},
     )
-    root = f"{storage or spark.catalog.getDatabase(database).locationUri}/{name}"
-    live = _location(spark, table)
-    folder = f"{root}-b" if live and live.endswith("-a") else f"{root}-a"
-    listings.select(*GOLD.names).write.mode("overwrite").parquet(folder)
+    return storage or spark.catalog.getDatabase(database).locationUri
+
 
-    if live:
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", {"table": table, "folder": folder}
-        )
+def _switch(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    if spark.catalog.tableExists(table):
+        spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", {"table": table, "folder": folder})
     else:
         spark.catalog.createTable(table, path=folder, source="parquet", schema=GOLD)
     spark.catalog.refreshTable(table)
@@ -79,7 +97,8 @@ def publish(listings: DataFrame, table: str, storage: str | None = None) -> Data
     return spark.table(table)
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
+def served_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder that the table reads now, if there is such a table."""
     if not spark.catalog.tableExists(table):
         return None
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()

@@ -9,10 +9,9 @@ from rentfold.__main__ import main
 from rentfold.operators.cleaning import to_silver
 from rentfold.plans import refine_sql
 from rentfold.plans.merges import apply_changes, merge_into_silver, retract_replaced, sync_serving_table
-from rentfold.plans.refine import publish_exports, rebuild_silver, refine
+from rentfold.plans.refine import publish_exports, read_gold, rebuild_silver, refine, serve_gold
 from rentfold.reports.dashboard import neighborhood_detail
 from rentfold.schemas import GOLD, GOLD_EXPORTS, RAW_LISTINGS, SILVER
-from rentfold.sources import silver
 from rentfold.sources.lake import Lake
 from rentfold.sources.serving import ContractError, publish
 from rentfold.sources.tables import table_path
@@ -20,6 +19,7 @@ from rentfold.sources.versioned import SnapshotTable, UpsertTable
 from rentfold.streaming.listings import append_silver
 from rentfold.streaming.runner import StreamFolder, arriving
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.faults import data_files, stop_in_swap
 from tests.rows import HOME, frame, scraped, write_rows
 
 
@@ -91,6 +91,20 @@ def test_a_failed_stage_publishes_nothing_and_a_restart_completes(spark, lake, a
     assert_matches_sql(refine(spark, bronze, lookup, lake), refine_sql.GOLD_OF_BRONZE, awkward_dir)
 
 
+def test_gold_is_served_from_its_own_files_and_refused_gold_never_replaces_them(spark, lake):
+    for prices in ([1], [2, 3]):
+        rows = [gold_row(price) for price in prices]
+        assert_same_rows(serve_gold(frame(spark, rows, GOLD), lake), rows)
+        assert sorted(spark.table(lake.table).inputFiles()) == sorted(read_gold(spark, lake).inputFiles())
+        for _ in range(2):
+            with pytest.raises(ContractError):
+                serve_gold(frame(spark, [gold_row(9, None)], GOLD), lake)
+            spark.catalog.refreshTable(lake.table)
+            assert_same_rows(spark.table(lake.table), rows)
+            assert_same_rows(read_gold(spark, lake), rows)
+    assert not data_files(lake.serving)
+
+
 def test_merging_adds_only_what_silver_lacks(spark, lake, tmp_path):
     bronze = write_rows(tmp_path / "bronze.parquet", [scraped(100), scraped(100)], RAW_LISTINGS)
     assert rebuild_silver(spark, bronze, lake.silver) == 1
@@ -141,13 +155,7 @@ def test_a_correction_that_stopped_halfway_is_finished_by_the_next_job(spark, la
     rows = frame(spark, [scraped(100, run=1), scraped(200, run=2)], RAW_LISTINGS)
     merge_into_silver(rows, lake.silver)
 
-    def die(spark, folder: str, damaged: bool) -> None:
-        spark.range(1).select(
-            F.raise_error("disk full").cast("int").alias("price")
-        ).write.mode("overwrite").parquet(folder)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(silver, "_finish_rewrite", die)
+    with stop_in_swap(after_moves=1):
         retract_replaced(rows, lake.silver)
     merge_into_silver(frame(spark, [scraped(300, on=7)], RAW_LISTINGS), lake.silver)
     assert_same_rows(spark.read.parquet(lake.silver).select("price"), [(200,), (300,)])
