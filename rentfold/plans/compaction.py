@@ -1,13 +1,17 @@
 """Merging the small files of a bronze folder, date by date, without changing a row."""
 
 import logging
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentfold.functions.dates import by_date, on_dates
 from rentfold.schemas import LISTING
 from rentfold.sources import files
+from rentfold.sources.bronze import differing_dates, snapshot_files
+from rentfold.sources.swaps import finish_swaps, swap_files
 
 log = logging.getLogger(__name__)
 
@@ -18,38 +22,34 @@ class CompactionError(RuntimeError):
     """A date's new files do not hold the rows of its old ones, which were left in place."""
 
 
-def compact_bronze(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+def compact_bronze(spark: SparkSession, folder: str, rows_per_file: int | None = ROWS_PER_FILE) -> list[date]:
     """Rewrite the dates that have too many files or too large ones, and return them.
 
     A date within `rows_per_file` ends up as one file, and a busier one as at most twice as many as
-    it needs. The new files are first written beside the folder and checked against the old ones. If
-    the job stops while replacing them, run it again before anything else writes those dates: it
-    restores from that copy whatever is missing.
+    it needs. Without a target every date gets one file, however large. The new files are written once,
+    read back and compared with the old ones, and then swapped in. Files that arrive meanwhile stay,
+    and a job that stops is finished by the next one that opens the folder.
     """
     if files.exists(spark, f"{folder}/_spark_metadata"):
-        raise ValueError(f"{folder} is read through a stream's log, which would still name the old files")
-    copy = f"{folder.rstrip('/')}.rentfold-compaction"
-    if files.exists(spark, f"{copy}/_checked"):
-        _restore(spark, copy, folder)
-    if not _has_rows(spark, folder):
+        raise ValueError(f"{folder} is read through a file sink's log, which would still name the old files")
+    finish_swaps(spark, folder)
+    if not files.matching(spark, f"{folder}/scrape_date=*/[!._]*"):
         return []
 
-    bronze = _read(spark, folder)
-    needed = F.ceil(F.col("n_rows") / rows_per_file)
-    allowed = F.when(needed > 1, F.ceil(2 * F.col("n_rows") / rows_per_file)).otherwise(1)
-    untidy = layout(bronze).where((F.col("n_files") > allowed) | (F.col("largest_file") > rows_per_file))
-    parts = dict(untidy.select("scrape_date", needed).collect())
+    # With the columns of all files, so that none is lost where deliveries differ.
+    bronze = spark.read.option("mergeSchema", True).parquet(folder)
+    paths = snapshot_files(bronze)
+    parts = _needed_parts(bronze, {day: len(found) for day, found in paths.items()}, rows_per_file)
     if not parts:
         return []
+    old = bronze.where(on_dates(parts))
 
-    old = bronze.where(F.col("scrape_date").isin(*parts))
-    _write(old, parts, rows_per_file, copy, "static")
-    new = _read(spark, copy)
-    if _fingerprints(old) != _fingerprints(new):
-        raise CompactionError(f"the files in {copy} differ from those in {folder}")
-    files.touch(spark, f"{copy}/_checked")
-    _write(new, parts, rows_per_file, folder, "dynamic")
-    _empty(spark, copy)
+    def write_and_check(location: str) -> None:
+        _write(old, parts, rows_per_file, location)
+        if wrong := differing_dates(old, spark.read.schema(old.schema).parquet(location)):
+            raise CompactionError(f"the new files of {', '.join(map(str, wrong))} differ from those in {folder}")
+
+    swap_files(spark, folder, write_and_check, [path for day in parts for path in paths[day]])
     log.info("compacted %d dates of %s", len(parts), folder)
     return sorted(parts)
 
@@ -77,46 +77,24 @@ def inventory(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _has_rows(spark: SparkSession, folder: str) -> bool:
-    return bool(files.matching(spark, f"{folder}/scrape_date=*/[!._]*"))
-
-
-def _read(spark: SparkSession, folder: str) -> DataFrame:
-    """With the columns of all files, so that none is lost where deliveries differ."""
-    return spark.read.option("mergeSchema", True).parquet(folder)
+def _needed_parts(bronze: DataFrame, file_counts: dict[date, int], rows_per_file: int | None) -> dict[date, int]:
+    """For each date that is not compact, the number of files that its rows need. No column is read."""
+    if rows_per_file is None:
+        return {day: 1 for day, count in file_counts.items() if count > 1}
+    parts = {}
+    for day, rows, _, largest_file in layout(bronze).collect():
+        needed = math.ceil(rows / rows_per_file)
+        allowed = 1 if needed == 1 else math.ceil(2 * rows / rows_per_file)
+        if day and (file_counts[day] > allowed or largest_file > rows_per_file):
+            parts[day] = needed
+    return parts
 
 
-def _write(rows: DataFrame, parts: dict[date, int], rows_per_file: int, folder: str, mode: str) -> None:
+def _write(rows: DataFrame, parts: dict[date, int], rows_per_file: int | None, location: str) -> None:
     """A row's part follows its place in its old file, so that even copies of one row are spread."""
-    count = F.create_map(*(F.lit(value) for pair in parts.items() for value in pair))[F.col("scrape_date")]
-    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), count)
+    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), by_date(parts))
     tasks = max(
         int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(n for n in parts.values() if n > 1)
     )
     dealt = rows.withColumn("_part", part).repartition(tasks, "scrape_date", "_part").drop("_part")
-    writer = dealt.write.mode("overwrite").options(partitionOverwriteMode=mode, maxRecordsPerFile=rows_per_file)
-    writer.partitionBy("scrape_date").parquet(folder)
-
-
-def _fingerprints(rows: DataFrame) -> set[tuple]:
-    """A row for each date, with sums that do not depend on the order of its rows."""
-    return set(rows.groupBy("scrape_date").agg(F.count("*"), F.sum(_row_hash(rows))).collect())
-
-
-def _row_hash(rows: DataFrame) -> Column:
-    names = sorted(rows.columns)
-    return F.xxhash64(*names, *(F.col(name).isNull() for name in names)).cast("decimal(38, 0)")
-
-
-def _restore(spark: SparkSession, copy: str, folder: str) -> None:
-    lost = _read(spark, copy)
-    if _has_rows(spark, folder):
-        dates = [day for (day,) in lost.select("scrape_date").distinct().collect()]
-        present = spark.read.schema(lost.schema).parquet(folder).where(F.col("scrape_date").isin(*dates))
-        lost = lost.exceptAll(present)
-    lost.write.mode("append").partitionBy("scrape_date").parquet(folder)
-    _empty(spark, copy)
-
-
-def _empty(spark: SparkSession, copy: str) -> None:
-    spark.range(0).write.mode("overwrite").parquet(copy)
+    dealt.write.option("maxRecordsPerFile", rows_per_file or 0).partitionBy("scrape_date").parquet(location)

@@ -1,6 +1,7 @@
 """Streams over pages as the crawler stores them. A page stored twice counts once, however late."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from rentfold.functions.pages import is_good_fetch
 from rentfold.operators.cards import LISTING_CARDS, bronze_fields, card_rows, with_cards
 from rentfold.operators.skew import drop_copies
+from rentfold.plans.compaction import compact_bronze
 from rentfold.plans.ingest import in_plan
-from rentfold.schemas import BRONZE, DATE, INT, LONG, schema_of
+from rentfold.schemas import BRONZE, DATE, INT, LISTING, LONG, schema_of
 from rentfold.streaming.runner import StreamFolder, run_available, stream_table
 
 STREAMED_BRONZE = schema_of(schema_of(fetch_id=LONG, card_index=INT, scrape_date=DATE), BRONZE)
@@ -38,6 +40,29 @@ def append_bronze(pages: DataFrame, folder: StreamFolder, files_per_date: int |
     return folder.read("bronze", STREAMED_BRONZE)
 
 
+def consolidate_bronze(spark: SparkSession, bronze_path: str) -> list[date]:
+    """Bring each date of the folder that `append_bronze` writes down to one file, and return those rewritten.
+
+    Run it between two sittings of the stream. What pages the stream has seen is in its own state, so it
+    goes on as before, and a late page adds a file to its date. For dates too large for one file, give
+    `compact_bronze` a target instead.
+    """
+    return compact_bronze(spark, bronze_path, rows_per_file=None)
+
+
+def streamed_inventory(bronze: DataFrame) -> DataFrame:
+    """Per date of a streamed bronze folder: its rows, fetches and files, and a checksum of its cards."""
+    parts = bronze.groupBy("scrape_date", "fetch_id", "_metadata.file_path").agg(
+        F.count("*").alias("n_rows"), F.sum(F.crc32(F.concat_ws("|", "fetch_id", "card_index", *LISTING))).alias("sum")
+    )
+    return parts.groupBy("scrape_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("fetch_id").alias("fetches"),
+        F.count_distinct("file_path").alias("n_files"),
+        F.sum("sum").alias("checksum"),
+    )
+
+
 def update_fetch_health(
     pages: DataFrame, folder: StreamFolder, window: str = "30 minutes", slide: str = "10 minutes"
 ) -> DataFrame:

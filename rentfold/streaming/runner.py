@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from rentfold import schemas
 from rentfold.sources.scratch import work_folder
+from rentfold.sources.swaps import finish_swaps, is_committed, swap_files
 from rentfold.sources.tables import read_if_present, replace_table, table_path
 from rentfold.sources.versioned import UpsertTable
 
@@ -79,12 +80,25 @@ class StreamFolder:
         return UpsertTable(self.spark, self.path(name), schema, keys)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
+        finish_swaps(self.spark, self.path(name))
         return read_if_present(self.spark, self.path(name), schema)
 
     def appending(self, name: str, rows: DataFrame, *partition_by: str) -> DataStreamWriter:
-        """Append to a Parquet folder, whose own log makes each batch count once."""
-        writer = self._writer(name, rows).format("parquet").option("path", self.path(name))
-        return writer.partitionBy(*partition_by) if partition_by else writer
+        """Append to a plain Parquet folder by one named swap per batch, which makes each count once.
+
+        Spark's file sink would keep a log of the files, and so keep them from ever being merged.
+        """
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            spark, folder, swap = batch.sparkSession, self.path(name), f"batch-{batch_id}"
+            finish_swaps(spark, folder)
+            if is_committed(spark, folder, swap):
+                # The rows are stored, but the stream's state has yet to see them.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                swap_files(spark, folder, batch.write.partitionBy(*partition_by).parquet, name=swap)
+
+        return self.each_batch(name, rows, append)
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

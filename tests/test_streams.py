@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from rentfold.plans import refine_sql
+from rentfold.plans.refine import rebuild_silver
 from rentfold.schemas import RAW_LISTINGS, TABLES
 from rentfold.sources.tables import read_table
 from rentfold.streaming import flats, listings, pages, streams_sql, waits
@@ -15,7 +16,8 @@ from rentfold.streaming.runner import StreamFolder, arriving, stream_table
 from tests import brute_force
 from tests.awkward import AWKWARD_TABLES
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import HOME, frame, moment, scraped, write_rows
+from tests.faults import data_files, stop_in_swap
+from tests.rows import HOME, card, day, frame, moment, page, scraped, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -153,6 +155,33 @@ def test_streamed_bronze_takes_each_page_once(folder, awkward_dir):
     assert Path(folder.path("bronze"), "scrape_date=2024-01-01").is_dir()
 
 
+def test_the_page_stream_goes_on_after_consolidations_and_stops(spark, folder, tmp_path):
+    bronze = folder.path("bronze")
+
+    def deliver(name: str, *fetches: tuple[int, int]):
+        stored = [page(fetch, card(100 * fetch) * 2, on=on) for fetch, on in fetches]
+        write_rows(tmp_path / "inbox" / f"{name}.parquet", stored, TABLES["stored_pages"])
+        return pages.append_bronze(arriving(spark, str(tmp_path / "inbox"), TABLES["stored_pages"]), folder)
+
+    deliver("first", (1, 0), (2, 1))
+    deliver("second", (3, 0))
+    single = {name: data for name, data in data_files(bronze).items() if str(day(1)) in name}
+    assert pages.consolidate_bronze(spark, bronze) == [day(0)]
+
+    forget_last_commit(folder)
+    with stop_in_swap(after_moves=1):
+        deliver("late", (1, 0), (4, 0), (5, 2))
+    deliver("again", (3, 0), (5, 2))
+    with stop_in_swap(after_moves=1):
+        pages.consolidate_bronze(spark, bronze)
+    assert rebuild_silver(spark, bronze, str(tmp_path / "silver")) == 5
+
+    assert pages.consolidate_bronze(spark, bronze) == []
+    assert single.items() <= data_files(bronze).items()
+    inventory = pages.streamed_inventory(spark.read.parquet(bronze))
+    assert_same_rows(inventory.drop("checksum"), [(day(0), 6, 3, 1), (day(1), 2, 1, 1), (day(2), 2, 1, 1)])
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark, awkward_dir):
     before = spark.conf.getAll
     pages.stream_fetch_health(spark, awkward_dir)
