@@ -19,19 +19,25 @@ from rentfold.operators.outliers import THRESHOLD, Screen
 NOTHING = (math.inf, -math.inf)
 
 
-def survivors_by_night(rows: DataFrame, nights: int, columns: Sequence[str], summed: str) -> list[Screen]:
-    """For each night, the statistics of the column `summed` over the rows that pass its screens.
+def survivors_by_night(
+    rows: DataFrame, nights: int, columns: Sequence[str], summed: str
+) -> tuple[list[Screen], DataFrame]:
+    """The statistics of the column `summed` over each night's survivors, and the last night's survivors themselves.
 
     `rows` is a stored table with the number of each row's `first_night`, from 0.
     """
-    bounds = {}
+    bounds, some_row = {}, rows.head()
+    # Squares are taken around a value from the data, which keeps coordinates from cancelling.
+    origins = {column: some_row[column] if some_row else 0 for column in {*columns, summed}}
     for column in columns:
-        screens = _measure(rows, nights, column, bounds)
+        screens = _measure(rows, nights, column, origins[column], bounds)
         bounds[column] = [screen.bounds if screen.has_spread else NOTHING for screen in screens]
-    return _measure(rows, nights, summed, bounds)
+    return _measure(rows, nights, summed, origins[summed], bounds), rows.where(_passes(bounds, F.lit(nights - 1)))
 
 
-def _measure(rows: DataFrame, nights: int, column: str, bounds: dict[str, list[tuple[float, float]]]) -> list[Screen]:
+def _measure(
+    rows: DataFrame, nights: int, column: str, origin: float, bounds: dict[str, list[tuple[float, float]]]
+) -> list[Screen]:
     first = F.col("first_night")
     since = F.sequence(first, F.lit(nights - 1))
     from_then_on = {name: list(accumulate(pairs[::-1], _overlap))[::-1] for name, pairs in bounds.items()}
@@ -43,8 +49,6 @@ def _measure(rows: DataFrame, nights: int, column: str, bounds: dict[str, list[t
         F.min(column).alias("low"),
         F.max(column).alias("high"),
     )
-    # Squares are taken around a value from the data, which keeps coordinates from cancelling.
-    origin = F.lit((rows.select(column).head() or [0])[0])
     offset = F.col("mean") - origin
     totals = groups.withColumn("night", F.explode(F.coalesce("kept_on", since))).groupBy("night").agg(
         F.sum("n"),

@@ -1,29 +1,40 @@
-"""The whole night in order: ingest, then refine and publish, with a ledger of what each night left."""
+"""The whole night in order: ingest, then refine and publish, with a ledger of what each night left.
 
-from bisect import bisect_right
-from collections.abc import Iterable
+The ledger remembers the files of every snapshot that it has seen published, and silver the night that
+added each listing. So a run types only the snapshots from the earliest changed one on, which is
+usually its own. Gold's statistics move with every row, so silver is located and screened whole, once.
+"""
+
+import hashlib
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple, dataclass, replace
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentfold.operators.cleaning import complete_listings
+from rentfold.functions.dates import on_dates
+from rentfold.operators.cleaning import first_sightings
 from rentfold.operators.nightly_screens import survivors_by_night
 from rentfold.operators.outliers import GOLD_SCREENS
 from rentfold.operators.remote_calls import Service
 from rentfold.plans.ingest import EmptyCrawlError, ingest
-from rentfold.plans.refine import current_lookup, locate, refine
+from rentfold.plans.refine import locate, lookup_for, refine, serve_gold
 from rentfold.reports.dashboard import average_apartments
-from rentfold.schemas import CRAWL_RUNS, DATE, DOUBLE, LISTING, LONG, STORED_PAGES, TEXT, schema_of
+from rentfold.schemas import CRAWL_RUNS, DATE, DOUBLE, LONG, STORED_PAGES, TEXT, schema_of
 from rentfold.sources import files
-from rentfold.sources.bronze import read_snapshots
+from rentfold.sources.bronze import read_snapshots, snapshot_files
 from rentfold.sources.lake import Lake
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import passing_copies, staged
+from rentfold.sources.silver import SilverTable
 from rentfold.sources.tables import read_parquet, table_path
 from rentfold.sources.versioned import SnapshotTable
 
-LEDGER = schema_of(
+log = logging.getLogger(__name__)
+
+STORED_LEDGER = schema_of(
     scrape_date=DATE,
     outcome=TEXT,
     bronze_rows=LONG,
@@ -31,9 +42,24 @@ LEDGER = schema_of(
     served_rows=LONG,
     avg_total_price=DOUBLE,
     served_as_of=DATE,
+    snapshot=TEXT,
 )
 
 
+@dataclass(frozen=True)
+class Night:
+    """A row of the stored ledger. `snapshot` is a digest of the names of a published night's bronze files."""
+
+    scrape_date: date
+    outcome: str = "failed"
+    bronze_rows: int = 0
+    silver_rows: int = 0
+    served_rows: int = 0
+    avg_total_price: float | None = None
+    served_as_of: date | None = None
+    snapshot: str | None = None
+
+
 def run_nights(
     spark: SparkSession,
     pages_path: str,
@@ -53,46 +79,98 @@ def run_nights(
     `allow_empty`, the run ends in `EmptyCrawlError` once the ledger is written.
 
     Only the last night's layers would remain, so only those are built, and refining starts when
-    ingest has finished. The ledger still tells what each night would have served.
+    ingest has finished. The ledger still tells what each night would have served. If an old date is
+    run again, the nights from then on are entered anew; earlier ones stay as they were.
     """
     report = ingest(spark, pages_path, lake.bronze, first_date, last_date)
+    ledger = SnapshotTable(spark, lake.ledger, STORED_LEDGER)
+    recorded = [Night(*row) for row in ledger.read().collect()]
+    published = {night.scrape_date: night for night in recorded if night.snapshot}
     if report.filed:
-        refine(spark, lake.bronze, lookup_path, lake, geocoder, tolerant)
-
-    ledger = SnapshotTable(spark, lake.ledger, LEDGER)
-    crawled = _dates(read_parquet(spark, pages_path, STORED_PAGES))
-    if runs_path:
-        crawled |= _dates(read_parquet(spark, runs_path, CRAWL_RUNS))
-    nights = {first_date} if first_date == last_date else {day for day in crawled if first_date <= day <= last_date}
-    lookup = current_lookup(spark, lookup_path, lake if geocoder else None)
-    ledger.replace(night_ledger(read_snapshots(spark, lake.bronze), lookup, nights | _dates(ledger.read()), tolerant))
+        with passing_copies():
+            published = _catch_up(spark, published, lookup_path, lake, geocoder, tolerant)
+
+    nights = {night.scrape_date for night in recorded}
+    if first_date == last_date:
+        nights.add(first_date)
+    else:
+        crawled = _dates(read_parquet(spark, pages_path, STORED_PAGES))
+        crawled |= _dates(read_parquet(spark, runs_path, CRAWL_RUNS)) if runs_path else set()
+        nights |= {day for day in crawled if first_date <= day <= last_date}
+    rows = list(map(astuple, _with_failed_nights(published, nights)))
+    ledger.replace(spark.createDataFrame(rows, STORED_LEDGER).coalesce(1))
     if not report.filed and not allow_empty:
         raise EmptyCrawlError(f"no cards from {first_date} to {last_date}")
-    return ledger.read()
+    return ledger.read().drop("snapshot")
+
+
+def _catch_up(
+    spark: SparkSession,
+    published: Mapping[date, Night],
+    lookup_path: str,
+    lake: Lake,
+    geocoder: Service | None,
+    tolerant: bool,
+) -> dict[date, Night]:
+    """Bring silver, gold and the serving table in line with bronze, and return the nights that have a snapshot."""
+    bronze, silver = read_snapshots(spark, lake.bronze), SilverTable(spark, lake.silver)
+    snapshots = {day: _digest(paths) for day, paths in sorted(snapshot_files(bronze).items())}
+    days = list(snapshots)
+    settled = _unchanged(published, snapshots)[: len(days) - 1]
+    silver_rows = _update_silver(silver, bronze, days, len(settled))
+    if silver_rows[: len(settled)] != [night.silver_rows for night in settled]:
+        log.warning("%s is not as the ledger left it, and is rebuilt", silver.folder)
+        settled, silver_rows = [], _update_silver(silver, bronze, days, 0)
+
+    due, listings = days[len(settled) :], silver.read()
+    first_night = F.greatest(F.array_position(F.lit(due), F.col("added_on")) - 1, F.lit(0)).cast("int")
+    dated = listings.withColumn("first_night", first_night).drop("added_on")
+    lookup = lookup_for(listings, lookup_path, lake, geocoder, tolerant)
+    located = staged(locate(dated, lookup, tolerant, lake.unmatched))
+    served, gold = survivors_by_night(located, len(due), GOLD_SCREENS, "total_price")
+    serve_gold(gold.drop("first_night"), lake)
+
+    bronze_rows = dict(bronze.where(on_dates(due)).groupBy("scrape_date").count().collect())
+    entered = [
+        Night(day, "published", bronze_rows[day], rows, kept.rows, kept.mean, day, snapshots[day])
+        for day, rows, kept in zip(due, silver_rows[len(settled) :], served)
+    ]
+    return {night.scrape_date: night for night in settled + entered}
 
 
-def night_ledger(bronze: DataFrame, lookup: DataFrame, nights: Iterable[date], tolerant: bool = False) -> DataFrame:
-    """What silver and the serving table held after each of `nights` and each date that has a snapshot.
+def _unchanged(published: Mapping[date, Night], snapshots: Mapping[date, str]) -> list[Night]:
+    """The published nights before the first date whose snapshot is new, replaced or gone."""
+    days = sorted({*published, *snapshots})
+    same = takewhile(lambda day: day in published and published[day].snapshot == snapshots.get(day), days)
+    return [published[day] for day in same]
 
-    A night is "published" if it has a snapshot and else "failed". Its screens see no later night.
+
+def _update_silver(silver: SilverTable, bronze: DataFrame, days: list[date], settled: int) -> list[int]:
+    """Take in the snapshots of all but the first `settled` days afresh, and return silver's size after each day.
+
+    There are no sizes if silver has rows of none of the days, as after a rebuild, which dates none.
     """
-    sizes = dict(bronze.groupBy("scrape_date").count().collect())
-    published, states = sorted(sizes), [(0, 0, None, None)]
-    if published:
-        first_night = (F.array_position(F.lit(published), F.min("scrape_date")) - 1).cast("int")
-        silver = staged(
-            complete_listings(bronze, "scrape_date").groupBy(*LISTING).agg(first_night.alias("first_night"))
-        )
-        added = dict(silver.groupBy("first_night").count().collect())
-        located = staged(locate(silver, lookup, tolerant).select("first_night", *GOLD_SCREENS))
-        served = survivors_by_night(located, len(published), GOLD_SCREENS, "total_price")
-        silver_rows = accumulate(added.get(night, 0) for night in range(len(published)))
-        states += [(rows, gold.rows, gold.mean, day) for rows, gold, day in zip(silver_rows, served, published)]
-    rows = [
-        (day, "published" if day in sizes else "failed", sizes.get(day, 0), *states[bisect_right(published, day)])
-        for day in sorted({*nights, *sizes})
-    ]
-    return bronze.sparkSession.createDataFrame(rows, LEDGER).coalesce(1)
+    arrivals = first_sightings(bronze.where(on_dates(days[settled:])))
+    if settled:
+        silver.delete_where(F.col("added_on") > days[settled - 1])
+        silver.add(arrivals)
+    else:
+        silver.replace(staged(arrivals))
+    added = dict(silver.read().groupBy("added_on").count().collect())
+    return list(accumulate(added.get(day, 0) for day in days)) if added.keys() <= set(days) else []
+
+
+def _with_failed_nights(published: Mapping[date, Night], nights: Iterable[date]) -> list[Night]:
+    """The whole ledger. A night that was not published leaves things as the night before did."""
+    ledger, latest = [], Night(date.min)
+    for day in sorted({*nights, *published}):
+        latest = published.get(day) or replace(latest, scrape_date=day, outcome="failed", bronze_rows=0, snapshot=None)
+        ledger.append(latest)
+    return ledger
+
+
+def _digest(paths: list[str]) -> str:
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()
 
 
 def _dates(table: DataFrame) -> set[date]:

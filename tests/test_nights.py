@@ -1,6 +1,5 @@
 """Running nights, their ledger, and compacting the bronze that they leave."""
 
-import shutil
 from pathlib import Path
 from statistics import fmean
 from uuid import uuid4
@@ -9,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from rentfold.__main__ import main
-from rentfold.plans import compaction
+from rentfold.plans import compaction, nightly
 from rentfold.plans.ingest import EmptyCrawlError
 from rentfold.plans.nightly import nightly_run_ledger, run_nights
+from rentfold.plans.refine import rebuild_silver
 from rentfold.schemas import GEOCODE_LOOKUP, RAW_LISTINGS, STORED_PAGES
 from rentfold.sources.lake import Lake
 from rentfold.sources.tables import read_parquet
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
+from tests.faults import data_files, stop_in_swap, unreadable
 from tests.rows import arrow_table, card, day, page, scraped, stored_rows, write_rows
 
 
@@ -68,6 +69,40 @@ def test_an_empty_night_fails_alone_but_not_a_range(spark, tmp_path):
     assert spark.table(lake.table).count() == 2
 
 
+def test_a_night_reads_only_the_snapshots_that_changed_and_locates_once(spark, tmp_path, monkeypatch):
+    def cards(*numbers: int) -> str:
+        return "".join(card(1000 * n, f"Rua {n}", size=40 + n) for n in numbers)
+
+    def night(number: int) -> list[tuple]:
+        pages = write_rows(tmp_path / "pages.parquet", stored, STORED_PAGES)
+        return [row[2:6] for row in sorted(rows_of(run_nights(spark, pages, lookup, lake, day(number), day(number))))]
+
+    def entry(bronze_rows: int, *numbers: int) -> tuple:
+        return bronze_rows, len(numbers), len(numbers), pytest.approx(1000 * fmean(numbers) + 500)
+
+    places = [(f"Rua {n}, Vila B, Porto C", 0, float(n), float(n)) for n in range(9)]
+    lookup = write_rows(tmp_path / "lookup.parquet", places, GEOCODE_LOOKUP)
+    lake = Lake(str(tmp_path / "lake"), f"test_{uuid4().hex}.listings")
+    stored = [page(1, cards(1, 2)), page(2, cards(2, 3, 4), on=1), page(3, cards(4, 5), on=2), page(4, cards(6), on=3)]
+    locating, locate = [], nightly.locate
+    monkeypatch.setattr(nightly, "locate", lambda *arguments: locating.append(1) or locate(*arguments))
+
+    night(0)
+    for number in (1, 2):
+        with unreadable(lake.bronze, data_files(lake.bronze)):
+            ledger = night(number)
+    assert ledger == [entry(2, 1, 2), entry(3, 1, 2, 3, 4), entry(2, 1, 2, 3, 4, 5)] and len(locating) == 3
+
+    stored.append(page(5, cards(8), on=1, run=9))
+    with unreadable(lake.bronze, [name for name in data_files(lake.bronze) if str(day(0)) in name]):
+        rerun = night(1)
+    assert rerun == [entry(2, 1, 2), entry(1, 1, 2, 8), entry(2, 1, 2, 8, 4, 5)]
+
+    rebuild_silver(spark, lake.bronze, lake.silver)
+    assert night(3)[2:] == [entry(2, 1, 2, 8, 4, 5), entry(1, 1, 2, 8, 4, 5, 6)]
+    assert_same_rows(spark.table(lake.table).select("price"), [(1000 * n,) for n in (1, 2, 4, 5, 6, 8)])
+
+
 ROWS = [scraped(n % 3, on=0) for n in range(9)] + [scraped(None, "", on=1)] * 45 + [scraped(7, on=2)]
 
 
@@ -97,22 +132,28 @@ def test_compaction_merges_what_it_must_and_then_nothing(spark, bronze):
     assert sorted(bronze.rglob("*.parquet")) == names
 
 
-@pytest.mark.parametrize("lost_dates", [0, 1])
-def test_a_compaction_that_stopped_while_replacing_loses_and_repeats_nothing(spark, bronze, monkeypatch, lost_dates):
-    write = compaction._write
+@pytest.mark.parametrize("moves", [0, 3, 9])
+def test_a_compaction_that_stopped_while_replacing_loses_and_repeats_nothing(spark, bronze, moves):
+    with stop_in_swap(moves):
+        compaction.compact_bronze(spark, str(bronze), rows_per_file=10)
+    assert compaction.compact_bronze(spark, str(bronze), rows_per_file=10) == []
+    assert_compact(spark, bronze)
+
+
+def test_the_checked_files_end_up_in_bronze_beside_those_that_arrived_meanwhile(spark, bronze, monkeypatch):
+    write, written = compaction._write, []
+    late, content = f"scrape_date={day(0)}/late.parquet", (bronze / f"scrape_date={day(0)}" / "0.parquet").read_bytes()
 
-    def die(rows, parts, rows_per_file, folder, mode):
-        if folder != str(bronze):
-            return write(rows, parts, rows_per_file, folder, mode)
-        for number in range(lost_dates):
-            shutil.rmtree(bronze / f"scrape_date={day(number)}")
-        raise OSError("made-up stop")
+    def recording(rows, parts, rows_per_file, location):
+        write(rows, parts, rows_per_file, location)
+        written.append(data_files(location))
+        (bronze / late).write_bytes(content)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(compaction, "_write", die)
-        compaction.compact_bronze(spark, str(bronze), rows_per_file=10)
+    untouched = {name: data for name, data in data_files(bronze).items() if str(day(2)) in name}
+    monkeypatch.setattr(compaction, "_write", recording)
     compaction.compact_bronze(spark, str(bronze), rows_per_file=10)
-    assert_compact(spark, bronze)
+    [checked] = written
+    assert data_files(bronze) == {**untouched, **checked, late: content}
 
 
 def test_new_files_that_differ_replace_nothing(spark, bronze, monkeypatch):
