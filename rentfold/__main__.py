@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 from rentfold.jobs import folder_jobs
 from rentfold.operators.remote_calls import Service
+from rentfold.plans.backfill import repair_lake
 from rentfold.plans.compaction import ROWS_PER_FILE, compact_bronze
 from rentfold.plans.download import crawl, repair
 from rentfold.plans.ingest import EmptyCrawlError, ingest
+from rentfold.plans.lineage import trace_cards
 from rentfold.plans.nightly import run_nights
-from rentfold.plans.refine import refine
-from rentfold.schemas import CRAWL_RUNS, SAVED_SEARCHES
+from rentfold.plans.refine import current_lookup, refine
+from rentfold.schemas import CRAWL_RUNS, SAVED_SEARCHES, STORED_PAGES
 from rentfold.session import build_session
 from rentfold.sources.geocoder import HttpGeocoder
 from rentfold.sources.lake import Lake
@@ -53,7 +55,17 @@ def _night(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    compact_bronze(spark, args.bronze, args.rows_per_file)
+    compact_bronze(spark, args.bronze, args.rows_per_file or None)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = repair_lake(spark, args.pages, args.lookup, Lake(args.lake, args.table), dict(args.fallback))
+    report.where("repaired_rows > 0").orderBy("scrape_date").show(report.count())
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    pages = read_parquet(spark, args.pages, STORED_PAGES)
+    trace_cards(pages, current_lookup(spark, args.lookup), Lake(args.lake).lineage).groupBy("fate").count().show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +127,21 @@ def _parser() -> argparse.ArgumentParser:
     command("night", _night, "ingest, then refine, and keep the ledger of nights", lake, pages, runs, gold)
     compacting = command("compact", _compact, "merge the small files of a bronze folder")
     compacting.add_argument("--bronze", required=True, help="folder with a subfolder per scrape_date")
-    compacting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compacting.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="0 for one file per date")
+    repairing = command("backfill", _backfill, "read the pages again after a redesign, and publish", lake)
+    repairing.add_argument("--table", default=Lake.table, help="serving table, as database.table")
+    repairing.add_argument(
+        "--fallback",
+        required=True,
+        nargs=2,
+        action="append",
+        metavar=("OLD", "NEW"),
+        help="a selector, and the one to try where it matches nothing",
+    )
+    tracing = command("trace", _trace, "write down what became of every scraped card", lake)
+    for rereading in (repairing, tracing):
+        rereading.add_argument("--pages", required=True, help="Parquet table of stored search pages")
+        rereading.add_argument("--lookup", required=True, help="Parquet table of geocoder candidates")
     query = command("query", _query, "run a report, model or stream on a data folder")
     jobs = folder_jobs()
     query.formatter_class = argparse.RawDescriptionHelpFormatter

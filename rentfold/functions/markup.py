@@ -40,17 +40,30 @@ def _step(selector: str) -> tuple:
     return tag and tag.lower(), css_class, attribute and attribute.lower(), value
 
 
+def telltale(selector: str) -> str:
+    """A Java pattern that every page with a match for the selector holds, so that others need not be parsed.
+
+    That is its class or value in plain letters, or else an entity in some such attribute, which may spell it.
+    """
+    tag, css_class, attribute, value = _step(selector)
+    if not css_class and not value:
+        return rf"(?i:<\Q{tag}\E)"
+    name = "class" if css_class else attribute
+    return rf"""\Q{css_class or value}\E|(?i:\Q{name}\E)\s*+=\s*+(?:"[^"&]*+|'[^'&]*+|[^\s&>]*+)&"""
+
+
 class CardFinder:
     """Gives the field texts of each card in a page.
 
     A selector is `tag`, `.class`, `[attribute=value]` or a combination. A field may have several,
     separated by spaces; each takes the first match among the descendants of the one before.
+    In `a|b`, the second selector is tried only where the first has no match.
     """
 
     def __init__(self, card: str, fields: Mapping[str, str]):
         self._card = _step(card)
-        self._paths = [[_step(part) for part in path.split(" ")] for path in fields.values()]
-        self._steps = {self._card, *(step for path in self._paths for step in path)}
+        self._paths = [[tuple(map(_step, part.split("|"))) for part in path.split(" ")] for path in fields.values()]
+        self._steps = {self._card, *(step for path in self._paths for choices in path for step in choices)}
         self._known_tags: dict[str, tuple] = {}
 
     def cards(self, html: str) -> list[tuple[str | None, ...]]:
@@ -60,12 +73,15 @@ class CardFinder:
         starts, ends = self._elements(pieces[1::2])
 
         def field(at: int, path: list[tuple]) -> str | None:
-            for step in path:
-                matches = starts[step]
-                following = bisect_right(matches, at)
-                if following == len(matches) or matches[following] >= ends[at]:
+            for choices in path:
+                for step in choices:
+                    matches = starts[step]
+                    following = bisect_right(matches, at)
+                    if following < len(matches) and matches[following] < ends[at]:
+                        at = matches[following]
+                        break
+                else:
                     return None
-                at = matches[following]
             return "".join(map(unescape, texts[at + 1 : ends[at] + 1]))
 
         return [tuple(field(at, path) for path in self._paths) for at in starts[self._card]]

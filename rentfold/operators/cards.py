@@ -4,7 +4,7 @@ Pages are parsed in the tasks that scan them, and only the extracted text is shu
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,14 @@ class CardLayout:
     fields: Mapping[str, str]
     trimmed: frozenset[str] = field(default_factory=frozenset)
 
+    def with_fallbacks(self, fallbacks: Mapping[str, str]) -> "CardLayout":
+        """The layout in which each given selector of a field has another to try where it matches nothing."""
+        paths = {name: path.split(" ") for name, path in self.fields.items()}
+        if unknown := set(fallbacks).difference(*paths.values()):
+            raise ValueError(f"no field uses {', '.join(sorted(unknown))}")
+        either = {selector: f"{selector}|{fallback}" for selector, fallback in fallbacks.items()}
+        return replace(self, fields={name: " ".join(map(either.get, path, path)) for name, path in paths.items()})
+
 
 # The markup of the rental site's search results.
 LISTING_CARDS = CardLayout(
@@ -93,10 +101,11 @@ def card_rows(parsed: DataFrame, *keep: str) -> DataFrame:
     return cards.select(*keep, "card_index", "card.*")
 
 
-def bronze_fields() -> list[Column]:
-    """The six bronze texts of a `LISTING_CARDS` row, with "" for whatever is missing."""
-    address = F.concat("street", F.lit(", "), "locality")
-    return [
-        F.coalesce(address if name == "address" else F.col(name), F.lit("")).alias(name)
-        for name in LISTING
-    ]
+def bronze_fields(renamed: Mapping[str, str] | None = None) -> list[Column]:
+    """The six bronze texts of a `LISTING_CARDS` row, with "" for whatever is missing.
+
+    `renamed` gives the columns of fields that do not stand under their own names.
+    """
+    texts = {name: F.col((renamed or {}).get(name, name)) for name in LISTING_CARDS.fields}
+    texts["address"] = F.concat(texts["street"], F.lit(", "), texts["locality"])
+    return [F.coalesce(texts[name], F.lit("")).alias(name) for name in LISTING]
