@@ -7,6 +7,7 @@ lengths with a count each. A piece then finds its place by its rank among the pi
 """
 
 import heapq
+import math
 import os
 import re
 import string
@@ -14,17 +15,18 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import groupby
+from itertools import count, groupby
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentfold.llm.batches import boundaries, by_bytes, split_words
-from rentfold.llm.running import total_before_by_lot
+from rentfold.llm.running import total_before, total_before_by_lot
 from rentfold.llm.text import or_empty
 from rentfold.llm.tokenizer_files import shipped
 from rentfold.sources.scratch import staged
@@ -32,6 +34,10 @@ from rentfold.sources.scratch import staged
 CHUNK_BYTES = 6_000_000
 REMEMBERED_WORDS = 1_500_000
 WORDS_AT_ONCE = 20_000
+# Pieces of which more than this many fit a sequence only fill gaps, which keeps the patterns short.
+FILLERS_PER_PACK = 256
+# `monotonically_increasing_id` keeps the number of the partition above this many bits.
+ROW_BITS = 33
 PROBE = "It's  one,\ttwo\n\n3 Él \r\n(four) "
 PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]{0,3})")
 PLAIN_PROBES = ["a", "The", "s.", "iPad,", "NO!?", "so;:", string.ascii_letters, "zq" * 200]
@@ -46,7 +52,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     A piece has `doc_id`, its `start` among the document's `doc_tokens`, its `length`, its `ids`, and
     their checksum `ids_crc32` as little-endian 32-bit numbers. A null or empty text is just the end
-    id. Every row is a document of its own, even if its id is null or repeated.
+    id, and one of any length is encoded whole. Every row is a document of its own, even if its id is
+    null or repeated, and an empty table has no pieces. Other columns are not read.
     """
     tokenizer = shipped(docs.sparkSession, tokenizer_path)
 
@@ -62,25 +69,36 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     return docs.select(F.col("doc_id").cast("long"), or_empty().alias("text")).mapInArrow(cut, PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, seed: int = 0, shuffled: bool = False) -> DataFrame:
     """`pieces` with the `sequence_id` and `offset` of each; a sequence's pieces follow on from offset 0.
 
     A piece is known by `doc_id` and `start`, and has a `length` from 1 to `capacity`. Repeated
     pieces get a place each. Other columns are carried along, but for two with the new names.
+
+    The pieces of a length take their places in a seeded order or, if the input is `shuffled` already,
+    in its own, which keeps the copies of a document apart. Sequences are numbered from 0 in a seeded
+    order that does not follow their pieces' lengths.
     """
-    pieces = staged(pieces.select("doc_id", "start", "length", F.struct("*").alias("piece")))
+    arrival = F.monotonically_increasing_id().alias("arrival")
+    pieces = staged(pieces.select("doc_id", "start", "length", F.struct("*").alias("piece"), arrival))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
 
-    # There are at most two patterns per length, so the slots are bounded by the capacity alone.
+    # A length adds only a few patterns, so the slots are bounded by the capacity alone.
+    patterns = shortest_pack_first(histogram, capacity)
     slots = pieces.sparkSession.createDataFrame(
-        list(_slots(shortest_pack_first(histogram, capacity))),
+        list(_slots(patterns)),
         "length long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long",
     )
-    ranked = total_before_by_lot(pieces, "length", F.xxhash64("doc_id", "start"), ["doc_id", "start"], F.lit(1), "rank")
+    if shuffled:
+        ranked = total_before(pieces, "length", F.shiftright("arrival", ROW_BITS), ["arrival"], F.lit(1), "rank")
+    else:
+        lot = F.xxhash64(F.lit(seed), "doc_id", "start")
+        ranked = total_before_by_lot(pieces, "length", lot, ["doc_id", "start", "arrival"], F.lit(1), "rank")
     placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
-    sequence = F.expr("first_sequence + (rank - first_rank) DIV repeats")
+    by_pattern = F.expr("first_sequence + (rank - first_rank) DIV repeats")
+    sequence = _renumbered(by_pattern, sum(packs for _, packs in patterns), seed)
     offset = F.expr("first_offset + (rank - first_rank) % repeats * length")
     return placed.select(
         F.col("piece").withField("sequence_id", sequence).withField("offset", offset).alias("row")
@@ -102,23 +120,28 @@ def sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
     """Patterns of lengths, and how many sequences have each. Long pieces go first, into the emptiest packs.
 
-    New packs take as many pieces of a length as fit, so that one very common length fills its own.
+    The pieces of a length are dealt in rounds, one to a pack, which keeps the copies of a document
+    apart. Those left after a round open a pack each, as long as there are fewer packs than the tokens
+    need anyway. Beyond that, packs are opened only if nothing fits, and no more than it takes.
     """
-    packs = []
+    tokens = sum(length * pieces for length, pieces in histogram.items() if length * FILLERS_PER_PACK >= capacity)
+    emptiest_first, unopened = [], math.ceil(tokens / capacity)
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
-        while left and packs and packs[0][0] + length <= capacity:
-            used, pattern, count = heapq.heappop(packs)
-            moved = min(count, left)
-            heapq.heappush(packs, (used + length, (*pattern, length), moved))
-            if count > moved:
-                heapq.heappush(packs, (used, pattern, count - moved))
-            left -= moved
-        full, rest = divmod(left, capacity // length)
-        for repeats, count in ((capacity // length, full), (rest, 1)):
-            if repeats and count:
-                heapq.heappush(packs, (repeats * length, (length,) * repeats, count))
-    return sorted(((pattern, count) for _, pattern, count in packs), reverse=True)
+        while left:
+            dealt = []
+            while left and emptiest_first and emptiest_first[0][0] + length <= capacity:
+                used, pattern, packs = heapq.heappop(emptiest_first)
+                dealt.append((used + length, (*pattern, length), min(packs, left)))
+                if packs > left:
+                    heapq.heappush(emptiest_first, (used, pattern, packs - left))
+                left -= min(packs, left)
+            if opened := min(left, max(unopened, 0 if dealt else math.ceil(left / (capacity // length)))):
+                dealt.append((length, (length,), opened))
+                left, unopened = left - opened, unopened - opened
+            for entry in dealt:
+                heapq.heappush(emptiest_first, entry)
+    return sorted(((pattern, packs) for _, pattern, packs in emptiest_first), reverse=True)
 
 
 class Encoder:
@@ -191,14 +214,21 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, end_id: int, ca
     return pa.record_batch(list(columns), names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
 
+def _renumbered(number: Column, total: int, seed: int) -> Column:
+    """A permutation of 0 to `total` - 1. Steps near the golden section spread any stretch evenly over the whole."""
+    total = max(total, 1)
+    step = next(step for step in count(round(total * (math.sqrt(5) - 1) / 2)) if math.gcd(step, total) == 1)
+    return ((number.cast("decimal(18, 0)") * step + Random(seed).randrange(total)) % total).cast("long")
+
+
 def _slots(patterns: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern: the ranks of the pieces that fill it, and where the first one goes."""
     given, first_sequence = Counter(), 0
-    for pattern, count in patterns:
+    for pattern, packs in patterns:
         offset = 0
         for length, equal in groupby(pattern):
             repeats = len(list(equal))
-            yield length, given[length], given[length] + repeats * count, repeats, first_sequence, offset
-            given[length] += repeats * count
+            yield length, given[length], given[length] + repeats * packs, repeats, first_sequence, offset
+            given[length] += repeats * packs
             offset += repeats * length
-        first_sequence += count
+        first_sequence += packs

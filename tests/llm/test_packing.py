@@ -1,7 +1,10 @@
+import math
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -68,6 +71,37 @@ def test_patterns_hold_every_piece_once(histogram):
     assert placed == histogram and len(patterns) <= 3 * len(histogram)
 
 
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 12)))
+def test_the_patterns_equal_placing_piece_by_piece(histogram):
+    packs, fewest = [], math.ceil(sum(Counter(histogram).elements()) / 40)
+    for length, left in sorted(histogram.items(), reverse=True):
+        while left:
+            packs.sort(key=lambda pack: (sum(pack), pack))
+            roomy = [pack for pack in packs if sum(pack) + length <= 40][:left]
+            needed = 0 if roomy else math.ceil(left / (40 // length))
+            new = [[] for _ in range(min(left - len(roomy), max(fewest - len(packs), needed)))]
+            packs += new
+            for pack in roomy + new:
+                pack.append(length)
+                left -= 1
+    placed = [list(pattern) for pattern, count in packing.shortest_pack_first(histogram, 40) for _ in range(count)]
+    assert sorted(placed) == sorted(packs)
+
+
+@pytest.mark.parametrize("lengths", [range(20, 900), [100, 300]], ids=["rare lengths", "common lengths"])
+def test_two_draws_of_a_document_seldom_meet_and_order_does_not_follow_length(spark, lengths):
+    draw = random.Random(0)
+    rows = [(doc_id, 0, draw.choice(lengths)) for doc_id in range(2000)] * 2
+    table = spark.createDataFrame(draw.sample(rows, len(rows)), "doc_id long, start long, length long")
+    pieces = packing.pack(table, 2048, shuffled=True).collect()
+    used = filled(pieces, 2048)
+    together = len(pieces) - len({(piece.doc_id, piece.sequence_id) for piece in pieces})
+    assert together <= 0.02 * 2000 and sum(used.values()) >= 0.97 * 2048 * len(used)
+    longest = {piece.sequence_id: piece.length for piece in pieces if piece.offset == 0}
+    quarters = [np.mean(part) for part in np.array_split([longest[number] for number in sorted(longest)], 4)]
+    assert max(quarters) < 1.05 * min(quarters)
+
+
 def test_pieces_go_to_the_emptiest_pack():
     assert packing.shortest_pack_first({7: 1, 6: 1, 3: 1}, 10) == [((7,), 1), ((6, 3), 1)]
     assert packing.shortest_pack_first({3: 3000}, 10) == [((3, 3, 3), 1000)]
