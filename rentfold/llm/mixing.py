@@ -26,8 +26,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 # The mix's settings are collected, a row per source, so a larger number of sources is refused.
 MOST_SOURCES = 200_000
-# NumPy draws from urns of under a billion items; a larger mix gets larger blocks.
-MOST_BLOCKS = 500_000_000
+# NumPy draws only from urns with fewer items than this.
+NUMPY_URN = 10**9
 
 
 def repeating(*weights: float) -> Weights:
@@ -66,7 +66,9 @@ def plan_mix(
 
     Null is a source like any other, and a source without a weight gives nothing. A null or empty
     text has size 0 and is never drawn. Rows without an id take no part, and rows that share one
-    count as one document, the longest. The result depends on `seed` and the rows alone.
+    count as one document: that with the most words, then the greatest source. A very long text is one
+    draw like any other, an empty table gives an empty mix, and other columns are not read. The result
+    depends on `seed` and the rows alone.
     """
     spark = docs.sparkSession
     sized = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "source", word_count(or_empty()).alias("size"))
@@ -87,7 +89,6 @@ def plan_mix(
     )
     members = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
-    block_words = max(block_words, math.ceil(total / MOST_BLOCKS))
     quotas = np.array([math.ceil(round(target) / block_words) for target in targets], np.int64)
     block = F.floor(F.col("start") / block_words).alias("block")
     draws = _streams(members, cut_last, seed).select("doc_id", "epoch", "taken", "stream", block)
@@ -103,12 +104,12 @@ def plan_mix(
 def mix(docs: DataFrame, weights: Weights, cut_last: bool = True, **settings) -> DataFrame:
     """The rows of `docs`, once for each draw of `plan_mix`, with a partition holding whole shards in order.
 
-    A draw that is cut ends after its last word. Rows that share an id give their longest text.
+    A draw that is cut ends after its last word. Of rows that share an id, the planned one is drawn.
     """
     _, schedule = plan_mix(docs, weights, cut_last=cut_last, **settings)
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     text, size = F.col("row.text"), word_count(F.col("row.text"))
-    longest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length(text)), text))
+    longest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(size), F.desc("row.source"), text))
     drawn = rows.withColumn("place", longest).where("place = 1").join(schedule, "doc_id")
     spaced = F.regexp_extract_all(text, F.lit(f"[{BLANKS}]*+[^{BLANKS}]++|[{BLANKS}]++"), 0)
     cut = with_text(F.col("row"), F.array_join(F.slice(spaced, 1, F.col("taken").cast("int")), ""), docs.columns)
@@ -127,7 +128,7 @@ def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple
     while high - low > 1:
         middle = (low + high) // 2
         size = blocks * middle // shards - blocks * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(quotas, size)
+        left = _drawn(np.random.default_rng([seed, low, high]), quotas, size)
         if shard < middle:
             high, quotas = middle, left
         else:
@@ -135,6 +136,21 @@ def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple
     return before, quotas
 
 
+def _drawn(random: np.random.Generator, urn: np.ndarray, size: int) -> np.ndarray:
+    """A multivariate hypergeometric draw from an urn of any size.
+
+    Tossing a coin for every item gives a uniform sample of about the right size. The little that is
+    too much or too few is then drawn from it or from the rest, which leaves it uniform.
+    """
+    if urn.sum() < NUMPY_URN:
+        return random.multivariate_hypergeometric(urn, size)
+    tossed = random.binomial(urn, size / urn.sum())
+    excess = int(tossed.sum()) - size
+    if excess < 0:
+        return tossed + _drawn(random, urn - tossed, -excess)
+    return tossed - _drawn(random, tossed, excess) if excess else tossed
+
+
 def _streams(members: DataFrame, cut_last: bool, seed: int) -> DataFrame:
     """Each draw with its `start` in its source's stream of words. Every epoch has an order of its own."""
     size, quota = F.col("size"), F.col("quota")
@@ -162,7 +178,8 @@ def _deal_blocks(docs: DataFrame, quotas: np.ndarray, shard_blocks: int, seed: i
             for shard in batch["id"].to_pylist():
                 before, counts = shard_share(quotas, shard, shards, seed)
                 stream = np.repeat(np.arange(len(quotas)), counts)
-                block = (steps[stream] * ranges(before, counts) + shifts[stream]) % quotas[stream]
+                unbounded = ranges(before, counts).astype(object)
+                block = ((steps[stream] * unbounded + shifts[stream]) % quotas[stream]).astype(np.int64)
                 yield pa.record_batch({"stream": stream, "block": block, "shard": np.full(len(block), shard)})
 
     return docs.sparkSession.range(shards).mapInArrow(deal, "stream long, block long, shard long")

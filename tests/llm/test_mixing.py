@@ -45,6 +45,21 @@ def test_the_tree_splits_quotas_exactly_and_as_a_shuffle_would():
     assert counts[:, 0].std() == pytest.approx(np.sqrt(6001 / 61 * 2 / 9), rel=0.3)
 
 
+def test_urns_beyond_a_billion_blocks_are_split_exactly_and_as_a_shuffle_would():
+    quotas = np.array([20 * 10**9, 0, 10 * 10**9, 7])
+    before, counts = map(np.array, zip(*(mixing.shard_share(quotas, shard, 400, seed=3) for shard in range(400))))
+    assert (counts.sum(axis=0) == quotas).all() and (before == np.cumsum(counts, axis=0) - counts).all()
+    assert np.ptp(counts.sum(axis=1)) <= 1 and counts.min() >= 0
+    halves = [mixing.shard_share(quotas, 0, 2, seed)[1][0] for seed in range(400)]
+    assert np.std(halves) == pytest.approx(np.sqrt(15e9 * 2 / 9 / 2), rel=0.12)
+
+
+def test_of_rows_that_share_an_id_the_planned_one_is_drawn_and_null_is_a_source(spark):
+    docs = documents(spark, [(1, "a b c", None), (1, "x" * 50, "unweighted"), (2, "d e f", "web")])
+    drawn = mixing.mix(docs, {None: 2, "web": 1}, volume=1.5).collect()
+    assert sorted((row.text, row.source or "") for row in drawn) == [("a b c", "")] * 2 + [("d e f", "web")]
+
+
 def test_the_schedule_is_the_same_under_other_settings(spark, configure):
     docs = documents(spark, [(i, prose(i, 5 + i % 40), ["hot", "hot", "b", None][i % 4]) for i in range(300)])
     plan = lambda table: sorted(
