@@ -6,7 +6,9 @@ sections' spans. Both are sorted, so the interval join is a merge inside the sca
 """
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,15 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentfold.functions.addresses import WHITE_SPACE
 from rentfold.llm.batches import boundaries, flat_bytes
 from rentfold.llm.tokenizer_files import shipped
 
-# The usual split for byte-level BPE. Its look-ahead would overflow the matcher's stack on a very
-# long run of white space, so such a run is taken 65,536 characters at a time.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s"""
+# The usual split for byte-level BPE.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its look-ahead would overflow the matcher's stack on a very long run of white space. This finds the same pieces.
+LONG_RUN = 65_536
+LONG_BLANK = re.compile(f"(?<![{WHITE_SPACE}])([{WHITE_SPACE}]{{{LONG_RUN},}})(?![^{WHITE_SPACE}])")
 
 # A token belongs to the section that holds this character of its span.
 RULES = {
@@ -60,18 +65,19 @@ def count_by_section(
     `token_share` splits it by characters instead. Both add up to `doc_tokens`.
 
     A null text is an empty one, and a row without sections gets one empty section with no name.
-    Every row is a document of its own, even if its id is null or repeated.
+    Every row is a document of its own, even if its id is null or repeated, and is encoded whole however
+    long it is. An empty table has no sections, and other columns are not read.
     """
     deciding = RULES[rule]
     ranks = shipped(docs.sparkSession, ranks_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = ranks.value
-        if "encoding" not in state:
-            state["encoding"] = _load(state["file"], pattern)
+        if "encoder" not in state:
+            state["encoder"] = _Encoder(state["file"], pattern)
         for batch in batches:
             for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
-                yield _count(batch.slice(start, DOCUMENTS_AT_ONCE), *state["encoding"], deciding)
+                yield _count(batch.slice(start, DOCUMENTS_AT_ONCE), state["encoder"], deciding)
 
     given = docs.select(F.col("doc_id").cast("long"), sections.alias("sections"))
     some = F.when(F.size("sections") > 0, F.col("sections")).otherwise(F.array(_section(None, F.lit(""))))
@@ -82,26 +88,40 @@ def _section(name: str | None, text: Column) -> Column:
     return F.struct(F.lit(name).cast("string").alias("name"), text.alias("text"))
 
 
-def _load(listing: str, pattern: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding, and the number of bytes that each id stands for."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, listing.splitlines())}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("sections", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), sizes
+class _Encoder:
+    """A byte-level BPE encoding, with the number of bytes that each id stands for."""
 
+    def __init__(self, listing: str, pattern: str):
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, listing.splitlines())}
+        self._pattern, self._encodings = pattern, {}
+        self.token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int64)
+        self.token_bytes[list(self._ranks.values())] = [len(token) for token in self._ranks]
 
-def _count(batch: pa.RecordBatch, encoding: tiktoken.Encoding, token_bytes: np.ndarray, deciding) -> pa.RecordBatch:
+    def ids(self, text: str) -> np.ndarray:
+        if len(text) < LONG_RUN or self._pattern != SPLIT_PATTERN:
+            return self._encoded(text, self._pattern)
+        return np.concatenate(list(map(self._encoded, LONG_BLANK.split(text), cycle([SPLIT_PATTERN, r"\s+"]))))
+
+    def _encoded(self, text: str, pattern: str) -> np.ndarray:
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding(
+                "sections", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+            )
+        return self._encodings[pattern].encode_to_numpy(text, disallowed_special=())
+
+
+def _count(batch: pa.RecordBatch, encoder: _Encoder, deciding) -> pa.RecordBatch:
     """All spans count characters from the start of the batch, so one merge serves all its documents."""
     sections = batch["sections"].flatten()
     per_doc = batch["sections"].value_lengths().to_numpy()
     doc, first = np.repeat(np.arange(len(batch)), per_doc), boundaries(per_doc)
     data, byte_edges = flat_bytes(pc.struct_field(sections, "text").fill_null(""))
     texts = (data[a:b].tobytes().decode() for a, b in zip(byte_edges[first], byte_edges[first[1:]]))
-    ids = [encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+    ids = [encoder.ids(text) for text in texts]
 
     opens = (data & 0xC0) != 0x80
     chars_before = boundaries(opens)
-    token_edges = boundaries(token_bytes[np.concatenate(ids)])
+    token_edges = boundaries(encoder.token_bytes[np.concatenate(ids)])
     starts, ends = chars_before[token_edges[:-1] + 1] - 1, chars_before[token_edges[1:]]
     edges = chars_before[byte_edges]
 

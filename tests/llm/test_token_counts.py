@@ -69,6 +69,14 @@ def test_tokens_that_cross_fields_follow_the_rule(spark, spans, rule):
         assert row[-4:] == attributed(spans("".join(parts)), row.start, row.end, rule)
 
 
+def test_very_long_runs_of_white_space_are_encoded_whole(spark, spans):
+    texts = ["a " + "\n" * 70_000, "a " + "\n" * 65_537 + " b" + "\n" * 65_536 + "c", "\u00a0" * 65_539 + "\x1c"]
+    found = token_counts.count_by_section(
+        documents(spark, texts), token_counts.fields(["text"]), tokenizer_path(COUNTING_TOKENIZER)
+    )
+    assert [row.doc_tokens for row in found.orderBy("doc_id").collect()] == [len(spans(text)) for text in texts]
+
+
 def test_long_repeated_and_missing_rows(spark):
     count = lambda docs, sections: token_counts.count_by_section(docs, sections, tokenizer_path(COUNTING_TOKENIZER))
     docs = documents(
