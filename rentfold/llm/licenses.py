@@ -9,6 +9,7 @@ must share a token in both prefixes, and its lengths and positions must leave ro
 import math
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,16 @@ from rentfold.sources.scratch import staged
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+@dataclass(frozen=True)
+class _Template:
+    """A block of its `stride` matches if it holds as many of the `tokens` as are `needed`."""
+
+    label: str
+    tokens: set[str]
+    needed: int
+    stride: int
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
@@ -35,21 +46,20 @@ def scan_licenses(
     the first and last of them, from 0, and `base_labels` are their labels.
 
     A block of 2 * `stride` words begins every `stride` words, so any passage of up to `stride` words
-    lies whole in one. `matches` lists each block that holds the share `containment` of a template's
-    tokens, `labels` adds their labels to the base ones, and `score` is the highest such share, or 0.
-    Labels are sorted and joined by commas. A null text is an empty one, with no labels and null
-    places. Rows are scanned apart even if they share an id or have none.
+    lies whole in one. For a longer template, the stride is doubled until it fits. `matches` lists each
+    block that holds the share `containment` of a template's tokens, `labels` adds their labels to the
+    base ones, and `score` is the highest such share, or 0. Labels are sorted and joined by commas.
+
+    A null text is an empty one, with no labels and null places, and one of any length is scanned whole.
+    Rows are scanned apart even if they share an id or have none. An empty table gives no rows, and
+    other columns are not read.
     """
-    token_sets = [(label, _tokens(text, stride)) for label, texts in templates.items() for text in texts]
-    vocabulary = sorted({token for _, tokens in token_sets for token in tokens})
+    sought = [_template(label, text, containment, stride) for label, texts in templates.items() for text in texts]
+    vocabulary = sorted({token for template in sought for token in template.tokens})
     scanned = staged(_read_texts(docs, vocabulary, phrases))
-    blocks = staged(_blocks(scanned, stride))
-    found = F.struct("label", (F.col("block") * stride).alias("first_word"), "containment")
-    matches = (
-        _containing(blocks, token_sets, vocabulary, containment)
-        .groupBy("row")
-        .agg(F.collect_set(found).alias("matches"))
-    )
+    blocks = staged(_blocks(scanned, sought))
+    found = F.struct("label", (F.col("block") * F.col("stride")).alias("first_word"), "containment")
+    matches = _containing(blocks, sought, vocabulary).groupBy("row").agg(F.collect_set(found).alias("matches"))
 
     matched = F.coalesce(F.sort_array("matches"), F.array())
     return scanned.join(matches, "row", "left").select(
@@ -69,11 +79,14 @@ def _words(text: str) -> list[str]:
     return [word for word in re.split(GAP, text.encode().lower().decode()) if word]
 
 
-def _tokens(template: str, stride: int) -> set[str]:
-    found = _words(template)
-    if not 2 <= len(found) <= stride:
-        raise ValueError(f"a template needs 2 to {stride} words: {template!r}")
-    return {f"{a} {b}" for a, b in zip(found, found[1:])}
+def _template(label: str, text: str, containment: float, stride: int) -> _Template:
+    found = _words(text)
+    if len(found) < 2:
+        raise ValueError(f"a template needs two words at least: {text!r}")
+    while stride < len(found):
+        stride *= 2
+    tokens = {f"{a} {b}" for a, b in zip(found, found[1:])}
+    return _Template(label, tokens, math.ceil(Fraction(str(containment)) * len(tokens)), stride)
 
 
 def _listed(labels: Column) -> Column:
@@ -110,17 +123,23 @@ def _read_texts(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, st
     )
 
 
-def _blocks(scanned: DataFrame, stride: int) -> DataFrame:
-    """`row`, `block` and the block's distinct `tokens`, of which there are at most 2 * `stride`."""
-    start = F.col("start")
+def _blocks(scanned: DataFrame, sought: list[_Template]) -> DataFrame:
+    """`row`, `stride`, `block` and its distinct `tokens`, with the `fewest` that a template of that stride needs."""
+    fewest = {template.stride: template.needed for template in sorted(sought, key=lambda template: -template.needed)}
+    sizes = F.array(*(F.struct(F.lit(step).alias("stride"), F.lit(n).alias("fewest")) for step, n in fewest.items()))
+    start, stride = F.col("start"), F.col("stride")
     ours = F.sequence(F.greatest(F.floor((start + 1) / stride) - 1, F.lit(0)), F.floor(start / stride))
-    hits = scanned.select("row", F.inline("hits")).select("row", "token", F.explode(ours).alias("block"))
-    return hits.groupBy("row", "block").agg(F.collect_set("token").alias("tokens"))
+    return (
+        scanned.select("row", "hits", F.inline(sizes))
+        .where(F.size("hits") >= F.col("fewest"))
+        .select("row", "stride", "fewest", F.inline("hits"))
+        .withColumn("block", F.explode(ours))
+        .groupBy("row", "stride", "fewest", "block")
+        .agg(F.collect_set("token").alias("tokens"))
+    )
 
 
-def _containing(
-    blocks: DataFrame, token_sets: list[tuple[str, set[str]]], vocabulary: list[str], share: float
-) -> DataFrame:
+def _containing(blocks: DataFrame, sought: list[_Template], vocabulary: list[str]) -> DataFrame:
     """The blocks that contain a template, with its `label` and the `containment`.
 
     What is collected and broadcast has a row per token of the templates at most.
@@ -129,27 +148,26 @@ def _containing(
     order = sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token))
     rank_of = {token: rank for rank, token in enumerate(order, 1)}
     prefixes = []
-    for label, tokens in token_sets:
-        ranks = sorted(rank_of[token] for token in tokens)
-        needed = math.ceil(Fraction(str(share)) * len(ranks))
-        prefixes += [(rank, i, label, ranks, needed) for i, rank in enumerate(ranks[: len(ranks) - needed + 1])]
+    for one in sought:
+        ranks = sorted(rank_of[token] for token in one.tokens)
+        prefix = enumerate(ranks[: len(ranks) - one.needed + 1])
+        prefixes += [(one.stride, rank, i, one.label, ranks, one.needed) for i, rank in prefix]
     index = blocks.sparkSession.createDataFrame(
-        prefixes, "rank long, place int, label string, template array<long>, needed int"
+        prefixes, "stride int, rank long, place int, label string, template array<long>, needed int"
     )
 
-    fewest = min(needed for *_, needed in prefixes)
-    ranks, template, needed = F.col("ranks"), F.col("template"), F.col("needed")
+    ranks, template, needed, fewest = map(F.col, ("ranks", "template", "needed", "fewest"))
     ordered = F.sort_array(F.transform("tokens", lambda token: F.array_position(F.lit(order), token)))
     probes = (
         blocks.where(F.size("tokens") >= fewest)
-        .select("row", "block", ordered.alias("ranks"))
+        .select("row", "stride", "fewest", "block", ordered.alias("ranks"))
         .select("*", F.posexplode(F.slice(ranks, 1, F.size(ranks) - fewest + 1)).alias("position", "rank"))
     )
     long_enough = F.size(ranks) >= needed
     room_left = F.least(F.size(ranks) - F.col("position"), F.size(template) - F.col("place")) >= needed
     overlap = F.size(F.array_intersect(ranks, template))
     return (
-        probes.join(F.broadcast(index), "rank")
+        probes.join(F.broadcast(index), ["stride", "rank"])
         .where(long_enough & room_left & (overlap >= needed))
-        .select("row", "block", "label", (overlap / F.size(template)).alias("containment"))
+        .select("row", "stride", "block", "label", (overlap / F.size(template)).alias("containment"))
     )

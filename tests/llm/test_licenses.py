@@ -1,5 +1,7 @@
 import random
 import re
+from functools import cache
+from itertools import count, pairwise
 
 import pytest
 
@@ -24,11 +26,16 @@ def scan(text, templates=TEMPLATES, stride=64):
         for i in range(len(found))
         if found[i : i + phrase.count(" ") + 1] == phrase.split()
     ]
-    blocks = [set(zip(found[i : i + 2 * stride], found[i + 1 : i + 2 * stride])) for i in range(0, len(found), stride)]
-    sets = [(label, set(zip(words(t), words(t)[1:]))) for label, texts in templates.items() for t in texts]
-    matches = [
-        (label, len(block & s) / len(s)) for block in blocks for label, s in sets if 5 * len(block & s) >= 4 * len(s)
-    ]
+
+    @cache
+    def blocks(step):
+        return [set(pairwise(found[i : i + 2 * step])) for i in range(0, len(found), step)]
+
+    matches = []
+    for label, template in ((label, words(text)) for label, texts in templates.items() for text in texts):
+        pairs, step = set(pairwise(template)), next(stride << n for n in count() if stride << n >= len(template))
+        shared = (len(block & pairs) for block in blocks(step))
+        matches += [(label, size / len(pairs)) for size in shared if 5 * size >= 4 * len(pairs)]
     starts, base = [i for i, _ in places], {label for _, label in places}
     labels = ",".join(sorted(base | {label for label, _ in matches}))
     score = max((share for _, share in matches), default=0.0)
@@ -54,7 +61,7 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
 def test_the_filters_lose_no_match(spark):
     draw = random.Random(0)
     soup = lambda count: " ".join(draw.choices("abcde", k=count))
-    templates = {f"t{i}": [soup(draw.randint(3, 12))] for i in range(12)}
+    templates = {f"t{i}": [soup(draw.randint(3, 12))] for i in range(12)} | {"long": [soup(13), soup(30)]}
     texts = [soup(draw.randint(0, 60)) for _ in range(150)]
     found = scanned(scan_licenses(documents(spark, texts), templates, stride=12))
     assert found == {i: scan(text, templates, 12) for i, text in enumerate(texts)}
@@ -87,6 +94,19 @@ def test_rows_are_scanned_apart(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
-def test_a_template_must_fit_a_block(spark):
-    with pytest.raises(ValueError, match="2 to 64 words"):
-        scan_licenses(documents(spark, []), {"long": [prose(0, 65)]})
+def test_edited_and_rewrapped_full_texts_are_found_inside_long_documents(spark):
+    full = {label: TEMPLATES[label][-1:] for label in ("apache", "bsd", "gpl", "isc", "mit")} | {"x": [prose(0, 65)]}
+    assert all(len(words(text)) > 64 for [text] in full.values())
+
+    def edited(text):
+        return "\n# ".join("Acme" if at % 25 == 20 else word for at, word in enumerate(text.split()))
+
+    texts = [f"{prose(n, 3000 + 77 * n)} {edited(text)} {prose(-n, 900)}" for n, [text] in enumerate(full.values(), 1)]
+    found = scanned(scan_licenses(documents(spark, texts), full))
+    assert found == {i: scan(text, full) for i, text in enumerate(texts)}
+    assert [found[i][5] for i in range(len(texts))] == list(full) and all(0.8 <= row[6] < 1 for row in found.values())
+
+
+def test_a_template_needs_a_pair_of_words(spark):
+    with pytest.raises(ValueError, match="two words"):
+        scan_licenses(documents(spark, []), {"short": ["MIT"]})
