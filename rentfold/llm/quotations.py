@@ -8,7 +8,7 @@ linear conversations, written without their quotes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentfold.llm.running import total_before
+from rentfold.llm.running import latest_before, total_before
 from rentfold.llm.text import indices, or_empty
 from rentfold.sources.scratch import staged, staged_alone, staged_with
 
@@ -24,12 +24,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     `position` numbers a conversation's messages from 0 by turn, with a null turn last and ties by
     role and text. `parent` is the position of the earlier message that it quotes at the shallowest
-    level, by most characters and then the latest. Case, punctuation and line wrapping do not matter,
-    and a passage belongs to the first message that wrote it. A message that quotes nothing known
-    answers the one before it, and has `linked` false. `quote_depth` is its deepest level.
-
-    A line such as "Ann wrote:" goes with the quote that follows it. A null text is an empty one,
-    repeated rows count once, and rows without a `conv_id` take no part.
+    level, by most characters and then the latest. Case, punctuation and line wrapping do not matter.
+    Of several that wrote a passage, it belongs to the latest that answered what is quoted one level
+    deeper, or else to the latest of all. A message that quotes nothing known answers the one before
+    it, and has `linked` false. `quote_depth` is its deepest level.
+
+    A line such as "Ann wrote:" goes with the quote that follows it. A null text is an empty one, and
+    one of any length is read whole. Repeated rows count once, rows without a `conv_id` take no part,
+    and an empty table gives no rows. Other columns are not read.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = messages.where(F.col("conv_id").isNotNull()).select(*TURN, or_empty().alias("text"))
@@ -38,12 +40,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     order = [turn, "role", "text", "digest"]
     parsed = staged(total_before(distinct, "conv_id", F.floor(turn / TURNS_PER_PART), order, F.lit(1), "position"))
 
-    passages = parsed.select(*MESSAGE, F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("conv_id", "hash").agg(F.min("position").alias("original"))
-    quotes = passages.where("level > 0").join(originals, ["conv_id", "hash"]).where("original < position")
-    votes = quotes.groupBy(*MESSAGE, "level", "original").agg(F.sum("chars").alias("chars"))
+    votes = _votes(parsed).groupBy(*MESSAGE, "level", "original").agg(F.sum("weight").alias("weight"))
     parents = votes.groupBy(*MESSAGE).agg(
-        F.max(F.struct(-F.col("level"), "chars", "original"))["original"].alias("quoted")
+        F.max(F.struct(-F.col("level"), "weight", "original"))["original"].alias("quoted")
     )
 
     previous = F.when(F.col("position") > 0, F.col("position") - 1)
@@ -60,7 +59,7 @@ def reply_threads(messages: DataFrame, part_messages: int = 256) -> DataFrame:
     position, that `branches_from` the position it answers. Every message is in exactly one thread,
     and a thread comes in rows of `part_messages` messages, numbered by `part`. A row has its
     `messages` (`turn`, `role`, `text`), their count, how many were `n_linked` by a quote, and all of
-    them as one chat `text`, in which a null role is "unknown".
+    them as one chat `text`, in which a null role is "unknown" and the messages' own chat markers are escaped.
     """
     linked = staged_alone(lambda: link_replies(messages))
     part = F.floor(F.col("depth") / part_messages).alias("part")
@@ -75,12 +74,34 @@ def reply_threads(messages: DataFrame, part_messages: int = 256) -> DataFrame:
 
 
 def _chat_turn(message: Column) -> Column:
-    role = F.coalesce(message["role"], F.lit("unknown"))
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), message["text"], F.lit("<|im_end|>\n"))
+    turn = F.concat(F.coalesce(message["role"], F.lit("unknown")), F.lit("\n"), message["text"])
+    escaped = F.regexp_replace(turn, r"<\|(im_start|im_end)\|>", r"<\\|$1\\|>")
+    return F.concat(F.lit("<|im_start|>"), escaped, F.lit("<|im_end|>\n"))
+
+
+def _votes(parsed: DataFrame) -> DataFrame:
+    """For each quoted passage, the `original` message that last wrote it, with its characters as `weight`.
+
+    It is sought once more together with its `context`, the text that it answered, and then weighs double.
+    A message that quotes nothing has the one before it as context.
+    """
+    before = parsed.select("conv_id", (F.col("position") + 1).alias("position"), F.col("own").alias("before"))
+    written = F.col("level") == 0
+    context = F.coalesce("context", F.when(written, F.col("before")))
+    alone = F.struct(F.xxhash64("conv_id", "hash").alias("key"), F.col("chars").alias("weight"))
+    in_context = F.struct(F.xxhash64("conv_id", "hash", context).alias("key"), (2 * F.col("chars")).alias("weight"))
+    keyed = (
+        parsed.select(*MESSAGE, "passages")
+        .join(before, MESSAGE, "left")
+        .select(*MESSAGE, "before", F.inline("passages"))
+        .select(*MESSAGE, "level", F.inline(F.array_compact(F.array(alone, F.when(context.isNotNull(), in_context)))))
+    )
+    found = latest_before(keyed, "key", "position", written, TURNS_PER_PART, "original")
+    return found.where(~written & F.col("original").isNotNull())
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """`text` without quotes, and the `passages` of every level: each line, and each paragraph of several."""
+    """`text` without quotes, its hash as `own`, and every level's `passages`: its lines and longer paragraphs."""
     raw, lines, starts = F.col("raw"), F.col("lines"), F.col("starts")
 
     def level(line: Column) -> Column:
@@ -100,11 +121,14 @@ def _parsed(messages: DataFrame) -> DataFrame:
     def paragraph(start: Column, i: Column) -> Column:
         return F.slice(lines, start + 1, F.coalesce(F.get(starts, i + 1), F.size(lines)) - start)
 
+    def whole_level(depth: Column) -> Column:
+        of_level = F.filter(lines, lambda line: (line["level"] == depth) & (line["plain"] != ""))
+        return F.struct(depth, F.xxhash64(F.array_join(of_level["plain"], " ")))
+
     def passage(group: Column) -> Column:
-        plain = F.array_join(group["plain"], " ")
-        return F.struct(
-            group[0]["level"].alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars")
-        )
+        plain, depth = F.array_join(group["plain"], " "), group[0]["level"]
+        context = F.col("levels")[depth + 1].alias("context")
+        return F.struct(depth.alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("chars"), context)
 
     paragraphs = F.filter(F.transform(starts, paragraph), lambda group: F.size(group) > 1)
     groups = F.concat(F.transform(lines, lambda line: F.array(line)), paragraphs)
@@ -113,10 +137,12 @@ def _parsed(messages: DataFrame) -> DataFrame:
         messages.withColumn("raw", F.split("text", r"\r?\n"))
         .withColumn("lines", F.transform(raw, parse))
         .withColumn("starts", F.filter(indices(F.size(lines)), opens))
+        .withColumn("levels", F.map_from_entries(F.transform(F.array_distinct("lines.level"), whole_level)))
         .select(
             *TURN,
             F.xxhash64("text").alias("digest"),
             F.btrim(F.array_join(own, "\n"), F.lit("\n")).alias("text"),
+            F.col("levels")[0].alias("own"),
             F.array_max("lines.level").alias("quote_depth"),
             F.filter(F.transform(groups, passage), lambda found: found["chars"] > 0).alias("passages"),
         )

@@ -34,3 +34,20 @@ def total_before_by_lot(
     """As `total_before`, in the order of the 64-bit hash `lot`. The result does not depend on any setting."""
     slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return total_before(rows, group, F.shiftright(lot, 64 - slices.bit_length()), [lot, *ties], weight, name)
+
+
+def latest_before(rows: DataFrame, group: str, place: str, counts: Column, part_size: int, name: str) -> DataFrame:
+    """Add the column `name`: the greatest smaller `place` among the rows of the same `group` that count, or null.
+
+    Rows are sorted only within parts of `part_size` places. `rows` is read twice; neither key may be null.
+    """
+    rows = rows.withColumns({"_part": F.floor(F.col(place) / part_size), "_place": F.when(counts, F.col(place))})
+    earlier = Window.rangeBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(group, "_part").agg(F.max("_place").alias("_latest"))
+    base = F.max("_latest").over(earlier.partitionBy(group).orderBy("_part"))
+    within = F.max("_place").over(earlier.partitionBy(group, "_part").orderBy(place))
+    return (
+        rows.join(parts.select(group, "_part", base.alias("_base")).dropna(), [group, "_part"], "left")
+        .withColumn(name, F.coalesce(within, "_base"))
+        .drop("_part", "_place", "_base")
+    )
