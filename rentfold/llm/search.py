@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, score-at-a-time over an impact-ordered index.
 
-The candidates are dealt into shards and the queries into blocks, and a task takes one block against
-one shard. It sorts the shard's components into posting segments by quantised magnitude and adds
-them up from the highest impact down (Anh and Moffat, "Pruned query evaluation using pre-computed
-impacts", 2006). What is still unread bounds every score, so a query stops once that bound proves
-that only a few candidates can be among its best. Those are scored exactly.
+The candidates are dealt into shards, once. A task indexes its shard and lets all queries pass by in
+blocks. An index holds the components in posting segments by quantised magnitude, which are added up
+from the highest impact down (Anh and Moffat, "Pruned query evaluation using pre-computed impacts",
+2006). The length of what is still unread of a row bounds its score, so a query stops once that
+proves that only a few candidates can be among its best. Those are scored exactly.
 
 A vector too long for 64-bit sums goes past the index. Its scores are bounded in floating point, and
 those that can be among the best are worked out in integers of any size.
@@ -12,6 +12,7 @@ those that can be among the best are worked out in integers of any size.
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from rentfold.llm.batches import ranges
-from rentfold.sources.scratch import staged_with_count
+from rentfold.sources.scratch import staged_with
 
 IMPACT_LEVELS = 32
-QUERIES_AT_ONCE = 256
+# A shard is indexed in parts of this many rows, and a query takes its best scores from one to the next.
+INDEX_ROWS = 8192
+# A shard holds about this many components.
+SHARD_VALUES = 1 << 23
 # Reading on is dearer than rescoring once no more than this share of a shard can still be a member.
 RESCORED_SHARE = 1 / 32
-# A proof is tried only once some query's partial scores span this many times its slack.
-HOPEFUL_SPREAD = 8
+# A proof is tried only once some query's partial scores span this many times a middling row's slack.
+HOPEFUL_SPREAD = 3
 # Scores of vectors within this length, and the bounds on them, fit 64 bits with room to spare.
 LONGEST_INDEXED = 2.0**28
 # From here on every double is a whole number.
@@ -43,7 +47,7 @@ def quantised(vector: Column, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 8192, block_rows: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int | None = None, block_rows: int = 256
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best candidates, or all if fewer.
 
@@ -51,19 +55,28 @@ def top_k(
     finds its own id, and ties go to the smaller id. Rows with a null id or vector take no part, a
     shorter vector counts as padded with zeros, and of rows that share an id the greatest vector counts.
     Vectors may have any length. It is an error if a score that is to be returned does not fit a long.
+    If either table is empty, so is the result. Other columns are not read.
     """
-    queries, n_queries = staged_with_count(_one_per_id(queries))
-    candidates, n_candidates = staged_with_count(_one_per_id(candidates))
-    shards, blocks = max(math.ceil(n_candidates / shard_rows), 1), max(math.ceil(n_queries / block_rows), 1)
-    cells = _in_cells(queries, "block", blocks, "shard", shards).cogroup(
-        _in_cells(candidates, "shard", shards, "block", blocks)
-    )
-
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return _search_cell(asked, indexed, k)
+    candidates, (rows, width) = staged_with(_one_per_id(candidates), F.struct(F.count("*"), F.max(F.size("vector"))))
+    busy_cores = min(candidates.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / INDEX_ROWS))
+    shards = max(math.ceil(rows / (shard_rows or math.ceil(SHARD_VALUES / (width or 1)))), busy_cores, 1)
+    dealt = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    passing = _one_per_id(queries).withColumnRenamed("vector", "query")
+    passing = passing.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    both = dealt.unionByName(passing, allowMissingColumns=True).repartitionById(shards, "shard")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for column, group in groupby(_by_side(batches), key=lambda side: side[0]):
+            tables = (table for _, table in group)
+            if column == "vector":
+                parts = [_Part(part) for part in _slices(pa.concat_tables(tables), INDEX_ROWS)]
+            else:
+                yield from (_search_shard(block, parts, k) for table in tables for block in _slices(table, block_rows))
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score long, overflow long")
+    candidates_first = both.sortWithinPartitions(F.col("vector").isNull())
+    found = candidates_first.mapInArrow(search, "query_id long, vec_id long, score long, overflow long")
     best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     problem = F.format_string("the score of vectors %d and %d does not fit a long", "query_id", "vec_id")
     score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
@@ -87,30 +100,40 @@ class ImpactIndex:
             impact = level * self.step + self.step // 2
             self.segments.setdefault(level, []).append((dimension, -impact if key % 2 else impact, members))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each query's id with the ids and scores of its best rows."""
-        reach = np.abs(queries).sum(axis=1).max() * self.step * IMPACT_LEVELS
-        sums = np.zeros((len(self.ids), len(ids)), np.int32 if reach < 2**29 else np.int64)
+        # By level, the length of what each row's sum still lacks once that level is read, rounded up.
+        levels, squares = np.abs(vectors) // self.step, vectors.astype(float) ** 2
+        rounding = np.where(vectors, np.abs(vectors) - levels * self.step - self.step // 2, 0).astype(float) ** 2
+        unread = [np.where(levels < level, squares, rounding).sum(axis=1) for level in range(IMPACT_LEVELS)]
+        self.unread = np.floor(np.sqrt(unread)).astype(np.int64) + 1
+
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id with the ids and scores of its best rows. Those below its floor may be left out."""
+        reach = float(np.abs(queries).sum(axis=1).max()) * max(self.step * IMPACT_LEVELS, self.unread.max())
+        kind = np.int32 if reach < 2**29 else np.int64
+        sums, lengths = np.zeros((len(self.ids), len(ids)), kind), np.ceil(np.linalg.norm(queries, axis=1)).astype(kind)
+        floors = np.full(len(ids), LONG.min) if floors is None else floors
         for level in range(IMPACT_LEVELS - 1, -1, -1):
-            weights = np.ascontiguousarray(queries.T, sums.dtype)
+            weights, unread = np.ascontiguousarray(queries.T, kind), self.unread[level].astype(kind)
             for dimension, impact, members in self.segments.get(level, ()):
                 sums[members] += impact * weights[dimension]
-            # A component is either unread and below this level, or read and rounded by half a step at most.
-            slack = np.abs(queries).sum(axis=1) * max(level * self.step - 1, self.step // 2)
-            if level and (HOPEFUL_SPREAD * slack > np.ptp(sums, axis=0)).all():
+            if level and (HOPEFUL_SPREAD * np.median(unread) * lengths > np.ptp(sums, axis=0)).all():
                 continue
-            possible = self._possible(sums, slack, k)
+            possible = sums + np.outer(unread, lengths) >= np.maximum(floors, self._reached(sums, queries, k))
             proven = possible.sum(axis=0) <= (max(k + 1, RESCORED_SHARE * len(self.ids)) if level else len(self.ids))
             for i in np.flatnonzero(proven):
                 yield ids[i], *self._rescore(np.flatnonzero(possible[:, i] & (self.ids != ids[i])), queries[i], k)
-            ids, queries, sums = ids[~proven], queries[~proven], np.ascontiguousarray(sums[:, ~proven])
+            ids, queries, lengths, floors = (values[~proven] for values in (ids, queries, lengths, floors))
+            sums = np.ascontiguousarray(sums[:, ~proven])
             if not len(ids):
                 return
 
-    def _possible(self, sums: np.ndarray, slack: np.ndarray, k: int) -> np.ndarray:
-        """The rows whose upper bound reaches the lower bound of k + 1 rows, one of which may be the query."""
+    def _reached(self, sums: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, the least exact score of the k + 1 rows in the lead, one of which may be the query."""
         place = max(len(sums) - k - 1, 0)
-        return sums >= (np.partition(sums.T, place)[:, place] - 2 * slack).astype(sums.dtype)
+        leaders = np.argpartition(sums.T, place)[:, place:]
+        return np.einsum("qrd,qd->qr", self.vectors[leaders], queries).min(axis=1)
 
     def _rescore(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         scores = self.vectors[rows] @ query
@@ -124,30 +147,55 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return keyed.agg(F.max(F.col("vector").cast(kind)).alias("vector")).where(F.col("vector").isNotNull())
 
 
-def _in_cells(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Each row goes to one of its own side's groups, and there meets every group of the other side."""
-    placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
-
-
-def _search_cell(asked: pa.Table, indexed: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((4, 0), np.int64)]
-    if len(asked) and len(indexed):
-        ids, vectors = indexed["vec_id"].to_numpy(), _matrix(indexed)
-        short = _indexable(vectors)
-        index = ImpactIndex(ids[short], vectors[short].astype(np.int64))
-        for start in range(0, len(asked), QUERIES_AT_ONCE):
-            block = asked.slice(start, QUERIES_AT_ONCE)
-            given = _matrix(block)[:, : vectors.shape[1]]
-            query_ids, queries = block["vec_id"].to_numpy(), np.zeros((len(block), vectors.shape[1]), given.dtype)
-            queries[:, : given.shape[1]] = given
-            plain = _indexable(queries)
-            if plain.any() and short.any():
-                for query_id, best, scores in index.search(query_ids[plain], queries[plain].astype(np.int64), k):
-                    found.append(np.stack([np.full(len(best), query_id), best, scores, np.zeros_like(scores)]))
-            found += _search_wide(query_ids[plain], queries[plain], ids[~short], vectors[~short], k)
-            found += _search_wide(query_ids[~plain], queries[~plain], ids, vectors, k)
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score", "overflow"])
+def _by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    """The candidates and then the queries of each batch, with the name of the column that held their vectors."""
+    for batch in batches:
+        for column in ("vector", "query"):
+            rows = pa.table({"vec_id": batch["vec_id"], "vector": batch[column]}).filter(batch[column].is_valid())
+            if len(rows):
+                yield column, rows
+
+
+def _slices(table: pa.Table, rows: int) -> Iterator[pa.Table]:
+    return (table.slice(start, rows) for start in range(0, len(table), rows))
+
+
+class _Part:
+    """Some rows of a shard, with the index of those that are short enough for one."""
+
+    def __init__(self, rows: pa.Table):
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows)
+        self.short = _indexable(self.vectors)
+        self.index = ImpactIndex(self.ids[self.short], self.vectors[self.short].astype(np.int64))
+
+    def search(self, query_ids: np.ndarray, given: np.ndarray, k: int, floors: np.ndarray) -> Iterator[np.ndarray]:
+        """Columns of a query's id, a row's id, their score and its overflow."""
+        ids, vectors, short = self.ids, self.vectors, self.short
+        queries = np.zeros((len(given), vectors.shape[1]), given.dtype)
+        queries[:, : given.shape[1]] = given[:, : vectors.shape[1]]
+        plain = _indexable(queries)
+        if plain.any() and short.any():
+            found = self.index.search(query_ids[plain], queries[plain].astype(np.int64), k, floors[plain])
+            for query_id, best, scores in found:
+                yield np.stack([np.full(len(best), query_id), best, scores, np.zeros_like(scores)])
+        yield from _search_wide(query_ids[plain], queries[plain], ids[~short], vectors[~short], k)
+        yield from _search_wide(query_ids[~plain], queries[~plain], ids, vectors, k)
+
+
+def _search_shard(block: pa.Table, parts: list[_Part], k: int) -> pa.RecordBatch:
+    """A block of queries' best rows of a shard. The k-th score so far is the floor for the next part."""
+    block = block.sort_by("vec_id")
+    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block)
+    best, floors = np.zeros((4, 0), np.int64), np.full(len(block), LONG.min)
+    for part in parts:
+        best = np.hstack([best, *part.search(query_ids, queries, k, floors)])
+        query, row, score, overflow = best
+        best = best[:, np.lexsort((row, ~score, -overflow, query))]
+        query, _, score, _ = best
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        floors[np.searchsorted(query_ids, query[place == k - 1])] = score[place == k - 1]
+        best = best[:, place < k]
+    return pa.record_batch(list(np.ascontiguousarray(best)), names=["query_id", "vec_id", "score", "overflow"])
 
 
 def _indexable(vectors: np.ndarray) -> np.ndarray:

@@ -55,6 +55,23 @@ def test_a_query_stops_before_the_low_impacts_once_it_has_proof():
     assert (ids.tolist(), scores.tolist()) == ([1, 2, 3], [14950, 14900, 14850])
 
 
+def test_dense_random_vectors_are_proven_before_the_lowest_impacts_too():
+    vectors = np.floor(np.random.default_rng(0).normal(0, 32, (search.INDEX_ROWS, 64))).astype(np.int64)
+    index = search.ImpactIndex(np.arange(len(vectors)), vectors)
+    index.segments[0] = None
+    scores = vectors[:50] @ vectors.T
+    np.fill_diagonal(scores, -(10**9))
+    found = {query: ids.tolist() for query, ids, _ in index.search(np.arange(50), vectors[:50], 5)}
+    assert found == dict(enumerate(np.argsort(-scores, kind="stable")[:, :5].tolist()))
+
+
+def test_a_shard_of_several_indexes_carries_its_floor_and_keeps_ties(spark, monkeypatch):
+    monkeypatch.setattr(search, "INDEX_ROWS", 20)
+    vectors = dict(enumerate(np.random.default_rng(4).integers(-2, 3, (1200, 3)).tolist()))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    assert rows(search.top_k(table.where("vec_id % 40 = 0"), table, 5)) == brute_force(range(0, 1200, 40), vectors, 5)
+
+
 def test_unusable_vectors_take_no_part(spark):
     given = [
         (0, [1.0, -0.001]),
