@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, mix and pack.
 
 Every stage's result is written as Parquet and read again as the next one's input. All but the last
-have the columns of the documents.
+have the columns of the documents, whatever extra ones those bring. Every stage reads texts of any
+length whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +14,47 @@ from rentfold.sources.scratch import staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Short and repetitive documents go, and those that are distributed unlike any language."""
+    """Short and repetitive documents go, and those that are distributed unlike any language.
+
+    So null and empty texts go. Each row is judged alone, also if it is repeated or has no id.
+    """
     return quality.keep_good(docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Later copies of runs of lines are deleted, and a document that was nothing else goes."""
+    """Later copies of runs of lines are deleted, and a document that was nothing else goes.
+
+    Null and empty texts and rows without an id stay as they are. Rows that are equal in id and text
+    are one document, and share its fate.
+    """
     return line_dedup.without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, the one with the least id stays."""
+    """Of documents that share 80% of their five-word shingles, the one with the least id stays.
+
+    Texts are compared as the stage before left them. Those without words and rows without an id stay,
+    and rows that share an id stay or go together.
+    """
     return near_dedup.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents are drawn up to twice, to the sources' weights, and shuffled into shards."""
+    """Whole documents are drawn up to twice, to the sources' weights, and shuffled into shards.
+
+    Null is a source of its own. Rows without words or an id are never drawn, and of rows that share
+    an id only the one with the most words.
+    """
     return mixing.mix(docs, SOURCE_WEIGHTS, volume=MIX_VOLUME, cut_last=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every drawn document, in pieces that each have their place in a sequence."""
+    """The token ids of every drawn document, in pieces that take their places in the order of the mix.
+
+    Every row is packed, also if it is repeated or has no id. A null or empty text is just the end id.
+    """
     pieces = packing.token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS, shuffled=True)
 
 
 STAGES = [

@@ -54,7 +54,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 8, min_chars: int =
 
     There is one row per row of `docs`. A null text stays null and counts as one empty line. Rows that
     are equal in id and text are one document, other rows that share an id are ordered by a hash of
-    their texts, and a row without an id stays as it is.
+    their texts, and a row without an id stays as it is. A text of any length is read whole, an empty
+    table gives no rows, and other columns are not read.
     """
     return _cleaned(docs, F.col("doc_id"), min_lines, min_chars).withColumnRenamed("row", "doc_id")
 

@@ -70,7 +70,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), tile_rows:
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words for a
     shingle is one shingle; one with none, or a null one, has the empty set and is linked with
     nothing. Shingles are compared by 64-bit hashes. Rows without an id take no part, and rows that
-    share one count as one document, that with the most shingles.
+    share one count as one document, that with the most shingles. A text of any length is read whole, an
+    empty table gives no rows, and other columns are not read.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty().alias("text"))
     sketches = staged(_sketches(texts, likeness.shingle_words))

@@ -92,7 +92,8 @@ def judge(docs: DataFrame, references: Mapping[str, Reference] = REFERENCES, lim
     no harm. A distance is null, and rejects nothing, if the text is shorter than its guard; so is
     `word_distance` if `lang` names a language without a reference. Each limit is widened by what
     chance alone gives a text of that length. `kept` is the verdict and `reason` the first rule that
-    failed. A null text counts as an empty one, which fails.
+    failed. A null text counts as an empty one, which fails, and one of any length is read whole. An
+    empty table gives no rows, and other columns are not read.
     """
     return _judged(docs, F.col("doc_id"), references, limits).withColumnRenamed("row", "doc_id")
 

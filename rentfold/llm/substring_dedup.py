@@ -46,7 +46,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_pieces: int = CRO
     documents, and are judged on the input. Spans are maximal, and may cut through a character.
 
     A null text is an empty one. Rows that are equal in id and text are one document, other rows that
-    share an id are ordered by a hash of their texts, and a row without an id stays whole.
+    share an id are ordered by a hash of their texts, and a row without an id stays whole. A text of any
+    length is read whole, an empty table gives no rows, and other columns are not read.
     """
     texts = docs.select(document_key().alias("doc"), or_empty().cast("binary").alias("text")).select("doc.*", "text")
     known = texts.where(F.col("doc_id").isNotNull())

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rentfold.sources.scratch import staged
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -34,6 +36,40 @@ def test_every_stage_takes_effect(spark):
     assert all(row.length == len(row.ids) and row.offset + row.length <= 4096 for row in results[4])
 
 
+ODD_IDS = list(range(10, 10 + len(ODD_TEXTS)))
+
+
+@pytest.fixture
+def odd_docs(spark):
+    """A row without an id, a repeated row, a copy, a very long text and the odd ones, some without a source."""
+    text = prose(1, 300)
+    rows = [(None, prose(2, 300)), (1, text), (1, text), (2, text, None), (3, prose(3, 30_000))]
+    return with_clashes(documents(spark, [*rows, *((i, odd, None) for i, odd in zip(ODD_IDS, ODD_TEXTS))]))
+
+
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [None, 1, 1, 2, 3]),
+        ("line_dedup", [None, 1, 1, 3, *ODD_IDS]),
+        ("near_dedup", [None, 1, 1, 3, *ODD_IDS]),
+    ],
+)
+def test_each_filter_alone_on_odd_rows(spark, odd_docs, name, staying):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(staying)
+
+
+def test_the_mix_draws_no_row_without_words_or_an_id(spark, odd_docs):
+    drawn = Counter(row.doc_id for row in corpus_pipeline.mix_sources(spark, odd_docs, "").collect())
+    assert drawn[3] and drawn[2] == 2 == max(drawn.values()) and not drawn.keys() & {None, *ODD_IDS[:3]}
+
+
+def test_packing_takes_every_odd_row(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter([None, 1, 1, 2, 3, *ODD_IDS])
+
+
 def test_an_empty_corpus_packs_nothing(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
