@@ -76,7 +76,8 @@ def aliases(ads: DataFrame) -> DataFrame:
 
 
 def _digest(*values: Column | str) -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct(*values))))
+    """Of one text followed by numbers."""
+    return F.unhex(F.md5(F.concat_ws("|", *values)))
 
 
 def _name(issue: Column, flat_id: Column) -> Column:
@@ -86,7 +87,7 @@ def _name(issue: Column, flat_id: Column) -> Column:
 
 def _kind() -> Column:
     """The ads that may be strung together. Without a fee, only those of the very same size and rent."""
-    return _digest("block", "fee", F.when(F.col("fee").isNull(), F.array("floor_size", "rent")))
+    return _digest(*BLOCK, F.coalesce(F.col("fee").cast("string"), F.concat_ws(" at ", "floor_size", "rent")))
 
 
 def _rent_band() -> Column:

@@ -59,7 +59,8 @@ def with_readings(ads: DataFrame) -> DataFrame:
     price, total = F.col("price").cast("long"), F.col("total_price").cast("long")
     readings = [(price, total), (price, F.floor(total / CENTS)), (F.floor(price / CENTS), total)]
     out_of_proportion = (total > 0) & ((price > 10 * total) | (total > 10 * price))
-    rent = F.coalesce(*(F.when(plausible(*pair), pair[0]) for pair in readings), F.when(out_of_proportion, total), price)
+    otherwise = F.when(out_of_proportion, total).otherwise(price)
+    rent = F.coalesce(*(F.when(plausible(*pair), pair[0]) for pair in readings), otherwise)
     fee = F.coalesce(*(F.when(plausible(*pair), pair[1] - pair[0]) for pair in readings))
     return ads.withColumns({"rent": rent, "fee": F.nullif(fee, F.lit(0)), "no_fee": fee.eqNullSafe(0)})
 

@@ -8,7 +8,7 @@ usually its own. Gold's statistics move with every row, so silver is located and
 import hashlib
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from itertools import accumulate, takewhile
 
@@ -29,7 +29,7 @@ from rentfold.sources.bronze import read_snapshots, snapshot_files
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import passing_copies, staged
 from rentfold.sources.silver import SilverTable
-from rentfold.sources.tables import read_parquet, table_path
+from rentfold.sources.tables import few_rows, read_parquet, table_path
 from rentfold.sources.versioned import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -97,8 +97,7 @@ def run_nights(
         crawled = _dates(read_parquet(spark, pages_path, STORED_PAGES))
         crawled |= _dates(read_parquet(spark, runs_path, CRAWL_RUNS)) if runs_path else set()
         nights |= {day for day in crawled if first_date <= day <= last_date}
-    rows = list(map(astuple, _with_failed_nights(published, nights)))
-    ledger.replace(spark.createDataFrame(rows, STORED_LEDGER).coalesce(1))
+    ledger.replace(few_rows(spark, map(asdict, _with_failed_nights(published, nights)), STORED_LEDGER))
     if not report.filed and not allow_empty:
         raise EmptyCrawlError(f"no cards from {first_date} to {last_date}")
     return ledger.read().drop("snapshot")

@@ -1,7 +1,11 @@
 """Parquet tables with declared schemas, so that no job depends on schema inference."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentfold import schemas
@@ -34,6 +38,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
+    """A small table in one partition. Handed over as Arrow, it needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
+
+
 def write_counted(df: DataFrame, location: str, mode: str) -> int:
     """Write Parquet and return the number of rows, counted on their way out."""
     written = Observation()
