@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from rentfold.llm import quality
@@ -33,6 +34,34 @@ def test_counts_equal_brute_force_on_the_sample(judged, sample_dir):
     assert found_counts(judged) == {doc_id: counts(text) for doc_id, text in sample_texts(sample_dir)}
 
 
+def distance(counts, shares):
+    pairs = [(count / sum(counts), share / 100) for count, share in zip(counts, shares)]
+    return math.sqrt(max(0.0, sum(x * math.log2(2 * x / (p + q)) for p, q in pairs for x in (p, q) if x) / 2))
+
+
+def test_distances_and_verdicts_equal_brute_force_on_the_sample(judged, sample_dir):
+    rows, limits, references = {row.doc_id: row for row in judged.collect()}, quality.Limits(), quality.REFERENCES
+    patterns = [f"[{quality.LETTERS}]", r"[\x20\x09-\x0D]", *quality.MARKS.values()]
+    for document in sample(sample_dir):
+        text, row = document["text"], rows[document["doc_id"]]
+        if row.base_failed or document["lang"] not in references:
+            continue
+        classes = [len(regex.findall(pattern, text)) for pattern in patterns]
+        terms = Counter(filter(None, regex.split(quality.NOT_A_WORD, text.lower())))
+        by_class, by_word = [], []
+        for reference in references.values():
+            common, shares = [terms[word] for word in reference.common_words], reference.common_words.values()
+            by_class.append(distance([*classes, len(text) - sum(classes)], reference.classes))
+            histogram = [*common, terms.total() - sum(common)]
+            by_word.append(distance(histogram, [*shares, 100 - sum(shares)]) if terms else 1.0)
+        assert (row.class_distance, row.word_distance) == pytest.approx((min(by_class), min(by_word)))
+        chance = 1 / (8 * math.log(2))
+        assert row.kept == (
+            min(by_class) ** 2 <= limits.class_distance**2 + len(classes) * chance / len(text)
+            and min(by_word) ** 2 <= limits.word_distance**2 + len(common) * chance / max(terms.total(), 1)
+        )
+
+
 def test_verdicts_agree_with_the_labels(judged, sample_dir):
     verdicts = {row.doc_id: row for row in judged.collect()}
     labelled = [(row["quality"], verdicts[row["doc_id"]]) for row in sample(sample_dir, "labels")]
