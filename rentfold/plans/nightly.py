@@ -131,7 +131,7 @@ def _catch_up(
 
     bronze_rows = dict(bronze.where(on_dates(due)).groupBy("scrape_date").count().collect())
     entered = [
-        Night(day, "published", bronze_rows[day], rows, kept.rows, kept.mean, day, snapshots[day])
+        Night(day, "published", bronze_rows.get(day, 0), rows, kept.rows, kept.mean, day, snapshots[day])
         for day, rows, kept in zip(due, silver_rows[len(settled) :], served)
     ]
     return {night.scrape_date: night for night in settled + entered}

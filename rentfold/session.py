@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column takes longer than planning most reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs run many short queries, and streams each in a session of their own. These two let them share compiled code.
+    # These two let a job's many short queries, and streams in their own sessions, share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",

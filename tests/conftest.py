@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # The tests' tables are too small to gain from listing jobs, and nobody looks at the record of past queries.
+            # The tables are too small to gain from listing jobs, and nobody reads the record of past queries.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
