@@ -1,9 +1,9 @@
 """Line de-duplication with a suffix array over the documents' sequences of line ids.
 
-Prefix doubling sorts the suffixes: ranks by the first h lines, paired with the ranks h lines on,
-give ranks by the first 2h lines. Neighbors in that order share their longest common prefixes, and a
-stretch of neighbors that share d lines, an LCP interval, holds every copy of one run of d lines.
-All but its earliest member are later copies, and where those overlap they form the maximal runs.
+Prefix doubling sorts the suffixes to their ends: ranks by the first h lines, paired with the ranks h
+lines on, give ranks by the first 2h lines. The same ranks measure the longest common prefix of
+neighbors in that order, and neighbors that share d lines, an LCP interval, hold every copy of one run
+of d lines. All but its earliest member are later copies, and where those touch they go as one run.
 
 A line that occurs only once can be in no repeated run. It ends a suffix as the end of its document
 does, so only repeated lines are sorted. Ranks are given to distinct keys, which keeps a line that
@@ -11,17 +11,21 @@ is everywhere down to one row per task. What is joined back to the suffixes is s
 first, since adaptive execution splits a crowded key only if both sides of a join are shuffled for it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentfold.llm.running import total_before
 from rentfold.llm.text import document_key, indices, or_empty, with_text, word_count
-from rentfold.sources.scratch import staged, staged_alone
+from rentfold.sources.scratch import staged, staged_alone, staged_with
 
 # `monotonically_increasing_id` keeps the number of the partition above this many bits.
 ROW_BITS = 33
 # A repeated line of this many words is a run by itself. Blank lines, braces and short headings recur by chance.
 WORDS_ALONE = 3
+# Two suffixes are equal exactly if they agree in these.
+CONTENT = ["length", "last_rank"]
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 8, min_chars: int = 50) -> DataFrame:
@@ -30,14 +34,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = 8, min_chars: int = 50) -> D
     A line is a later copy if it lies in a run of lines that also starts earlier, in a document with
     a smaller id or in its own. A line of three or more words is such a run by itself, however short.
     Blank lines and those of one or two words need a run of `min_lines` lines or `min_chars` characters,
-    line breaks included. Lines are compared exactly. `source` is where the run's beginning first occurs.
+    line breaks included. Lines are compared exactly. `source` is an earlier place of the run's beginning.
     """
-    suffixes = suffix_array(_repeated_lines(docs, min_lines, min_chars), depth=min_lines)
-    origins = staged(_interval_origins(_with_common_prefixes(suffixes)))
+    suffixes = staged_alone(lambda: sorted_suffixes(_repeated_lines(docs, min_lines, min_chars)))
+    origins = staged(_interval_origins(suffix_array(suffixes, "alone", "shortest"), min_lines))
     earlier = F.filter("origins", lambda origin: origin["source"] < F.struct("doc", "line"))
     copies = (
-        suffixes.select("doc", "line", "rank")
-        .join(origins, "rank")
+        suffixes.select("doc", "line", *CONTENT)
+        .join(origins, CONTENT)
         .select("doc", "line", F.array_max(earlier).alias("longest"))
     )
     copies = copies.where(F.col("longest").isNotNull()).select("doc", "line", "longest.*")
@@ -67,19 +71,45 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 8, min_chars: int =
     return left.select(with_text(F.col("row"), F.col("text"), docs.columns).alias("row")).select("row.*")
 
 
-def suffix_array(lines: DataFrame, depth: int) -> DataFrame:
-    """`lines` with a `rank` that orders their suffixes, on the first `depth` lines at least.
+def sorted_suffixes(lines: DataFrame) -> DataFrame:
+    """`lines` with their suffixes' `length` and `ranks` by 1, 2, 4 and more lines, which sort as the suffixes do.
 
-    A suffix runs from its `line` to the end of its `doc`'s `stretch`, and `rank` starts as the line's
-    id, above 0. Suffixes that agree on `depth` lines are copies whatever follows, and stay tied.
+    A suffix runs from its `line` to the end of its `doc`'s `stretch`, and `rank` is the line's id, above 0.
+    It gains ranks until the `last_rank` covers it. A stretch leaves the doubling once that holds for all
+    its suffixes, so the later rounds see only the few long ones.
+    """
+    whole = _stretch().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    length = (F.max("line").over(whole) - F.col("line") + 1).cast("int")
+    lines = lines.withColumns({"size": F.count("*").over(whole), "length": length, "ranks": F.array("rank")})
+    settled, sorted_on = [], 1
+    while True:
+        pairs = lines.withColumn("next", F.lead("rank", sorted_on, 0).over(_stretch()))
+        unsettled = F.col("size") > sorted_on
+        pairs, remaining = staged_with(pairs, F.count_if(unsettled))
+        settled.append(pairs.where(~unsettled).drop("rank", "next", "size"))
+        if not remaining:
+            return reduce(DataFrame.unionByName, settled).withColumn("last_rank", F.element_at("ranks", -1))
+        pairs = pairs.where(unsettled)
+        numbers = _numbered(pairs.select("rank", "next").distinct(), "rank", "next")
+        ranks = F.when(F.col("next") > 0, F.array_append("ranks", F.col("number"))).otherwise(F.col("ranks"))
+        lines = pairs.join(numbers, ["rank", "next"]).withColumns({"rank": F.col("number"), "ranks": ranks})
+        lines, sorted_on = lines.drop("next", "number"), 2 * sorted_on
+
+
+def suffix_array(suffixes: DataFrame, *carried: str) -> DataFrame:
+    """The distinct `sorted_suffixes`, each with its `earliest` place and a `number` and `part` that rise in order.
+
+    `common` and `common_after` are its longest common prefixes with the suffix before and after it.
+    The `carried` columns must be the same for equal suffixes.
     """
-    sorted_on = 1
-    while sorted_on < depth:
-        pairs = staged(lines.withColumn("next", F.lead("rank", sorted_on, 0).over(_stretch())))
-        ranks = _numbered(pairs.select("rank", "next").distinct(), "rank", "next")
-        lines = pairs.join(ranks, ["rank", "next"]).drop("rank", "next").withColumnRenamed("number", "rank")
-        sorted_on *= 2
-    return staged(lines)
+    distinct = suffixes.groupBy(*CONTENT, "ranks", *carried).agg(F.min(F.struct("doc", "line")).alias("earliest"))
+    ordered = staged(_numbered(distinct, "ranks").withColumn("part", F.shiftright("number", ROW_BITS)))
+    shared = _common_prefixes(_neighbors(ordered), suffixes)
+    return (
+        ordered.join(shared.select("b.number", "common"), "number", "left")
+        .join(shared.select("a.number", F.col("common").alias("common_after")), "number", "left")
+        .fillna(0, ["common", "common_after"])
+    )
 
 
 def _described(line: Column, min_chars: int) -> Column:
@@ -103,9 +133,9 @@ def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each repeated line with its id as `rank` and the ids from it on as `head`.
+    """Each repeated line with its id as `rank`, and the `stretch` of such lines that it lies in.
 
-    `shortest` is how few of those make a run by their length, and `alone` whether the line is one by itself.
+    `shortest` is how few lines from it on make a run by their length, and `alone` whether it is one by itself.
     """
     split = docs.where(F.col("doc_id").isNotNull()).select(
         document_key().alias("doc"), F.split(or_empty(), "\n").alias("lines")
@@ -125,45 +155,71 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     shortest = F.least(F.size(too_short) + 1, F.lit(min_lines))
     return (
         repeated.withColumn("stretch", F.col("line") - F.row_number().over(Window.partitionBy("doc").orderBy("line")))
-        .withColumns({"head": F.collect_list("rank").over(ahead), "sizes": F.collect_list("chars").over(ahead)})
-        .select("doc", "stretch", "line", "rank", "head", "alone", shortest.alias("shortest"))
+        .withColumn("sizes", F.collect_list("chars").over(ahead))
+        .select("doc", "stretch", "line", "rank", "alone", shortest.alias("shortest"))
     )
 
 
-def _with_common_prefixes(suffixes: DataFrame) -> DataFrame:
-    """One row per rank, with its `earliest` suffix and the lines that it has in `common` with the rank before."""
-    earliest = F.min(F.struct("doc", "line")).alias("earliest")
-    distinct = suffixes.groupBy("rank", "head", "alone", "shortest").agg(earliest)
-    ordered = staged(_numbered(distinct, "rank").withColumn("part", F.shiftright("number", ROW_BITS)))
+def _neighbors(ordered: DataFrame) -> DataFrame:
+    """Each suffix `b` and the one before it, `a`, if they begin with the same line."""
+    rows = ordered.select("part", "number", F.struct("number", "earliest.*", "length", "ranks").alias("b"))
     # Each part's last row is repeated at the front of the next part. There is a part per partition.
-    lasts = ordered.groupBy("part").agg(F.max_by("head", "rank").alias("head"))
+    lasts = rows.groupBy("part").agg(F.max("number").alias("number"), F.max_by("b", "number").alias("b"))
     borrowed = lasts.withColumn("part", F.lead("part").over(Window.orderBy("part"))).where(F.col("part").isNotNull())
-    before = F.lag("head").over(Window.partitionBy("part").orderBy(F.asc_nulls_first("rank")))
-    paired = (
-        ordered.unionByName(borrowed, allowMissingColumns=True)
-        .withColumn("before", before)
-        .where(F.col("rank").isNotNull())
-    )
-    equal = F.zip_with("head", F.coalesce("before", F.array()), lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return paired.withColumn("common", F.array_position(F.array_append(equal, False), False) - 1)
+    before = F.lag("b").over(Window.partitionBy("part").orderBy("number"))
+    return rows.unionByName(borrowed).select(before.alias("a"), "b").where("a.ranks[0] = b.ranks[0]")
 
 
-def _interval_origins(ranks: DataFrame) -> DataFrame:
-    """For each rank, the `origins`: the earliest member of each LCP interval around it that is deep enough."""
-    depths = F.filter(
-        F.sequence(F.lit(1), F.size("head")),
-        lambda depth: (depth >= F.col("shortest")) | ((depth == 1) & F.col("alone")),
-    )
-    members = ranks.select("rank", "part", "earliest", "common", F.explode(depths).alias("depth"))
+def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """How many lines the suffixes `a` and `b` have in `common`.
+
+    Their last equal rank gives the largest power of two that they share. Both skip that many lines and
+    compare the ranks there, so a pair takes a round for each binary one of its result.
+    """
+    equal = F.zip_with("ranks_a", "ranks_b", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    levels = F.array_position(F.array_append(equal, False), False) - 1
+    step, room = F.floor(F.pow(F.lit(2), levels - 1)), F.least("a.length", "b.length")
+    places = [F.col(side).dropFields("ranks").alias(side) for side in "ab"]
+    ranks = [F.col(f"{side}.ranks").alias(f"ranks_{side}") for side in "ab"]
+    pairs, measured = pairs.select(*places, *ranks, F.lit(0).alias("common")), []
+    while True:
+        common = F.least(F.col("common") + step, room)
+        advanced = pairs.select("a", "b", common.alias("common"), ((step > 1) & (common < room)).alias("open"))
+        pairs, remaining = staged_with(advanced, F.count_if("open"))
+        measured.append(pairs.where("NOT open"))
+        if not remaining:
+            return reduce(DataFrame.unionByName, measured)
+        pairs = pairs.where("open")
+        for side in "ab":
+            reached = {"doc": F.col(f"{side}.doc"), "line": F.col(f"{side}.line") + F.col("common")}
+            there = suffixes.select("doc", "line", F.col("ranks").alias(f"ranks_{side}"))
+            pairs = pairs.withColumns(reached).join(there, ["doc", "line"])
+
+
+def _interval_origins(array: DataFrame, min_lines: int) -> DataFrame:
+    """For each distinct suffix, the `origins`: the earliest member of each LCP interval around it that is a run.
+
+    The deepest holds the suffix's own copies. The wider ones are taken at every depth up to `min_lines`
+    and then at doubling depths: those of the lines that follow cover the rest of a run, and a line that
+    is repeated n times over does not cost n * n rows.
+    """
+
+    def is_run(depth: Column) -> Column:
+        return (depth >= F.col("shortest")) | ((depth == 1) & F.col("alone"))
+
+    reach = F.greatest("common", "common_after")
+    depths = F.lit([*range(1, min_lines), *(min_lines << step for step in range(32 - min_lines.bit_length()))])
+    depth = F.explode(F.filter(depths, lambda depth: (depth <= reach) & is_run(depth))).alias("depth")
+    members = array.where(reach > 0).select(*CONTENT, "number", "part", "earliest", "common", depth)
     opens = (F.col("common") < F.col("depth")).cast("long")
-    counted = total_before(members, "depth", F.col("part"), ["rank"], opens, "opened")
-    members = staged(counted.select("rank", "depth", "earliest", (F.col("opened") + opens).alias("interval")))
+    counted = total_before(staged(members), "depth", F.col("part"), ["number"], opens, "opened")
+    members = staged(counted.select(*CONTENT, "depth", "earliest", (F.col("opened") + opens).alias("interval")))
     sources = staged(members.groupBy("depth", "interval").agg(F.min("earliest").alias("source")))
-    return (
-        members.join(sources, ["depth", "interval"])
-        .groupBy("rank")
-        .agg(F.collect_list(F.struct("depth", "source")).alias("origins"))
-    )
+    wider = members.join(sources, ["depth", "interval"]).select(*CONTENT, "depth", "source")
+
+    deepest = F.when(is_run(F.col("length")), F.col("length")).when(F.col("alone"), 1)
+    own = array.select(*CONTENT, deepest.alias("depth"), F.col("earliest").alias("source")).where("depth > 0")
+    return wider.unionByName(own).groupBy(*CONTENT).agg(F.collect_list(F.struct("depth", "source")).alias("origins"))
 
 
 def _cleaned(docs: DataFrame, row: Column, min_lines: int, min_chars: int) -> DataFrame:

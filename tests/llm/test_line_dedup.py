@@ -1,4 +1,6 @@
 import random
+from itertools import pairwise
+from os.path import commonprefix
 
 import pytest
 
@@ -58,16 +60,35 @@ def test_short_lines_of_few_and_of_many_words_equal_brute_force(spark, configure
     assert cleaned(line_dedup.delete_repeated_lines(documents(spark, texts))) == brute_force(enumerate(texts))
 
 
+def sorted_suffixes(spark, docs):
+    rows = [(doc, 0, line, rank) for doc, ids in enumerate(docs) for line, rank in enumerate(ids)]
+    return line_dedup.sorted_suffixes(spark.createDataFrame(rows, "doc long, stretch long, line long, rank long"))
+
+
 def test_ranks_order_the_suffixes(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ids = random.Random(0).choices([1, 2], k=16) * 2
-    table = spark.createDataFrame(
-        [(0, 0, i, x) for i, x in enumerate(ids)], "doc long, stretch long, line long, rank long"
-    )
-    order = [row.line for row in line_dedup.suffix_array(table, depth=32).orderBy("rank").collect()]
+    order = [row.line for row in sorted_suffixes(spark, [ids]).orderBy("ranks").collect()]
     assert order == sorted(range(32), key=lambda i: ids[i:])
 
 
+def test_the_suffix_array_and_its_common_prefixes_equal_brute_force(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw, shared = random.Random(1), list(range(10, 50))
+    docs = [[*shared, 1], [2, *shared, 2], [3] * 23, *(draw.choices([1, 2], k=draw.randint(1, 20)) for _ in range(30))]
+    earliest = {}
+    for doc, ids in enumerate(docs):
+        for line in range(len(ids)):
+            earliest.setdefault(tuple(ids[line:]), (doc, line))
+    order = sorted(earliest)
+    common = [0, *(len(commonprefix(pair)) for pair in pairwise(order)), 0]
+
+    array = line_dedup.suffix_array(sorted_suffixes(spark, docs)).orderBy("number").collect()
+    found = [(tuple(row.earliest), row.common, row.common_after) for row in array]
+    assert found == list(zip(map(earliest.get, order), common, common[1:]))
+    assert ((1, 1), 40, 0) in found
+
+
 def test_a_long_run_is_reported_once_with_its_source(spark):
     shared = "\n".join(f"line {i}" for i in range(40))
     [run] = line_dedup.repeated_runs(documents(spark, [f"first\n{shared}", f"a\nb\n{shared}\nc"])).collect()
