@@ -4,8 +4,10 @@ Documents with equal shingle sets become one. The others fall into a bucket per
 and a bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Each document is tried against one first member of its buckets. That joins most families.
-2. In a bucket that still has several components, the members outside the largest are compared with
-   all others, tile by tile. So every pair that shares a bucket is either connected or tried.
+2. Where many components still crowd a bucket, as the pages of one template do, its members' rarest
+   shingles prove which of them can have no link at all, and which none with each other.
+3. In a bucket that still has several components, the members outside the largest are compared with
+   all others, tile by tile. So every pair that shares a bucket is connected, ruled out or tried.
 
 A link counts only once the two sets themselves have confirmed it. Aggregates are stored before
 they are joined back, since adaptive execution splits a crowded key only if it shuffles both sides.
@@ -20,14 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentfold.llm.batches import boundaries, by_bytes, by_key, flat_bytes, ranges, split_words
 from rentfold.llm.set_sketch import REGISTERS, estimate_jaccard, sketch
 from rentfold.llm.text import or_empty
 from rentfold.operators.components import connected_components
-from rentfold.sources.scratch import staged, staged_alone
+from rentfold.sources.scratch import staged, staged_alone, staged_with
 
 CHUNK_BYTES = 1 << 21
 TILE_ROWS = 256
@@ -213,32 +215,108 @@ def _links_between(members: DataFrame, sets: DataFrame, likeness: Likeness, tile
     def by_cell(rows: DataFrame) -> DataFrame:
         return rows.repartition("cell").sortWithinPartitions("cell")
 
-    cells = _cells(members, tile_rows).join(sets.drop("shingles"), "doc_id")
+    members, crowded = members.withColumn("passive", F.lit(False)), F.col("outer") > 1
+    mixed, crowds = staged_with(_mixed_buckets(members, tile_rows), F.count_if(crowded))
+    if crowds:
+        members = staged(_thinned(members, mixed.where(crowded).select("bucket"), sets, likeness))
+        mixed = staged(_mixed_buckets(members, tile_rows))
+    cells = _cells(members, mixed).join(sets.drop("shingles"), "doc_id")
     suspects = by_cell(cells).mapInArrow(screen, "cell long, doc_id long, family long, partners array<long>")
     return by_cell(suspects.join(sets.select("doc_id", "shingles"), "doc_id")).mapInArrow(confirm, "a long, b long")
 
 
-def _cells(members: DataFrame, tile_rows: int) -> DataFrame:
-    """`members` in the cells of their buckets, on the `left` or `right` side or both.
+def _thinned(members: DataFrame, crowded: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """`members`, of which the `crowded` buckets keep only those that are `_linkable` within their crowd.
 
-    The tiles of a bucket's outsiders come first and meet each other and the tiles of its largest
-    family, which do not meet each other.
+    In other buckets the rest of the crowd may still meet strangers, and so stays, as `passive`.
     """
-    families = members.groupBy("bucket", "family").count()
+    crowd = staged(members.join(crowded, "bucket", "left_semi").select("doc_id", "family").distinct())
+    linkable = staged_alone(lambda: _linkable(sets.join(crowd, "doc_id"), likeness.percent))
+    verdicts = crowd.join(linkable, "doc_id", "left").select("doc_id", "passive", F.isnull("passive").alias("apart"))
+    return (
+        members.drop("passive")
+        .join(staged(verdicts), "doc_id", "left")
+        .join(crowded.withColumn("apart", F.lit(True)), ["bucket", "apart"], "left_anti")
+        .withColumn("passive", F.coalesce("passive", "apart", F.lit(False)))
+        .drop("apart")
+    )
+
+
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """The `doc_id`s that may have a link to another family among `sets`. Two `passive` ones have none together.
+
+    With the shingles ordered from rare to common, all that two sets share lies from their first shared
+    one on. For a link that must be `percent` of either set, and of the smaller one as much as two sets
+    of its size would need. Where so much is left, a shingle `leads`. A page with enough text of its own
+    reaches its template's shingles too late for that.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in by_bytes(batches, "shingles", CHUNK_BYTES):
+            data, edges = flat_bytes(chunk["shingles"])
+            owners = np.repeat(np.arange(len(chunk)), np.diff(edges) // 8)
+            yield chunk.drop_columns("shingles").take(owners).append_column("shingle", pa.array(data.view(np.int64)))
+
+    def span(family: Column) -> Column:
+        return F.array(F.min(family), F.max(family))
+
+    def others(families: str) -> Column:
+        return F.exists(families, lambda other: other != family)
+
+    family, size, left = F.col("family"), F.col("size"), F.col("left")
+    shingles = sets.select("doc_id", "family", "size", "shingles").mapInArrow(
+        spell, "doc_id long, family long, size long, shingle long"
+    )
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("count"), span(family).alias("holders"))
+    shared = staged(counts.where("holders[0] < holders[1]").drop("holders"))
+    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("shingle"))
+    early = staged(
+        shingles.join(shared, "shingle")
+        .withColumn("left", F.row_number().over(from_the_end).cast("long"))
+        .where(100 * left >= percent * size)
+        .select("doc_id", "family", "shingle", ((100 + percent) * left >= 2 * percent * size).alias("leads"))
+    )
+    met = early.groupBy("shingle").agg(
+        span(family).alias("holders"), span(F.when(F.col("leads"), family)).alias("leaders")
+    )
+    active = F.col("leads") & others("holders")
+    return (
+        early.join(staged(met.where("leaders[0] IS NOT NULL")), "shingle")
+        .where(active | others("leaders"))
+        .groupBy("doc_id")
+        .agg(F.bool_and(~active).alias("passive"))
+    )
+
+
+def _mixed_buckets(members: DataFrame, tile_rows: int) -> DataFrame:
+    """The buckets in which some pair must be tried, with their numbers of `outer` and `inner` tiles.
+
+    The inner ones hold members that need not meet each other: the `largest` family, or, where that is
+    null, the passive members, because they are more.
+    """
+    families = members.groupBy("bucket", "family").agg(F.count("*").alias("count"), F.count_if("passive").alias("idle"))
     buckets = families.groupBy("bucket").agg(
-        F.sum("count").alias("total"), F.max(F.struct("count", "family")).alias("largest")
+        F.sum("count").alias("total"), F.sum("idle").alias("idle"), F.max(F.struct("count", "family")).alias("largest")
     )
-    mixed = buckets.where("total > largest.count").select(
+    inside = F.greatest("largest.count", "idle")
+    return buckets.where(F.col("total") > inside).select(
         "bucket",
-        F.col("largest.family").alias("largest"),
-        F.ceil((F.col("total") - F.col("largest.count")) / tile_rows).alias("outer"),
-        F.ceil(F.col("largest.count") / tile_rows).alias("inner"),
+        F.when(F.col("largest.count") == inside, F.col("largest.family")).alias("largest"),
+        F.ceil((F.col("total") - inside) / tile_rows).alias("outer"),
+        F.ceil(inside / tile_rows).alias("inner"),
     )
-    lot, inside = F.xxhash64("doc_id"), F.col("family") == F.col("largest")
+
+
+def _cells(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """`members` in the cells of their `mixed` buckets, on the `left` or `right` side or both.
+
+    A bucket's outer tiles come first and meet each other and its inner tiles, which do not meet each other.
+    """
+    lot, inside = F.xxhash64("doc_id"), F.coalesce(F.col("family") == F.col("largest"), F.col("passive"))
     outer, inner, own, other = map(F.col, ("outer", "inner", "own", "other"))
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
-        members.join(staged(mixed), "bucket")
+        members.join(mixed, "bucket")
         .withColumn("own", F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
         .withColumns({"cell": cell, "left": own <= other, "right": own >= other})

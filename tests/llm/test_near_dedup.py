@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rentfold.llm import set_sketch
+from rentfold.llm import near_dedup, set_sketch
 from rentfold.llm.near_dedup import Likeness, near_duplicates, without_near_duplicates
 from rentfold.llm.queries import near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, sample_texts, split, with_clashes
@@ -52,6 +52,29 @@ def test_families_chains_and_near_misses_equal_brute_force(spark, words_each, ti
     assert grouped(found) == brute_force(enumerate(texts), words_each)
 
 
+def page(number, own_words):
+    """A made-up page: a template of 170 words, and then some words of its own."""
+    return " ".join([*(f"t{i}" for i in range(170)), *(f"p{number}w{i}" for i in range(own_words))])
+
+
+def test_pages_of_one_template_never_meet(spark, monkeypatch):
+    cells, tiled = near_dedup._cells, []
+    monkeypatch.setattr(near_dedup, "_cells", lambda *tables: tiled.append(cells(*tables)) or tiled[-1])
+    texts = [*(page(i, 30) for i in range(3000)), page(7, 29)]
+    found = near_duplicates(documents(spark, texts))
+    assert [(row.doc_id, row.component_id) for row in found.where("NOT kept").collect()] == [(3000, 7)]
+    assert tiled[0].count() < len(texts)
+
+
+def test_links_within_a_crowded_template_equal_brute_force(spark):
+    draw = random.Random(0)
+    own_words = [*(draw.randint(22, 45) for _ in range(150)), 21, 20, 20, 12, 11]
+    texts = [page(i, count) for i, count in enumerate(own_words)]
+    expected = brute_force(enumerate(texts), 5)
+    assert 20 < sum(kept for _, _, kept in expected.values()) < 130
+    assert grouped(near_duplicates(documents(spark, texts), tile_rows=8)) == expected
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{i}" for i in range(101)]
     texts = [" ".join(words), " ".join(words[:81]), " ".join(words[21:])]
