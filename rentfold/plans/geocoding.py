@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from rentfold.functions.answers import coordinates_of
 from rentfold.operators.geocoding import parsed_answers
 from rentfold.operators.remote_calls import Call, Service, call_each
-from rentfold.operators.skew import spread_join
 from rentfold.schemas import GEOCODE_LOOKUP, GEOCODER_ANSWERS, LONG, TIMESTAMP, schema_of
 from rentfold.sources.journals import ReplyTable
+from rentfold.sources.keyed import KeyedTable
 from rentfold.sources.lake import Lake
 from rentfold.sources.scratch import staged
-from rentfold.sources.tables import no_rows, read_table
-from rentfold.sources.versioned import SnapshotTable
+from rentfold.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -66,23 +65,20 @@ def newest_answers(answers: DataFrame) -> DataFrame:
     return usable.groupBy("address").agg(F.max(answer).alias("answer"))
 
 
-def open_lookup(candidates: DataFrame, root: str) -> SnapshotTable:
+def open_lookup(candidates: DataFrame, folder: str) -> KeyedTable:
     """The stored lookup. If it does not exist yet, it starts with the given candidates."""
-    spark = candidates.sparkSession
-    lookup = SnapshotTable(spark, root, STORED_LOOKUP)
-    if lookup.location() is None:
-        empty = no_rows(spark, STORED_LOOKUP)
-        lookup.replace(empty.unionByName(candidates, allowMissingColumns=True))
+    lookup = KeyedTable(candidates.sparkSession, folder, STORED_LOOKUP, ["address"])
+    lookup.start_with(candidates)
     return lookup
 
 
-def merge_answers(answers: DataFrame, lookup: SnapshotTable) -> DataFrame:
-    """Replace the candidates of each address that has a newer usable answer, and read them back.
+def merge_answers(answers: DataFrame, lookup: KeyedTable) -> DataFrame:
+    """Replace the candidates of each address that has a newer usable answer, and read the lookup back.
 
-    The stored rows remember their answer, so merging old answers late never undoes newer ones.
+    The stored rows remember their answer, so merging old answers late never undoes newer ones. Answers
+    about new addresses, which is all that a night brings, rewrite none of the lookup's large files.
     """
-    stored = lookup.read()
-    merged_before = stored.where(F.col("request_id").isNotNull()).groupBy("address")
+    merged_before = lookup.read().where(F.col("request_id").isNotNull()).groupBy("address")
     in_force = merged_before.agg(F.max(F.struct("answered_at", "request_id")).alias("in_force"))
     offered = F.struct("answer.answered_at", "answer.request_id")
     newer = staged(
@@ -91,13 +87,8 @@ def merge_answers(answers: DataFrame, lookup: SnapshotTable) -> DataFrame:
         .where(F.col("in_force").isNull() | (offered > F.col("in_force")))
         .select("address", "answer.*")
     )
-
-    # Its place in the file tells a row from its copies, so that these are spread as well.
-    numbered = stored.withColumn("row", F.col("_metadata.row_index"))
-    untouched = spread_join(numbered, newer.select("address"), ["address"], "left_anti")
     ranked = newer.select("*", F.posexplode("places").alias("result_rank", "place"))
-    candidates = ranked.select("*", "place.*").select(*STORED_LOOKUP.names)
-    lookup.replace(untouched.drop("row").unionByName(candidates))
+    lookup.upsert(ranked.select("*", "place.*"))
     return lookup.read()
 
 

@@ -1,10 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -46,6 +47,19 @@ def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(walk(root, "")) if file_system.exists(root) else {}
 
 
+def worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The files but for those that outweigh all smaller ones, so a row is merged again only when its file doubles."""
+    names = sorted(sizes, key=sizes.get)
+    while len(names) > 2 and sizes[names[-1]] > sum(map(sizes.get, names[:-1])):
+        names.pop()
+    return names
+
+
+def name_of_file() -> Column:
+    """The name of the file that a scanned row lies in. A filter on it keeps the other files from being opened."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scanned(table: DataFrame) -> dict[str, list[str]]:
     """The names of the files that a table reads, by the name of the folder that they lie in."""
     found = {}

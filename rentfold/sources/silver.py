@@ -143,8 +143,7 @@ class SilverTable:
 
     def _with_file(self, buckets: Buckets | None, only: Collection[int] | None = None) -> DataFrame:
         stored = buckets.read(self.spark, self.folder, only) if buckets else self.read()
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return stored.select(*MERGED_SILVER.names, name.alias("file"))
+        return stored.select(*MERGED_SILVER.names, files.name_of_file().alias("file"))
 
     def _delete(self, going: DataFrame, staying: DataFrame, buckets: Buckets | None) -> int:
         by_file = dict(going.groupBy("file").count().collect())
@@ -190,18 +189,12 @@ def _of_files(rows: DataFrame, names: Collection[str]) -> DataFrame:
 
 
 def _untidy(sizes: Mapping[str, int], files_per_bucket: int) -> list[str]:
-    """The files that lie in no bucket, and the smaller ones of the buckets that have too many.
-
-    A file that outweighs all smaller ones together is left out, so a row is merged again only when its
-    file at least doubles.
-    """
-    by_bucket = defaultdict(list)
-    for name in sorted(sizes, key=sizes.get):
-        by_bucket[bucket_of_file(name)].append(name)
-    untidy = by_bucket.pop(None, [])
-    for names in by_bucket.values():
-        if len(names) > files_per_bucket:
-            while len(names) > 2 and sizes[names[-1]] > sum(map(sizes.get, names[:-1])):
-                names.pop()
-            untidy += names
+    """The files that lie in no bucket, and the smaller ones of the buckets that have too many."""
+    by_bucket = defaultdict(dict)
+    for name, size in sizes.items():
+        by_bucket[bucket_of_file(name)][name] = size
+    untidy = list(by_bucket.pop(None, ()))
+    for of_bucket in by_bucket.values():
+        if len(of_bucket) > files_per_bucket:
+            untidy += files.worth_merging(of_bucket)
     return untidy
