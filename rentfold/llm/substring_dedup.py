@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from rentfold.llm.batches import binaries, boundaries, by_bytes, flat_bytes, ranges
 from rentfold.llm.suffix_sorting import common_prefixes, sort_suffixes
 from rentfold.llm.text import document_key, or_empty
-from rentfold.sources.scratch import staged, staged_alone
+from rentfold.sources.scratch import staged, staged_alone, staged_with
 
 CHUNK_BYTES = 1 << 16
 CUT_BYTES = 1 << 21
 SORTED_PIECES = 8192
-# The suffixes of an anchor with more pieces than this are routed one by one, by all their bytes.
+# The suffixes of an anchor that would overfill a partition are routed one by one, by all their bytes.
+# That takes more pieces than a partition's even share, kept within these bounds.
+FEWEST_CROWDED_PIECES = 1024
 CROWDED_PIECES = 32_768
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -82,11 +84,13 @@ def _shared_pieces(texts: DataFrame, length: int, crowded_pieces: int) -> DataFr
             found = [_anchors(chunk, length) for chunk in by_bytes([batch], "text", CHUNK_BYTES)]
             yield pa.concat_batches(found)
 
-    piece = F.struct("start", "size", "anchor", "periodic", (F.col("count") > crowded_pieces).alias("crowded"))
     anchors = staged(texts.mapInArrow(find, ANCHORS))
     counts = anchors.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
     # Stored, so that both sides of the join are shuffled and adaptive execution can split a crowded anchor.
-    shared = staged(counts.where("count > 1"))
+    shared, total = staged_with(counts.where("count > 1"), F.sum("count"))
+    share = (total or 0) // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = F.col("count") > min(crowded_pieces, max(share, FEWEST_CROWDED_PIECES))
+    piece = F.struct("start", "size", "anchor", "periodic", crowded.alias("crowded"))
     return anchors.join(shared, "anchor").groupBy(*DOC).agg(F.collect_list(piece).alias("pieces"))
 
 
@@ -157,8 +161,10 @@ def _cut_pieces(chunk: pa.RecordBatch, length: int) -> pa.Table:
         size=sizes,
         periodic=np.zeros(len(piece), bool),
     ).append_column("content", _slices(data, edges[piece] + shifts, sizes))
-    copies = _replaced(copies, content=pa.nulls(len(copies), pa.binary()))
-    return pa.concat_tables([pieces.filter(pc.invert(pieces["crowded"])), single, copies], promote_options="default")
+    # Pieces that differ can still share a suffix, whose copies would all be routed to one task.
+    single, repeated = _set_copies_aside(single)
+    settled = (_replaced(later, content=pa.nulls(len(later), pa.binary())) for later in (copies, repeated))
+    return pa.concat_tables([pieces.filter(pc.invert(pieces["crowded"])), single, *settled], promote_options="default")
 
 
 def _later_copies(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:

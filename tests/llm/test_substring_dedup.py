@@ -66,6 +66,13 @@ def test_overlaps_periods_and_crowds_equal_brute_force(spark, length, crowded_pi
     assert removed(found) == brute_force(enumerate(texts), length)
 
 
+def test_a_passage_in_every_document_equals_brute_force(spark, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    passage = prose(0, 25)
+    texts = [f"{i * 7919} {passage} {i}" for i in range(1500)]
+    assert removed(remove_repeats(documents(spark, texts))) == brute_force(enumerate(texts), 100)
+
+
 def test_many_pieces_span_several_batches(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3000")
     draw = random.Random(1)
