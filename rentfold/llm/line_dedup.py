@@ -174,24 +174,25 @@ def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
     """How many lines the suffixes `a` and `b` have in `common`.
 
     Their last equal rank gives the largest power of two that they share. Both skip that many lines and
-    compare the ranks there, so a pair takes a round for each binary one of its result.
+    compare the ranks there, and that power falls with every round. They skip less where the same power
+    then just reaches the shorter one's end, so a suffix that begins its neighbor takes two rounds at most.
     """
     equal = F.zip_with("ranks_a", "ranks_b", lambda a, b: F.coalesce(a == b, F.lit(False)))
     levels = F.array_position(F.array_append(equal, False), False) - 1
     step, room = F.floor(F.pow(F.lit(2), levels - 1)), F.least("a.length", "b.length")
     places = [F.col(side).dropFields("ranks").alias(side) for side in "ab"]
     ranks = [F.col(f"{side}.ranks").alias(f"ranks_{side}") for side in "ab"]
-    pairs, measured = pairs.select(*places, *ranks, F.lit(0).alias("common")), []
+    pairs, measured = pairs.select(*places, *ranks).withColumns({"common": F.lit(0), "skipped": F.lit(0)}), []
+    common = F.least(F.greatest("common", F.col("skipped") + step), room)
+    advanced = {"common": common, "skipped": F.least(common, room - step), "open": (step > 1) & (common < room)}
     while True:
-        common = F.least(F.col("common") + step, room)
-        advanced = pairs.select("a", "b", common.alias("common"), ((step > 1) & (common < room)).alias("open"))
-        pairs, remaining = staged_with(advanced, F.count_if("open"))
+        pairs, remaining = staged_with(pairs.withColumns(advanced).select("a", "b", *advanced), F.count_if("open"))
         measured.append(pairs.where("NOT open"))
         if not remaining:
             return reduce(DataFrame.unionByName, measured)
         pairs = pairs.where("open")
         for side in "ab":
-            reached = {"doc": F.col(f"{side}.doc"), "line": F.col(f"{side}.line") + F.col("common")}
+            reached = {"doc": F.col(f"{side}.doc"), "line": F.col(f"{side}.line") + F.col("skipped")}
             there = suffixes.select("doc", "line", F.col("ranks").alias(f"ranks_{side}"))
             pairs = pairs.withColumns(reached).join(there, ["doc", "line"])
 

@@ -6,6 +6,7 @@ import pytest
 
 from rentfold.llm import line_dedup
 from rentfold.llm.queries import repeated_lines
+from rentfold.sources.scratch import staged_with
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, split, with_clashes
 
 
@@ -89,6 +90,19 @@ def test_the_suffix_array_and_its_common_prefixes_equal_brute_force(spark, confi
     assert ((1, 1), 40, 0) in found
 
 
+def test_suffixes_that_begin_their_neighbors_are_measured_in_two_rounds(spark, monkeypatch):
+    suffixes, rounds = sorted_suffixes(spark, [[1] * 16]), []
+
+    def counted(*arguments):
+        rounds.append(arguments)
+        return staged_with(*arguments)
+
+    monkeypatch.setattr(line_dedup, "staged_with", counted)
+    array = line_dedup.suffix_array(suffixes).orderBy("number").collect()
+    assert [row.common for row in array] == list(range(16))
+    assert len(rounds) == 2
+
+
 def test_a_long_run_is_reported_once_with_its_source(spark):
     shared = "\n".join(f"line {i}" for i in range(40))
     [run] = line_dedup.repeated_runs(documents(spark, [f"first\n{shared}", f"a\nb\n{shared}\nc"])).collect()
