@@ -26,6 +26,8 @@ ROW_BITS = 33
 WORDS_ALONE = 3
 # Two suffixes are equal exactly if they agree in these.
 CONTENT = ["length", "last_rank"]
+# At how many places a round compares two long suffixes. It must be a power of two.
+PROBES = 16
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 8, min_chars: int = 50) -> DataFrame:
@@ -170,31 +172,57 @@ def _neighbors(ordered: DataFrame) -> DataFrame:
     return rows.unionByName(borrowed).select(before.alias("a"), "b").where("a.ranks[0] = b.ranks[0]")
 
 
+def _shared_power(ranks_a: str, ranks_b: str) -> Column:
+    """The largest power of two of lines that two suffixes share, by their last equal rank, or 0."""
+    equal = F.zip_with(ranks_a, ranks_b, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    levels = F.array_position(F.array_append(equal, False), False) - 1
+    return F.floor(F.pow(F.lit(2), levels - 1))
+
+
+def _room() -> Column:
+    return F.least("a.length", "b.length")
+
+
 def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
     """How many lines the suffixes `a` and `b` have in `common`.
 
-    Their last equal rank gives the largest power of two that they share. Both skip that many lines and
-    compare the ranks there, and that power falls with every round. They skip less where the same power
-    then just reaches the shorter one's end, so a suffix that begins its neighbor takes two rounds at most.
+    Their ranks give the largest power of two that they share, so they part within a `span` of as many
+    lines again. One probe settles a suffix that begins its neighbor, as most do. The few other pairs
+    get many probes at once, since every round has to look through all suffixes.
     """
-    equal = F.zip_with("ranks_a", "ranks_b", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    levels = F.array_position(F.array_append(equal, False), False) - 1
-    step, room = F.floor(F.pow(F.lit(2), levels - 1)), F.least("a.length", "b.length")
     places = [F.col(side).dropFields("ranks").alias(side) for side in "ab"]
-    ranks = [F.col(f"{side}.ranks").alias(f"ranks_{side}") for side in "ab"]
-    pairs, measured = pairs.select(*places, *ranks).withColumns({"common": F.lit(0), "skipped": F.lit(0)}), []
-    common = F.least(F.greatest("common", F.col("skipped") + step), room)
-    advanced = {"common": common, "skipped": F.least(common, room - step), "open": (step > 1) & (common < room)}
+    pairs = pairs.select(*places, _shared_power("a.ranks", "b.ranks").alias("span")).withColumn("common", F.col("span"))
+    is_open = (F.col("span") > 1) & (F.col("common") < _room())
+    measured, probes = [], 1
     while True:
-        pairs, remaining = staged_with(pairs.withColumns(advanced).select("a", "b", *advanced), F.count_if("open"))
+        pairs, remaining = staged_with(pairs.withColumn("open", is_open), F.count_if("open"))
         measured.append(pairs.where("NOT open"))
         if not remaining:
             return reduce(DataFrame.unionByName, measured)
-        pairs = pairs.where("open")
-        for side in "ab":
-            reached = {"doc": F.col(f"{side}.doc"), "line": F.col(f"{side}.line") + F.col("skipped")}
-            there = suffixes.select("doc", "line", F.col("ranks").alias(f"ranks_{side}"))
-            pairs = pairs.withColumns(reached).join(there, ["doc", "line"])
+        pairs, probes = _narrowed(pairs.where("open"), suffixes, probes), PROBES
+
+
+def _narrowed(pairs: DataFrame, suffixes: DataFrame, probes: int) -> DataFrame:
+    """The `pairs` with a `span` of less than one of `probes` equal strides, and the `common` lines before it.
+
+    The ranks at the start of each stride tell if the suffixes agree all through it, and they part in
+    the first where they do not. A stride that would pass the shorter one's end is moved back to end there.
+    """
+    stride, last = F.ceil(F.col("span") / probes), F.least(F.col("common") + F.col("span"), _room()) - 1
+    starts = F.sequence("common", last, stride)
+    probed = pairs.select("a", "b", stride.alias("stride"), F.explode(starts).alias("start"))
+    probed = probed.withColumn("skipped", F.least("start", _room() - F.col("stride")))
+    for side in "ab":
+        reached = {"doc": F.col(f"{side}.doc"), "line": F.col(f"{side}.line") + F.col("skipped")}
+        there = suffixes.select("doc", "line", F.col("ranks").alias(f"ranks_{side}"))
+        # Spark's size estimate does not count the exploded rows, so it must not choose to broadcast them.
+        probed = probed.withColumns(reached).join(there.hint("merge"), ["doc", "line"])
+
+    probed = probed.withColumn("span", _shared_power("ranks_a", "ranks_b"))
+    parting = F.struct(F.greatest("start", F.col("skipped") + F.col("span")).alias("common"), "span")
+    first = probed.groupBy("a", "b").agg(F.min(F.when(F.col("span") < F.col("stride"), parting)).alias("first"))
+    span, common = F.coalesce("first.span", F.lit(0)), F.coalesce("first.common", _room())
+    return first.select("a", "b", span.alias("span"), common.alias("common"))
 
 
 def _interval_origins(array: DataFrame, min_lines: int) -> DataFrame:

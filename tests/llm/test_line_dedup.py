@@ -90,17 +90,28 @@ def test_the_suffix_array_and_its_common_prefixes_equal_brute_force(spark, confi
     assert ((1, 1), 40, 0) in found
 
 
-def test_suffixes_that_begin_their_neighbors_are_measured_in_two_rounds(spark, monkeypatch):
-    suffixes, rounds = sorted_suffixes(spark, [[1] * 16]), []
+def common_prefixes_and_rounds(spark, monkeypatch, docs):
+    suffixes, rounds = sorted_suffixes(spark, docs), []
 
     def counted(*arguments):
         rounds.append(arguments)
         return staged_with(*arguments)
 
     monkeypatch.setattr(line_dedup, "staged_with", counted)
-    array = line_dedup.suffix_array(suffixes).orderBy("number").collect()
-    assert [row.common for row in array] == list(range(16))
-    assert len(rounds) == 2
+    return [row.common for row in line_dedup.suffix_array(suffixes).orderBy("number").collect()], len(rounds)
+
+
+def test_suffixes_that_begin_their_neighbors_are_measured_in_two_rounds(spark, monkeypatch):
+    assert common_prefixes_and_rounds(spark, monkeypatch, [[1] * 16]) == (list(range(16)), 2)
+
+
+def test_common_prefixes_of_hundreds_of_lines_are_measured_in_four_rounds(spark, monkeypatch):
+    first, second = list(range(10, 310)), list(range(400, 600))
+    # The suffixes part just before their ends, far from them, and at every phase of a period.
+    docs = [[*first, 1], [*first, 2], [*second, *[3] * 150], [*second, *[4] * 90], [5, 6, 7] * 70 + [5, 7]]
+    order = sorted({tuple(ids[line:]) for ids in docs for line in range(len(ids))})
+    common = [0, *(len(commonprefix(pair)) for pair in pairwise(order))]
+    assert common_prefixes_and_rounds(spark, monkeypatch, docs) == (common, 4)
 
 
 def test_a_long_run_is_reported_once_with_its_source(spark):
