@@ -3,10 +3,9 @@
 Pages are parsed in the tasks that scan them, and only the extracted text is shuffled.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -73,26 +72,19 @@ def with_cards(pages: DataFrame, layout: CardLayout, key: str | None = None) ->
 
 
 def _parse(pages: DataFrame, layout: CardLayout) -> DataFrame:
+    """Pages reach a plain UDF a hundred at a time. As Arrow, each worker would hold batches of ten thousand."""
     finder = CardFinder(layout.card, layout.fields)
-    names, trimmed = list(layout.fields), layout.trimmed
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cards, offsets = [], [0]
-            for html in batch["html"]:
-                cards.extend(finder.cards(html.as_py() or ""))
-                offsets.append(len(cards))
-            columns = [
-                [card[i] and card[i].strip(WHITE_SPACE) if name in trimmed else card[i] for card in cards]
-                for i, name in enumerate(names)
-            ]
-            texts = pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in columns], names)
-            yield batch.drop_columns("html").append_column(
-                "cards", pa.ListArray.from_arrays(offsets, texts)
-            )
-
-    card = schema_of(**dict.fromkeys(names, TEXT))
-    return pages.mapInArrow(parse, schema_of(pages.drop("html").schema, cards=ArrayType(card)))
+    trimmed = [name in layout.trimmed for name in layout.fields]
+
+    @F.udf(returnType=ArrayType(schema_of(**dict.fromkeys(layout.fields, TEXT))), useArrow=False)
+    def cards_of(html: str | None) -> list[tuple]:
+        return [
+            tuple(text.strip(WHITE_SPACE) if trim and text else text for text, trim in zip(card, trimmed))
+            for card in finder.cards(html or "")
+        ]
+
+    # The mark keeps the optimizer from copying the call into later filters, which would parse each page twice.
+    return pages.withColumn("cards", cards_of.asNondeterministic()("html")).drop("html")
 
 
 def card_rows(parsed: DataFrame, *keep: str) -> DataFrame:

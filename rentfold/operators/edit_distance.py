@@ -1,14 +1,16 @@
 """Finding all texts within two edits of each other, without comparing all pairs.
 
-A known text is cut into six segments. Two edits spoil at most two of them, so a near match agrees
-with it on the other four, give or take a shift. Texts therefore meet in buckets named by four
-segments, and only those that meet are compared. Where a bucket is crowded, as with streets that
-differ only in a number, the same cut is applied again to the two segments that it left out.
+The texts of a small scope are compared directly. In a large one, each known text is cut into six
+segments. Two edits spoil at most two of them, so a near match agrees with it on the other four, give
+or take a shift. Texts therefore meet in buckets named by four segments, and only those that meet are
+compared. Where a bucket is crowded, as with streets that differ only in a number, the same cut is
+applied again to the two segments that it left out.
 
 The buckets exist only as the texts stream by, so their joins are not salted, which would take a
 pass to count them. Adaptive execution splits a bucket that many asked texts fall into.
 """
 
+import math
 from functools import reduce
 from itertools import combinations, product
 
@@ -30,21 +32,21 @@ def near_matches(asked: DataFrame, known: DataFrame, bucket_limit: int = BUCKET_
     inserts, deletes or replaces a code point. A pair may be returned several times.
     """
     start = {"bucket": F.xxhash64("scope"), "rest": F.col("text")}
-    asked = on_all_cores(asked).withColumns(start)
+    asked = asked.withColumns(start)
     known = known.withColumns(start).withColumnsRenamed({"scope": "match_scope", "text": "match"})
-    meetings = []
+    # The first cut pays only for a scope that would fill a bucket for each way to cut a text.
+    limit, meetings = bucket_limit * math.comb(SEGMENTS, MAX_EDITS), []
     while True:
-        asked, known = _cut(asked, shifts=(-1, 0, 1)), _cut(known, shifts=(0,))
         divisible = known.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
-        crowded, remaining = staged_with_count(
-            divisible.where(F.col("count") > bucket_limit).select("bucket")
-        )
+        crowded, remaining = staged_with_count(divisible.where(F.col("count") > limit).select("bucket"))
         settled = known.join(crowded, "bucket", "left_anti") if remaining else known
-        meetings.append(asked.drop("rest").join(settled.drop("rest"), "bucket"))
+        # Spark takes cut texts for as small as uncut ones, and would broadcast up to 135 rows for each.
+        meetings.append(asked.drop("rest").join(settled.drop("rest").hint("merge"), "bucket"))
         if not remaining:
             break
-        asked = staged(asked.join(crowded, "bucket", "left_semi").distinct())
-        known = staged(known.join(crowded, "bucket", "left_semi"))
+        asked = _cut(on_all_cores(staged(asked.join(crowded, "bucket", "left_semi").distinct())), shifts=(-1, 0, 1))
+        known = _cut(on_all_cores(staged(known.join(crowded, "bucket", "left_semi"))), shifts=(0,))
+        limit = bucket_limit
 
     pairs = reduce(DataFrame.unionByName, meetings).where(F.col("scope") == F.col("match_scope"))
     edits = F.levenshtein("text", "match", MAX_EDITS)

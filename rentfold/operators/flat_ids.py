@@ -4,26 +4,36 @@ Only ads of one place and layout, a block, can be one flat. Those that agree in
 strung together: the same known fee, nearly the same size, and rents that form a chain of small steps.
 Whether such strands belong together in spite of a missing, garbled or different value is then
 weighed by `match_evidence`.
+
+Every step groups by block and more, so one shuffle by block serves all of them. That is how small
+blocks are handled. Crowded ones are shuffled anew for each step, by its finer keys, to spread them.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentfold.operators.components import scoped_components
 from rentfold.operators.match_evidence import likely_links, with_readings
+from rentfold.operators.skew import tasks_for
 from rentfold.schemas import DATE, LISTING, LONG, SILVER, TEXT, schema_of
-from rentfold.sources.scratch import staged
+from rentfold.sources.scratch import staged, staged_with_count
 
 # How far the rent of one flat may move in one step: between agents, or with a cut or a relisting.
 RENT_STEP_PERCENT = 15
 # Agents round a size up or down. A longer row of adjacent sizes is cut into several flats.
 SIZE_SPREAD = 2
 BLOCK = ["place", "number_of_rooms", "number_of_bathrooms"]
-OFFER = ["kind", "floor_size", "band"]
-ROW = ["kind", "span", "rents", "row"]
+KIND = ["block", "kind"]
+OFFER = [*KIND, "floor_size", "band"]
+ROW = [*KIND, "span", "rents", "row"]
 ISSUE_DIGITS = 9
+# A block of more ads is crowded.
+BLOCK_LIMIT = 1000
+# A task holds its ads in a dozen sorts at once.
+ADS_PER_TASK = 100_000
 
 # `issued_id` is the first id that an ad had, and `issue` numbers the run that gave out its `flat_id`.
 IDENTIFIED_ADS = schema_of(
@@ -31,48 +41,89 @@ IDENTIFIED_ADS = schema_of(
 )
 
 
-def identify(ads: DataFrame, issue: int) -> DataFrame:
+def identify(ads: DataFrame, issue: int, block_limit: int = BLOCK_LIMIT) -> DataFrame:
     """The stored table `ads`, in which new ones have a null `flat_id`, with an id for every ad.
 
     It must hold whole blocks. A new flat's id is a digest of one of its ads. If a new ad shows two
     flats to be one, the id that was given out first stays. `renamed` marks the ads whose id is not
     what it was, and other columns pass through.
     """
-    described = with_readings(ads).withColumn("block", _digest(*BLOCK))
-    described = described.withColumns({"kind": _kind(), "band": _rent_band()})
+    total, stored = ads.agg(F.count("*"), F.count("flat_id")).first()
+    hashed = ads.withColumn("block", F.xxhash64(*BLOCK))
+    sizes = hashed.groupBy("block").count()
+    crowded, any_crowded = staged_with_count(sizes.where(F.col("count") > block_limit).select("block"))
+    small = (hashed.join(crowded, "block", "left_anti") if any_crowded else ads).withColumn("block", _digest(*BLOCK))
+    small = _described(small.repartition(tasks_for(ads.sparkSession, total, ADS_PER_TASK), "block"))
+
+    # Stringing the small blocks again costs less than storing their offers and shuffling them back together.
+    offers = _offers(small, issue)
+    rivals = F.count("*").over(Window.partitionBy("block")) - 1
+    links = [likely_links(_strands(offers).withColumn("rivals", rivals)), *([_held(offers)] if stored else [])]
+    if any_crowded:
+        large = _described(hashed.join(crowded, "block", "left_semi").withColumn("block", _digest(*BLOCK)))
+        large_offers = staged(_offers(large, issue))
+        strands = staged(_strands(large_offers.repartition("block", "flat")))
+        counts = staged(strands.groupBy("block").agg((F.count("*") - 1).alias("rivals")))
+        links += [likely_links(strands.join(F.broadcast(counts), "block")), _held(large_offers)]
+    names = _merged_names(reduce(DataFrame.union, links))
+
+    by_block = (names.join(F.broadcast(counts), "block", "left_anti") if any_crowded else names).groupBy("block")
+    renames = by_block.agg(F.map_from_entries(F.collect_list(F.struct("flat", "name"))).alias("names"))
+    named = _offers(small, issue, carry=ads.columns).join(renames, "block", "left")
+    named = named.select(F.coalesce(F.try_element_at("names", "flat"), "flat").alias("name"), F.inline("ads"))
+    if any_crowded:
+        merged = large_offers.join(names, ["block", "flat"], "left")
+        merged = merged.select(*OFFER, F.coalesce("name", "flat").alias("name"))
+        named = named.unionByName(large.join(merged, OFFER).select(*named.columns))
+
+    flat_id = F.substr("name", F.lit(ISSUE_DIGITS + 1))
+    identified = {
+        "renamed": ~F.col("flat_id").eqNullSafe(flat_id),
+        "flat_id": flat_id,
+        "issue": F.left("name", F.lit(ISSUE_DIGITS)).cast("long"),
+        "issued_id": F.coalesce("issued_id", flat_id),
+    }
+    return named.withColumns(identified).select(*ads.columns, "renamed")
+
+
+def aliases(ads: DataFrame) -> DataFrame:
+    """Each `issued_id` that was given up, with the `flat_id` that stands for it now."""
+    return ads.where(F.col("issued_id") != F.col("flat_id")).select("issued_id", "flat_id").distinct()
+
+
+def _described(ads: DataFrame) -> DataFrame:
+    return with_readings(ads).withColumns({"kind": _kind(), "band": _rent_band()})
+
+
+def _offers(described: DataFrame, issue: int, carry: list[str] | None = None) -> DataFrame:
+    """The ads grouped by `OFFER` and strung together. With `carry`, each offer lists those columns of its `ads`."""
     facts = F.struct(
         F.min(F.struct("first_seen", *LISTING)).alias("earliest"),
         F.max("last_seen").alias("last_seen"),
         F.bool_or("no_fee").alias("no_fee"),
-        "block",
         "fee",
+        *([F.collect_list(F.struct(*carry)).alias("ads")] if carry else []),
     )
-    offers = described.groupBy(*OFFER, "block", "fee").agg(
+    offers = described.groupBy(*OFFER, "fee").agg(
         F.min("rent").alias("low"),
         F.max("rent").alias("high"),
         F.collect_set(_name(F.col("issue"), F.col("flat_id"))).alias("given"),
         facts.alias("facts"),
     )
-    offers = staged(_stranded(_chains(offers), issue))
+    return _stranded(_chains(offers), issue)
 
-    weighed = likely_links(staged(_strands(offers)))
-    held = offers.select("block", "flat", F.explode("given"))
-    names = scoped_components(weighed.union(held).toDF("scope", "a", "b")).toDF("flat", "name")
-    named = offers.join(names, "flat", "left").select(*OFFER, F.coalesce("name", "flat").alias("name"))
 
-    flat_id = F.substr("name", F.lit(ISSUE_DIGITS + 1))
-    identified = {
-        "renamed": ~F.col("flat_id").eqNullSafe(flat_id),
-        "flat_id": flat_id,
-        "issue": F.left("name", F.lit(ISSUE_DIGITS)).cast("long"),
-        "issued_id": F.coalesce("issued_id", flat_id),
-    }
-    return described.join(named, OFFER).withColumns(identified).select(*ads.columns, "renamed")
+def _held(offers: DataFrame) -> DataFrame:
+    """Links from each flat so far to the other ids that its ads were given."""
+    return offers.select("block", "flat", F.explode("given").alias("partner")).where("flat != partner")
 
 
-def aliases(ads: DataFrame) -> DataFrame:
-    """Each `issued_id` that was given up, with the `flat_id` that stands for it now."""
-    return ads.where(F.col("issued_id") != F.col("flat_id")).select("issued_id", "flat_id").distinct()
+def _merged_names(links: DataFrame) -> DataFrame:
+    """Each linked `flat` that gives up its name, with its `block` and the `name` that it takes."""
+    links = staged(links.toDF("scope", "a", "b"))
+    names = scoped_components(links).toDF("flat", "name").where("flat != name")
+    linked = links.select(F.col("scope").alias("block"), F.explode(F.array("a", "b")).alias("flat"))
+    return staged(linked.distinct().join(names, "flat"))
 
 
 def _digest(*values: Column | str) -> Column:
@@ -101,8 +152,8 @@ def _chains(offers: DataFrame) -> DataFrame:
     A row is formed among offers whose `rents` are linked, so an ad at an unrelated rent does not
     lengthen it. Those links are sought within a `span` of adjacent sizes, so unrelated sizes make none.
     """
-    linked = _chained(offers.withColumn("span", _adjacent("kind")), "rents", "kind", "span")
-    rows = linked.withColumn("row", _adjacent("kind", "span", "rents"))
+    linked = _chained(offers.withColumn("span", _adjacent(*KIND)), "rents", *KIND, "span")
+    rows = linked.withColumn("row", _adjacent(*KIND, "span", "rents"))
     return _chained(_cut(rows), "chain", *ROW, "size")
 
 
@@ -126,7 +177,7 @@ def _cut(rows: DataFrame) -> DataFrame:
     Otherwise every new smallest size would move all cuts, and merge the stored flats one by one.
     """
     size, stored = F.col("floor_size").cast("long"), F.array_min("given")
-    largest = F.when(stored.isNull(), size).otherwise(F.max(size).over(Window.partitionBy("kind", stored)))
+    largest = F.when(stored.isNull(), size).otherwise(F.max(size).over(Window.partitionBy(*KIND, stored)))
     reaching = rows.withColumn("reach", largest).withColumn(
         "reach", F.max("reach").over(Window.partitionBy(*ROW, "floor_size"))
     )
@@ -154,7 +205,7 @@ def _stranded(chained: DataFrame, issue: int) -> DataFrame:
 def _strands(offers: DataFrame) -> DataFrame:
     """What `likely_links` compares. A stored strand without a fee has that of its flat."""
     size = F.col("floor_size").cast("long")
-    strands = offers.repartition("flat").groupBy("flat", "strand", "block", "fee").agg(
+    strands = offers.groupBy("flat", "strand", "block", "fee").agg(
         F.min(size).alias("small"),
         F.max(size).alias("large"),
         F.min("low").alias("low"),
@@ -163,5 +214,5 @@ def _strands(offers: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
         F.bool_or("no_fee").alias("no_fee"),
     )
-    fee = F.coalesce("fee", F.min("fee").over(Window.partitionBy("flat")))
+    fee = F.coalesce("fee", F.min("fee").over(Window.partitionBy("block", "flat")))
     return strands.withColumns({"fee": fee, "stored": F.col("flat") != F.col("strand")})

@@ -116,6 +116,7 @@ def _bits(outcomes: dict[str, Column], shares: dict[str, tuple[float, float]]) -
 def likely_links(strands: DataFrame) -> DataFrame:
     """For each `flat` so far that more likely than not belongs to another of its `block`, the best such `partner`.
 
+    Each strand comes with its number of `rivals`, the other strands of its block.
     Strands are put into cells by adjacent sizes and by fee, and meet only their neighbors by rent
     there, so the work stays in proportion to their number. A flat looks up to those with a known fee,
     then `stored` and then older ones, and takes a single partner. So an ad without a fee cannot tie two
@@ -124,19 +125,19 @@ def likely_links(strands: DataFrame) -> DataFrame:
     by_size = F.transform(F.sequence(F.col("small") - 1, "large"), lambda size: _cell("size", size))
     cells = F.array_compact(F.array_append(by_size, F.when(F.col("fee").isNotNull(), _cell("fee", F.col("fee")))))
     standing = F.struct(F.col("fee").isNull(), ~F.col("stored"), "first_seen", "strand")
-    placed = strands.select("block", F.explode(cells).alias("cell"), F.struct(standing, "*").alias("own"))
+    own = F.struct(standing, *strands.drop("block", "rivals").columns)
+    placed = strands.where("rivals > 0").select("block", "rivals", F.explode(cells).alias("cell"), own.alias("own"))
 
     by_rent = Window.partitionBy("block", "cell").orderBy("own.low", "own.small", "own.strand")
     before = F.collect_list("own").over(by_rent.rowsBetween(-NEIGHBORS, -1))
-    pairs = placed.withColumn("before", before).select("block", "own", F.explode("before").alias("other"))
-    pairs = pairs.select("block", F.greatest("own", "other").alias("junior"), F.least("own", "other").alias("senior"))
+    pairs = placed.withColumn("before", before).select("block", "rivals", "own", F.explode("before").alias("other"))
+    pairs = pairs.withColumns({"junior": F.greatest("own", "other"), "senior": F.least("own", "other")})
 
     junior, senior = F.col("junior"), F.col("senior")
     is_open = (junior["flat"] != senior["flat"]) & ~(junior["stored"] & senior["stored"])
     option = F.struct(evidence(junior, senior).alias("bits"), senior["flat"].alias("partner"))
-    best = pairs.where(is_open).groupBy("block", junior["flat"].alias("flat")).agg(F.max(option).alias("best"))
-    rivals = strands.groupBy("block").agg((F.count("*") - 1).alias("rivals"))
-    likely = best.join(rivals, "block").where(F.col("best.bits") > F.log2(F.col("rivals") / PRIOR_ODDS))
+    best = pairs.where(is_open).groupBy("block", "rivals", junior["flat"].alias("flat")).agg(F.max(option).alias("best"))
+    likely = best.where(F.col("best.bits") > F.log2(F.col("rivals") / PRIOR_ODDS))
     return likely.select("block", "flat", "best.partner")
 
 

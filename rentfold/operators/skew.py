@@ -9,11 +9,12 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEWEST_HOT_ROWS = 1000
 PIECES_PER_PARTITION = 4
+ROWS_PER_TASK = 250_000
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -77,6 +78,24 @@ def drop_copies(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFra
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(names)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """A task for each core, or as many more as keep the rows that one sorts or groups from growing with the table."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
+def count_copies(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each distinct row of a stored table with its `count`, where most rows are distinct.
+
+    Combining those before the shuffle would save nothing and hold a scan's whole split in memory.
+    So only the copies of hot rows are combined there, and the others after they were dealt out.
+    """
+    names, tasks = rows.columns, tasks_for(rows.sparkSession, rows.count(), rows_per_task)
+    hot = hot_keys(rows, names)
+    is_hot = F.xxhash64(*names).isin(*hot) if hot else F.lit(False)
+    dealt = rows.where(~is_hot).repartition(tasks, *names)
+    return dealt.groupBy(*names).count().union(rows.where(is_hot).groupBy(*names).count())
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than the cluster has cores, ahead of heavy work.
 

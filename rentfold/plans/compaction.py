@@ -3,6 +3,7 @@
 import logging
 import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,10 +92,12 @@ def _needed_parts(bronze: DataFrame, file_counts: dict[date, int], rows_per_file
 
 
 def _write(rows: DataFrame, parts: dict[date, int], rows_per_file: int | None, location: str) -> None:
-    """A row's part follows its place in its old file, so that even copies of one row are spread."""
+    """Each part has a task of its own, which thus sorts the rows of one file however large the folder is.
+
+    A row's part follows its place in its old file, so that even copies of one row are spread.
+    """
+    first_tasks = dict(zip(parts, accumulate(parts.values(), initial=0)))
     part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), by_date(parts))
-    tasks = max(
-        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(n for n in parts.values() if n > 1)
-    )
-    dealt = rows.withColumn("_part", part).repartition(tasks, "scrape_date", "_part").drop("_part")
+    task = (by_date(first_tasks) + part).cast("int")
+    dealt = rows.withColumn("_task", task).repartitionById(sum(parts.values()), "_task").drop("_task")
     dealt.write.option("maxRecordsPerFile", rows_per_file or 0).partitionBy("scrape_date").parquet(location)

@@ -1,22 +1,34 @@
 """One-off imports of material that was kept outside the lake."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentfold.operators.skew import count_copies
 from rentfold.schemas import LISTING
+from rentfold.sources import files
 from rentfold.sources.bronze import read_named_snapshots
 from rentfold.sources.page_files import PAGE_PATH, read_page_files
+from rentfold.sources.scratch import passing_copies, staged
 from rentfold.sources.tables import replace_table
 
+FILES_PER_BATCH = 50_000
+
 
 def import_page_files(
-    spark: SparkSession, folder: str, table_path: str, path_pattern: str = PAGE_PATH
+    spark: SparkSession, folder: str, table_path: str, path_pattern: str = PAGE_PATH, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Store a folder of saved HTML files as a table, and list each page's size and checksum.
 
+    Spark's driver holds the names of all files that one scan reads, so a large folder is read in
+    batches of subfolders. These are staged, and the table is still replaced by a single write.
     A task reads only a few dozen files, so the pages are rebalanced into files of a useful size.
     """
-    pages = replace_table(read_page_files(spark, folder, path_pattern).hint("rebalance"), table_path)
+    batches = list(files.in_batches(spark, folder, files_per_batch))
+    scans = (read_page_files(spark, batch, path_pattern).hint("rebalance") for batch in batches)
+    with passing_copies():
+        pages = replace_table(reduce(DataFrame.union, map(staged, scans) if len(batches) > 1 else scans), table_path)
     return pages.select(
         "fetch_id",
         "scrape_date",
@@ -32,7 +44,7 @@ def import_bronze_history(spark: SparkSession, prefix: str, table_path: str) ->
     Beside all rows, it counts the distinct ones and those with a null or empty text.
     """
     history = replace_table(read_named_snapshots(spark, prefix), table_path)
-    copies = history.groupBy("scrape_date", *LISTING).count()
+    copies = count_copies(history.select("scrape_date", *LISTING))
     incomplete = F.expr(" OR ".join(f"coalesce({name}, '') = ''" for name in LISTING))
     return copies.groupBy("scrape_date").agg(
         F.sum("count").alias("n_rows"),

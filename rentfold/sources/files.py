@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -47,6 +48,39 @@ def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(walk(root, "")) if file_system.exists(root) else {}
 
 
+def in_batches(spark: SparkSession, pattern: str, most_files: int) -> Iterator[list[str]]:
+    """Patterns that together cover the files under `pattern`, in lists that stand for up to `most_files` files.
+
+    Folders are counted by the file system and only listed if they must be divided. One without
+    subfolders is never divided, as it can only be listed whole.
+    """
+    file_system, root = _resolve(spark, pattern)
+
+    def divided(statuses) -> Iterator[tuple[str, int]]:
+        for status in statuses:
+            path = status.getPath()
+            content = file_system.getContentSummary(path)
+            if content.getFileCount() > most_files and content.getDirectoryCount() > 1:
+                entries = file_system.listStatus(path)
+                yield from divided(entry for entry in entries if not _is_hidden(entry.getPath().getName()))
+            else:
+                yield re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path.toString()), content.getFileCount()
+
+    batch, held = [], 0
+    for location, count in divided(file_system.globStatus(root) or []):
+        if held and held + count > most_files:
+            yield batch
+            batch, held = [], 0
+        batch.append(location)
+        held += count
+    yield batch or [pattern]
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+
+
 def worth_merging(sizes: Mapping[str, int]) -> list[str]:
     """The files but for those that outweigh all smaller ones, so a row is merged again only when its file doubles."""
     names = sorted(sizes, key=sizes.get)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 PAGE_PATH = r"(\d{4}-\d\d-\d\d)/page-(-?\d+)-fetch-(-?\d+)\.html$"
 
 
-def read_page_files(spark: SparkSession, folder: str, path_pattern: str = PAGE_PATH) -> DataFrame:
-    """One row per file whose path matches, with the whole UTF-8 text.
+def read_page_files(spark: SparkSession, folder: str | list[str], path_pattern: str = PAGE_PATH) -> DataFrame:
+    """One row per file whose path matches, with the whole UTF-8 text, from one folder or several.
 
     The pattern's three groups are the scrape date, the page number and the fetch id.
     """
