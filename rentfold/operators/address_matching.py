@@ -24,7 +24,8 @@ def fuzzy_matches(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         return F.concat(street, F.lit(","), "scope")
 
     known = staged(streets(lookup))
-    unknown = staged(streets(rows).join(known, ["scope", "text"], "left_anti"))
+    # Streets and localities repeat, so millions of addresses make a file that Spark takes for small enough to broadcast.
+    unknown = staged(streets(rows).join(known.hint("merge"), ["scope", "text"], "left_anti"))
     option = F.struct("edits", whole("match").alias("matched_address"))
     options = near_matches(unknown, known).select("scope", "text", option.alias("option"))
     best = (
