@@ -43,11 +43,14 @@ def match_addresses(listings: DataFrame, lookup: DataFrame) -> DataFrame:
     `address_key`, and "fuzzy" as in `fuzzy_matches`. Ties go to the first address by code point.
     """
     known = lookup.select("address").distinct()
-    asked = listings.select("address").distinct().join(known.withColumn("exact", F.col("address")), "address", "left")
+    exact = known.withColumn("exact", F.col("address"))
     keyed = known.groupBy(address_key(F.col("address")).alias("key")).agg(F.min("address").alias("variant"))
-    asked = staged(asked.withColumn("key", address_key(F.col("address"))).join(keyed, "key", "left").drop("key"))
+    # Each side grows with the addresses, and its compressed size says little of what a broadcast would hold.
+    asked = listings.select("address").distinct().join(exact.hint("merge"), "address", "left")
+    asked = asked.withColumn("key", address_key(F.col("address"))).join(keyed.hint("merge"), "key", "left")
+    asked = staged(asked.drop("key"))
     fuzzy = fuzzy_matches(asked.where("exact IS NULL AND variant IS NULL"), lookup)
-    found = asked.join(fuzzy.select("address", F.col("matched_address").alias("fuzzy")), "address", "left")
+    found = asked.join(fuzzy.select("address", F.col("matched_address").alias("fuzzy")).hint("merge"), "address", "left")
     kinds = ("exact", "variant", "fuzzy")
     kind = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in kinds))
     return found.select("address", F.coalesce(*kinds).alias("matched_address"), kind.alias("match_kind"))

@@ -57,8 +57,9 @@ def locate(
     if unmatched_path:
         replace_table(matches.where(F.col("match_kind").isNull()).select("address"), unmatched_path)
     matched = matches.dropna().withColumnsRenamed({"address": "spelling", "matched_address": "address"})
-    places = located_listings(matched, lookup).withColumnsRenamed({"address": "matched_address"})
-    located = spread_join(silver, places.withColumnRenamed("spelling", "address"), ["address"])
+    # Both joins have a row per address on either side, which is too much to broadcast.
+    places = located_listings(matched, lookup.hint("merge")).withColumnsRenamed({"address": "matched_address"})
+    located = spread_join(silver, places.withColumnRenamed("spelling", "address").hint("merge"), ["address"])
     return located.select(*silver.columns, *TOLERANT_GOLD.names[len(LISTING) :])
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentfold.operators import address_matching
 from rentfold.operators.cleaning import to_silver
 from rentfold.operators.geocoding import located_listings
 from rentfold.operators.outliers import remove_outliers
@@ -55,6 +56,18 @@ def test_locating_is_a_native_equality_join(table, plan_of):
     assert not re.search("Cartesian|NestedLoop|Window", plan)
 
 
+def test_matching_broadcasts_no_addresses(table, plan_of, monkeypatch):
+    plans, stage = [], address_matching.staged
+
+    def recording(df: DataFrame) -> DataFrame:
+        plans.append(plan_of(df))
+        return stage(df)
+
+    monkeypatch.setattr(address_matching, "staged", recording)
+    plans.append(plan_of(address_matching.match_addresses(table("silver_archive"), table("geocode_lookup"))))
+    assert "Broadcast" not in "".join(plans)
+
+
 def test_screens_reach_the_parquet_reader(table, plan_of):
     plan = plan_of(remove_outliers(table("geocode_lookup").dropna().where("abs(latitude) < 90"), ["latitude"]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(latitude", plan)
