@@ -9,7 +9,7 @@ from rentfold.operators.skew import count_copies
 from rentfold.schemas import LISTING
 from rentfold.sources import files
 from rentfold.sources.bronze import read_named_snapshots
-from rentfold.sources.page_files import PAGE_PATH, read_page_files
+from rentfold.sources.page_files import MOUNTED, PAGE_PATH, read_mounted_page_files, read_page_files
 from rentfold.sources.scratch import passing_copies, staged
 from rentfold.sources.tables import replace_table
 
@@ -21,14 +21,20 @@ def import_page_files(
 ) -> DataFrame:
     """Store a folder of saved HTML files as a table, and list each page's size and checksum.
 
-    Spark's driver holds the names of all files that one scan reads, so a large folder is read in
+    The executors list and read a mounted folder themselves. Any other store needs Spark's reader, and
+    Spark's driver holds the names of all files that one scan reads, so a large folder there is read in
     batches of subfolders. These are staged, and the table is still replaced by a single write.
-    A task reads only a few dozen files, so the pages are rebalanced into files of a useful size.
+    Such a scan's task reads only a few dozen files, so its pages are rebalanced into files of a useful size.
     """
-    batches = list(files.in_batches(spark, folder, files_per_batch))
-    scans = (read_page_files(spark, batch, path_pattern).hint("rebalance") for batch in batches)
+    roots = files.matching(spark, folder)
     with passing_copies():
-        pages = replace_table(reduce(DataFrame.union, map(staged, scans) if len(batches) > 1 else scans), table_path)
+        if roots and all(root.startswith(MOUNTED) for root in roots):
+            found = read_mounted_page_files(spark, roots, path_pattern)
+        else:
+            batches = list(files.in_batches(spark, folder, files_per_batch))
+            scans = (read_page_files(spark, batch, path_pattern).hint("rebalance") for batch in batches)
+            found = reduce(DataFrame.union, map(staged, scans) if len(batches) > 1 else scans)
+        pages = replace_table(found, table_path)
     return pages.select(
         "fetch_id",
         "scrape_date",

@@ -62,7 +62,7 @@ def in_batches(spark: SparkSession, pattern: str, most_files: int) -> Iterator[l
             content = file_system.getContentSummary(path)
             if content.getFileCount() > most_files and content.getDirectoryCount() > 1:
                 entries = file_system.listStatus(path)
-                yield from divided(entry for entry in entries if not _is_hidden(entry.getPath().getName()))
+                yield from divided(entry for entry in entries if not is_hidden(entry.getPath().getName()))
             else:
                 yield re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path.toString()), content.getFileCount()
 
@@ -76,7 +76,7 @@ def in_batches(spark: SparkSession, pattern: str, most_files: int) -> Iterator[l
     yield batch or [pattern]
 
 
-def _is_hidden(name: str) -> bool:
+def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""
     return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
 

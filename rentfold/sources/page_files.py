@@ -1,10 +1,27 @@
 """Search pages saved as one HTML file each."""
 
+import os
+from collections.abc import Iterator
+from itertools import islice
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from rentfold.operators.skew import tasks_for
+from rentfold.schemas import TEXT, schema_of
+from rentfold.sources import files
+from rentfold.sources.scratch import staged_with_count
+from rentfold.sources.tables import few_rows
 
 # <scrape date>/page-<page number>-fetch-<fetch id>.html
 PAGE_PATH = r"(\d{4}-\d\d-\d\d)/page-(-?\d+)-fetch-(-?\d+)\.html$"
+MOUNTED = "file:"
+FILES_PER_TASK = 5_000
+PATHS_PER_BATCH = 10_000
+PATHS = schema_of(path=TEXT)
 
 
 def read_page_files(spark: SparkSession, folder: str | list[str], path_pattern: str = PAGE_PATH) -> DataFrame:
@@ -13,7 +30,50 @@ def read_page_files(spark: SparkSession, folder: str | list[str], path_pattern:
     The pattern's three groups are the scrape date, the page number and the fetch id.
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return found.where(F.col("path").rlike(path_pattern)).select(
+    return _pages(found.where(F.col("path").rlike(path_pattern)), path_pattern)
+
+
+def read_mounted_page_files(spark: SparkSession, roots: list[str], path_pattern: str = PAGE_PATH) -> DataFrame:
+    """As `read_page_files`, for `file:` locations that every executor has mounted.
+
+    The executors list the folders into a staged table and share its files out evenly, so no
+    file's name passes through Spark's driver, however many there are.
+    """
+
+    @F.udf(returnType=BinaryType(), useArrow=False)
+    def content_of(path: str) -> bytes:
+        return Path(path.removeprefix(MOUNTED)).read_bytes()
+
+    tops = _listed(few_rows(spark, ({"path": root} for root in roots), PATHS), recursive=False)
+    found = _listed(tops.repartition(spark.sparkContext.defaultParallelism), recursive=True)
+    paths, count = staged_with_count(found.where(F.col("path").rlike(path_pattern)))
+    dealt = paths.repartition(tasks_for(spark, count, FILES_PER_TASK))
+    return _pages(dealt.withColumn("content", content_of("path")), path_pattern)
+
+
+def _listed(locations: DataFrame, recursive: bool) -> DataFrame:
+    """Each folder replaced by its entries, or by all files below it. Like Spark, it skips hidden and empty files."""
+
+    def entries(path: str) -> Iterator[str]:
+        if os.path.isdir(path):
+            with os.scandir(path) as found:
+                for entry in found:
+                    if not files.is_hidden(entry.name):
+                        yield from entries(entry.path) if recursive else [entry.path]
+        elif os.path.isfile(path) and os.path.getsize(path):
+            yield path
+
+    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (path.removeprefix(MOUNTED) for batch in batches for path in batch["path"].to_pylist())
+        paths = (MOUNTED + entry for path in given for entry in entries(path))
+        while some := list(islice(paths, PATHS_PER_BATCH)):
+            yield pa.record_batch({"path": some})
+
+    return locations.mapInArrow(listing, PATHS)
+
+
+def _pages(found: DataFrame, path_pattern: str) -> DataFrame:
+    return found.select(
         F.regexp_extract("path", path_pattern, 3).cast("long").alias("fetch_id"),
         F.regexp_extract("path", path_pattern, 1).cast("date").alias("scrape_date"),
         F.regexp_extract("path", path_pattern, 2).cast("int").alias("page_number"),

@@ -4,11 +4,13 @@ from statistics import fmean
 import pytest
 
 from rentfold.operators.cards import with_cards
+from rentfold.plans import imports
 from rentfold.plans.imports import import_bronze_history, import_page_files
 from rentfold.plans.ingest import EmptyCrawlError, file_runs, ingest, pages_to_bronze
 from rentfold.plans.nightly import nightly_pages_to_dashboard
 from rentfold.schemas import BRONZE, CRAWL_RUNS, RAW_LISTINGS, STORED_PAGES
 from rentfold.sources.bronze import read_snapshots
+from rentfold.sources.page_files import read_page_files
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import card, day, frame, moment, page, scraped, stored_rows, write_rows
@@ -118,3 +120,31 @@ def test_history_is_dated_by_file_and_folder_names(spark, tmp_path):
     assert_same_rows(counts, [(day(0), 5, 3, 3), (day(1), 1, 1, 0)])
     with pytest.raises(FileNotFoundError):
         import_bronze_history(spark, f"{folder}/absent_", str(tmp_path / "table"))
+
+
+def test_executors_list_a_mounted_folder_as_spark_would(spark, tmp_path, monkeypatch):
+    # Made-up pages, one with deliberately invalid UTF-8. The last four are empty, hidden or not named as pages.
+    contents = {
+        "2024-01-01/page-0-fetch-1.html": "<p>é\r\n</p>".encode(),
+        "old é 100%/2024-01-02/page-10-fetch-2.html": b"<p>\xff</p>",
+        "2024-01-01/page-1-fetch-3.html": b"",
+        "_partial/2024-01-01/page-2-fetch-4.html": b"<p>",
+        ".trash/2024-01-01/page-3-fetch-5.html": b"<p>",
+        "2024-01-01/notes.txt": b"<p>",
+    }
+    folder = tmp_path / "saved pages"
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    scanned, replace = [], imports.replace_table
+
+    def recording(pages, location):
+        scanned.extend(pages.inputFiles())
+        return replace(pages, location)
+
+    monkeypatch.setattr(imports, "replace_table", recording)
+    import_page_files(spark, str(folder), str(tmp_path / "table"))
+    stored = sorted(spark.read.parquet(str(tmp_path / "table")).collect())
+    assert [row.fetch_id for row in stored] == [1, 2]
+    assert stored == sorted(read_page_files(spark, str(folder)).collect())
+    assert not [name for name in scanned if name.endswith(".html")]
