@@ -68,6 +68,12 @@ def test_matching_broadcasts_no_addresses(table, plan_of, monkeypatch):
     assert "Broadcast" not in "".join(plans)
 
 
+def test_pages_are_not_parsed_in_large_arrow_batches(table, plan_of):
+    plan = plan_of(extraction.page_cards(table("stored_pages"), extraction.LISTING_CARDS, "fetch_id"))
+    assert "BatchEvalPython" in plan
+    assert not re.search("Arrow|InPandas", plan)
+
+
 def test_screens_reach_the_parquet_reader(table, plan_of):
     plan = plan_of(remove_outliers(table("geocode_lookup").dropna().where("abs(latitude) < 90"), ["latitude"]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(latitude", plan)
