@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rentfold.operators import address_matching
 from rentfold.operators.cleaning import to_silver
+from rentfold.operators.edit_distance import near_matches
 from rentfold.operators.geocoding import located_listings
 from rentfold.operators.outliers import remove_outliers
 from rentfold.reports import dashboard, extraction, market, quality
 from rentfold.schemas import LISTING
 from rentfold.sources.bronze import read_snapshots, write_snapshots
 from rentfold.sources.tables import read_table
-from tests.rows import day
+from tests.rows import day, frame
 
 PYTHON = re.compile("EvalPython|MapInArrow|InPandas")
 
@@ -68,6 +69,13 @@ def test_matching_broadcasts_no_addresses(table, plan_of, monkeypatch):
     assert "Broadcast" not in "".join(plans)
 
 
+def test_near_matches_broadcast_no_cut_texts(spark, plan_of):
+    streets = frame(spark, [("Vila B", f"Rua {n}") for n in range(20)], "scope string, text string")
+    plan = plan_of(near_matches(streets, streets, bucket_limit=1))
+    assert "Generate" in plan
+    assert set(re.findall(r"(\w+Join) Inner", plan)) == {"SortMergeJoin"}
+
+
 def test_pages_are_not_parsed_in_large_arrow_batches(table, plan_of):
     plan = plan_of(extraction.page_cards(table("stored_pages"), extraction.LISTING_CARDS, "fetch_id"))
     assert "BatchEvalPython" in plan
