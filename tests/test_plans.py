@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentfold.operators import address_matching
+from rentfold.operators import address_matching, edit_distance
 from rentfold.operators.cleaning import to_silver
 from rentfold.operators.edit_distance import near_matches
 from rentfold.operators.geocoding import located_listings
@@ -76,6 +76,24 @@ def test_near_matches_broadcast_no_cut_texts(spark, plan_of):
     assert set(re.findall(r"(\w+Join) Inner", plan)) == {"SortMergeJoin"}
 
 
+def test_a_crowded_locality_is_matched_without_broadcasting_streets(spark, plan_of, monkeypatch):
+    # Made up for the test: enough streets in one locality for them to be cut into segments.
+    lookup = spark.range(1000).select(F.concat(F.md5(F.col("id").cast("string")), F.lit(", Vila B")).alias("address"))
+    mistyped = lookup.select(F.concat(F.lit("x"), "address").alias("address"))
+    plans, stage = [], address_matching.staged
+
+    def recording(df: DataFrame) -> DataFrame:
+        plans.append(plan_of(df))
+        return stage(df)
+
+    for module in (address_matching, edit_distance):
+        monkeypatch.setattr(module, "staged", recording)
+    found = recording(address_matching.fuzzy_matches(mistyped, lookup))
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    assert set(re.findall(r"(\w+)#", " ".join(sent))) == {"bucket"}
+    assert found.count() == found.where("address = concat('x', matched_address) AND edits = 1").count() == 1000
+
+
 def test_pages_are_not_parsed_in_large_arrow_batches(table, plan_of):
     plan = plan_of(extraction.page_cards(table("stored_pages"), extraction.LISTING_CARDS, "fetch_id"))
     assert "BatchEvalPython" in plan
